@@ -1,0 +1,116 @@
+"""Deciding which task grows which part of which trees."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from tallywise.plans.blocks import as_matrix
+from tallywise.trees.growth import BINS, NODE, follow, grow_trees
+from tallywise.trees.learners import Learner
+
+MIN_PILOT_ROWS_TO_SPLIT = 32
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Per feature, the values at which a tree may cut it."""
+
+    thresholds: list[np.ndarray]
+
+    @classmethod
+    def from_pilot(cls, features: np.ndarray) -> "Binning":
+        """Cut between all values of a feature that has few, and at even quantiles otherwise."""
+        thresholds = []
+        for column in features.T:
+            values, counts = np.unique(column, return_counts=True)
+            cuts = np.arange(len(values) - 1)
+            if len(values) > BINS:
+                # One very common value, such as zero, must not use up the bins of all the others.
+                mass = np.cumsum(np.minimum(counts, len(column) // BINS))
+                cuts = np.unique(np.searchsorted(mass[:-2], mass[-1] * np.arange(1, BINS) / BINS))
+            thresholds.append((values[cuts] + values[cuts + 1]) / 2)
+        return cls(thresholds)
+
+    def apply(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """The bin numbers of a column of feature arrays."""
+        columns = as_matrix(features).T
+        return np.column_stack([np.searchsorted(t, c).astype(np.uint8) for t, c in zip(self.thresholds, columns)])
+
+
+@dataclass
+class Regions:
+    """The first splits of one batch of trees. Each leaf of `top` is a region.
+
+    A region that is still too large, such as many copies of one row, is dealt at random into
+    `shards`, each of which grows its own trees. A shard with too many rows to score is repeated in
+    `copies`, which grow the same trees. Every copy of every shard is one group of the shuffle.
+    """
+
+    top: np.ndarray
+    shards: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def from_pilot(
+        cls, bins: np.ndarray, labels: np.ndarray, learner: Learner, pilot_rows: int, rng: np.random.Generator
+    ) -> "Regions":
+        """Split a pilot sample until each region holds at most about `pilot_rows` of it."""
+        top = np.zeros(1, NODE)
+        if len(bins) > pilot_rows:
+            min_split = max(pilot_rows, MIN_PILOT_ROWS_TO_SPLIT) + 1
+            top = grow_trees(
+                bins,
+                labels,
+                np.ones((1, len(bins))),
+                rng,
+                split_features=learner.features_tried(bins.shape[1]),
+                max_depth=learner.region_depth,
+                min_split=min_split,
+                min_leaf=min_split // 4,
+            ).copy()
+        return cls(top, (top["left"] == 0).astype(int), np.ones(len(top), int))
+
+    @property
+    def groups(self) -> int:
+        return int(self.shards @ self.copies)
+
+    def locate(self, bins: np.ndarray) -> np.ndarray:
+        """The region of each row."""
+        return follow(self.top, np.zeros(1, int), bins)[-1, 0]
+
+    def measure(self, training: np.ndarray, label_sums: np.ndarray, scored: np.ndarray, group_rows: int) -> None:
+        """Replace the pilot's estimates by the totals of all rows, and split the regions that are too large."""
+        self.shards = np.ceil(training / group_rows).astype(int)
+        self.copies = np.maximum(np.ceil(scored / np.maximum(self.shards, 1) / group_rows), 1).astype(int)
+        for node in np.flatnonzero(self.top["left"])[::-1]:
+            children = slice(self.top["left"][node], self.top["left"][node] + 2)
+            training[node], label_sums[node] = training[children].sum(), label_sums[children].sum()
+            explained = (label_sums[children] ** 2 / training[children]).sum()
+            self.top["gain"][node] = max(explained - label_sums[node] ** 2 / training[node], 0)
+        self.top["rows"], self.top["value"] = training, label_sums / np.maximum(training, 1)
+
+    def training_groups(self, regions: np.ndarray, tickets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of row and group that send each training row to every copy of one shard."""
+        copies = self.copies[regions]
+        rows = np.repeat(np.arange(len(regions)), copies)
+        copy = np.arange(len(rows)) - np.repeat(np.cumsum(copies) - copies, copies)
+        return rows, self.scoring_groups(regions[rows], tickets[rows], copy)
+
+    def scoring_groups(self, regions: np.ndarray, shard_tickets: np.ndarray, copy_tickets: np.ndarray) -> np.ndarray:
+        """The group of each row, given a pseudo-random number to pick its shard and one to pick the copy."""
+        shards, copies = self.shards[regions], self.copies[regions]
+        return self._first_groups()[regions] + shard_tickets % shards * copies + copy_tickets % copies
+
+    def describe(self, group: int) -> tuple[int, int, Sequence[float]]:
+        """A group's region and shard, and the means of the nodes above the region, from the root."""
+        region = int(np.searchsorted(self._first_groups(), group, side="right")) - 1
+        above, node = [], region
+        while node:
+            node = int(np.flatnonzero(self.top["left"] == node - (node + 1) % 2)[0])
+            above.append(float(self.top["value"][node]))
+        return region, int(group - self._first_groups()[region]) // int(self.copies[region]), above[::-1]
+
+    def _first_groups(self) -> np.ndarray:
+        return np.cumsum(self.shards * self.copies) - self.shards * self.copies

@@ -1,0 +1,122 @@
+"""Boosting in which depth counts from the root of the table, for when depth is the thing being tuned."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from statistics import fmean
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallywise.plans.bounded import local_table
+from tallywise.plans.staging import concurrently, shared_folder
+from tallywise.trees.learners import Boosting, families
+from tallywise.trees.training import Score, TreeTrainer
+
+# Up to this many rows, a fold's training rows are a single region and each setting is one task.
+SINGLE_REGION_ROWS = 1 << 17
+DECOY_WEIGHT = 1e-6
+
+
+def whole_table_booster(rows: DataFrame, width: int) -> "TreeTrainer | MllibBooster":
+    """A trainer whose trees span the table: one region if the rows fit into it, and MLlib beyond that."""
+    if rows.count() <= SINGLE_REGION_ROWS:
+        return TreeTrainer(rows, width, region_rows=SINGLE_REGION_ROWS)
+    return MllibBooster(rows, width)
+
+
+@dataclass(frozen=True)
+class MllibModel:
+    """A fitted MLlib booster with the interface of `TreeModel`."""
+
+    model: GBTRegressionModel
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """`rows` with a `prediction` in place of `features`."""
+        return self.model.transform(rows.withColumn("features", _vector(F.lit(0.0)))).drop("features")
+
+    def importances(self) -> list[float]:
+        """Per feature, its share of the squared error that the splits removed."""
+        gains = self.model.featureImportances.toArray()[:-1]
+        return (gains / (gains.sum() or 1)).tolist()
+
+    def save(self, path: str) -> None:
+        """Store the model in the folder `path`."""
+        self.model.write().overwrite().save(f"{path}/mllib")
+
+    @classmethod
+    def load(cls, path: str) -> "MllibModel":
+        """Read a model that `save` stored."""
+        return cls(GBTRegressionModel.load(f"{path}/mllib"))
+
+
+@dataclass(frozen=True)
+class MllibBooster:
+    """MLlib's gradient-boosted trees with the interface of `TreeTrainer`; a Spark job per tree level."""
+
+    rows: DataFrame
+    width: int
+    seed: int = 46
+
+    def fit(self, learner: Boosting, label: str) -> MllibModel:
+        """Fit one model to all rows."""
+        return MllibModel(self._fit(self.rows, learner, label))
+
+    def cross_validate(self, learners: Sequence[Boosting], label: str, fold: str, folds: int) -> dict[Boosting, Score]:
+        """Score every learner on the folds 1 to `folds` of the column `fold`, fitting side by side."""
+
+        def errors_by_size(models: list[Boosting], held_out: int) -> list[float]:
+            model = self._fit(self.rows.filter(F.col(fold) != held_out), models[0].envelope(models), label)
+            held = self.rows.filter(F.col(fold) == held_out)
+            examples = held.select(_vector(F.lit(0.0)), F.col(label).alias("label"), F.lit(1.0).alias("weight"))
+            return model.evaluateEachIteration(examples, "squared")
+
+        variances, grouped = dict(self.rows.groupBy(fold).agg(F.var_pop(label)).collect()), families(learners)
+        fits = [(family, held_out) for family in range(len(grouped)) for held_out in range(1, folds + 1)]
+        steps = (partial(errors_by_size, grouped[family], held_out) for family, held_out in fits)
+        errors, scores = dict(zip(fits, concurrently(self.rows.sparkSession, *steps))), {}
+        for family, models in enumerate(grouped):
+            for model in models:
+                mse = {held_out: errors[family, held_out][model.rounds] for held_out in variances}
+                r2 = [1 - mse[held_out] / variance for held_out, variance in variances.items() if variance]
+                scores[model] = Score(round(fmean(r2), 10) if r2 else None, fmean(map(math.sqrt, mse.values())))
+        return scores
+
+    def _fit(self, rows: DataFrame, learner: Boosting, label: str) -> GBTRegressionModel:
+        """Boost from the mean.
+
+        MLlib starts from a full first tree instead, which hides the effect of a low learning rate.
+        One nearly weightless decoy row per level, with an enormous label and a marker feature, makes
+        that tree spend all its splits on the decoys and give every real row the mean. MLlib's
+        gradient is also twice the residual, so its step is half the learning rate.
+        """
+        shared_folder(rows.sparkSession)
+        mean, scatter = rows.agg(F.avg(label), F.var_pop(label) * F.count(label)).first()
+        far = 100 * math.sqrt((scatter + 1) / DECOY_WEIGHT)
+        decoys = local_table(
+            rows.sparkSession,
+            [([0.0] * self.width, mean + far * 4**n, DECOY_WEIGHT, float(n)) for n in range(1, learner.max_depth + 1)],
+            "features array<double>, label double, weight double, marker double",
+        )
+        marker = {"idx": self.width, "num_vals": learner.max_depth + 1}
+        examples = (
+            decoys.coalesce(1)
+            .union(rows.select("features", label, F.lit(1.0), F.lit(0.0)))
+            .select(_vector(F.col("marker")), "label", "weight")
+            .withMetadata("features", {"ml_attr": {"num_attrs": self.width + 1, "attrs": {"nominal": [marker]}}})
+        )
+        return GBTRegressor(
+            maxIter=learner.rounds + 1,
+            stepSize=learner.learning_rate / 2,
+            maxDepth=learner.max_depth,
+            featureSubsetStrategy=str(float(learner.feature_share)),
+            weightCol="weight",
+            seed=self.seed,
+        ).fit(examples)
+
+
+def _vector(marker: Column) -> Column:
+    return array_to_vector(F.array_append("features", marker)).alias("features")
