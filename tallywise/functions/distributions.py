@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 from tallywise.functions.sqltext import literal
 
+# With more degrees of freedom than this, a tail changes by less than rounding would distort it.
+LIMITING_DF = 1e9
+
 
 def normal_tail(z: str) -> str:
     """P(Z > z) for a standard normal Z."""
@@ -21,6 +24,7 @@ def normal_two_sided(z: str) -> str:
 
 def f_tail(f: str, df1: str, df2: str) -> str:
     """P(F > f) on `df1` and `df2` degrees of freedom."""
+    df2 = f"if({df2} > {literal(LIMITING_DF)}, {literal(LIMITING_DF)}, {df2})"
     x = f"try_divide({df2}, ({df2}) + ({df1}) * ({f}))"
     return _special("Beta", "regularizedBeta", x, f"({df2}) / 2", f"({df1}) / 2")
 

@@ -1 +1,19 @@
 """Arrest rates of districts: clusters and outliers."""
+
+from tallywise.jobs.districts.clusters import (
+    district_cluster_profile,
+    district_hierarchy,
+    district_inertia_curve,
+    district_kmeans,
+    district_merge_tree,
+    local_outlier_scores,
+)
+
+__all__ = [
+    "district_cluster_profile",
+    "district_hierarchy",
+    "district_inertia_curve",
+    "district_kmeans",
+    "district_merge_tree",
+    "local_outlier_scores",
+]

@@ -1 +1,31 @@
 """A/B tests, comparisons of several groups, intervals and resampling."""
+
+from tallywise.jobs.experiments.populations import (
+    age_rank_tests,
+    box_stats,
+    mean_intervals,
+    resampled_means,
+    survival_proportion_tests,
+)
+from tallywise.jobs.experiments.restaurants import (
+    ab_test_by_smoker,
+    group_test_by_day,
+    normality_tests,
+    t_tests,
+    tip_correlation,
+    tukey_day_pairs,
+)
+
+__all__ = [
+    "ab_test_by_smoker",
+    "age_rank_tests",
+    "box_stats",
+    "group_test_by_day",
+    "mean_intervals",
+    "normality_tests",
+    "resampled_means",
+    "survival_proportion_tests",
+    "t_tests",
+    "tip_correlation",
+    "tukey_day_pairs",
+]

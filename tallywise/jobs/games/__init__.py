@@ -1 +1,6 @@
 """Purchases in a game: revenue reports and personas."""
+
+from tallywise.jobs.games.personas import persona_lookup, persona_segments
+from tallywise.jobs.games.revenue import game_price_pivot, game_revenue_breakdown
+
+__all__ = ["game_price_pivot", "game_revenue_breakdown", "persona_lookup", "persona_segments"]

@@ -1 +1,41 @@
 """House sales: profiling, feature engineering and price models."""
+
+from tallywise.jobs.houses.features import house_auto_impute, house_derived_features, house_feature_table
+from tallywise.jobs.houses.prices import house_feature_importance, house_price_holdout, house_price_predictions
+from tallywise.jobs.houses.profile import (
+    category_target_summary,
+    column_roles,
+    correlated_columns,
+    correlation_matrix,
+    missing_correlation,
+    missing_patterns,
+    missing_table,
+    numeric_summary,
+    outlier_report,
+    profile_house_files,
+    rare_encode,
+)
+from tallywise.jobs.houses.selection import house_boosting_search, house_forest_search, house_model_leaderboard
+
+__all__ = [
+    "category_target_summary",
+    "column_roles",
+    "correlated_columns",
+    "correlation_matrix",
+    "house_auto_impute",
+    "house_boosting_search",
+    "house_derived_features",
+    "house_feature_importance",
+    "house_feature_table",
+    "house_forest_search",
+    "house_model_leaderboard",
+    "house_price_holdout",
+    "house_price_predictions",
+    "missing_correlation",
+    "missing_patterns",
+    "missing_table",
+    "numeric_summary",
+    "outlier_report",
+    "profile_house_files",
+    "rare_encode",
+]

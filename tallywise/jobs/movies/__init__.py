@@ -1 +1,19 @@
 """Film ratings: item-based and user-based recommendations."""
+
+from tallywise.jobs.movies.recommenders import (
+    common_title_ratings,
+    sample_raters,
+    similar_movies,
+    similar_users,
+    title_search,
+    user_recommendations,
+)
+
+__all__ = [
+    "common_title_ratings",
+    "sample_raters",
+    "similar_movies",
+    "similar_users",
+    "title_search",
+    "user_recommendations",
+]

@@ -19,6 +19,7 @@ from tallywise.sources.tables import PATIENTS
 from tallywise.sources.writers import export_csv
 
 EXACT_SEARCH = Search(len(MEASUREMENTS))
+APPROXIMATE_REACH = 0.5
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def diabetes_knn_search(
     return local_table(spark, [(*row, row is best) for row in scores], schema)
 
 
-def nearest_patients_approx(spark: SparkSession, source: Source, *, k: int = 5, reach: float = 0.45) -> DataFrame:
+def nearest_patients_approx(spark: SparkSession, source: Source, *, k: int = 5, reach: float = APPROXIMATE_REACH) -> DataFrame:
     """Every complete patient's `k` nearest other patients, trading a few misses for speed on large tables.
 
     A `reach` of 1 is exact. The default finds well over nine in ten of the true neighbours.

@@ -45,5 +45,5 @@ def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def retail_profile_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Gaps, approximate distinct counts and approximate quantiles of every column, in one scan."""
-    return sketch_profile(read_table(spark, source, INVOICE_LINES))
+    """Gaps and approximate distinct counts of every column, and approximate quantiles of quantity and price."""
+    return sketch_profile(read_table(spark, source, INVOICE_LINES), ["quantity", "price"])

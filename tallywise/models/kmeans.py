@@ -7,6 +7,7 @@ together, so a whole elbow curve costs about as many scans as a single fit.
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from tallywise.plans.staging import cached
 
 SUMMARY_POINTS = 2000
 MAX_PASSES = 100
+FRESH_STARTS = 3
 START_TOLERANCE = 1e-4
 
 
@@ -45,7 +47,7 @@ def fit_kmeans(
     coordinates: Sequence[str],
     ks: Iterable[int],
     *,
-    starts: int = 10,
+    starts: int = 30,
     tolerance: float = 1e-5,
     seed: int = 17,
 ) -> dict[int, Clustering]:
@@ -107,18 +109,30 @@ def _step(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int, rng: np.random.Generator) -> np.ndarray:
     """The best of several fits to the weighted summary, its centres sorted."""
     fits = []
-    for _ in range(starts):
-        centres = _seed_centres(points, weights, k, rng)
+    for start in range(starts):
+        # Greedy starts are good but much alike, so later starts try to improve on the best by a swap.
+        if start < FRESH_STARTS:
+            centres = _seed_centres(points, weights, k, rng)
+        else:
+            centres = _swap_centre(points, weights, min(fits, key=itemgetter(0))[1], rng)
         for _ in range(MAX_PASSES):
             totals = _cluster_totals(points, weights, centres)
             centres, gain = _step(centres, totals)
             if gain <= START_TOLERANCE * totals[:, -1].sum() + 1e-18:
                 break
         fits.append((totals[:, -1].sum(), centres))
-    best = min(fits, key=lambda fit: fit[0])[1]
+    best = min(fits, key=itemgetter(0))[1]
     return best[np.lexsort(best.T[::-1])]
 
 
+def _swap_centre(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Move a random centre to a point that the centres serve badly (Fränti 2018)."""
+    chances = np.cumsum(weights * ((points[:, None] - centres) ** 2).sum(axis=2).min(axis=1))
+    swapped = centres.copy()
+    swapped[rng.integers(len(centres))] = points[np.searchsorted(chances, rng.random() * chances[-1])]
+    return swapped
+
+
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii 2007)."""
     chosen = [rng.choice(len(points), p=weights / weights.sum())]

@@ -64,9 +64,8 @@ def edge_rows(df: DataFrame, key: str, count: int = 3) -> DataFrame:
     return first.union(df.orderBy(F.desc(key)).limit(count).withColumn("edge", F.lit("last")))
 
 
-def sketch_profile(df: DataFrame, shares: Sequence[float] = SKETCH_QUANTILES) -> DataFrame:
-    """A one-scan profile: exact nulls, distinct counts within about 1% and quantiles within 0.02% of rank."""
-    numbers = number_columns(df)
+def sketch_profile(df: DataFrame, numbers: Sequence[str], shares: Sequence[float] = SKETCH_QUANTILES) -> DataFrame:
+    """In one scan: exact nulls, distinct counts within about 1%, and quantiles of `numbers` within 0.02% of rank."""
 
     def facts(column: str) -> str:
         value = quote(column)

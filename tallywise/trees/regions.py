@@ -104,13 +104,13 @@ class Regions:
         return self._first_groups()[regions] + shard_tickets % shards * copies + copy_tickets % copies
 
     def describe(self, group: int) -> tuple[int, int, Sequence[float]]:
-        """A group's region and shard, and the means of the nodes above the region, from the root."""
+        """A group's region and shard, and the means of the nodes from the root down to the region."""
         region = int(np.searchsorted(self._first_groups(), group, side="right")) - 1
-        above, node = [], region
+        lineage, node = [float(self.top["value"][region])], region
         while node:
             node = int(np.flatnonzero(self.top["left"] == node - (node + 1) % 2)[0])
-            above.append(float(self.top["value"][node]))
-        return region, int(group - self._first_groups()[region]) // int(self.copies[region]), above[::-1]
+            lineage.append(float(self.top["value"][node]))
+        return region, int(group - self._first_groups()[region]) // int(self.copies[region]), lineage[::-1]
 
     def _first_groups(self) -> np.ndarray:
         return np.cumsum(self.shards * self.copies) - self.shards * self.copies
