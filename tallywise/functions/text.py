@@ -1,5 +1,6 @@
 """Features of short texts such as names. Null text gives null."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,12 +12,13 @@ TITLE_PATTERN = r" ([A-Za-z]+)\."
 
 def word_count(column: str) -> Column:
     """One more than the number of spaces, so a doubled space counts an empty word."""
-    return F.regexp_count(column, F.lit(" ")) + 1
+    return F.array_size(F.split(column, " "))
 
 
 def prefix_token_count(column: str, prefix: str) -> Column:
     """How many tokens between white space start with `prefix`; case matters."""
-    return F.array_size(F.filter(F.split(column, r"\s+"), lambda token: token.startswith(prefix)))
+    tokens = F.regexp_count(column, F.lit(rf"(?<!\S){re.escape(prefix)}"))
+    return F.when(~F.col(column).contains(prefix), 0).otherwise(tokens)
 
 
 def first_match(column: str, pattern: str) -> Column:

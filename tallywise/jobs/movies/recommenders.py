@@ -28,7 +28,8 @@ def common_title_ratings(
     spark: SparkSession, source: Source, *, movies: Source | None = None, common_above: int = COMMON_ABOVE
 ) -> DataFrame:
     """The filled cells of the user-by-title matrix: each user's mean rating of each common title."""
-    return _matrix(*_read(spark, source, movies), common_above).select("user_id", "title", "rating", "ratings")
+    films, ratings = _read(spark, source, movies)
+    return rating_matrix(films, ratings, common_titles(films, ratings, common_above), ["title"])
 
 
 def title_search(

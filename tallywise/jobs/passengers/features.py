@@ -19,7 +19,7 @@ from tallywise.operators.imputation import Imputer, fill_by_group
 from tallywise.operators.outliers import fit_fences
 from tallywise.operators.profile import MAX_ONE_HOT_LEVELS, find_continuous
 from tallywise.operators.scaling import fit_standard_scaler
-from tallywise.plans.staging import concurrently, materialise
+from tallywise.plans.staging import concurrently, materialise, spread
 from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import PASSENGERS
 from tallywise.sources.writers import export_csv, export_parquet
@@ -64,7 +64,7 @@ def with_derived_features(passengers: DataFrame) -> DataFrame:
 
 def engineer_features(passengers: DataFrame) -> PassengerFeatures:
     """Derive, cap, fill, encode and standardise."""
-    derived = materialise(with_derived_features(passengers).drop(*FREE_TEXT))
+    derived = materialise(with_derived_features(spread(passengers)).drop(*FREE_TEXT))
     numbers = number_columns(derived, KEY_AND_LABEL)
     continuous, fences = concurrently(
         passengers.sparkSession, lambda: find_continuous(derived, numbers), lambda: fit_fences(derived, numbers)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.functions.dates import Moment
-from tallywise.functions.money import TOTAL_TYPE, line_amount
-from tallywise.jobs.retail.lines import AS_OF, sales
+from tallywise.functions.money import TOTAL_TYPE
+from tallywise.jobs.retail.lines import AS_OF, invoice_sales, pooled_totals
 from tallywise.jobs.retail.rfm import MEASURES, segment_customers
 from tallywise.plans.staging import concurrently, materialise, scratch_path
 from tallywise.sources.keyed_table import KeyedTable
@@ -17,16 +17,6 @@ TOTALS_SCHEMA = (
 )
 
 
-def pooled_totals(parts: DataFrame) -> DataFrame:
-    """Combine any number of partial totals per customer. This also works on a stream."""
-    return parts.groupBy("customer_id").agg(
-        F.expr("min(first_purchase) AS first_purchase"),
-        F.expr("max(last_purchase) AS last_purchase"),
-        F.expr("sum(frequency) AS frequency"),
-        F.expr("sum(amount) AS amount"),
-    )
-
-
 class CustomerLedger:
     """Stored customer totals, and the invoices behind them so that one seen again is not counted again."""
 
@@ -43,15 +33,7 @@ class CustomerLedger:
         """
         if load in self.customers.loads():
             return
-        invoices = materialise(
-            sales(lines)
-            .groupBy("customer_id", "invoice")
-            .agg(
-                F.expr("min(invoice_date) AS first_purchase"),
-                F.expr("max(invoice_date) AS last_purchase"),
-                F.sum(line_amount()).alias("amount"),
-            )
-        )
+        invoices = materialise(invoice_sales(lines))
         self.invoices.upsert(load, invoices.join(self.invoices.read(), self.invoices.key, "left_anti"))
         unseen = self.invoices.changes(load).selectExpr("customer_id", "1L AS frequency")
         stored = self.customers.read().join(invoices.select("customer_id").distinct(), "customer_id", "left_semi")

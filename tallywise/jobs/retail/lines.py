@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywise.functions.money import line_amount, to_cents
+from tallywise.functions.money import invoice_amount, to_cents
 from tallywise.operators.profile import sketch_profile
 from tallywise.operators.ranking import top_rows
 from tallywise.sources.readers import Source, read_table
@@ -27,6 +27,37 @@ def sales(lines: DataFrame) -> DataFrame:
     return lines.filter(is_complete() & ~is_cancelled())
 
 
+def invoice_sales(lines: DataFrame) -> DataFrame:
+    """The sales per customer and invoice: `first_purchase`, `last_purchase` and `amount`."""
+    return (
+        sales(lines)
+        .groupBy("customer_id", "invoice")
+        .agg(
+            F.expr("min(invoice_date) AS first_purchase"),
+            F.expr("max(invoice_date) AS last_purchase"),
+            invoice_amount().alias("amount"),
+        )
+    )
+
+
+def pooled_totals(parts: DataFrame) -> DataFrame:
+    """Combine any number of partial totals per customer. This also works on a stream."""
+    return parts.groupBy("customer_id").agg(
+        F.expr("min(first_purchase) AS first_purchase"),
+        F.expr("max(last_purchase) AS last_purchase"),
+        F.expr("sum(frequency) AS frequency"),
+        F.expr("sum(amount) AS amount"),
+    )
+
+
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Per customer: first and last purchase, distinct invoices and the exact amount spent.
+
+    Going through invoices spreads a customer with very many lines over the whole cluster.
+    """
+    return pooled_totals(invoice_sales(lines).withColumn("frequency", F.lit(1)))
+
+
 def top_products(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
     """The products that sold the most units, net of cancellations."""
     products = (
@@ -41,7 +72,7 @@ def top_products(spark: SparkSession, source: Source, *, count: int = 5) -> Data
 def invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
     """The number of lines and the total of every invoice, cancellations and guests included."""
     invoices = read_table(spark, source, INVOICE_LINES).groupBy("invoice")
-    return invoices.agg(F.expr("count(*) AS line_count"), to_cents(F.sum(line_amount())).alias("total"))
+    return invoices.agg(F.expr("count(*) AS line_count"), to_cents(invoice_amount()).alias("total"))
 
 
 def retail_profile_approx(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,18 +1,16 @@
 """Loading the yearly invoice files, so that every line ends up in the clean table or in quarantine."""
 
 import re
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.functions.money import TOTAL_TYPE, line_amount, to_cents
 from tallywise.jobs.retail.lines import is_cancelled, is_complete
-from tallywise.plans.staging import cached, concurrently
 from tallywise.sources.readers import read_csv
 from tallywise.sources.tables import INVOICE_LINES
 
-CLEAN, QUARANTINE = "clean_lines", "quarantined_lines"
+CLEAN, QUARANTINE = "clean", "quarantined"
 
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for null.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -37,26 +35,22 @@ def with_status(lines: DataFrame) -> DataFrame:
 
 
 def store_lines(lines: DataFrame, warehouse: str) -> None:
-    """Write both tables, partitioned by sheet. Only the sheets that occur in `lines` are replaced."""
-    with cached(with_status(lines)) as judged:
-        filled = {tuple(row) for row in judged.selectExpr("sheet", "status = 'clean'").distinct().collect()}
-
-        def write(table: str, clean: bool) -> None:
-            part = judged.filter(f"(status = 'clean') = {clean}")
-            writer = part.write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{warehouse}/{table}", mode="overwrite", partitionBy="sheet")
-            # A sheet that brings no line for this table must not keep the lines of its last load.
-            for sheet in {sheet for sheet, _ in filled if (sheet, clean) not in filled}:
-                folder = f"{warehouse}/{table}/sheet={_folder_name(sheet)}"
-                part.drop("sheet").limit(0).write.parquet(folder, mode="overwrite")
-
-        concurrently(lines.sparkSession, partial(write, CLEAN, True), partial(write, QUARANTINE, False))
+    """Write both tables in one pass, each partitioned by sheet. Only the sheets in `lines` are replaced."""
+    routed = with_status(lines).withColumn("lines", F.when(F.col("status") == "clean", CLEAN).otherwise(QUARANTINE))
+    written = Observation()
+    writer = routed.observe(written, F.expr("collect_set(struct(lines, sheet)) AS folders")).write
+    writer.option("partitionOverwriteMode", "dynamic").parquet(warehouse, "overwrite", ["lines", "sheet"])
+    # A sheet that brings no line for one of the tables must not keep the lines of its last load there.
+    filled = set(map(tuple, written.get["folders"]))
+    for table, sheet in {(table, sheet) for _, sheet in filled for table in (CLEAN, QUARANTINE)} - filled:
+        folder = f"{warehouse}/lines={table}/sheet={_folder_name(sheet)}"
+        routed.drop("lines", "sheet").limit(0).write.parquet(folder, "overwrite")
 
 
 def stored_lines(spark: SparkSession, warehouse: str, table: str = CLEAN, sheet: str | None = None) -> DataFrame:
     """One of the two stored tables. With `sheet`, only that sheet's files are read."""
     schema = f"{INVOICE_LINES.schema}, amount {TOTAL_TYPE}, status string"
-    lines = spark.read.schema(schema).parquet(f"{warehouse}/{table}").select(*INVOICE_LINES.columns, "amount", "status")
+    lines = spark.read.schema(schema).parquet(f"{warehouse}/lines={table}")
     return lines if sheet is None else lines.filter(F.col("sheet") == sheet)
 
 

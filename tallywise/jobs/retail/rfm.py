@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallywise.functions.binning import bin_number
 from tallywise.functions.dates import Moment, elapsed_days, moment
-from tallywise.functions.money import line_amount, to_cents
+from tallywise.functions.money import to_cents
 from tallywise.functions.sqltext import array_of, literal, literals
-from tallywise.jobs.retail.lines import AS_OF, sales
+from tallywise.jobs.retail.lines import AS_OF, customer_totals
 from tallywise.models.kmeans import fit_kmeans
 from tallywise.operators.outliers import Fences
 from tallywise.operators.quantiles import bin_ranks, column_order_statistics, column_quantiles, order_statistics
@@ -63,20 +63,6 @@ class Quintiles:
         return scored.withColumn("segment", F.expr(segment))
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Per customer: first and last purchase, distinct invoices and the exact amount spent."""
-    return (
-        sales(lines)
-        .groupBy("customer_id")
-        .agg(
-            F.expr("min(invoice_date) AS first_purchase"),
-            F.expr("max(invoice_date) AS last_purchase"),
-            F.expr("count(DISTINCT invoice) AS frequency"),
-            F.sum(line_amount()).alias("amount"),
-        )
-    )
-
-
 def with_measures(totals: DataFrame, as_of: Moment) -> DataFrame:
     """Customer totals with `recency` in days before `as_of` and the amount as `monetary`."""
     recency = elapsed_days("last_purchase", moment(as_of))

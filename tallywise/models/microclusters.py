@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallywise.functions.sqltext import array_of, literals
 from tallywise.plans.blocks import as_matrix
+from tallywise.plans.staging import spread
 
 # Cells per axis, in steps of about a fifth. The last grid keeps all distinct points apart.
 RESOLUTIONS = (*sorted({round(2 ** (step / 4)) for step in range(29)}), 256, 1024, 4096, 1 << 40)
@@ -37,9 +38,11 @@ def summarise_points(df: DataFrame, coordinates: Sequence[str], limit: int) -> M
         return f"xxhash64({', '.join(f'least(floor({x} * {resolution}), {resolution} - 1)' for x in coordinates)})"
 
     occupied = (
-        df.withColumn("_grid", F.expr(f"explode({literals(RESOLUTIONS)})"))
+        spread(df)
+        .withColumn("_grid", F.expr(f"explode({literals(RESOLUTIONS)})"))
+        .selectExpr("_grid", f"{cell('_grid')} AS _cell")
         .groupBy("_grid")
-        .agg(F.expr(f"hll_sketch_estimate(hll_sketch_agg({cell('_grid')}))"))
+        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(_cell))"))
     )
     key = F.expr(cell(max((grid for grid, cells in occupied.collect() if cells <= limit), default=1)))
     cells = df.groupBy(key.alias("key")).agg(

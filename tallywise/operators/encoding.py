@@ -141,8 +141,7 @@ class FeatureLayout:
     @property
     def names(self) -> list[str]:
         """Feature names in vector order; flags are named like `title_Mr` or `garage_cars_2`."""
-        flags = [f"{column}_{_level_name(level)}" for column, levels in self.flags.items() for level in levels]
-        return self.numbers + flags
+        return self.numbers + [name for column in self.flags for name in self._flag_names(column)]
 
     def vector(self, null_as: float | None = None) -> Column:
         """The features as one array of doubles, with `null_as` for a missing number."""
@@ -168,10 +167,18 @@ class FeatureLayout:
 
     def long(self, df: DataFrame, keep: Sequence[str], zero_flags: bool = True) -> DataFrame:
         """The `keep` columns with one row per `feature` and its `feature_value`."""
-        cells = df.select(*map(quote, keep), F.posexplode(self.vector()).alias("_at", "feature_value"))
-        if not zero_flags:
-            cells = cells.filter(f"_at < {len(self.numbers)} OR feature_value = 1")
-        return cells.selectExpr(*map(quote, keep), f"string({literals(self.names)}[_at]) AS feature", "feature_value")
+        dense = self if zero_flags else FeatureLayout(self.numbers, {})
+        cells = df.select(*map(quote, keep), F.posexplode(dense.vector()).alias("_at", "feature_value")).selectExpr(
+            *map(quote, keep), f"string({literals(dense.names)}[_at]) AS feature", "feature_value"
+        )
+        if zero_flags or not self.flags:
+            return cells
+        raised = array_of(f"get({literals(self._flag_names(c))}, {self._place(c)} - 1)" for c in self.flags)
+        flags = df.selectExpr(*map(quote, keep), f"explode({raised}) AS feature", "1D")
+        return cells.union(flags.filter("feature IS NOT NULL"))
+
+    def _flag_names(self, column: str) -> list[str]:
+        return [f"{column}_{_level_name(level)}" for level in self.flags[column]]
 
     def _place(self, column: str) -> str:
         """SQL for the place, from 1, of the row's level among the flagged ones, or 0."""

@@ -14,7 +14,7 @@ from tallywise.operators.outliers import Fences
 from tallywise.operators.quantiles import column_quantiles, order_statistics, quantile_ranks
 from tallywise.operators.ranking import group_quantiles
 from tallywise.plans.bounded import local_table
-from tallywise.plans.staging import concurrently
+from tallywise.plans.staging import concurrently, spread
 
 # A number column with fewer distinct values than this is a category in disguise.
 MIN_CONTINUOUS_VALUES = 10
@@ -133,13 +133,13 @@ def describe_categories(df: DataFrame, columns: Sequence[str], target: str) -> D
     census = take_census(df, columns, MAX_CATEGORY_LEVELS)
     categories = {column: census[column] for column in categorical_columns(census) if census[column].distinct}
     levels = [(column, value, found) for column, found in categories.items() for value in found.values]
-    starts = accumulate((found.distinct for found in categories.values()), initial=0)
-    numbers = array_of(
-        f"{start - 1} + array_position({literals(found.values)}, {quote(column)})"
-        for start, (column, found) in zip(starts, categories.items())
-    )
-    values = df.dropna(subset=[quote(target)]).selectExpr(
-        f"explode(CAST({numbers} AS array<int>)) AS series", f"double({quote(target)}) AS value"
+    starts = literals(accumulate((found.distinct for found in categories.values()), initial=0))
+    names = array_of(f"CAST({literals(found.values)} AS array<string>)" for found in categories.values())
+    cells = array_of(f"string({quote(column)})" for column in categories)
+    values = (
+        spread(df.dropna(subset=[quote(target)]))
+        .selectExpr(f"posexplode({cells}) AS (at, name)", f"double({quote(target)}) AS value")
+        .selectExpr(f"{starts}[at] + array_position(CAST({names} AS array<array<string>>)[at], string(name)) - 1 AS series", "value")
     )
     means, middles = concurrently(
         df.sparkSession,

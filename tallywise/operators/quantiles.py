@@ -1,7 +1,7 @@
 """Exact quantiles of whole columns, without sorting or shuffling rows.
 
 Spark's `percentile` holds every distinct value of a column in one buffer. Here a first pass counts
-values in buckets on a logarithmic scale, which shows the bucket that holds each wanted rank. Later
+values in buckets on a near-logarithmic scale, which shows the bucket that holds each wanted rank. Later
 passes subdivide only those buckets. A pass is a map-side aggregate whose result has a fixed upper
 size, and it narrows the search some thousand times, so three or four passes settle any table.
 A heavily repeated value costs nothing extra, as it is a single bucket.
@@ -23,8 +23,6 @@ from tallywise.plans.bounded import local_table
 BUCKET_BUDGET = 1 << 16
 FINEST_SPLIT = 8192
 COARSEST_SPLIT = 16
-# Magnitudes beyond e^-45 and e^45 share the outermost buckets of the first pass.
-LOG_REACH = 45
 
 
 @dataclass
@@ -97,8 +95,9 @@ def order_statistics(
     `values` has an integer `series` and a bigint or double `value`. Nulls and NaN are skipped.
     For an unbounded number of groups, use `ranking.group_quantiles`.
     """
-    magnitude = f"least(greatest(ln(abs(double(value))), -{LOG_REACH}), {LOG_REACH}) + {LOG_REACH}"
-    bucket = f"1 + floor(({magnitude}) * {_split(series_count)}) + int(abs(double(value)) = double('inf'))"
+    # The 32nd root spreads values like a logarithm but is far cheaper, and stays below 4 for any bigint.
+    magnitude = "32 * least(sqrt(sqrt(sqrt(sqrt(sqrt(abs(double(value))))))), 4)"
+    bucket = f"ceil({magnitude} * {_split(series_count)}) + int(abs(double(value)) = double('inf'))"
     values = values.filter("value IS NOT NULL AND NOT isnan(value) AND series IS NOT NULL").selectExpr(
         "int(series) AS series", "value", f"bigint(signum(value)) * ({bucket}) AS bucket"
     )

@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +56,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
+def ready_for_wide_passes(df: DataFrame) -> DataFrame:
+    """A scan that is about to be read several times by projections of a hundred expressions or more.
+
+    The JVM never compiles a method of over 8,000 bytes, so unless the session says otherwise Spark
+    is told to split such code. A table in too few files to occupy the cores is spread out once.
+    """
+    if df.sparkSession.conf.get(METHOD_LIMIT, None) is None:
+        df.sparkSession.conf.set(METHOD_LIMIT, "8000")
+    shared = spread(df)
+    return df if shared is df else materialise(shared)
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is computation, which adaptive execution would size by bytes."""
     return max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

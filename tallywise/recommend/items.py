@@ -19,17 +19,26 @@ def similar_titles(matrix: DataFrame, titles: DataFrame, count: int, wanted: Seq
     """
     cells = materialise(matrix.select("user_id", "title_id", "rating"))
     names = titles.select("title_id", "title")
-    targets = cells
-    if wanted is not None:
+    if wanted is None:
+        # r is symmetric, so each pair is summed up once and then listed under both of its titles.
+        both_ways = "array_distinct(array(struct(title_id, other_id), struct(other_id AS title_id, title_id AS other_id)))"
+        pairs = _correlate(cells, cells, "title_id <= other_id")
+        pairs = pairs.selectExpr(f"inline({both_ways})", "shared_users", "correlation")
+    else:
         targets = lookup_join(cells, names.filter(F.col("title").isin(list(wanted))).drop("title"), ["title_id"])
+        pairs = _correlate(targets, cells, "true")
+    pairs = pairs.join(names, "title_id").join(names.toDF("other_id", "similar_title"), "other_id")
+    best = top_rows_per_group(pairs, ["title_id"], [F.desc("correlation"), "similar_title"], count)
+    return best.select("title", "place", "similar_title", "shared_users", "correlation")
+
+
+def _correlate(targets: DataFrame, cells: DataFrame, condition: str) -> DataFrame:
     others = cells.selectExpr("user_id", "title_id AS other_id", "rating AS other_rating")
-    pairs = (
+    correlation = F.round(pearson("rating", "other_rating"), DECIMALS)
+    return (
         tiled_join(targets, others, ["user_id"])
+        .filter(condition)
         .groupBy("title_id", "other_id")
-        .agg(F.count("*").alias("shared_users"), F.round(pearson("rating", "other_rating"), DECIMALS).alias("correlation"))
+        .agg(F.expr("count(*) AS shared_users"), correlation.alias("correlation"))
         .filter("correlation IS NOT NULL")
-        .join(names, "title_id")
-        .join(names.toDF("other_id", "similar_title"), "other_id")
     )
-    best = top_rows_per_group(pairs, ["title_id"], [F.desc("correlation"), "similar_title"], count)
-    return best.select("title", "place", "similar_title", "shared_users", "correlation")

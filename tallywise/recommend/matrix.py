@@ -1,5 +1,7 @@
 """The user-by-title matrix of often-rated titles that both recommenders start from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,10 @@ def common_titles(movies: DataFrame, ratings: DataFrame, above: int = COMMON_ABO
     )
 
 
-def rating_matrix(movies: DataFrame, ratings: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per user and title of `titles`, the mean `rating` and the number of `ratings` behind it."""
-    ids = movies.join(titles, "title").select("movie_id", "title", "title_id", "rating_rows")
-    return (
-        lookup_join(ratings.dropna(subset=["rating"]), ids, ["movie_id"])
-        .groupBy("user_id", "title_id")
-        .agg(
-            F.expr("avg(rating) AS rating"),
-            F.expr("count(*) AS ratings"),
-            F.expr("first(rating_rows) AS rating_rows"),
-            F.expr("first(title) AS title"),
-        )
-    )
+def rating_matrix(
+    movies: DataFrame, ratings: DataFrame, titles: DataFrame, columns: Sequence[str] = ("title_id", "rating_rows")
+) -> DataFrame:
+    """Per user and title, described by `columns` of `titles`: the mean `rating` and the number of `ratings`."""
+    ids = movies.join(titles, "title").select("movie_id", *columns)
+    cells = lookup_join(ratings.dropna(subset=["rating"]), ids, ["movie_id"]).groupBy("user_id", *columns)
+    return cells.agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS ratings"))

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallywise.functions.dates import Moment
 from tallywise.functions.money import line_amount
 from tallywise.jobs.experiments.restaurants import smoker_moments, smoker_t_tests
-from tallywise.jobs.retail.ledger import TOTALS_SCHEMA, pooled_totals
-from tallywise.jobs.retail.lines import AS_OF, sales
+from tallywise.jobs.retail.ledger import TOTALS_SCHEMA
+from tallywise.jobs.retail.lines import AS_OF, pooled_totals, sales
 from tallywise.jobs.retail.rfm import with_measures
 from tallywise.sources.keyed_table import KeyedTable
 from tallywise.sources.tables import INVOICE_LINES, RESTAURANT_BILLS

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tallywise.plans.blocks import as_matrix
-from tallywise.trees.growth import BINS, NODE, follow, grow_trees
+from tallywise.trees.growth import BINS, NODE, grow_trees, leaves
 from tallywise.trees.learners import Learner
 
 MIN_PILOT_ROWS_TO_SPLIT = 32
@@ -78,7 +78,7 @@ class Regions:
 
     def locate(self, bins: np.ndarray) -> np.ndarray:
         """The region of each row."""
-        return follow(self.top, np.zeros(1, int), bins)[-1, 0]
+        return leaves(self.top, bins)[0]
 
     def measure(self, training: np.ndarray, label_sums: np.ndarray, scored: np.ndarray, group_rows: int) -> None:
         """Replace the pilot's estimates by the totals of all rows, and split the regions that are too large."""
