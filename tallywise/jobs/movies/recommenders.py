@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywise.functions.sqltext import literal
-from tallywise.operators.correlation import DECIMALS
 from tallywise.operators.sampling import sample_rows
 from tallywise.plans.bounded import local_table
 from tallywise.plans.skew import lookup_join
@@ -106,9 +104,7 @@ def user_recommendations(
     matrix, targets = _matrix(films, ratings, common_above), _named_users(spark, users)
     if random_users is not None:
         targets = materialise(sample_rows(matrix.select("user_id").distinct(), "user_id", random_users, seed))
-    scores = Neighbourhood(overlap, min_correlation).scores(matrix, ratings, targets)
-    # A score rounds to something above the threshold only if it passes it by half of the last decimal.
-    chosen = scores.filter(f"score >= {literal(min_score + 0.5 * 10.0**-DECIMALS)}")
+    chosen = Neighbourhood(overlap, min_correlation).scores(matrix, ratings, min_score, targets)
     if exclude_seen:
         chosen = chosen.join(ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
     return lookup_join(materialise(chosen), films, ["movie_id"]).select("user_id", "movie_id", "title", "ratings", "score")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.functions.text import TITLE_PATTERN, first_match, prefix_token_count, word_count
-from tallywise.operators.census import take_census
-from tallywise.operators.columns import number_columns, with_expressions
+from tallywise.operators.census import few_valued, take_census
+from tallywise.operators.columns import number_columns, text_columns, with_expressions
 from tallywise.operators.encoding import (
     FeatureLayout,
     LabelEncoder,
@@ -114,18 +114,19 @@ def _encode(rows: DataFrame, numbers: list[str]) -> PassengerFeatures:
 
     One census serves all these steps, because each step's effect on the counts is known.
     """
-    census, scaler = concurrently(
+    texts, few, scaler = concurrently(
         rows.sparkSession,
-        lambda: take_census(rows, rows.drop(*KEY_AND_LABEL).columns, census_limit_for(RARE_SHARE)),
+        lambda: take_census(rows, text_columns(rows), census_limit_for(RARE_SHARE)),
+        lambda: few_valued(rows, numbers, MAX_ONE_HOT_LEVELS),
         lambda: fit_standard_scaler(rows, numbers),
     )
-    modes = Imputer.from_modes(census, MAX_ONE_HOT_LEVELS)
-    census = modes.census_after(census)
-    pairs = LabelEncoder({c: levels.values for c, levels in census.items() if levels.is_text and levels.distinct == 2})
-    rare = RareEncoder.from_census({c: levels for c, levels in census.items() if c not in pairs.levels}, RARE_SHARE)
-    flagged = {column: census[column] for column in numbers if 3 <= census[column].distinct <= MAX_ONE_HOT_LEVELS}
-    flagged |= {column: rare.levels_after(column, census[column]) for column in rare.frequent}
-    scaler = scaler.only([column for column in numbers if census[column].distinct > MAX_ONE_HOT_LEVELS])
-    for step in (modes, pairs, rare, scaler):
+    modes = Imputer.from_modes(texts, MAX_ONE_HOT_LEVELS)
+    texts = modes.census_after(texts)
+    pairs = LabelEncoder({column: levels.values for column, levels in texts.items() if levels.distinct == 2})
+    rare = RareEncoder.from_census({c: levels for c, levels in texts.items() if c not in pairs.levels}, RARE_SHARE)
+    flagged = {column: levels for column, levels in few.items() if levels.distinct > 2}
+    flagged |= {column: rare.levels_after(column, texts[column]) for column in rare.frequent}
+    for step in (modes, pairs, rare, scaler.only([column for column in numbers if column not in few])):
         rows = step.transform(rows)
-    return PassengerFeatures(rows, FeatureLayout.one_hot([c for c in census if c not in flagged], flagged))
+    plain = [column for column in (*numbers, *pairs.levels) if column not in flagged]
+    return PassengerFeatures(rows, FeatureLayout.one_hot(plain, flagged))

@@ -63,7 +63,7 @@ def player_tree_search(
     schema = "max_depth int, min_split int, cv_r2 double, cv_rmse double, is_best boolean"
     if folds.smallest_stratum < MIN_VALIDATION_ROWS:
         return local_table(spark, [], schema)
-    trainer = TreeTrainer(examples.withColumn("fold", folds.number(FOLDS)), len(FEATURES))
+    trainer = TreeTrainer(examples.withColumn("fold", folds.number(FOLDS)), len(FEATURES), exact_cuts=True)
     grid = [Forest.single_tree(*setting) for setting in product(max_depths, min_splits)]
     scores = trainer.cross_validate(grid, "salary", "fold", FOLDS)
     best = best_learner(grid, scores)

@@ -11,6 +11,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StringType
 from tallywise.functions.sqltext import array_of, literals, quote
 from tallywise.operators.ranking import top_rows_per_group
 
+PEEK_ROWS = 400
 _SLOT_TYPES = {"text": "string", "whole": "bigint", "real": "double"}
 
 
@@ -84,3 +85,13 @@ def take_census(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str,
         is_text = isinstance(df.schema[column].dataType, StringType)
         census[column] = Levels(is_text, rows, missing, dict(list(found.items())[: limit + 1]))
     return census
+
+
+def few_valued(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, Levels]:
+    """The exact levels of just those columns that have at most `limit` distinct values.
+
+    The first rows usually prove that a measurement has more, which spares shuffling all its values.
+    """
+    peek = df.selectExpr(*map(quote, columns)).take(PEEK_ROWS) if columns else []
+    undecided = [column for at, column in enumerate(columns) if len({row[at] for row in peek} - {None}) <= limit]
+    return {column: levels for column, levels in take_census(df, undecided, limit).items() if levels.distinct <= limit}

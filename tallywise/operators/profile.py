@@ -1,13 +1,13 @@
 """Describing the columns of a table, and the data behind bar charts, histograms and box plots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywise.functions.sqltext import array_of, doubles, literal, literals, quote
-from tallywise.operators.census import Levels, take_census, value_counts
+from tallywise.operators.census import Levels, few_valued, value_counts
 from tallywise.operators.columns import number_columns, text_columns
 from tallywise.operators.missing import null_counts
 from tallywise.operators.outliers import Fences
@@ -27,20 +27,16 @@ SUMMARY_QUANTILES = (0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.
 SKETCH_QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
 
-def continuous_columns(census: Mapping[str, Levels]) -> list[str]:
-    """The number columns with enough distinct values to be treated as measurements."""
-    return [c for c, levels in census.items() if not levels.is_text and levels.distinct >= MIN_CONTINUOUS_VALUES]
+def find_categories(df: DataFrame, columns: Sequence[str]) -> dict[str, Levels]:
+    """The levels of those text and number `columns` that have few enough values to be categories."""
+    census = few_valued(df, columns, MAX_CATEGORY_LEVELS)
+    return {c: levels for c, levels in census.items() if levels.is_text or levels.distinct < MIN_CONTINUOUS_VALUES}
 
 
-def categorical_columns(census: Mapping[str, Levels]) -> list[str]:
-    """The text and number columns with few enough distinct values to be treated as categories."""
-    limits = {True: MAX_CATEGORY_LEVELS, False: MIN_CONTINUOUS_VALUES - 1}
-    return [column for column, levels in census.items() if levels.distinct <= limits[levels.is_text]]
-
-
-def find_continuous(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of `columns` that are measurements."""
-    return continuous_columns(take_census(df, columns, MIN_CONTINUOUS_VALUES))
+def find_continuous(df: DataFrame, numbers: Sequence[str]) -> list[str]:
+    """Those of the number columns that have enough distinct values to be measurements."""
+    categories = few_valued(df, numbers, MIN_CONTINUOUS_VALUES - 1)
+    return [column for column in numbers if column not in categories]
 
 
 def table_profile(df: DataFrame, shares: Sequence[float] = PROFILE_QUANTILES) -> DataFrame:
@@ -130,16 +126,16 @@ def describe_numbers(
 
 def describe_categories(df: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
     """Per level of the categorical ones among `columns`: its rows and share, and the target's mean and median."""
-    census = take_census(df, columns, MAX_CATEGORY_LEVELS)
-    categories = {column: census[column] for column in categorical_columns(census) if census[column].distinct}
+    categories = {column: found for column, found in find_categories(df, columns).items() if found.distinct}
     levels = [(column, value, found) for column, found in categories.items() for value in found.values]
     starts = literals(accumulate((found.distinct for found in categories.values()), initial=0))
     names = array_of(f"CAST({literals(found.values)} AS array<string>)" for found in categories.values())
     cells = array_of(f"string({quote(column)})" for column in categories)
+    place = f"array_position(CAST({names} AS array<array<string>>)[at], string(name))"
     values = (
         spread(df.dropna(subset=[quote(target)]))
         .selectExpr(f"posexplode({cells}) AS (at, name)", f"double({quote(target)}) AS value")
-        .selectExpr(f"{starts}[at] + array_position(CAST({names} AS array<array<string>>)[at], string(name)) - 1 AS series", "value")
+        .selectExpr(f"{starts}[at] + {place} - 1 AS series", "value")
     )
     means, middles = concurrently(
         df.sparkSession,

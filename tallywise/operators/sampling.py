@@ -20,7 +20,7 @@ from tallywise.operators.quantiles import SortedValues, order_statistics
 from tallywise.operators.ranking import top_rows
 from tallywise.plans.bounded import local_table
 
-MAX_DRAWS = 1_000_000
+MAX_DRAWS = 100_000
 
 
 def lottery(key: str, seed: int) -> str:

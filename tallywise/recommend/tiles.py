@@ -1,4 +1,4 @@
-"""Comparing one tile of target users with one tile of candidates; this is the work of a single task."""
+"""The work of single tasks: comparing a tile of target users with a tile of candidates, and adding up."""
 
 from collections.abc import Iterator
 
@@ -10,6 +10,7 @@ from tallywise.operators.correlation import DECIMALS, NOISE_FLOOR
 
 # Targets are taken in steps of about this many ratings, which bounds the width of the dense matrices.
 RATINGS_PER_STEP = 2048
+CELLS_PER_STEP = 1 << 18
 
 
 def neighbour_rows(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
@@ -25,31 +26,56 @@ def neighbour_rows(targets: pa.Table, candidates: pa.Table, min_correlation: flo
     )
 
 
-def score_rows(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
-    """Per target and movie, the neighbours' rating count and the sum of r times rating."""
+def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
+    """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating."""
     _, starts, lengths = _layout(candidates["movies"])
     movies, movie = np.unique(_values(candidates["movies"]), return_inverse=True)
     totals, counts = _values(candidates["totals"]), _values(candidates["counts"]).astype(float)
-    parts = []
-    for target, candidate, _, r in _neighbours(targets, candidates, min_correlation):
-        seen = lengths[candidate]
-        entry = np.arange(seen.sum()) + np.repeat(starts[candidate] - (np.cumsum(seen) - seen), seen)
-        first = target.min(initial=len(targets))
-        cell = np.repeat((target - first) * len(movies), seen) + movie[entry]
-        ratings, weighted = np.bincount(cell, counts[entry]), np.bincount(cell, np.repeat(r, seen) * totals[entry])
-        filled = np.flatnonzero(ratings > 0)
-        parts.append((first + filled // len(movies), movies[filled % len(movies)], ratings[filled], weighted[filled]))
-    target, movie_id, ratings, weighted = map(np.concatenate, zip(*parts))
+    targets_per_step, parts = max(CELLS_PER_STEP // len(movies), 1), []
+    for targets_found, candidates_found, _, correlations in _neighbours(targets, candidates, min_correlation):
+        steps = np.flatnonzero(np.diff(targets_found // targets_per_step)) + 1
+        for target, candidate, r in zip(*(np.split(a, steps) for a in (targets_found, candidates_found, correlations))):
+            seen, first = lengths[candidate], target.min(initial=len(targets))
+            entry = np.arange(seen.sum()) + np.repeat(starts[candidate] - (np.cumsum(seen) - seen), seen)
+            cell = np.repeat((target - first) * len(movies), seen) + movie.take(entry)
+            ratings = np.bincount(cell, counts.take(entry))
+            weighted = np.bincount(cell, np.repeat(r, seen) * totals.take(entry))
+            filled = np.flatnonzero(ratings > 0)
+            parts.append((first * len(movies) + filled, ratings.take(filled), weighted.take(filled)))
+    cell, ratings, weighted = map(np.concatenate, zip(*parts))
+    target, movie = np.divmod(cell, len(movies))
+    offsets = np.append(_run_starts(target), len(target))
+    lists = {"movies": movies[movie], "counts": ratings.astype(np.int64), "weighted": weighted.astype(float)}
     return pa.table(
-        {
-            "user_id": targets["user_id"].to_numpy()[target],
-            "movie_id": movie_id,
-            "ratings": ratings.astype(np.int64),
-            "weighted": weighted.astype(float),
-        }
+        {"user_id": targets["user_id"].take(target[offsets[:-1]])}
+        | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
     )
 
 
+def merge_parts(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterator[pa.RecordBatch]:
+    """Add up `score_parts` that arrive sorted by user, and keep the scores of at least `least_score`."""
+
+    def passing(user: np.ndarray, movie: np.ndarray, ratings: np.ndarray, weighted: np.ndarray) -> pa.RecordBatch:
+        scores = pa.record_batch({"user_id": user, "movie_id": movie, "ratings": ratings, "score": weighted / ratings})
+        return scores.filter(pc.greater_equal(scores["score"], least_score))
+
+    # The sums of a batch's last user are held back, as more of their parts may follow.
+    held = [np.empty(0, np.int64)] * 4
+    for batch in batches:
+        owners = batch["user_id"].to_numpy()[_layout(batch["movies"])[0]]
+        arrived = (owners, *(_values(batch[name]) for name in ("movies", "counts", "weighted")))
+        user, movie, ratings, weighted = (np.concatenate(pair) for pair in zip(held, arrived))
+        movie_number = pc.dictionary_encode(movie).indices.to_numpy()
+        cell = np.cumsum(np.append(False, user[1:] != user[:-1])) * len(movie) + movie_number
+        order = np.argsort(cell)
+        runs = _run_starts(cell[order])
+        sums = [user[runs], movie[order[runs]], *(np.add.reduceat(each[order], runs) for each in (ratings, weighted))]
+        last = np.searchsorted(sums[0], user[-1])
+        held = [column[last:] for column in sums]
+        yield passing(*(column[:last] for column in sums))
+    yield passing(*held)
+
+
 def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> Iterator[tuple]:
     """Row numbers of target and candidate, their shared titles and r, for one step of targets at a time."""
     owner, starts, _ = _layout(targets["titles"])
@@ -93,6 +119,10 @@ def _shifted_ratings(users: pa.Table) -> np.ndarray:
     return ratings - ratings[starts[owner]]
 
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
 def _values(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tallywise.functions.sqltext import literal
 from tallywise.operators.correlation import DECIMALS, pearson
 from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
-from tallywise.plans.staging import concurrently, materialise
-from tallywise.recommend.tiles import neighbour_rows, score_rows
+from tallywise.plans.staging import concurrently, materialise, task_count
+from tallywise.recommend.tiles import merge_parts, neighbour_rows, score_parts
+
+_PARTS = "user_id long, movies array<long>, counts array<long>, weighted array<double>"
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,10 @@ class Neighbourhood:
             return found
         return found.union(self._by_rows(cells, heavy, targets).withColumn("r", F.round("r", DECIMALS)))
 
-    def scores(self, matrix: DataFrame, ratings: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-        """Per user and movie, the number of neighbours' `ratings` and the `score`, their mean of r times rating.
+    def scores(
+        self, matrix: DataFrame, ratings: DataFrame, above: float, targets: DataFrame | None = None
+    ) -> DataFrame:
+        """Per user, the movies whose `score`, the mean of r times rating over neighbours' `ratings`, is `above`.
 
         Each tile sums up its own pairs, so the pairs themselves are never shuffled.
         """
@@ -62,14 +66,13 @@ class Neighbourhood:
             .selectExpr("user_id", "seen.movie_id AS movies", "seen.total AS totals", "seen.count AS counts")
         )
         users = materialise(_profiles(_without(cells, heavy)).join(seen.hint("merge"), "user_id"))
-        sums = self._in_tiles(users, targets, score_rows, "user_id long, movie_id long, ratings long, weighted double")
+        parts = self._in_tiles(users, targets, score_parts, _PARTS)
+        # A score rounds to something above the threshold only if it passes it by half of the last decimal.
+        least_score = above + 0.5 * 10.0**-DECIMALS
         if heavy is not None:
-            pairs = materialise(self._by_rows(cells, heavy, targets))
-            borrowed = tiled_join(pairs, history.withColumnRenamed("user_id", "neighbour_id"), ["neighbour_id"])
-            sums = sums.union(borrowed.selectExpr("user_id", "movie_id", "count", "r * total"))
-        return sums.groupBy("user_id", "movie_id").agg(
-            F.expr("sum(ratings) AS ratings"), F.expr("sum(weighted) / sum(ratings) AS score")
-        )
+            parts, pairs = materialise(parts), materialise(self._by_rows(cells, heavy, targets))
+            parts = parts.union(_heavy_parts(_passing_scores(parts, least_score), pairs, history, least_score))
+        return _passing_scores(parts, least_score)
 
     def _needed(self, size: str) -> str:
         """SQL for the fewest titles that a neighbour must share; r needs two in any case."""
@@ -115,6 +118,26 @@ class Neighbourhood:
         )
 
 
+def _passing_scores(parts: DataFrame, least_score: float) -> DataFrame:
+    """Most scores fail, so the parts travel as arrays and only the passing ones ever become rows."""
+    by_user = parts.repartition(task_count(parts.sparkSession), "user_id").sortWithinPartitions("user_id")
+    schema = "user_id long, movie_id long, ratings long, score double"
+    return by_user.mapInArrow(partial(merge_parts, least_score=least_score), schema)
+
+
+def _heavy_parts(passing: DataFrame, pairs: DataFrame, history: DataFrame, least_score: float) -> DataFrame:
+    """What `pairs` add to the scores that are `passing` without them, or that might pass thanks to them.
+
+    A heavy user lends nearly every movie to many targets. A mean can only pass if one of its parts
+    does, so the other combinations are dropped where they are made, before any shuffle.
+    """
+    cell, lent = ["user_id", "movie_id"], history.withColumnRenamed("user_id", "neighbour_id")
+    lifting = tiled_join(pairs, lent, ["neighbour_id"]).filter(f"r * total / count >= {literal(least_score)}")
+    hopeful = materialise(passing.select(*cell).union(lifting.select(*cell)).distinct())
+    asked = tiled_join(hopeful, pairs, ["user_id"]).join(lent, ["neighbour_id", "movie_id"])
+    return asked.selectExpr("user_id", "array(movie_id)", "array(count)", "array(r * total)")
+
+
 def _cells(matrix: DataFrame) -> DataFrame:
     return materialise(matrix.select("user_id", "title_id", "rating", "rating_rows"))
 

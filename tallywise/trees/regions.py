@@ -15,9 +15,9 @@ MIN_PILOT_ROWS_TO_SPLIT = 32
 
 @dataclass(frozen=True)
 class Binning:
-    """Per feature, the values at which a tree may cut it."""
+    """Per feature, the values at which a tree may cut it; None lets it cut anywhere."""
 
-    thresholds: list[np.ndarray]
+    thresholds: list[np.ndarray] | None
 
     @classmethod
     def from_pilot(cls, features: np.ndarray) -> "Binning":
@@ -35,9 +35,21 @@ class Binning:
 
     def apply(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The bin numbers of a column of feature arrays."""
+        if self.thresholds is None:
+            return as_matrix(features)
         columns = as_matrix(features).T
         return np.column_stack([np.searchsorted(t, c).astype(np.uint8) for t, c in zip(self.thresholds, columns)])
 
+    @staticmethod
+    def pack(bins: np.ndarray) -> pa.Array:
+        """One binary value per row, which is the cheapest form to shuffle."""
+        return pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
+
+    def unpack(self, packed: pa.ChunkedArray) -> np.ndarray:
+        """Undo `pack`."""
+        kind = np.float64 if self.thresholds is None else np.uint8
+        return np.frombuffer(b"".join(packed.to_numpy()), kind).reshape(len(packed), -1)
+
 
 @dataclass
 class Regions:
@@ -89,7 +101,7 @@ class Regions:
             training[node], label_sums[node] = training[children].sum(), label_sums[children].sum()
             explained = (label_sums[children] ** 2 / training[children]).sum()
             self.top["gain"][node] = max(explained - label_sums[node] ** 2 / training[node], 0)
-        self.top["rows"], self.top["value"] = training, label_sums / np.maximum(training, 1)
+        self.top["value"] = label_sums / np.maximum(training, 1)
 
     def training_groups(self, regions: np.ndarray, tickets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of row and group that send each training row to every copy of one shard."""

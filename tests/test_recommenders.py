@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tallywise.jobs import movies
@@ -57,7 +58,22 @@ def test_neighbours_and_scores(spark, matrix, ratings, pairs, scores, settings,
     monkeypatch.setattr(tiles, "RATINGS_PER_STEP", 40)
     assert len(pairs) > 100
     assert_same_rows(SETTINGS[settings].neighbours(matrix), pairs)
-    assert_same_rows(SETTINGS[settings].scores(matrix, to_spark(spark, **ratings)), scores)
+    for above in (0, 3.5):
+        found = SETTINGS[settings].scores(matrix, to_spark(spark, **ratings), above)
+        assert_same_rows(found, scores[scores.score.round(9) > above])
+
+
+def test_parts_of_one_user_are_merged_across_batches():
+    parts = pa.table(
+        {
+            "user_id": [1, 2, 2, 2, 3],
+            "movies": [[7], [7, 8], [8], [9, 7], [7]],
+            "counts": [[1], [1, 1], [2], [1, 1], [1]],
+            "weighted": [[5.0], [5.0, 1.0], [10.0], [4.0, 1.0], [1.0]],
+        }
+    )
+    merged = pa.Table.from_batches(tiles.merge_parts(iter(parts.to_batches(2)), 3.5))
+    assert sorted(tuple(row.values()) for row in merged.to_pylist()) == [(1, 7, 1, 5), (2, 8, 3, 11 / 3), (2, 9, 1, 4)]
 
 
 def test_recommendations_for_chosen_users_from_csv(spark, ratings, scores, tmp_path):

@@ -49,6 +49,15 @@ def test_a_single_tree_takes_the_best_cuts(rows, signal):
     np.testing.assert_allclose(predictions(model, rows), exact_tree(*signal, 5, 60))
 
 
+def test_exact_cuts_separate_any_two_values(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(150, 2))
+    y = np.sin(3 * x[:, 0]) + rng.standard_t(2, 150)
+    rows = to_spark(spark, id=range(150), features=list(x), y=y)
+    model = TreeTrainer(rows, 2, exact_cuts=True).fit(Forest.single_tree(max_depth=4), "y")
+    np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, 4))
+
+
 @pytest.mark.parametrize("trainer", [TreeTrainer, MllibBooster])
 def test_boosting_starts_at_the_mean_and_shrinks_every_tree(spark, rows, signal, trainer, tmp_path):
     (x, y), fitted = signal, np.full(1500, signal[1].mean())
