@@ -14,7 +14,8 @@ from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import PASSENGERS
 from tallywise.sources.writers import export_csv
 from tallywise.trees.learners import Forest
-from tallywise.trees.training import TreeModel, TreeTrainer, ranked_importances
+from tallywise.trees.model import TreeModel
+from tallywise.trees.training import TreeTrainer
 
 RAW_NUMBERS = ("pclass", "age", "sib_sp", "parch", "fare")
 RAW_CATEGORIES = ("sex", "embarked")
@@ -44,7 +45,7 @@ def survival_forest(
         export_csv(
             output,
             survival_accuracy=first.union(second),
-            survival_feature_importance=ranked_importances(spark, features.layout.names, model.importances()),
+            survival_feature_importance=model.ranked_features(features.layout.names),
         )
     return with_totals(predictions, _accuracy(predictions))
 
@@ -53,7 +54,7 @@ def survival_feature_importance(spark: SparkSession, source: Source, *, trees: i
     """The engineered features ranked by how much a forest on all passengers gains from them."""
     features = engineer_features(read_table(spark, source, PASSENGERS))
     model = TreeTrainer(_examples(features), len(features.layout.names)).fit(_forest(trees), "survived")
-    return ranked_importances(spark, features.layout.names, model.importances())
+    return model.ranked_features(features.layout.names)
 
 
 def _forest(trees: int) -> Forest:

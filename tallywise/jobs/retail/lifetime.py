@@ -71,7 +71,7 @@ def purchase_forecast_leaders(
 
 
 def purchase_count_calibration(spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, top: int = 7) -> DataFrame:
-    """Observed against model-expected customers per number of purchases, to judge the purchase model."""
+    """Observed against model-expected customers per number of purchases, to check the purchase model."""
     histories = _histories(spark, source, as_of)
     return fit_purchase_model(histories).calibration(histories, top)
 

@@ -8,9 +8,10 @@ import pyarrow as pa
 
 from tallywise.plans.blocks import as_matrix
 from tallywise.trees.growth import BINS, NODE, grow_trees, leaves
-from tallywise.trees.learners import Learner
+from tallywise.trees.learners import Learner, envelope
 
 MIN_PILOT_ROWS_TO_SPLIT = 32
+SCORING_STEP = 4096
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,10 @@ class Binning:
         """One binary value per row, which is the cheapest form to shuffle."""
         return pa.Array.from_buffers(pa.binary(bins[0].nbytes), len(bins), [None, pa.py_buffer(bins)]).cast(pa.binary())
 
-    def unpack(self, packed: pa.ChunkedArray) -> np.ndarray:
+    def unpack(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Undo `pack`."""
         kind = np.float64 if self.thresholds is None else np.uint8
-        return np.frombuffer(b"".join(packed.to_numpy()), kind).reshape(len(packed), -1)
+        return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind).reshape(len(packed), -1)
 
 
 @dataclass
@@ -69,19 +70,24 @@ class Regions:
         cls, bins: np.ndarray, labels: np.ndarray, learner: Learner, pilot_rows: int, rng: np.random.Generator
     ) -> "Regions":
         """Split a pilot sample until each region holds at most about `pilot_rows` of it."""
-        top = np.zeros(1, NODE)
-        if len(bins) > pilot_rows:
-            min_split = max(pilot_rows, MIN_PILOT_ROWS_TO_SPLIT) + 1
-            top = grow_trees(
-                bins,
-                labels,
-                np.ones((1, len(bins))),
-                rng,
-                split_features=learner.features_tried(bins.shape[1]),
-                max_depth=learner.region_depth,
-                min_split=min_split,
-                min_leaf=min_split // 4,
-            ).copy()
+        if len(bins) <= pilot_rows:
+            return cls.of(np.zeros(1, NODE))
+        min_split = max(pilot_rows, MIN_PILOT_ROWS_TO_SPLIT) + 1
+        top = grow_trees(
+            bins,
+            labels,
+            np.ones((1, len(bins))),
+            rng,
+            split_features=learner.features_tried(bins.shape[1]),
+            max_depth=learner.region_depth,
+            min_split=min_split,
+            min_leaf=min_split // 4,
+        )
+        return cls.of(top.copy())
+
+    @classmethod
+    def of(cls, top: np.ndarray) -> "Regions":
+        """One group for each leaf of `top`."""
         return cls(top, (top["left"] == 0).astype(int), np.ones(len(top), int))
 
     @property
@@ -126,3 +132,41 @@ class Regions:
 
     def _first_groups(self) -> np.ndarray:
         return np.cumsum(self.shards * self.copies) - self.shards * self.copies
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Batch `number` of the trees of one family of `models`, trained on every fold but `held_out`."""
+
+    models: list[Learner]
+    number: int
+    binning: Binning
+    regions: Regions
+    held_out: int | None = None
+
+    @property
+    def learner(self) -> Learner:
+        return envelope(self.models)
+
+    def destinations(self, bins: np.ndarray, folds: np.ndarray, tickets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of row and group, for training rows and held-out rows alike."""
+        regions = self.regions.locate(bins)
+        train = np.flatnonzero(folds != self.held_out)
+        held = np.flatnonzero(folds == self.held_out)
+        repeats, train_groups = self.regions.training_groups(regions[train], tickets[train])
+        held_groups = self.regions.scoring_groups(regions[held], tickets[held], tickets[held] >> 32)
+        return np.concatenate([train[repeats], held]), np.concatenate([train_groups, held_groups])
+
+    def grow(self, group: int, rows: pa.Table, seed: int) -> np.ndarray:
+        """The nodes that one group's training rows give, whatever order they arrive in."""
+        region, shard, lineage = self.regions.describe(group)
+        rng = np.random.default_rng([seed, self.number, self.held_out or 0, region, shard])
+        rows = rows.sort_by("ticket")
+        bins = self.binning.unpack(rows["bins"])
+        return self.learner.fit(bins, rows["label"].to_numpy(), rng, self.number, len(lineage) - 1)
+
+    def shares(self, group: int, nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """What one group's nodes add to each model's prediction, as [row, model]."""
+        *_, lineage = self.regions.describe(group)
+        steps = (bins[start : start + SCORING_STEP] for start in range(0, len(bins), SCORING_STEP))
+        return np.vstack([self.learner.shares(self.models, nodes, step, self.number, lineage) for step in steps])

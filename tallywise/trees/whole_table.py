@@ -1,122 +1,195 @@
-"""Boosting in which depth counts from the root of the table, for when depth is the thing being tuned."""
+"""Boosting in which every tree spans the whole table, for when depth is the thing being tuned.
+
+Finding each split on all rows would take a pass per tree level, thousands for a grid. Boosting here
+goes in stages of some dozen rounds. As in stochastic gradient boosting (Friedman 2002), a fresh
+random block of rows proposes the stage's trees. One pass then counts how all rows fall into their
+leaves, and those counts give every leaf the value that it would get from all rows.
+All settings and folds share the passes, and no row is shuffled but those of the proposing blocks.
+"""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
-from statistics import fmean
-
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywise.functions.sqltext import literals
+from tallywise.plans.blocks import as_lists, as_matrix, reduce_blocks
 from tallywise.plans.bounded import local_table
-from tallywise.plans.staging import concurrently, shared_folder
-from tallywise.trees.learners import Boosting, families
-from tallywise.trees.training import Score, TreeTrainer
+from tallywise.plans.staging import materialise, spread
+from tallywise.trees.boosting import tree_numbers
+from tallywise.trees.growth import NODE, joined, leaves
+from tallywise.trees.learners import Boosting, envelope, families
+from tallywise.trees.model import PARTS_SCHEMA, TreeModel
+from tallywise.trees.regions import Batch, Binning, Regions
+from tallywise.trees.training import REGION_ROWS, Score, TreeTrainer, mean_scores
 
-# Up to this many rows, a fold's training rows are a single region and each setting is one task.
-SINGLE_REGION_ROWS = 1 << 17
-DECOY_WEIGHT = 1e-6
+# A stage counts the rows in every pair of its leaves, so their number sets the stage's length.
+LEAVES_PER_STAGE = 400
+SINGLE_REGION_ROWS = 2 * REGION_ROWS
 
 
-def whole_table_booster(rows: DataFrame, width: int) -> "TreeTrainer | MllibBooster":
-    """A trainer whose trees span the table: one region if the rows fit into it, and MLlib beyond that."""
+def whole_table_booster(rows: DataFrame, width: int) -> TreeTrainer:
+    """A trainer whose trees span the table. A table no larger than one region needs no stages."""
     if rows.count() <= SINGLE_REGION_ROWS:
         return TreeTrainer(rows, width, region_rows=SINGLE_REGION_ROWS)
-    return MllibBooster(rows, width)
+    return StagedBooster(rows, width)
 
 
 @dataclass(frozen=True)
-class MllibModel:
-    """A fitted MLlib booster with the interface of `TreeModel`."""
-
-    model: GBTRegressionModel
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """`rows` with a `prediction` in place of `features`."""
-        return self.model.transform(rows.withColumn("features", _vector(F.lit(0.0)))).drop("features")
-
-    def importances(self) -> list[float]:
-        """Per feature, its share of the squared error that the splits removed."""
-        gains = self.model.featureImportances.toArray()[:-1]
-        return (gains / (gains.sum() or 1)).tolist()
+class _Run:
+    """One model in training, on every fold but `held_out`."""
 
-    def save(self, path: str) -> None:
-        """Store the model in the folder `path`."""
-        self.model.write().overwrite().save(f"{path}/mllib")
-
-    @classmethod
-    def load(cls, path: str) -> "MllibModel":
-        """Read a model that `save` stored."""
-        return cls(GBTRegressionModel.load(f"{path}/mllib"))
+    learner: Boosting
+    held_out: int | None
 
 
 @dataclass(frozen=True)
-class MllibBooster:
-    """MLlib's gradient-boosted trees with the interface of `TreeTrainer`; a Spark job per tree level."""
+class _Stage:
+    """After `rounds` rounds: the rows with each run's `predictions`, and the trees that each run just added."""
 
+    rounds: int
     rows: DataFrame
-    width: int
-    seed: int = 46
+    trees: list[np.ndarray]
+
 
-    def fit(self, learner: Boosting, label: str) -> MllibModel:
+class StagedBooster(TreeTrainer):
+    """Boosts in stages, with proposing blocks of about `region_rows` rows."""
+
+    def fit(self, learner: Boosting, label: str) -> TreeModel:
         """Fit one model to all rows."""
-        return MllibModel(self._fit(self.rows, learner, label))
+        start, *stages = (stage.trees[0] for stage in self._stages([_Run(learner, None)], label, None, [learner.rounds]))
+        nodes = joined(stages)
+        nodes["value"][tree_numbers(nodes) == 0] += start["value"]
+        parts = local_table(self.rows.sparkSession, [(0, 0, nodes.tobytes())], PARTS_SCHEMA)
+        return TreeModel(self.width, [Batch([learner], 0, self.binning, Regions.of(np.zeros(1, NODE)))], parts)
 
     def cross_validate(self, learners: Sequence[Boosting], label: str, fold: str, folds: int) -> dict[Boosting, Score]:
-        """Score every learner on the folds 1 to `folds` of the column `fold`, fitting side by side."""
-
-        def errors_by_size(models: list[Boosting], held_out: int) -> list[float]:
-            model = self._fit(self.rows.filter(F.col(fold) != held_out), models[0].envelope(models), label)
-            held = self.rows.filter(F.col(fold) == held_out)
-            examples = held.select(_vector(F.lit(0.0)), F.col(label).alias("label"), F.lit(1.0).alias("weight"))
-            return model.evaluateEachIteration(examples, "squared")
-
-        variances, grouped = dict(self.rows.groupBy(fold).agg(F.var_pop(label)).collect()), families(learners)
-        fits = [(family, held_out) for family in range(len(grouped)) for held_out in range(1, folds + 1)]
-        steps = (partial(errors_by_size, grouped[family], held_out) for family, held_out in fits)
-        errors, scores = dict(zip(fits, concurrently(self.rows.sparkSession, *steps))), {}
-        for family, models in enumerate(grouped):
-            for model in models:
-                mse = {held_out: errors[family, held_out][model.rounds] for held_out in variances}
-                r2 = [1 - mse[held_out] / variance for held_out, variance in variances.items() if variance]
-                scores[model] = Score(round(fmean(r2), 10) if r2 else None, fmean(map(math.sqrt, mse.values())))
-        return scores
-
-    def _fit(self, rows: DataFrame, learner: Boosting, label: str) -> GBTRegressionModel:
-        """Boost from the mean.
-
-        MLlib starts from a full first tree instead, which hides the effect of a low learning rate.
-        One nearly weightless decoy row per level, with an enormous label and a marker feature, makes
-        that tree spend all its splits on the decoys and give every real row the mean. MLlib's
-        gradient is also twice the residual, so its step is half the learning rate.
-        """
-        shared_folder(rows.sparkSession)
-        mean, scatter = rows.agg(F.avg(label), F.var_pop(label) * F.count(label)).first()
-        far = 100 * math.sqrt((scatter + 1) / DECOY_WEIGHT)
-        decoys = local_table(
-            rows.sparkSession,
-            [([0.0] * self.width, mean + far * 4**n, DECOY_WEIGHT, float(n)) for n in range(1, learner.max_depth + 1)],
-            "features array<double>, label double, weight double, marker double",
-        )
-        marker = {"idx": self.width, "num_vals": learner.max_depth + 1}
-        examples = (
-            decoys.coalesce(1)
-            .union(rows.select("features", label, F.lit(1.0), F.lit(0.0)))
-            .select(_vector(F.col("marker")), "label", "weight")
-            .withMetadata("features", {"ml_attr": {"num_attrs": self.width + 1, "attrs": {"nominal": [marker]}}})
+        """Score every learner on the folds 1 to `folds` of the column `fold`."""
+        largest = [envelope(models) for models in families(learners)]
+        runs = [_Run(learner, held_out) for learner in largest for held_out in range(1, folds + 1)]
+        sizes = sorted({learner.rounds for learner in learners})
+        scores = {}
+        for stage in self._stages(runs, label, fold, sizes):
+            if stage.rounds in sizes:
+                held = (
+                    stage.rows.selectExpr("fold", "label", "posexplode(predictions) AS (run, prediction)")
+                    .filter(f"run % {folds} + 1 = fold")
+                    .withColumn("family", F.expr(f"run DIV {folds}"))
+                )
+                for (family,), score in mean_scores(held, ["family"]).items():
+                    scores[replace(largest[family], rounds=stage.rounds)] = score
+        return {learner: scores[learner] for learner in learners}
+
+    def _stages(self, runs: list[_Run], label: str, fold: str | None, stops: list[int]) -> Iterator[_Stage]:
+        """The start at the training means, then every stage; some stage ends at each number of rounds in `stops`."""
+        stage = self._start(runs, label, fold)
+        yield stage
+        longest = max(LEAVES_PER_STAGE >> max(run.learner.max_depth for run in runs), 1)
+        for stop in stops:
+            while stage.rounds < stop:
+                length = min(longest, stop - stage.rounds)
+                proposals = self._propose(stage, runs, length)
+                totals = _count_leaves(stage.rows, self.binning, runs, proposals)
+                trees = [_settle(*each, run.learner.learning_rate) for run, *each in zip(runs, proposals, totals)]
+                stage = _Stage(stage.rounds + length, materialise(_advance(stage.rows, self.binning, trees)), trees)
+                yield stage
+
+    def _start(self, runs: list[_Run], label: str, fold: str | None) -> _Stage:
+        binning = self.binning
+        examples = self._examples(label, fold)
+        by_fold = examples.groupBy("fold").agg(F.expr("sum(label) AS total"), F.expr("count(*) AS size")).collect()
+        training = [[row for row in by_fold if row.fold != run.held_out] for run in runs]
+        means = [math.fsum(row.total for row in part) / sum(row.size for row in part) for part in training]
+
+        def pack(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                bins = binning.pack(binning.apply(block["features"]))
+                yield block.drop_columns("features").append_column("bins", bins)
+
+        binned = spread(examples).mapInArrow(pack, "ticket long, fold int, label double, bins binary")
+        constants = np.zeros((len(runs), 1), NODE)
+        constants["value"] = _order_free(np.array(means))[:, None]
+        predictions = F.expr(literals(constants["value"].ravel().tolist()))
+        return _Stage(0, materialise(binned.withColumn("predictions", predictions)), list(constants))
+
+    def _propose(self, stage: _Stage, runs: list[_Run], length: int) -> list[np.ndarray]:
+        """Per run, `length` trees boosted on a block of rows that is drawn anew for each run and stage."""
+        binning = self.binning
+        seed = [self.seed, stage.rounds]
+        blocks = math.ceil(self.count / self.region_rows)
+
+        def boost(block: pa.Table) -> pa.Table:
+            block = block.sort_by("ticket")
+            run = block["run"][0].as_py()
+            rng = np.random.default_rng([*seed, run])
+            nodes = runs[run].learner.boost(binning.unpack(block["bins"]), block["residual"].to_numpy(), rng, length)
+            return pa.table({"run": block["run"][:1], "nodes": [nodes.tobytes()]})
+
+        proposed = (
+            stage.rows.selectExpr("*", "posexplode(predictions) AS (run, prediction)")
+            .filter(f"pmod(xxhash64(ticket, run, {stage.rounds}), {blocks}) = 0")
+            .filter(f"NOT fold <=> {literals(run.held_out for run in runs)}[run]")
+            .selectExpr("run", "ticket", "bins", "label - prediction AS residual")
+            .repartitionById(len(runs), "run")
+            .groupBy("run")
+            .applyInArrow(boost, "run int, nodes binary")
         )
-        return GBTRegressor(
-            maxIter=learner.rounds + 1,
-            stepSize=learner.learning_rate / 2,
-            maxDepth=learner.max_depth,
-            featureSubsetStrategy=str(float(learner.feature_share)),
-            weightCol="weight",
-            seed=self.seed,
-        ).fit(examples)
-
-
-def _vector(marker: Column) -> Column:
-    return array_to_vector(F.array_append("features", marker)).alias("features")
+        nodes = dict(proposed.collect())
+        return [np.frombuffer(nodes[run], NODE) for run in range(len(runs))]
+
+
+def _count_leaves(rows: DataFrame, binning: Binning, runs: list[_Run], proposals: list[np.ndarray]) -> list[np.ndarray]:
+    """Per run, the training rows in every pair of proposed leaves, and in a last row each leaf's summed residual."""
+
+    def summarise(block: pa.RecordBatch) -> list[np.ndarray]:
+        bins = binning.unpack(block["bins"])
+        residuals = block["label"].to_numpy()[:, None] - as_matrix(block["predictions"])
+        totals = []
+        for run, nodes, residual in zip(runs, proposals, residuals.T):
+            trains = block["fold"].to_numpy() != run.held_out
+            leaf_numbers = np.cumsum(nodes["left"] == 0) - 1
+            reached = leaf_numbers.take(leaves(nodes, bins[trains]))
+            inside = np.zeros((leaf_numbers[-1] + 1, reached.shape[1]), np.float32)
+            np.put_along_axis(inside, reached, 1, axis=0)
+            sums = np.bincount(reached.ravel(), np.tile(residual[trains], len(reached)), len(inside))
+            totals.append(np.vstack([inside @ inside.T, sums]))
+        return totals
+
+    return reduce_blocks(rows, summarise, lambda left, right: list(map(np.add, left, right)))
+
+
+def _settle(proposal: np.ndarray, totals: np.ndarray, rate: float) -> np.ndarray:
+    """The proposed trees with the leaf values that boosting them in turn on all rows would give."""
+    together = totals[:-1]
+    residual_sums = totals[-1].copy()
+    nodes = proposal.copy()
+    leaf_nodes = np.flatnonzero(nodes["left"] == 0)
+    tree_of_leaf = tree_numbers(nodes)[leaf_nodes]
+    for tree in range(tree_of_leaf[-1] + 1):
+        own = tree_of_leaf == tree
+        values = _order_free(rate * residual_sums[own] / together.diagonal()[own])
+        nodes["value"][leaf_nodes[own]] = values
+        residual_sums -= values @ together[own]
+    return nodes
+
+
+def _advance(rows: DataFrame, binning: Binning, trees: list[np.ndarray]) -> DataFrame:
+    """Add each run's new trees to its predictions."""
+
+    def add(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            bins = binning.unpack(block["bins"])
+            steps = np.column_stack([sum(nodes["value"][leaves(nodes, bins)]) for nodes in trees])
+            predictions = as_lists(as_matrix(block["predictions"]) + steps)
+            yield block.drop_columns("predictions").append_column("predictions", predictions)
+
+    return rows.mapInArrow(add, rows.schema.toNullable())
+
+
+def _order_free(sums: np.ndarray) -> np.ndarray:
+    """Drop the last digits, which depend on the order in which rows were added up."""
+    return sums.astype(np.float32).astype(float)

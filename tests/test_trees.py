@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from tallywise.jobs import houses, passengers, players
+from tallywise.trees import model as tree_model
+from tallywise.trees import whole_table
 from tallywise.trees.learners import Boosting, Forest
-from tallywise.trees.training import REGION_SLACK, TreeModel, TreeTrainer
-from tallywise.trees.whole_table import MllibBooster, MllibModel
+from tallywise.trees.model import TreeModel
+from tallywise.trees.training import REGION_SLACK, TreeTrainer
+from tallywise.trees.whole_table import StagedBooster
 from tests.support import assert_same_rows, exported, fold_numbers, load, to_pandas, to_spark
 
 
@@ -58,21 +61,32 @@ def test_exact_cuts_separate_any_two_values(spark):
     np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, 4))
 
 
-@pytest.mark.parametrize("trainer", [TreeTrainer, MllibBooster])
-def test_boosting_starts_at_the_mean_and_shrinks_every_tree(spark, rows, signal, trainer, tmp_path):
+@pytest.mark.parametrize("trainer", [TreeTrainer, StagedBooster])
+def test_boosting_starts_at_the_mean_and_shrinks_every_tree(spark, rows, signal, trainer, tmp_path, monkeypatch):
+    monkeypatch.setattr(whole_table, "LEAVES_PER_STAGE", 16)
     (x, y), fitted = signal, np.full(1500, signal[1].mean())
     for _ in range(6):
         fitted += 0.2 * exact_tree(x, y - fitted, 2)
     trainer(rows, 5).fit(Boosting(6, 0.2, 2), "y").save(str(tmp_path))
-    model = TreeModel.load(spark, str(tmp_path)) if trainer is TreeTrainer else MllibModel.load(str(tmp_path))
+    model = TreeModel.load(spark, str(tmp_path))
     np.testing.assert_allclose(predictions(model, rows), fitted)
     assert np.argmax(model.importances()) == 0 and model.importances()[4] == 0
 
 
 def test_both_boosters_cross_validate_alike(rows):
     grid = [Boosting(2, 0.3, 2), Boosting(5, 0.3, 2)]
-    ours, mllib = (trainer(rows, 5).cross_validate(grid, "y", "fold", 3) for trainer in (TreeTrainer, MllibBooster))
-    assert [mllib[learner].r2 for learner in grid] == pytest.approx([ours[learner].r2 for learner in grid], abs=1e-6)
+    direct, staged = (trainer(rows, 5).cross_validate(grid, "y", "fold", 3) for trainer in (TreeTrainer, StagedBooster))
+    assert [staged[learner].r2 for learner in grid] == pytest.approx([direct[learner].r2 for learner in grid], abs=1e-6)
+
+
+def test_trees_proposed_by_small_blocks_get_their_values_from_all_rows(rows, signal):
+    booster = StagedBooster(rows, 5, region_rows=150)
+    stump = predictions(booster.fit(Boosting(1, 1.0, 1), "y"), rows)
+    for value in np.unique(stump):
+        assert signal[1][stump == value].mean() == pytest.approx(value)
+    grid = [Boosting(60, 0.01), Boosting(60, 0.1)]
+    staged, direct = (trainer.cross_validate(grid, "y", "fold", 3) for trainer in (booster, TreeTrainer(rows, 5)))
+    assert [staged[learner].r2 for learner in grid] == pytest.approx([direct[learner].r2 for learner in grid], abs=0.02)
 
 
 @pytest.mark.parametrize("region_rows", [8192, 100])
@@ -84,11 +98,12 @@ def test_a_pruned_tree_scores_like_one_grown_to_that_size(rows, region_rows):
 
 
 @pytest.mark.parametrize("learner", [Forest(70, 3, min_split=5), Boosting(40)], ids=["forest", "boosting"])
-def test_small_regions_still_learn_the_signal(rows, signal, learner):
+def test_small_regions_still_learn_the_signal(rows, signal, learner, monkeypatch):
     trainer = TreeTrainer(rows.filter("fold > 1"), 5, region_rows=60)
     found, (_, y) = predictions(trainer.fit(learner, "y"), rows), signal
     assert np.mean((found - y)[:500] ** 2) < 0.1 * y.var()
     assert len(set(found[::3])) == 1
+    monkeypatch.setattr(tree_model, "BROADCAST_BYTES", 0)
     reordered = TreeTrainer(rows.filter("fold > 1").repartition(5), 5, region_rows=60)
     np.testing.assert_array_equal(predictions(reordered.fit(learner, "y"), rows), found)
 
