@@ -29,6 +29,8 @@ from tallywise.trees.training import REGION_ROWS, Score, TreeTrainer, mean_score
 
 # A stage counts the rows in every pair of its leaves, so their number sets the stage's length.
 LEAVES_PER_STAGE = 400
+# A tree is passed over if, on all rows, it gains less than this share of what another would.
+WEAK_TREE_SHARE = 0.5
 SINGLE_REGION_ROWS = 2 * REGION_ROWS
 
 
@@ -163,18 +165,27 @@ def _count_leaves(rows: DataFrame, binning: Binning, runs: list[_Run], proposals
 
 
 def _settle(proposal: np.ndarray, totals: np.ndarray, rate: float) -> np.ndarray:
-    """The proposed trees with the leaf values that boosting them in turn on all rows would give."""
+    """Boost the proposed trees in turn on all rows, given their totals.
+
+    A tree may have fitted only the noise of its block. Its round then goes to the proposed tree
+    that helps most.
+    """
     together = totals[:-1]
     residual_sums = totals[-1].copy()
-    nodes = proposal.copy()
-    leaf_nodes = np.flatnonzero(nodes["left"] == 0)
-    tree_of_leaf = tree_numbers(nodes)[leaf_nodes]
-    for tree in range(tree_of_leaf[-1] + 1):
-        own = tree_of_leaf == tree
+    tree_of_node = tree_numbers(proposal)
+    tree_of_leaf = tree_of_node[proposal["left"] == 0]
+    settled = []
+    for turn in range(tree_of_node[-1] + 1):
+        gains = _order_free(np.bincount(tree_of_leaf, residual_sums**2 / together.diagonal()))
+        chosen = turn if gains[turn] >= WEAK_TREE_SHARE * gains.max() else gains.argmax()
+        own = tree_of_leaf == chosen
         values = _order_free(rate * residual_sums[own] / together.diagonal()[own])
-        nodes["value"][leaf_nodes[own]] = values
         residual_sums -= values @ together[own]
-    return nodes
+        tree = proposal[tree_of_node == chosen]
+        tree["value"][tree["left"] == 0] = values
+        tree["left"][tree["left"] > 0] -= np.searchsorted(tree_of_node, chosen)
+        settled.append(tree)
+    return joined(settled)
 
 
 def _advance(rows: DataFrame, binning: Binning, trees: list[np.ndarray]) -> DataFrame:
