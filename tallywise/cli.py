@@ -36,7 +36,9 @@ STREAMING_JOBS = {job.__name__: job for job in (track_customers, monitor_experim
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. Its result goes to `<output>/<job>.parquet`, or its first rows to the screen."""
     options = vars(build_parser().parse_args(arguments))
-    name, source, spark = options.pop("job"), options.pop("source"), build_session(options.pop("master"))
+    name = options.pop("job")
+    source = options.pop("source")
+    spark = build_session(options.pop("master"))
     if name in STREAMING_JOBS:
         feed = Feed(source, **{parameter.name: options.pop(parameter.name) for parameter in _options(Feed, 1)})
         STREAMING_JOBS[name](spark, feed, **options).awaitTermination()

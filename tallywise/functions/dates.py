@@ -30,7 +30,8 @@ def strict_date(column: str) -> Column:
 def calendar_features(column: str, as_of: Moment) -> dict[str, Column]:
     """Year, month and weekday of a date, and its age in calendar years and months on `as_of`."""
     today = dt.datetime.fromisoformat(str(as_of))
-    year, month = F.year(column), F.month(column)
+    year = F.year(column)
+    month = F.month(column)
     return {
         "year": year,
         "month": month,

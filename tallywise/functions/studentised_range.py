@@ -56,11 +56,13 @@ def _per_group_count(evaluate: Callable, values: pd.Series, groups: pd.Series, d
 
 
 def _invert(tail: Callable[[np.ndarray], np.ndarray], levels: np.ndarray) -> np.ndarray:
-    low, high = np.full(len(levels), 1e-4), np.full(len(levels), 1e7)
+    low = np.full(len(levels), 1e-4)
+    high = np.full(len(levels), 1e7)
     for _ in range(_BISECTIONS):
         middle = np.sqrt(low * high)
         too_low = tail(middle) > levels
-        low, high = np.where(too_low, middle, low), np.where(too_low, high, middle)
+        low = np.where(too_low, middle, low)
+        high = np.where(too_low, high, middle)
     return np.sqrt(low * high)
 
 
@@ -75,7 +77,10 @@ def _tail_function(groups: int, df: np.ndarray) -> Callable[[np.ndarray], np.nda
     def tail(q: np.ndarray) -> np.ndarray:
         position = np.minimum(q[:, None] * scale * _STEPS_PER_UNIT, len(table) - 2)
         nearest = np.maximum(np.rint(position).astype(int), 1)
-        before, at, after, offset = table[nearest - 1], table[nearest], table[nearest + 1], position - nearest
+        before = table[nearest - 1]
+        at = table[nearest]
+        after = table[nearest + 1]
+        offset = position - nearest
         parabola = at + offset * ((after - before) + offset * (after - 2 * at + before)) / 2
         return np.clip((parabola * weights).sum(axis=1), 0, 1)
 
@@ -84,7 +89,8 @@ def _tail_function(groups: int, df: np.ndarray) -> Callable[[np.ndarray], np.nda
 
 def _plain_range_tail(groups: int) -> np.ndarray:
     """P(range of `groups` standard normals > w), for w in steps of 1 / `_STEPS_PER_UNIT`."""
-    widest, reach = _WIDEST_RANGE * _STEPS_PER_UNIT, _NORMAL_REACH * _STEPS_PER_UNIT
+    widest = _WIDEST_RANGE * _STEPS_PER_UNIT
+    reach = _NORMAL_REACH * _STEPS_PER_UNIT
     z = np.arange(-reach - widest, reach + 1) / _STEPS_PER_UNIT
     below = np.array([math.erfc(-value / math.sqrt(2)) / 2 for value in z])
     maximum = np.arange(widest, len(z), _STEPS_PER_UNIT // 8)

@@ -31,6 +31,8 @@ def wilson_lower_bound(up: str, total: str, confidence: float = 0.95) -> Column:
     if not 0 < confidence < 1:
         raise ValueError(f"confidence must lie strictly between 0 and 1, not {confidence}")
     z = NormalDist().inv_cdf((1 + confidence) / 2)
-    u, n, z2 = f"double({quote(up)})", f"double({quote(total)})", literal(z * z)
+    u = f"double({quote(up)})"
+    n = f"double({quote(total)})"
+    z2 = literal(z * z)
     spread = f"{literal(z)} * sqrt({z2} + try_divide(4 * {u} * ({n} - {u}), {n}))"
     return F.expr(f"if({u} = 0, 0D, (2 * {u} + {z2} - {spread}) / (2 * ({n} + {z2})))")

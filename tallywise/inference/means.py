@@ -43,7 +43,8 @@ def with_t_tests(sides: DataFrame) -> DataFrame:
     """Add the pooled and Welch t tests of a minus b to the result of `side_by_side`."""
     defined = "n_a >= 2 AND n_b >= 2 AND variance_a + variance_b > 0"
     pooled = "((n_a - 1) * variance_a + (n_b - 1) * variance_b) / (n_a + n_b - 2)"
-    error_a, error_b = "(variance_a / n_a)", "(variance_b / n_b)"
+    error_a = "(variance_a / n_a)"
+    error_b = "(variance_b / n_b)"
     satterthwaite = f"pow({error_a} + {error_b}, 2) / (pow({error_a}, 2) / (n_a - 1) + pow({error_b}, 2) / (n_b - 1))"
     return sides.selectExpr(
         "*",

@@ -83,8 +83,8 @@ def _with_statistic(arms: DataFrame) -> DataFrame:
 
 def _p_value() -> str:
     limit = polynomial("n", SMALL_LIMIT)
-    small_z = f"(-ln({limit} - ln(1 - w)) - {polynomial('n', SMALL_MEAN)}) / exp({polynomial('n', SMALL_LOG_DEVIATION)})"
-    large_z = f"(ln(1 - w) - {polynomial('ln(n)', LARGE_MEAN)}) / exp({polynomial('ln(n)', LARGE_LOG_DEVIATION)})"
+    small_z = _standardised(f"-ln({limit} - ln(1 - w))", "n", SMALL_MEAN, SMALL_LOG_DEVIATION)
+    large_z = _standardised("ln(1 - w)", "ln(n)", LARGE_MEAN, LARGE_LOG_DEVIATION)
     return f"""CASE
         WHEN w IS NULL THEN NULL
         WHEN w = 1 THEN 1D
@@ -92,3 +92,7 @@ def _p_value() -> str:
         WHEN n <= 11 AND ln(1 - w) >= {limit} THEN 0D
         ELSE {normal_tail(f"if(n <= 11, {small_z}, {large_z})")}
     END"""
+
+
+def _standardised(value: str, size: str, mean: tuple, log_deviation: tuple) -> str:
+    return f"({value} - {polynomial(size, mean)}) / exp({polynomial(size, log_deviation)})"

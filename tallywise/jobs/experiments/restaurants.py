@@ -14,7 +14,8 @@ from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import RESTAURANT_BILLS
 from tallywise.sources.writers import export_csv
 
-SMOKERS, NON_SMOKERS = "Yes", "No"
+SMOKERS = "Yes"
+NON_SMOKERS = "No"
 
 
 def smoker_moments(bills: DataFrame) -> DataFrame:

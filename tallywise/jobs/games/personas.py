@@ -9,7 +9,7 @@ from tallywise.functions.binning import bin_label, bounded_bin_label, equal_widt
 from tallywise.functions.text import upper_key
 from tallywise.operators.checks import require_unique
 from tallywise.operators.profile import describe_groups
-from tallywise.operators.quantiles import bin_ranks, column_order_statistics
+from tallywise.operators.quantiles import column_quantiles
 from tallywise.plans.staging import materialise
 from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import GAME_PURCHASES
@@ -52,12 +52,12 @@ def build_personas(means: DataFrame) -> Personas:
     """Personas from `attribute_means`. Every exact age weighs the same within its persona."""
     priced = means.filter("price IS NOT NULL AND age >= 1")
     oldest = priced.agg(F.max("age")).first()[0] or 0
-    table = materialise(priced.groupBy(persona(oldest).alias("persona")).agg(F.expr("round(avg(price), 9) AS mean_price")))
-    found = column_order_statistics(table, ["mean_price"], lambda count: [0, *bin_ranks(count, len(SEGMENTS)), count - 1])
-    quartiles = thirds = []
-    if prices := found.get("mean_price"):
-        quartiles = [prices.at[rank] for rank in bin_ranks(prices.count, len(SEGMENTS))]
-        thirds = [round(edge, 11) for edge in equal_width_edges(prices.at[0], prices.quantile(1), len(PRICE_BANDS))]
+    personas = priced.groupBy(persona(oldest).alias("persona"))
+    table = materialise(personas.agg(F.expr("round(avg(price), 9) AS mean_price")))
+    prices = column_quantiles(table, ["mean_price"], [0, 0.25, 0.5, 0.75, 1])
+    least, *quartiles, greatest = prices.get("mean_price", [0.0] * 5)
+    # Rounding keeps a price that lies exactly on an edge in the lower band.
+    thirds = [round(edge, 11) for edge in equal_width_edges(least, greatest, len(PRICE_BANDS))]
     labels = {
         "segment": bin_label("mean_price", quartiles, SEGMENTS),
         "price_band": bin_label("mean_price", thirds, PRICE_BANDS),

@@ -101,13 +101,15 @@ def user_recommendations(
     if users is not None and random_users is not None:
         raise ValueError("Give either users or random_users.")
     films, ratings = _read(spark, source, movies)
-    matrix, targets = _matrix(films, ratings, common_above), _named_users(spark, users)
+    matrix = _matrix(films, ratings, common_above)
+    targets = _named_users(spark, users)
     if random_users is not None:
         targets = materialise(sample_rows(matrix.select("user_id").distinct(), "user_id", random_users, seed))
     chosen = Neighbourhood(overlap, min_correlation).scores(matrix, ratings, min_score, targets)
     if exclude_seen:
         chosen = chosen.join(ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
-    return lookup_join(materialise(chosen), films, ["movie_id"]).select("user_id", "movie_id", "title", "ratings", "score")
+    titled = lookup_join(materialise(chosen), films, ["movie_id"])
+    return titled.select("user_id", "movie_id", "title", "ratings", "score")
 
 
 def _read(spark: SparkSession, source: Source, movies: Source | None) -> tuple[DataFrame, DataFrame]:

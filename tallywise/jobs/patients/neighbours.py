@@ -83,7 +83,9 @@ def diabetes_knn_search(
     return local_table(spark, [(*row, row is best) for row in scores], schema)
 
 
-def nearest_patients_approx(spark: SparkSession, source: Source, *, k: int = 5, reach: float = APPROXIMATE_REACH) -> DataFrame:
+def nearest_patients_approx(
+    spark: SparkSession, source: Source, *, k: int = 5, reach: float = APPROXIMATE_REACH
+) -> DataFrame:
     """Every complete patient's `k` nearest other patients, trading a few misses for speed on large tables.
 
     A `reach` of 1 is exact. The default finds well over nine in ten of the true neighbours.
@@ -94,7 +96,9 @@ def nearest_patients_approx(spark: SparkSession, source: Source, *, k: int = 5,
         Search(len(MEASUREMENTS), Metric(decimals=14), reach)
         .among_themselves(points, k)
         .selectExpr("id", "posexplode(neighbours) AS (at, other)")
-        .selectExpr("id AS patient_id", "at + 1 AS place", "other.id AS neighbour_id", "sqrt(other.squared) AS distance")
+        .selectExpr(
+            "id AS patient_id", "at + 1 AS place", "other.id AS neighbour_id", "sqrt(other.squared) AS distance"
+        )
     )
 
 

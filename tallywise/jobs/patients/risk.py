@@ -55,7 +55,8 @@ class RiskModel:
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
         """Read a model that `save` stored."""
         stored = load_parameters(spark, path)
-        fences, scaler = Fences(**stored["preparation"]["fences"]), Scaler(**stored["preparation"]["scaler"])
+        fences = Fences(**stored["preparation"]["fences"])
+        scaler = Scaler(**stored["preparation"]["scaler"])
         return cls(Preparation(fences, scaler), LinearModel(**stored["log_odds"]))
 
 
@@ -125,10 +126,13 @@ def diabetes_holdout_scores(
             holdout_roc_curve=roc_curve(held, "outcome", "probability"),
         )
     quality = binary_metrics(held, "outcome", "probability")
-    return with_totals(scores.drop("predicted"), quality.selectExpr("accuracy AS holdout_accuracy", "roc_auc AS holdout_auc"))
+    totals = quality.selectExpr("accuracy AS holdout_accuracy", "roc_auc AS holdout_auc")
+    return with_totals(scores.drop("predicted"), totals)
 
 
-def diabetes_logistic_cv(spark: SparkSession, source: Source, *, folds: int = 5, output: str | None = None) -> DataFrame:
+def diabetes_logistic_cv(
+    spark: SparkSession, source: Source, *, folds: int = 5, output: str | None = None
+) -> DataFrame:
     """Five measures of the model on each stratified fold; no rows if an outcome has fewer patients than folds.
 
     With `output`, also exports their means over the folds as `cross_validation_means.csv`.

@@ -5,7 +5,9 @@ The two neighbour statements measure every pair of patients, so they suit small
 
 from tallywise.jobs.patients.exploration import MEASUREMENTS
 
-_CELLS = " UNION ALL ".join(f"SELECT outcome, '{m}' AS column_name, {m}::DOUBLE AS x FROM patients" for m in MEASUREMENTS)
+_CELLS = " UNION ALL ".join(
+    f"SELECT outcome, '{m}' AS column_name, {m}::DOUBLE AS x FROM patients" for m in MEASUREMENTS
+)
 
 FEATURES_BY_OUTCOME = f"""
 SELECT outcome, column_name, count(*) AS patient_count, 100 * count(*) / (SELECT count(*) FROM patients) AS share_pct,
@@ -35,9 +37,10 @@ WITH counts AS (
 )
 SELECT * EXCLUDE (strip), sum(strip) OVER (PARTITION BY column_name) AS roc_auc FROM points"""
 
+_Z_SCORE = "coalesce(({0} - avg({0}) OVER ()) / nullif(stddev_pop({0}) OVER (), 0), 0) AS {0}"
 _STANDARDISED = f"""
 SELECT patient_id, outcome,
-    {", ".join(f"coalesce(({m} - avg({m}) OVER ()) / nullif(stddev_pop({m}) OVER (), 0), 0) AS {m}" for m in MEASUREMENTS)},
+    {", ".join(map(_Z_SCORE.format, MEASUREMENTS))},
     ntile(5) OVER (PARTITION BY outcome ORDER BY patient_id) AS fold
 FROM patients WHERE COLUMNS(*) IS NOT NULL"""
 _BY_DISTANCE = f"""PARTITION BY a.patient_id

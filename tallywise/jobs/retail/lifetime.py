@@ -40,7 +40,9 @@ def lifetime_summary(
     return _summarise(capped, as_of, repeat_only)
 
 
-def purchase_model_fit(spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, penalty: float = 0.001) -> DataFrame:
+def purchase_model_fit(
+    spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, penalty: float = 0.001
+) -> DataFrame:
     """The parameters of the BG/NBD model of purchases and drop-out; fails if the fit does not converge."""
     model = fit_purchase_model(_histories(spark, source, as_of), penalty)
     schema = "customers long, r double, alpha double, a double, b double, objective double"
@@ -65,12 +67,14 @@ def purchase_forecast_leaders(
     )
     totals = forecasts.groupBy("horizon").agg(F.expr("sum(expected_purchases) AS company_total"))
     leaders = top_rows_per_group(forecasts, ["horizon"], [F.desc("expected_purchases"), "customer_id"], count)
-    return leaders.join(F.broadcast(totals), "horizon").selectExpr(
-        f"int({literals(weeks)}[horizon]) AS horizon_weeks", "place", "customer_id", "expected_purchases", "company_total"
-    )
+    horizon_weeks = f"int({literals(weeks)}[horizon]) AS horizon_weeks"
+    with_total = leaders.join(F.broadcast(totals), "horizon")
+    return with_total.selectExpr(horizon_weeks, "place", "customer_id", "expected_purchases", "company_total")
 
 
-def purchase_count_calibration(spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, top: int = 7) -> DataFrame:
+def purchase_count_calibration(
+    spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, top: int = 7
+) -> DataFrame:
     """Observed against model-expected customers per number of purchases, to check the purchase model."""
     histories = _histories(spark, source, as_of)
     return fit_purchase_model(histories).calibration(histories, top)
@@ -90,7 +94,8 @@ def lifetime_value_segments(
 
     With `output`, also exports `lifetime_value.csv` and `lifetime_value_by_segment.csv`.
     """
-    values = _customer_values(lifetime_summary(spark, source, as_of=as_of, repeat_only=repeat_only), months, discount_rate)
+    summary = lifetime_summary(spark, source, as_of=as_of, repeat_only=repeat_only)
+    values = _customer_values(summary, months, discount_rate)
     edges = quantile_edges(values, ["clv"], len(VALUE_SEGMENTS))["clv"]
     segments = values.withColumn("segment", bin_label("clv", edges, VALUE_SEGMENTS))
     if output:

@@ -10,7 +10,8 @@ from tallywise.jobs.retail.lines import is_cancelled, is_complete
 from tallywise.sources.readers import read_csv
 from tallywise.sources.tables import INVOICE_LINES
 
-CLEAN, QUARANTINE = "clean", "quarantined"
+CLEAN = "clean"
+QUARANTINE = "quarantined"
 
 # The characters that Spark percent-encodes in the name of a partition folder, and its name for null.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")

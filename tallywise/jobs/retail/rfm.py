@@ -109,7 +109,8 @@ def sketched_quintiles(metrics: DataFrame) -> Quintiles:
             F.expr(f"percentile_approx(if(frequency = cut, customer_id, NULL), {steps}, {SKETCH_ACCURACY}) AS ids"),
         )
     )
-    tied_at, frequency = {row.cut: row for row in ties.collect()}, []
+    tied_at = {row.cut: row for row in ties.collect()}
+    frequency = []
     for share, count in zip(shares, counts):
         inside = (share * customers - tied_at[count].below) / tied_at[count].tied
         frequency.append((count, tied_at[count].ids[round(ID_STEPS * min(max(inside, 0), 1))]))

@@ -61,7 +61,9 @@ def product_time_weighted_rating(
     periods = range(1, len(weights) + 1)
     # An age lies above a quantile exactly when all reviews up to that quantile's position are newer.
     passed = "".join(f" + int(dated_before > (dated_total - 1) * {cut} DIV {len(weights)})" for cut in periods[:-1])
-    means = (f"try_divide(sum(if(period = {p}, stars, 0)), sum(if(period = {p}, rated, 0))) AS mean_{p}" for p in periods)
+    means = (
+        f"try_divide(sum(if(period = {p}, stars, 0)), sum(if(period = {p}, rated, 0))) AS mean_{p}" for p in periods
+    )
     return (
         with_running_totals(materialise(days), ["day_diff"], ["dated"], ["product_id"])
         .withColumn("period", F.expr(f"if(day_diff IS NULL, NULL, 1{passed})"))

@@ -63,7 +63,9 @@ def maximise_likelihood(
 
 
 def _newton(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
-    accepted, lowest, step = point, np.inf, np.zeros(len(point))
+    accepted = point
+    lowest = np.inf
+    step = np.zeros(len(point))
     for _ in range(steps):
         value, gradient, hessian = _local_shape(objective, accepted + step)
         if not (np.isfinite(hessian).all() and value <= lowest + SETTLED_DECREASE):
@@ -71,7 +73,8 @@ def _newton(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray, st
                 raise ConvergenceError("The likelihood is undefined for this data. Is the as-of date too early?")
             step = step / 4
             continue
-        accepted, lowest = accepted + step, value
+        accepted = accepted + step
+        lowest = value
         curvatures, axes = np.linalg.eigh(hessian)
         step = -axes @ (axes.T @ gradient / np.maximum(np.abs(curvatures), LEAST_CURVATURE))
         if -gradient @ step <= SETTLED_DECREASE:
@@ -82,12 +85,14 @@ def _newton(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray, st
 
 def _local_shape(objective: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> tuple:
     """Value, gradient and Hessian by central differences, from one call of `objective`."""
-    size, unit = len(point), np.eye(len(point))
+    size = len(point)
+    unit = np.eye(len(point))
     pairs = list(combinations(range(size), 2))
     offsets = DIFFERENCE_STEP * np.vstack([unit, 2 * unit, *(unit[a] + unit[b] for a, b in pairs)])
     values = objective(np.vstack([point, point + offsets, point - offsets]))
     ahead, behind = np.split(values[1:], 2)
-    slopes, bends = (ahead - behind) / DIFFERENCE_STEP, (ahead + behind - 2 * values[0]) / DIFFERENCE_STEP**2
+    slopes = (ahead - behind) / DIFFERENCE_STEP
+    bends = (ahead + behind - 2 * values[0]) / DIFFERENCE_STEP**2
     hessian = np.diag(bends[:size])
     for (a, b), bend in zip(pairs, bends[2 * size :]):
         hessian[a, b] = hessian[b, a] = (bend - bends[a] - bends[b]) / 2

@@ -65,8 +65,12 @@ class PurchaseModel:
 
         The factor 1 / (a - 1) is cancelled by hand, so the formula also holds at a = 1.
         """
-        r, alpha, a, b = self.r, self.alpha, self.a, self.b
-        z, c = weeks / (alpha + age + weeks), a + b + x - 1
+        r = self.r
+        alpha = self.alpha
+        a = self.a
+        b = self.b
+        z = weeks / (alpha + age + weeks)
+        c = a + b + x - 1
         series = term = (a + b - 1 - r) * z
         for n in range(1, MAX_SERIES_TERMS):
             term = term * ((a + b - 1 - r + n) * (a - 1 + n) / ((c + n) * (n + 1))) * z
@@ -81,7 +85,9 @@ class PurchaseModel:
 
     def _chance_of(self, count: int) -> str:
         """SQL for equation 8: the chance of exactly `count` purchases within `age_weeks`."""
-        r, a, b = self.r, self.a, self.b
+        r = self.r
+        a = self.a
+        b = self.b
         busy = f"(age_weeks / ({literal(self.alpha)} + age_weeks))"
 
         def without_drop_out(n: int) -> str:

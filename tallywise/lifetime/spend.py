@@ -25,7 +25,9 @@ class SpendModel:
 
     def expected_order_value(self) -> Column:
         """The customer's mean order value, pulled towards everyone's the fewer orders it rests on."""
-        p, q, v = literal(self.p), literal(self.q), literal(self.v)
+        p = literal(self.p)
+        q = literal(self.q)
+        v = literal(self.v)
         return F.expr(f"try_divide({p} * ({v} + frequency * monetary), {p} * frequency + {q} - 1)")
 
 

@@ -31,7 +31,8 @@ def binary_metrics(df: DataFrame, label: str, score: str, by: Sequence[str] = ()
     The area counts tied scores as half and uses no bins. It is null unless both classes occur.
     """
     flagged = f"score > {literal(cutoff)}"
-    hits, alarms = f"sum(if({flagged}, positives, 0))", f"sum(if({flagged}, positives + negatives, 0))"
+    hits = f"sum(if({flagged}, positives, 0))"
+    alarms = f"sum(if({flagged}, positives + negatives, 0))"
     measures = {
         "rows": "coalesce(sum(positives + negatives), 0)",
         "accuracy": f"sum(if({flagged}, positives, negatives)) / sum(positives + negatives)",

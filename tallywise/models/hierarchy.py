@@ -47,7 +47,8 @@ def fit_hierarchy(df: DataFrame, coordinates: Sequence[str], max_leaves: int = M
     """Build the merge tree of the points given by the SQL `coordinates`, each within 0..1."""
     leaves = summarise_points(df, coordinates, max_leaves)
     joins = _nearest_neighbour_chain(_mean_distances(leaves), leaves.sizes.copy()) if len(leaves.sizes) else []
-    node, merges = list(range(len(leaves.sizes))), []
+    node = list(range(len(leaves.sizes)))
+    merges = []
     for height, size, kept, absorbed in sorted(joins):
         merges.append((*sorted((node[kept], node[absorbed])), height, size))
         node[kept] = len(node) + len(merges) - 1
@@ -67,7 +68,9 @@ def _mean_distances(leaves: MicroClusters) -> np.ndarray:
 
 def _nearest_neighbour_chain(distances: np.ndarray, sizes: np.ndarray) -> list[tuple[float, int, int, int]]:
     """Follow nearest neighbours until two point at each other, and merge those (Murtagh 1983)."""
-    joins, chain, gone = [], [], np.zeros(len(sizes))
+    joins = []
+    chain = []
+    gone = np.zeros(len(sizes))
     while len(joins) < len(sizes) - 1:
         chain = chain or [int(gone.argmin())]
         row = distances[chain[-1]] + gone
@@ -75,10 +78,12 @@ def _nearest_neighbour_chain(distances: np.ndarray, sizes: np.ndarray) -> list[t
         if len(chain) < 2 or row[nearest] < row[chain[-2]]:
             chain.append(nearest)
             continue
-        kept, absorbed = chain.pop(), chain.pop()
+        kept = chain.pop()
+        absorbed = chain.pop()
         size = int(sizes[kept] + sizes[absorbed])
         joins.append((round(float(row[absorbed]), 12), size, kept, absorbed))
         merged = (sizes[kept] * distances[kept] + sizes[absorbed] * distances[absorbed]) / size
         distances[kept] = distances[:, kept] = merged
-        sizes[kept], gone[absorbed] = size, np.inf
+        sizes[kept] = size
+        gone[absorbed] = np.inf
     return joins

@@ -63,7 +63,8 @@ def refine_kmeans(
     df: DataFrame, coordinates: Sequence[str], centres: Mapping[int, np.ndarray], tolerance: float = 1e-5
 ) -> dict[int, Clustering]:
     """Take Lloyd steps over all rows until one would lower the inertia by less than the share `tolerance`."""
-    fitted, moving = {}, dict(centres)
+    fitted = {}
+    moving = dict(centres)
     with cached(df.selectExpr(f"{array_of(coordinates)} AS point")) as points:
         for _ in range(MAX_PASSES):
             if not moving:

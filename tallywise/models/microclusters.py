@@ -52,5 +52,6 @@ def summarise_points(df: DataFrame, coordinates: Sequence[str], limit: int) -> M
     )
     table = cells.toArrow().sort_by("key")
     # Rounding hides the order in which the rows were summed.
-    centres, spreads = as_matrix(table["centre"]).round(12), table["spread"].to_numpy().round(14)
+    centres = as_matrix(table["centre"]).round(12)
+    spreads = table["spread"].to_numpy().round(14)
     return MicroClusters(key, table["key"].to_numpy(), centres, table["size"].to_numpy(), spreads)

@@ -60,7 +60,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def count(slot: str, numbers: list[int]) -> DataFrame:
         values = array_of(f"CAST({quote(columns[number])} AS {_SLOT_TYPES[slot]})" for number in numbers)
         counted = df.selectExpr(f"posexplode({values}) AS (at, value)").groupBy("at", "value").count()
-        slots = (f"CAST({'value' if name == slot else 'NULL'} AS {kind}) AS {name}" for name, kind in _SLOT_TYPES.items())
+        slots = (
+            f"CAST({'value' if name == slot else 'NULL'} AS {kind}) AS {name}" for name, kind in _SLOT_TYPES.items()
+        )
         return counted.selectExpr(f"int({literals(numbers)}[at]) AS column_no", *slots, "count AS rows")
 
     return reduce(DataFrame.union, (count(slot, numbers) for slot, numbers in by_slot.items()))

@@ -79,8 +79,11 @@ def _pairwise_moments(batch: pa.RecordBatch) -> tuple:
     values = as_matrix(batch["row"])
     present = ~np.isnan(values)
     shift = np.nan_to_num(np.sort(values, axis=0)[present.sum(axis=0) // 2, np.arange(values.shape[1])])
-    shifted, weights = np.where(present, values - shift, 0.0), present.astype(float)
-    count, total, squares = weights.T @ weights, shifted.T @ weights, (shifted**2).T @ weights
+    shifted = np.where(present, values - shift, 0.0)
+    weights = present.astype(float)
+    count = weights.T @ weights
+    total = shifted.T @ weights
+    squares = (shifted**2).T @ weights
     mean = total / np.maximum(count, 1)
     scatter = squares - total * mean
     scatter[scatter <= NOISE_FLOOR * squares] = 0
@@ -88,9 +91,14 @@ def _pairwise_moments(batch: pa.RecordBatch) -> tuple:
 
 
 def _pool(left: tuple, right: tuple) -> tuple:
-    count = left[0] + right[0]
-    right_share = right[0] / np.maximum(count, 1)
-    gap = right[1] - left[1]
-    gap[np.abs(gap) <= NOISE_FLOOR * np.abs(left[1]).max(axis=1, keepdims=True)] = 0
-    weight = left[0] * right_share
-    return count, left[1] + gap * right_share, left[2] + right[2] + gap**2 * weight, left[3] + right[3] + gap * gap.T * weight
+    """Merge the results of `_pairwise_moments` for two sets of rows."""
+    left_count, left_mean, left_scatter, left_product = left
+    right_count, right_mean, right_scatter, right_product = right
+    count = left_count + right_count
+    right_share = right_count / np.maximum(count, 1)
+    gap = right_mean - left_mean
+    gap[np.abs(gap) <= NOISE_FLOOR * np.abs(left_mean).max(axis=1, keepdims=True)] = 0
+    weight = left_count * right_share
+    scatter = left_scatter + right_scatter + gap**2 * weight
+    product = left_product + right_product + gap * gap.T * weight
+    return count, left_mean + gap * right_share, scatter, product

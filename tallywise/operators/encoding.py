@@ -159,7 +159,8 @@ class FeatureLayout:
         Spark ignores case in column names, so a name that repeats an earlier one gets a number.
         """
         flags = [f"int({quote(c)} <=> {literal(level)})" for c, levels in self.flags.items() for level in levels]
-        seen, columns = Counter(name.lower() for name in keep), []
+        seen = Counter(name.lower() for name in keep)
+        columns = []
         for name, value in zip(self.names, [*(f"double({quote(column)})" for column in self.numbers), *flags]):
             seen[name.lower()] += 1
             columns.append(f"{value} AS {quote(name if seen[name.lower()] == 1 else f'{name}__{seen[name.lower()]}')}")
@@ -201,7 +202,9 @@ def near_constant_features(cells: DataFrame, share: float) -> DataFrame:
             F.expr("min(struct(count, feature_value)) FILTER (WHERE feature_value IS NOT NULL) AS rarer"),
         )
         .filter(f"levels = 2 AND rarer.count < total * {share:.12f}")
-        .selectExpr("feature", "rarer.feature_value AS rare_value", "rarer.count AS rows", "rarer.count / total AS share")
+        .selectExpr(
+            "feature", "rarer.feature_value AS rare_value", "rarer.count AS rows", "rarer.count / total AS share"
+        )
     )
 
 

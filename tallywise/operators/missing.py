@@ -92,7 +92,8 @@ def null_correlations(df: DataFrame) -> DataFrame:
             both = int(together[a, b])
             spread = math.sqrt(nulls[a] * (rows - nulls[a]) * nulls[b] * (rows - nulls[b]))
             pairs.append((df.columns[a], df.columns[b], both, round((rows * both - nulls[a] * nulls[b]) / spread, 9)))
-    return local_table(df.sparkSession, pairs, "column_a string, column_b string, both_missing long, correlation double")
+    schema = "column_a string, column_b string, both_missing long, correlation double"
+    return local_table(df.sparkSession, pairs, schema)
 
 
 def _null_flags(columns: Sequence[str]) -> str:

@@ -66,7 +66,8 @@ def vector_moments(df: DataFrame, vector: str, group: str) -> dict[int, Moments]
     """`grouped_moments` of a column of null-free arrays."""
 
     def summarise(batch: pa.RecordBatch) -> dict:
-        values, groups = as_matrix(batch[vector]), batch[group].to_numpy()
+        values = as_matrix(batch[vector])
+        groups = batch[group].to_numpy()
         return {int(key): _of_block(values[groups == key]) for key in np.unique(groups)}
 
     def merge(left: dict, right: dict) -> dict:
@@ -85,7 +86,9 @@ def _of_block(values: np.ndarray) -> tuple:
 
 def _pool(left: tuple, right: tuple) -> tuple:
     """The pairwise update of Chan, Golub and LeVeque (1979)."""
-    (n_left, mean_left, scatter_left), (n_right, mean_right, scatter_right) = left, right
-    count, gap = n_left + n_right, mean_right - mean_left
+    n_left, mean_left, scatter_left = left
+    n_right, mean_right, scatter_right = right
+    count = n_left + n_right
+    gap = mean_right - mean_left
     scatter = scatter_left + scatter_right + np.outer(gap, gap) * (n_left * n_right / count)
     return count, mean_left + gap * (n_right / count), scatter

@@ -35,7 +35,8 @@ class SortedValues:
     def quantile(self, share: float | Fraction) -> float:
         """The quantile, interpolated linearly between the two values around it."""
         position = _position(self.count, share)
-        low, high = self.at[math.floor(position)], self.at[math.ceil(position)]
+        low = self.at[math.floor(position)]
+        high = self.at[math.ceil(position)]
         return low if low == high else low + float(position % 1) * (high - low)
 
 
@@ -101,7 +102,8 @@ def order_statistics(
     values = values.filter("value IS NOT NULL AND NOT isnan(value) AND series IS NOT NULL").selectExpr(
         "int(series) AS series", "value", f"bigint(signum(value)) * ({bucket}) AS bucket"
     )
-    found, brackets = {}, []
+    found = {}
+    brackets = []
     for series, histogram in _histograms(values.selectExpr("series AS owner", "bucket AS cell", "value")):
         found[series] = SortedValues(int(histogram["rows"].sum()))
         wanted = sorted(set(ranks(series, found[series].count)))
@@ -146,7 +148,9 @@ def _settle(
 ) -> list[_Bracket]:
     """Record the ranks that the histogram answers, and return narrower brackets for the others."""
     ends = rows_below + np.cumsum(histogram["rows"])
-    starts, lows, highs = ends - histogram["rows"], histogram["low"], histogram["high"]
+    starts = ends - histogram["rows"]
+    lows = histogram["low"]
+    highs = histogram["high"]
     unsettled = defaultdict(list)
     for rank, cell in zip(ranks, np.searchsorted(ends, ranks, side="right")):
         if rank == starts[cell] or lows[cell] == highs[cell]:

@@ -55,7 +55,8 @@ def reduce_blocks(
         rows = sorted((row["part"], row["summary"]) for batch in batches for row in batch.to_pylist())
         return packed(_partition_id(), (pickle.loads(summary) for _, summary in rows))
 
-    partials, count = df.mapInArrow(summarise_partition, _PARTIALS), df.rdd.getNumPartitions()
+    partials = df.mapInArrow(summarise_partition, _PARTIALS)
+    count = df.rdd.getNumPartitions()
     while count > FAN_IN:
         count = -(-count // FAN_IN)
         partials = partials.repartition(count, "part").mapInArrow(merge_partition, _PARTIALS)

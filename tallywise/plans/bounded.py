@@ -5,10 +5,9 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
-BROADCAST_ROWS = 20_000
-BROADCAST_BYTES = 16 << 20
+from tallywise.functions.sqltext import quote
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -18,15 +17,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.table([pa.array(column) for column in columns], schema.names), schema)
 
 
-def fetch_if_small(df: DataFrame) -> pa.Table | None:
-    """All rows of `df` if they are within the broadcast limits, else None."""
-    head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None
-
-
-def as_broadcast(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """The result of `fetch_if_small` as the broadcast side of a join."""
-    return F.broadcast(spark.createDataFrame(table))
+def byte_size(df: DataFrame) -> int:
+    """About how much memory the rows of a flat table take. This reads them, so materialise it first."""
+    sizes = [f"{8 * len(df.columns) + 16}L"]
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quote(field.name)}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"coalesce(8 * array_size({quote(field.name)}), 0)")
+    return df.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:

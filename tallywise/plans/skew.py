@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallywise.plans.bounded import as_broadcast, fetch_if_small
-from tallywise.plans.staging import task_count
+from tallywise.plans.bounded import byte_size
+from tallywise.plans.staging import materialise, task_count
 
+BROADCAST_BYTES = 32 << 20
 LOOKUP_TILE_ROWS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left join to a `table` with one row per key: broadcast if small, else salted."""
-    small = fetch_if_small(table)
-    if small is not None:
-        return rows.join(as_broadcast(rows.sparkSession, small), list(on), how)
+    table = materialise(table)
+    if byte_size(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(on), how)
     rows, table, keys = _tiles(rows, table, on, LOOKUP_TILE_ROWS, LOOKUP_TILE_ROWS)
     return rows.join(table, keys, how).drop("_tile")
 
@@ -45,7 +46,8 @@ def apply_to_tiles(
     right_rows: int,
 ) -> DataFrame:
     """Run `work(left tile, right tile)` on every tile that has rows on both sides."""
-    left_columns, right_columns = left.columns, right.columns
+    left_columns = left.columns
+    right_columns = right.columns
     left, right, keys = _tiles(left, right, on, left_rows, right_rows)
 
     def split_and_work(tile: pa.Table) -> pa.Table:
@@ -64,7 +66,7 @@ def _tiles(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides with their crowded keys cut into tiles, and the columns that identify a tile."""
     on = list(on)
-    crowded = (
+    crowded = materialise(
         left.select(*on, F.lit(True).alias("_left"))
         .union(right.select(*on, F.lit(False)))
         .groupBy(*on)
@@ -74,11 +76,11 @@ def _tiles(
         )
         .filter("_down > 1 OR _across > 1")
     )
-    small = fetch_if_small(crowded)
-    if small is not None:
-        if small.num_rows == 0:
-            return left, right, on
-        crowded = as_broadcast(left.sparkSession, small)
+    size = byte_size(crowded)
+    if not size:
+        return left, right, on
+    if size <= BROADCAST_BYTES:
+        crowded = F.broadcast(crowded)
 
     def place(side: DataFrame, tiles: str) -> DataFrame:
         # The hash covers the whole row, so a retried task sends it to the same tile again.

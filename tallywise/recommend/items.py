@@ -21,9 +21,9 @@ def similar_titles(matrix: DataFrame, titles: DataFrame, count: int, wanted: Seq
     names = titles.select("title_id", "title")
     if wanted is None:
         # r is symmetric, so each pair is summed up once and then listed under both of its titles.
-        both_ways = "array_distinct(array(struct(title_id, other_id), struct(other_id AS title_id, title_id AS other_id)))"
+        both_ways = "array(struct(title_id, other_id), struct(other_id AS title_id, title_id AS other_id))"
         pairs = _correlate(cells, cells, "title_id <= other_id")
-        pairs = pairs.selectExpr(f"inline({both_ways})", "shared_users", "correlation")
+        pairs = pairs.selectExpr(f"inline(array_distinct({both_ways}))", "shared_users", "correlation")
     else:
         targets = lookup_join(cells, names.filter(F.col("title").isin(list(wanted))).drop("title"), ["title_id"])
         pairs = _correlate(targets, cells, "true")

@@ -30,12 +30,15 @@ def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float)
     """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating."""
     _, starts, lengths = _layout(candidates["movies"])
     movies, movie = np.unique(_values(candidates["movies"]), return_inverse=True)
-    totals, counts = _values(candidates["totals"]), _values(candidates["counts"]).astype(float)
-    targets_per_step, parts = max(CELLS_PER_STEP // len(movies), 1), []
+    totals = _values(candidates["totals"])
+    counts = _values(candidates["counts"]).astype(float)
+    targets_per_step = max(CELLS_PER_STEP // len(movies), 1)
+    parts = []
     for targets_found, candidates_found, _, correlations in _neighbours(targets, candidates, min_correlation):
         steps = np.flatnonzero(np.diff(targets_found // targets_per_step)) + 1
         for target, candidate, r in zip(*(np.split(a, steps) for a in (targets_found, candidates_found, correlations))):
-            seen, first = lengths[candidate], target.min(initial=len(targets))
+            seen = lengths[candidate]
+            first = target.min(initial=len(targets))
             entry = np.arange(seen.sum()) + np.repeat(starts[candidate] - (np.cumsum(seen) - seen), seen)
             cell = np.repeat((target - first) * len(movies), seen) + movie.take(entry)
             ratings = np.bincount(cell, counts.take(entry))
@@ -79,13 +82,15 @@ def merge_parts(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterat
 def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> Iterator[tuple]:
     """Row numbers of target and candidate, their shared titles and r, for one step of targets at a time."""
     owner, starts, _ = _layout(targets["titles"])
-    titles, ratings = _values(targets["titles"]), _shifted_ratings(targets)
+    titles = _values(targets["titles"])
+    ratings = _shifted_ratings(targets)
     # A pair that shares a rarer title than this tile's belongs to that title's tile. Such a title
     # gets a weight that no overlap can make up for, so the pair drops out here.
     is_rarer = np.arange(len(owner)) - starts[owner] < targets["position"].to_numpy()[owner]
     weights = np.where(is_rarer, -float(len(owner)), 1.0)
     other_owner, _, _ = _layout(candidates["titles"])
-    other_titles, other_ratings = _values(candidates["titles"]), _shifted_ratings(candidates)
+    other_titles = _values(candidates["titles"])
+    other_ratings = _shifted_ratings(candidates)
     ids, other_ids, needed = (c.to_numpy() for c in (targets["user_id"], candidates["user_id"], targets["needed"]))
 
     for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // RATINGS_PER_STEP)) + 1):
@@ -96,13 +101,17 @@ def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float)
         place = np.searchsorted(columns[:-1], other_titles)
         used = columns[place] == other_titles
         y, has_y = np.zeros((2, len(columns), len(other_ids)))
-        y[place[used], other_owner[used]], has_y[place[used], other_owner[used]] = other_ratings[used], 1
+        y[place[used], other_owner[used]] = other_ratings[used]
+        has_y[place[used], other_owner[used]] = 1
 
         overlap = has_x @ has_y
         pairs = np.flatnonzero(overlap >= needed[rows, None])
         products = ((x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-        n, (sx, sy, sxx, syy, sxy) = overlap.take(pairs), ((a @ b).take(pairs) for a, b in products)
-        spread_x, spread_y, joint = n * sxx - sx * sx, n * syy - sy * sy, n * sxy - sx * sy
+        n = overlap.take(pairs)
+        sx, sy, sxx, syy, sxy = ((a @ b).take(pairs) for a, b in products)
+        spread_x = n * sxx - sx * sx
+        spread_y = n * syy - sy * sy
+        joint = n * sxy - sx * sy
         with np.errstate(all="ignore"):
             r = joint / np.sqrt(spread_x * spread_y)
         keep = np.flatnonzero(r.round(DECIMALS) >= min_correlation)

@@ -70,7 +70,8 @@ class Neighbourhood:
         # A score rounds to something above the threshold only if it passes it by half of the last decimal.
         least_score = above + 0.5 * 10.0**-DECIMALS
         if heavy is not None:
-            parts, pairs = materialise(parts), materialise(self._by_rows(cells, heavy, targets))
+            parts = materialise(parts)
+            pairs = materialise(self._by_rows(cells, heavy, targets))
             parts = parts.union(_heavy_parts(_passing_scores(parts, least_score), pairs, history, least_score))
         return _passing_scores(parts, least_score)
 
@@ -85,10 +86,12 @@ class Neighbourhood:
     def _in_tiles(
         self, users: DataFrame, targets: DataFrame | None, work: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
+        """Run `work` on the targets and candidates of each title, its `block`."""
+        rarest = "slice(titles, 1, greatest(size(titles) - needed + 1, 0))"
         asking = (
             _only(users, targets)
             .selectExpr("user_id", "titles", "ratings", f"{self._needed('size(titles)')} AS needed")
-            .selectExpr("*", "posexplode(slice(titles, 1, greatest(size(titles) - needed + 1, 0))) AS (position, block)")
+            .selectExpr("*", f"posexplode({rarest}) AS (position, block)")
         )
         # The rarest of two or more shared titles is never a candidate's last.
         candidates = users.selectExpr("*", "explode(slice(titles, 1, size(titles) - 1)) AS block")
@@ -131,7 +134,8 @@ def _heavy_parts(passing: DataFrame, pairs: DataFrame, history: DataFrame, least
     A heavy user lends nearly every movie to many targets. A mean can only pass if one of its parts
     does, so the other combinations are dropped where they are made, before any shuffle.
     """
-    cell, lent = ["user_id", "movie_id"], history.withColumnRenamed("user_id", "neighbour_id")
+    cell = ["user_id", "movie_id"]
+    lent = history.withColumnRenamed("user_id", "neighbour_id")
     lifting = tiled_join(pairs, lent, ["neighbour_id"]).filter(f"r * total / count >= {literal(least_score)}")
     hopeful = materialise(passing.select(*cell).union(lifting.select(*cell)).distinct())
     asked = tiled_join(hopeful, pairs, ["user_id"]).join(lent, ["neighbour_id", "movie_id"])
@@ -145,7 +149,8 @@ def _cells(matrix: DataFrame) -> DataFrame:
 def _profiles(cells: DataFrame) -> DataFrame:
     """Each user's `titles` and `ratings`, rarest title first."""
     profile = F.expr("sort_array(collect_list(struct(rating_rows, title_id, rating))) AS profile")
-    return cells.groupBy("user_id").agg(profile).selectExpr("user_id", "profile.title_id AS titles", "profile.rating AS ratings")
+    profiles = cells.groupBy("user_id").agg(profile)
+    return profiles.selectExpr("user_id", "profile.title_id AS titles", "profile.rating AS ratings")
 
 
 def _only(rows: DataFrame, users: DataFrame | None) -> DataFrame:

@@ -22,7 +22,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike, key: Sequence[str], schema: str):
-        self.spark, self.path, self.key, self.schema = spark, os.fspath(path), list(key), schema
+        self.spark = spark
+        self.path = os.fspath(path)
+        self.key = list(key)
+        self.schema = schema
 
     def loads(self) -> list[str]:
         """The names of the finished loads, oldest first."""

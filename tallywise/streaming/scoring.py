@@ -9,7 +9,8 @@ from tallywise.sources.tables import PATIENTS, PRODUCT_REVIEWS
 from tallywise.streaming.plumbing import Feed, table_path
 
 REVIEW_SCORES = (
-    "review_id long, product_id string, votes_valid boolean, vote_difference long, vote_ratio double, wilson_score double"
+    "review_id long, product_id string, votes_valid boolean, "
+    "vote_difference long, vote_ratio double, wilson_score double"
 )
 RISK_SCORES = "patient_id long, scored boolean, probability double, predicted long"
 
@@ -27,8 +28,9 @@ def stored_review_scores(spark: SparkSession, store: str) -> DataFrame:
 
 def score_patients(spark: SparkSession, feed: Feed, store: str, *, model: str) -> StreamingQuery:
     """Score every arriving patient with the risk model saved at `model`; one with a gap is marked unscored."""
-    scored = RiskModel.load(spark, model).score(feed.read(spark, PATIENTS))
-    return feed.append(scored.selectExpr("patient_id", "probability IS NOT NULL AS scored", "probability", "predicted"), store)
+    scores = RiskModel.load(spark, model).score(feed.read(spark, PATIENTS))
+    marked = scores.selectExpr("patient_id", "probability IS NOT NULL AS scored", "probability", "predicted")
+    return feed.append(marked, store)
 
 
 def stored_risk_scores(spark: SparkSession, store: str) -> DataFrame:

@@ -104,7 +104,8 @@ class Regions:
         self.copies = np.maximum(np.ceil(scored / np.maximum(self.shards, 1) / group_rows), 1).astype(int)
         for node in np.flatnonzero(self.top["left"])[::-1]:
             children = slice(self.top["left"][node], self.top["left"][node] + 2)
-            training[node], label_sums[node] = training[children].sum(), label_sums[children].sum()
+            training[node] = training[children].sum()
+            label_sums[node] = label_sums[children].sum()
             explained = (label_sums[children] ** 2 / training[children]).sum()
             self.top["gain"][node] = max(explained - label_sums[node] ** 2 / training[node], 0)
         self.top["value"] = label_sums / np.maximum(training, 1)
@@ -118,13 +119,15 @@ class Regions:
 
     def scoring_groups(self, regions: np.ndarray, shard_tickets: np.ndarray, copy_tickets: np.ndarray) -> np.ndarray:
         """The group of each row, given a pseudo-random number to pick its shard and one to pick the copy."""
-        shards, copies = self.shards[regions], self.copies[regions]
+        shards = self.shards[regions]
+        copies = self.copies[regions]
         return self._first_groups()[regions] + shard_tickets % shards * copies + copy_tickets % copies
 
     def describe(self, group: int) -> tuple[int, int, Sequence[float]]:
         """A group's region and shard, and the means of the nodes from the root down to the region."""
         region = int(np.searchsorted(self._first_groups(), group, side="right")) - 1
-        lineage, node = [float(self.top["value"][region])], region
+        lineage = [float(self.top["value"][region])]
+        node = region
         while node:
             node = int(np.flatnonzero(self.top["left"] == node - (node + 1) % 2)[0])
             lineage.append(float(self.top["value"][node]))

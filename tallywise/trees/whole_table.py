@@ -63,9 +63,9 @@ class StagedBooster(TreeTrainer):
 
     def fit(self, learner: Boosting, label: str) -> TreeModel:
         """Fit one model to all rows."""
-        start, *stages = (stage.trees[0] for stage in self._stages([_Run(learner, None)], label, None, [learner.rounds]))
-        nodes = joined(stages)
-        nodes["value"][tree_numbers(nodes) == 0] += start["value"]
+        start, *stages = self._stages([_Run(learner, None)], label, None, [learner.rounds])
+        nodes = joined([stage.trees[0] for stage in stages])
+        nodes["value"][tree_numbers(nodes) == 0] += start.trees[0]["value"]
         parts = local_table(self.rows.sparkSession, [(0, 0, nodes.tobytes())], PARTS_SCHEMA)
         return TreeModel(self.width, [Batch([learner], 0, self.binning, Regions.of(np.zeros(1, NODE)))], parts)
 

@@ -43,7 +43,9 @@ def write_rough_copy(source: Path, target: Path) -> str:
 def write_first_rows(source: Path, target: Path, count: int) -> str:
     """Keep only the first `count` rows of every table."""
     for table in TABLES:
-        pq.write_table(pq.read_table(source / f"{table.name}.parquet").slice(0, count), target / f"{table.name}.parquet")
+        pq.write_table(
+            pq.read_table(source / f"{table.name}.parquet").slice(0, count), target / f"{table.name}.parquet"
+        )
     return str(target)
 
 

@@ -55,7 +55,8 @@ def fold_numbers(rows: int, folds: int) -> np.ndarray:
 
 def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
     """The ROC area by comparing every positive with every negative."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
+    labels = np.asarray(labels)
+    scores = np.asarray(scores)
     return float((np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2)
 
 

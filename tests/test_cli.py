@@ -19,7 +19,16 @@ def test_a_batch_job_on_training_and_test_files(spark, small, tmp_path):
     houses = load(small, "houses").convert_dtypes()
     houses[houses.sale_price.notna()].to_csv(tmp_path / "train.csv", index=False, na_rep="NA")
     houses[houses.sale_price.isna()].drop(columns="sale_price").to_csv(tmp_path / "test.csv", index=False, na_rep="NA")
-    main(["profile_house_files", f"{tmp_path}/train.csv", "--test-files", f"{tmp_path}/test.csv", "--output", str(tmp_path)])
+    main(
+        [
+            "profile_house_files",
+            f"{tmp_path}/train.csv",
+            "--test-files",
+            f"{tmp_path}/test.csv",
+            "--output",
+            str(tmp_path),
+        ]
+    )
     profile = load(tmp_path, "profile_house_files").set_index("column_name")
     assert profile.missing.to_dict() == houses.isna().sum().to_dict()
     assert profile.q95.dropna().to_dict() == pytest.approx(houses.quantile(0.95, numeric_only=True).to_dict())

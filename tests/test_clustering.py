@@ -16,7 +16,9 @@ def unit_scaled(rows):
 
 
 def least_inertia(x, k, starts=30):
-    rng, distinct, best = np.random.default_rng(k), np.unique(x, axis=0), np.inf
+    rng = np.random.default_rng(k)
+    distinct = np.unique(x, axis=0)
+    best = np.inf
     for _ in range(starts):
         centres = distinct[rng.choice(len(distinct), k, replace=False)]
         for _ in range(25):
@@ -36,7 +38,10 @@ def assert_good_clusters(x, labels):
 
 def average_linkage(x, clusters):
     """The labels at a cut, and every merge height up to it."""
-    totals, sizes, labels, heights = np.sqrt(squared_distances(x, x)), np.ones(len(x)), np.arange(len(x)), []
+    totals = np.sqrt(squared_distances(x, x))
+    sizes = np.ones(len(x))
+    labels = np.arange(len(x))
+    heights = []
     np.fill_diagonal(totals, np.inf)
     for _ in range(len(x) - clusters):
         means = totals / np.outer(sizes, sizes)
@@ -68,7 +73,8 @@ def test_district_kmeans_finds_the_elbow(spark, rough, tmp_path):
 
 def test_inertia_curve_describes_all_rows_when_the_summary_is_coarse(spark, medium, monkeypatch):
     monkeypatch.setattr(kmeans, "SUMMARY_POINTS", 150)
-    x, found = unit_scaled(load(medium, "district_arrests")[MEASURES].dropna()), to_pandas(districts.district_inertia_curve(spark, medium))
+    x = unit_scaled(load(medium, "district_arrests")[MEASURES].dropna())
+    found = to_pandas(districts.district_inertia_curve(spark, medium))
     assert list(found.groupby("k").size()) == list(range(1, 30))
     for k, rows in found.groupby("k"):
         distances = squared_distances(x, rows.filter(like="_centre").to_numpy())

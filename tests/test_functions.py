@@ -41,11 +41,15 @@ def test_an_edge_belongs_to_the_lower_bin(spark):
 
 def test_elapsed_days_round_down(spark):
     starts = ["2011-12-09 12:50", "2011-12-11 12:00", dt.date(2011, 12, 10)]
-    assert list(spark.range(1).select(*(elapsed_days(moment(s), moment("2011-12-11")) for s in starts)).first()) == [1, -1, 1]
+    assert list(
+        spark.range(1).select(*(elapsed_days(moment(s), moment("2011-12-11")) for s in starts)).first()
+    ) == [1, -1, 1]
 
 
 def test_only_exact_calendar_days_are_dates(spark):
-    texts = ["2024-02-29", "2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02-29 10:00", "٢٠٢٤-02-29", None]
+    texts = [
+        "2024-02-29", "2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02-29 10:00", "٢٠٢٤-02-29", None
+    ]
     assert values(to_spark(spark, day=texts), strict_date("day")) == [dt.date(2024, 2, 29)] + [None] * 7
 
 
@@ -60,7 +64,9 @@ def test_text_features(spark):
 
 def test_wilson_bound_of_known_votes(spark):
     votes = to_spark(spark, up=[600, 2, 100, 0], total=[1000, 2, 101, 0])
-    assert values(votes, wilson_lower_bound("up", "total")) == pytest.approx([0.569309, 0.342380, 0.946033, 0], abs=1e-6)
+    assert values(votes, wilson_lower_bound("up", "total")) == pytest.approx(
+        [0.569309, 0.342380, 0.946033, 0], abs=1e-6
+    )
 
 
 @pytest.mark.parametrize(
@@ -96,6 +102,8 @@ def test_studentised_range_matches_published_tables(spark):
 def test_range_of_two_means_is_students_t(spark):
     cases = to_spark(spark, t=[0.0, 0.3, 2.0, 40.0, 3.0, 4.0], df=[5, 1, 2, 1, 30, 1_000_000])
     through_range = range_tail(F.expr("t * sqrt(2)"), F.lit(2), "df")
-    assert values(cases, through_range) == pytest.approx(values(cases, F.expr(distributions.t_two_sided("t", "df"))), rel=1e-6)
+    assert values(cases, through_range) == pytest.approx(
+        values(cases, F.expr(distributions.t_two_sided("t", "df"))), rel=1e-6
+    )
     points = cases.withColumn("t", t_critical_value(0.05, "df"))
     assert values(points, F.expr(distributions.t_two_sided("t", "df"))) == pytest.approx([0.05] * 6, rel=1e-7)

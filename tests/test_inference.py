@@ -32,12 +32,14 @@ def f_tail(f, df1, df2):
 
 
 def shapiro(values):
-    x, n = np.sort(values), len(values)
+    x = np.sort(values)
+    n = len(values)
     if n < 3 or x[0] == x[-1]:
         return np.nan, np.nan
     poly = np.polynomial.polynomial.polyval
     m = np.array([NORMAL.inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
-    a, ends = m / np.linalg.norm(m), 0 if n == 3 else 1 if n < 6 else 2
+    a = m / np.linalg.norm(m)
+    ends = 0 if n == 3 else 1 if n < 6 else 2
     for end, correction in enumerate([normality.OUTERMOST_WEIGHT, normality.SECOND_WEIGHT][:ends]):
         a[-1 - end] += poly(n**-0.5, correction)
         a[end] = -a[-1 - end]
@@ -48,12 +50,14 @@ def shapiro(values):
     if n <= 11:
         y = -math.log(poly(n, normality.SMALL_LIMIT) - math.log(1 - w))
         return w, normal_tail((y - poly(n, normality.SMALL_MEAN)) / math.exp(poly(n, normality.SMALL_LOG_DEVIATION)))
-    centre, log_width = poly(math.log(n), normality.LARGE_MEAN), poly(math.log(n), normality.LARGE_LOG_DEVIATION)
+    centre = poly(math.log(n), normality.LARGE_MEAN)
+    log_width = poly(math.log(n), normality.LARGE_LOG_DEVIATION)
     return w, normal_tail((math.log(1 - w) - centre) / math.exp(log_width))
 
 
 def anova(groups):
-    everything, k = np.concatenate(groups), len(groups)
+    everything = np.concatenate(groups)
+    k = len(groups)
     within = sum(len(group) * group.var() for group in groups)
     if within < 1e-18:
         return np.nan, np.nan
@@ -66,18 +70,24 @@ def levene(groups):
 
 
 def t_tests(a, b):
-    va, vb, gap = a.var(ddof=1) / len(a), b.var(ddof=1) / len(b), a.mean() - b.mean()
+    va = a.var(ddof=1) / len(a)
+    vb = b.var(ddof=1) / len(b)
+    gap = a.mean() - b.mean()
     if va + vb < 1e-18:
         return (np.nan,) * 5
     f, p = anova([a, b])
-    welch, df = gap / math.sqrt(va + vb), (va + vb) ** 2 / (va**2 / (len(a) - 1) + vb**2 / (len(b) - 1))
+    welch = gap / math.sqrt(va + vb)
+    df = (va + vb) ** 2 / (va**2 / (len(a) - 1) + vb**2 / (len(b) - 1))
     return math.copysign(f**0.5, gap), p, welch, df, f_tail(welch**2, 1, df)
 
 
 def mann_whitney(a, b):
-    u, n = (np.sign(a[:, None] - b).sum() + len(a) * len(b)) / 2, len(a) + len(b)
+    u = (np.sign(a[:, None] - b).sum() + len(a) * len(b)) / 2
+    n = len(a) + len(b)
     ties = np.unique(np.concatenate([a, b]), return_counts=True)[1]
-    z = (abs(u - len(a) * len(b) / 2) - 0.5) / math.sqrt(len(a) * len(b) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * n - n)))
+    z = (abs(u - len(a) * len(b) / 2) - 0.5) / math.sqrt(
+        len(a) * len(b) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * n - n))
+    )
     return u, z, min(2 * normal_tail(z), 1)
 
 
@@ -88,7 +98,8 @@ def groups_of(rows, column):
 @pytest.fixture(scope="module")
 def bills(rough):
     """The rough bills, and made-up restaurants of every small size, with unequal spread or none."""
-    rng, parts = np.random.default_rng(3), [load(rough, "restaurant_bills")]
+    rng = np.random.default_rng(3)
+    parts = [load(rough, "restaurant_bills")]
     for restaurant, (size, spread) in enumerate([*((n, 3) for n in range(1, 14)), (40, 15), (40, 1), (5, 0), (60, 3)]):
         amounts = np.concatenate([rng.normal(50, spread, size), rng.normal(52, 3 * bool(spread), size)]).round(2)
         days = rng.choice(["Fri", "Sat", "Sun"], 2 * size)
@@ -156,24 +167,34 @@ def test_comparison_of_several_groups(spark, bills, tmp_path):
             all_normal = all(shapiro(group)[1] >= 0.05 for group in groups)
             by_ranks = not all_normal or levene(groups)[1] < 0.05
             decision = ("kruskal", kruskal[1] < 0.05) if by_ranks else ("anova", anova(groups)[1] < 0.05)
-            expected.append((restaurant, len(groups), len(ranks), all_normal, *levene(groups), *anova(groups), *kruskal, *decision))
+            expected.append(
+                (restaurant, len(groups), len(ranks), all_normal, *levene(groups), *anova(groups), *kruskal, *decision)
+            )
     assert set(found.test_name) == {"anova", "kruskal"}
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns), 1e-6)
     medians = exported(tmp_path, "bills_by_day").query("day_name == 'Sat'").set_index("restaurant_id")["median"]
-    assert medians.to_dict() == pytest.approx(bills.query("day_name == 'Sat'").groupby("restaurant_id").total_bill.median().to_dict())
+    assert medians.to_dict() == pytest.approx(
+        bills.query("day_name == 'Sat'").groupby("restaurant_id").total_bill.median().to_dict()
+    )
 
 
 def test_tukey_pairs(spark, bills):
-    found = to_pandas(experiments.tukey_day_pairs(spark, to_spark(spark, **bills))).set_index(["restaurant_id", "day_a", "day_b"])
-    rng, pairs = np.random.default_rng(0), 0
+    found = to_pandas(
+        experiments.tukey_day_pairs(spark, to_spark(spark, **bills))
+    ).set_index(["restaurant_id", "day_a", "day_b"])
+    rng = np.random.default_rng(0)
+    pairs = 0
     for restaurant, rows in bills.groupby("restaurant_id"):
         groups = groups_of(rows, "day_name")
         if any(map(np.ptp, groups.values())):
             df = sum(len(group) - 1 for group in groups.values())
             pooled = sum(len(group) * group.var() for group in groups.values()) / df
-            simulated = np.ptp(rng.normal(size=(len(groups), 100_000)), axis=0) / np.sqrt(rng.chisquare(df, 100_000) / df)
+            simulated = np.ptp(
+                rng.normal(size=(len(groups), 100_000)), axis=0
+            ) / np.sqrt(rng.chisquare(df, 100_000) / df)
             for a, b in combinations(groups, 2):
-                row, error = found.loc[restaurant, a, b], math.sqrt(pooled / 2 * (1 / len(groups[a]) + 1 / len(groups[b])))
+                row = found.loc[restaurant, a, b]
+                error = math.sqrt(pooled / 2 * (1 / len(groups[a]) + 1 / len(groups[b])))
                 assert row.mean_diff == pytest.approx(groups[b].mean() - groups[a].mean(), abs=1e-9)
                 assert row.p_adjusted == pytest.approx((simulated > abs(row.mean_diff) / error).mean(), abs=0.007)
                 assert (simulated > row.margin / error).mean() == pytest.approx(0.05, abs=0.003)
@@ -217,8 +238,11 @@ def test_mean_intervals_leave_five_percent_outside(spark, rough):
 
 
 def test_resampled_means(spark, rough):
-    draws, ages = to_pandas(experiments.resampled_means(spark, rough)), load(rough, "passengers").set_index("passenger_id").age
+    draws = to_pandas(experiments.resampled_means(spark, rough))
+    ages = load(rough, "passengers").set_index("passenger_id").age
     assert len(draws) == 1000 and list(ages[draws.passenger_id]) == list(draws.age)
     np.testing.assert_allclose(draws.sample_mean, draws.groupby("sample_no").age.transform("mean"))
-    np.testing.assert_allclose(draws[["mean_of_means", "population_mean"]] - [draws.age.mean(), ages.mean()], 0, atol=1e-9)
+    np.testing.assert_allclose(
+        draws[["mean_of_means", "population_mean"]] - [draws.age.mean(), ages.mean()], 0, atol=1e-9
+    )
     assert abs(draws.age.mean() - ages.mean()) < 0.15 * ages.std()

@@ -19,7 +19,8 @@ CASES = [
 
 @pytest.mark.parametrize(("job", "statement"), CASES)
 def test_job_matches_its_sql(spark, rough, job, statement):
-    result, expected = job(spark, rough), run_sql(rough, statement)
+    result = job(spark, rough)
+    expected = run_sql(rough, statement)
     assert len(expected)
     assert_same_rows(result, expected)
     plan = result._jdf.queryExecution().executedPlan().toString()

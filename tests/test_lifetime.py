@@ -22,9 +22,13 @@ def log_beta(a, b):
 
 def expected_purchases(fit, weeks, x, recency, age):
     """Equation 10 of Fader, Hardie and Lee, term by term."""
-    z, c, series, term = weeks / (fit.alpha + age + weeks), fit.a + fit.b + x - 1, 0.0, 1.0
+    z = weeks / (fit.alpha + age + weeks)
+    c = fit.a + fit.b + x - 1
+    series = 0.0
+    term = 1.0
     for n in range(600):
-        series, term = series + term, term * (fit.r + x + n) * (fit.b + x + n) / (c + n) / (n + 1) * z
+        series = series + term
+        term = term * (fit.r + x + n) * (fit.b + x + n) / (c + n) / (n + 1) * z
     gone = fit.a / (fit.b + x - 1) * ((fit.alpha + age) / (fit.alpha + recency)) ** (fit.r + x)
     return c / (fit.a - 1) * (1 - (1 - z) ** (fit.r + x) * series) / (1 + gone)
 
@@ -71,8 +75,10 @@ def values(summary, purchase_fit, spend_fit):
 @pytest.fixture(scope="module")
 def simulated():
     """Made-up customers who follow the planted model, with their purchases of the next 12 weeks."""
-    rng, size = np.random.default_rng(0), PLANTED.customers
-    ages, stays = rng.uniform(20, 80, size), rng.geometric(rng.beta(PLANTED.a, PLANTED.b, size))
+    rng = np.random.default_rng(0)
+    size = PLANTED.customers
+    ages = rng.uniform(20, 80, size)
+    stays = rng.geometric(rng.beta(PLANTED.a, PLANTED.b, size))
     times = rng.exponential(size=(size, 200)).cumsum(axis=1) / rng.gamma(PLANTED.r, 1 / PLANTED.alpha, (size, 1))
     times[np.arange(200) >= stays[:, None]] = np.inf
     past = times <= ages[:, None]
@@ -94,7 +100,11 @@ def test_purchase_fit_is_the_penalised_optimum(summary, purchase_fit):
     def objective(r, alpha, a, b):
         likelihoods = [
             lgamma(r + x) + r * log(alpha) - lgamma(r) - log_beta(a, b)
-            + log(exp(log_beta(a, b + x)) / (alpha + age / unit) ** (r + x) + exp(log_beta(a + 1, b + x - 1)) / (alpha + t / unit) ** (r + x))
+            + log(
+                exp(log_beta(a, b + x)) / (alpha + age / unit) ** (r + x) + exp(
+                    log_beta(a + 1, b + x - 1)
+                ) / (alpha + t / unit) ** (r + x)
+            )
             for _, x, t, age, _ in summary.values
         ]
         return 0.001 * (r * r + alpha * alpha + a * a + b * b) - np.mean(likelihoods)
@@ -130,7 +140,9 @@ def test_forecast_leaders(spark, rough, values):
 
 
 def test_value_by_rfm_segment(spark, rough, values):
-    customers = run_sql(rough, RFM_SEGMENTS)[["customer_id", "segment"]].merge(values.drop(columns="segment"), how="left")
+    customers = run_sql(rough, RFM_SEGMENTS)[["customer_id", "segment"]].merge(
+        values.drop(columns="segment"), how="left"
+    )
     expected = customers.groupby("segment", as_index=False).agg(
         customers=("clv", "size"),
         modelled=("clv", "count"),
@@ -149,7 +161,8 @@ def test_calibration_accounts_for_every_customer(spark, rough, summary):
 
 def test_fits_recover_planted_parameters(spark, simulated):
     customers = to_spark(spark, **simulated)
-    purchases, spend = fit_purchase_model(customers, penalty=0), fit_spend_model(customers, penalty=0)
+    purchases = fit_purchase_model(customers, penalty=0)
+    spend = fit_spend_model(customers, penalty=0)
     assert (purchases.r, purchases.alpha, purchases.a, purchases.b) == pytest.approx((1.5, 8, 1, 4), rel=0.1)
     assert (spend.p, spend.q, spend.v) == pytest.approx((6, 4, 15), rel=0.1)
 

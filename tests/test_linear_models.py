@@ -41,7 +41,8 @@ def newton_probabilities(rows, training):
     low, high = x.insulin.quantile([0.05, 0.95])
     x["insulin"] = x.insulin.clip(low - 1.5 * (high - low), high + 1.5 * (high - low))
     x = with_ones((x - x.median()) / (x.quantile(0.75) - x.quantile(0.25)).replace(0, 1))
-    weights, penalty = np.zeros(9), np.diag([0.0] + [1.0] * 8)
+    weights = np.zeros(9)
+    penalty = np.diag([0.0] + [1.0] * 8)
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ weights))
         gradient = x.T @ (training * (p - rows.outcome)) + penalty @ weights
@@ -72,33 +73,43 @@ def test_multiple_regression_learns_from_the_training_side_only(spark, rough, ca
     np.testing.assert_allclose(found.predicted, with_ones(campaigns[CHANNELS]) @ weights)
     for _, side in found.groupby("held_out"):
         mse = ((side.predicted - side.units_sold) ** 2).mean()
-        assert (side.side_rmse.iloc[0], side.side_r2.iloc[0]) == pytest.approx((mse**0.5, 1 - mse / side.units_sold.var(ddof=0)))
+        assert (side.side_rmse.iloc[0], side.side_r2.iloc[0]) == pytest.approx(
+            (mse**0.5, 1 - mse / side.units_sold.var(ddof=0))
+        )
     assert exported(tmp_path, "ad_forecasts").predicted.item() == pytest.approx(weights @ [1, 30, 10, 40])
     assert sorted(exported(tmp_path, "ad_weights").weight) == pytest.approx(sorted(weights))
 
 
 def test_cross_validation(spark, rough, campaigns):
     tables = {count: fold_table(campaigns[CHANNELS], campaigns.units_sold, count) for count in (5, 10)}
-    assert_same_rows(advertising.ad_cross_validation(spark, rough), pd.concat(tables, names=["fold_count"]).reset_index(0))
+    assert_same_rows(
+        advertising.ad_cross_validation(spark, rough), pd.concat(tables, names=["fold_count"]).reset_index(0)
+    )
 
 
 def test_penalised_fits_meet_their_optimality_conditions(spark, rough, campaigns):
-    found, n = to_pandas(advertising.ad_penalised_regression(spark, rough)).set_index("model_name"), len(campaigns)
+    found = to_pandas(advertising.ad_penalised_regression(spark, rough)).set_index("model_name")
+    n = len(campaigns)
     for name, (l1, l2) in {"linear": (0, 0), "ridge": (0, 1 / n), "lasso": (1, 0), "elastic_net": (0.5, 0.5)}.items():
         intercept, *weights, rmse = found.loc[name]
         errors = campaigns.units_sold - intercept - campaigns[CHANNELS] @ weights
         assert (errors.mean(), np.sqrt((errors**2).mean())) == pytest.approx((0, rmse), abs=1e-9)
         for weight, pull in zip(weights, campaigns[CHANNELS].T @ errors / n):
-            assert abs(pull) <= l1 if weight == 0 else pull == pytest.approx(l2 * weight + l1 * np.sign(weight), abs=1e-7)
+            assert abs(pull) <= l1 if weight == 0 else pull == pytest.approx(
+                l2 * weight + l1 * np.sign(weight), abs=1e-7
+            )
 
 
 @pytest.mark.parametrize("rate", [0.001, 0.01])
 def test_gradient_descent_matches_stepping_through_the_rows(spark, rough, rate):
     x, y = load(rough, "ad_campaigns")[["radio", "units_sold"]].dropna().to_numpy().T
-    intercept, slope, history = 0.001, 0.001, []
+    intercept = 0.001
+    slope = 0.001
+    history = []
     while len(history) <= 3000 and np.mean((errors := intercept + slope * x - y) ** 2) <= 1e100:
         history.append((len(history), intercept, slope, np.mean(errors**2)))
-        intercept, slope = intercept - rate * errors.mean(), slope - rate * np.mean(errors * x)
+        intercept = intercept - rate * errors.mean()
+        slope = slope - rate * np.mean(errors * x)
     found = advertising.ad_gradient_descent(spark, rough, learning_rate=rate, steps=3000)
     assert (len(history) == 3001) == (rate == 0.001)
     assert_same_rows(found, pd.DataFrame(history, columns=found.columns))
@@ -122,21 +133,27 @@ def test_regression_on_components(spark, rough):
     rows[list(LEAGUES)] = rows[list(LEAGUES)].rank(method="dense", na_option="bottom") - 1
     rows = rows.dropna(subset=STATISTICS)
     x = np.column_stack([principal_scores(rows[STATISTICS])[:, :3], rows[list(LEAGUES)]])
-    assert_same_rows(players.player_pca_regression(spark, rough), fold_table(x[rows.salary.notna()], rows.salary.dropna(), 5))
+    assert_same_rows(
+        players.player_pca_regression(spark, rough), fold_table(x[rows.salary.notna()], rows.salary.dropna(), 5)
+    )
 
 
 def test_logistic_scores_and_the_saved_model(spark, rough, screened, tmp_path):
     p = newton_probabilities(screened, True)
     expected = screened[["patient_id", "outcome"]].assign(probability=p, predicted=(p > 0.5).astype(int))
     assert_same_rows(patients.diabetes_logistic_scores(spark, rough, output=str(tmp_path)), expected, 1e-6)
-    rescored = RiskModel.load(spark, f"{tmp_path}/risk_model").score(to_spark(spark, **screened.drop(columns="outcome")))
+    rescored = RiskModel.load(spark, f"{tmp_path}/risk_model").score(
+        to_spark(spark, **screened.drop(columns="outcome"))
+    )
     assert_same_rows(rescored, expected.drop(columns="outcome"), 1e-6)
     assert set(exported(tmp_path, "risk_weights").term) == {"intercept", *MEASUREMENTS}
 
 
 def test_model_report(spark, rough, screened, tmp_path):
-    p, ill = newton_probabilities(screened, True), screened.outcome.to_numpy() == 1
-    scores, support = np.array([class_scores(~ill, p <= 0.5), class_scores(ill, p > 0.5)]), [(~ill).sum(), ill.sum()]
+    p = newton_probabilities(screened, True)
+    ill = screened.outcome.to_numpy() == 1
+    scores = np.array([class_scores(~ill, p <= 0.5), class_scores(ill, p > 0.5)])
+    support = [(~ill).sum(), ill.sum()]
     rows = [("0", support[0], *scores[0]), ("1", support[1], *scores[1])]
     rows += [("macro", len(p), *scores.mean(axis=0)), ("weighted", len(p), *(support @ scores / len(p)))]
     found = patients.diabetes_model_report(spark, rough, output=str(tmp_path))
@@ -158,9 +175,11 @@ def test_logistic_holdout(spark, rough, screened, tmp_path):
 
 
 def test_logistic_cross_validation(spark, rough, screened, tmp_path):
-    folds, rows = screened.groupby("outcome").outcome.transform(lambda group: fold_numbers(len(group), 5)), []
+    folds = screened.groupby("outcome").outcome.transform(lambda group: fold_numbers(len(group), 5))
+    rows = []
     for fold in range(1, 6):
-        p, ill = newton_probabilities(screened, folds != fold)[folds == fold], screened.outcome[folds == fold] == 1
+        p = newton_probabilities(screened, folds != fold)[folds == fold]
+        ill = screened.outcome[folds == fold] == 1
         rows.append((fold, len(p), (ill == (p > 0.5)).mean(), *class_scores(ill, p > 0.5), pairwise_auc(ill, p)))
     found = to_pandas(patients.diabetes_logistic_cv(spark, rough, output=str(tmp_path)))
     assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))

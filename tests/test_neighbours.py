@@ -31,7 +31,8 @@ def as_points(spark, x, **columns):
 def coarse():
     """Points with many ties, a third of them identical, and one far away."""
     x = np.random.default_rng(0).normal(size=(600, 3)).round(1)
-    x[::3], x[1] = x[0], 1e6
+    x[::3] = x[0]
+    x[1] = 1e6
     return x
 
 
@@ -79,11 +80,16 @@ def test_nearest_patients_report_true_distances(spark, rough):
 
 def test_ages_from_the_most_similar_passengers(spark, rough):
     rows = load(rough, "passengers").sort_values("passenger_id")
-    x = pd.get_dummies(rows[["survived", "pclass", "sib_sp", "parch", "fare", "sex", "embarked"]], drop_first=True).astype(float)
-    x, known = ((x - x.min()) / (x.max() - x.min())).to_numpy(), rows.age.notna()
+    x = pd.get_dummies(
+        rows[["survived", "pclass", "sib_sp", "parch", "fare", "sex", "embarked"]], drop_first=True
+    ).astype(float)
+    x = ((x - x.min()) / (x.max() - x.min())).to_numpy()
+    known = rows.age.notna()
     distances = np.nanmean((x[~known, None] - x[known]) ** 2, axis=2).round(12)
     ages = [rows.age[known].iloc[donors].mean() for donors in nearest(distances, 5).values()]
-    assert_same_rows(passengers.impute_age_by_neighbours(spark, rough), rows[~known][["passenger_id"]].assign(age_imputed=ages))
+    assert_same_rows(
+        passengers.impute_age_by_neighbours(spark, rough), rows[~known][["passenger_id"]].assign(age_imputed=ages)
+    )
 
 
 def test_new_patients_are_classified_with_the_known_scaling(spark, small, tmp_path):
@@ -100,6 +106,8 @@ def test_the_search_sets_up_the_best_classifier(spark, small, tmp_path):
 
 
 def test_outliers_are_dropped_from_the_whole_table(spark, small, tmp_path):
-    outliers = to_pandas(districts.local_outlier_scores(spark, small, output=str(tmp_path))).query("is_outlier").district
+    outliers = to_pandas(
+        districts.local_outlier_scores(spark, small, output=str(tmp_path))
+    ).query("is_outlier").district
     kept = load(tmp_path, "districts_without_outliers").district
     assert len(outliers) == 3 and sorted([*kept, *outliers]) == sorted(load(small, "district_arrests").district)

@@ -40,7 +40,9 @@ def test_quantiles_of_awkward_distributions(spark, rng):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False), min_size=1, max_size=40))
 def test_every_rank_of_any_doubles(spark, numbers):
-    found = order_statistics(to_spark(spark, series=[0] * len(numbers), value=numbers), 1, lambda _, count: range(count))
+    found = order_statistics(
+        to_spark(spark, series=[0] * len(numbers), value=numbers), 1, lambda _, count: range(count)
+    )
     assert [found[0].at[rank] for rank in range(len(numbers))] == sorted(numbers)
 
 

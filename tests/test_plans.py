@@ -5,7 +5,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tallywise.plans import blocks, bounded, skew
+from tallywise.plans import blocks, skew
 from tallywise.plans.staging import materialise, shared_folder
 from tests.support import assert_same_rows, to_pandas, to_spark
 
@@ -19,7 +19,7 @@ def test_tiled_join_makes_every_pair_once(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_is_salted_when_the_table_is_too_large_to_broadcast(spark, monkeypatch, how):
-    monkeypatch.setattr(bounded, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
     monkeypatch.setattr(skew, "LOOKUP_TILE_ROWS", 10)
     table = RIGHT.drop_duplicates("key")
     joined = skew.lookup_join(to_spark(spark, **LEFT), to_spark(spark, **table), ["key"], how)

@@ -41,7 +41,8 @@ def test_label_codes_follow_code_points_with_null_last(spark, monkeypatch, liste
 
 
 def test_label_codes_can_be_undone(spark):
-    table, encoder = to_spark(spark, kind=["y", "x", None]), LabelEncoder({"kind": ["x", "y"]})
+    table = to_spark(spark, kind=["y", "x", None])
+    encoder = LabelEncoder({"kind": ["x", "y"]})
     assert encoder.inverse(encoder.transform(table)).collect() == table.collect()
 
 
@@ -56,14 +57,20 @@ def test_flags_in_wide_and_vector_form_agree(spark):
 
 @pytest.mark.parametrize(("statistic", "fill"), [("mean", 4.0), ("median", 2.0)])
 def test_table_imputer_spares_columns_and_present_values(spark, statistic, fill):
-    table = to_spark(spark, x=[1, 2, 9, None], few=["b", "a", None, None], many=["p", "q", "r", None], y=[1, 2, 3, None])
+    table = to_spark(
+        spark, x=[1, 2, 9, None], few=["b", "a", None, None], many=["p", "q", "r", None], y=[1, 2, 3, None]
+    )
     filled = fit_table_imputer(table, statistic, max_levels=3, spare=["y"]).transform(table)
-    assert [tuple(row) for row in filled.collect()] == [(1, "b", "p", 1), (2, "a", "q", 2), (9, "a", "r", 3), (fill, "a", None, None)]
+    assert [tuple(row) for row in filled.collect()] == [
+        (1, "b", "p", 1), (2, "a", "q", 2), (9, "a", "r", 3), (fill, "a", None, None)
+    ]
 
 
 def test_group_fill_leaves_empty_and_null_groups_alone(spark):
     table = to_spark(spark, id=range(6), g=["a", "a", "a", "b", None, None], x=[1.0, 4.0, None, None, 7.0, None])
-    assert dict(fill_by_group(table, "x", ["g"], "median").drop("g").collect()) == {0: 1, 1: 4, 2: 2.5, 3: None, 4: 7, 5: None}
+    assert dict(
+        fill_by_group(table, "x", ["g"], "median").drop("g").collect()
+    ) == {0: 1, 1: 4, 2: 2.5, 3: None, 4: 7, 5: None}
 
 
 @pytest.mark.parametrize("fit", [fit_standard_scaler, fit_robust_scaler, fit_minmax_scaler])

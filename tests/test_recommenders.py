@@ -13,13 +13,16 @@ from tests.support import assert_same_rows, load, to_pandas, to_spark
 
 COMMON_ABOVE = 20
 FILMS = pd.DataFrame({"movie_id": range(30), "title": [f"Film {number % 27}" for number in range(30)]})
-SETTINGS = {"whole tiles": Neighbourhood(), "small tiles and heavy users": Neighbourhood(tile_users=25, longest_array=12)}
+SETTINGS = {
+    "whole tiles": Neighbourhood(), "small tiles and heavy users": Neighbourhood(tile_users=25, longest_array=12)
+}
 
 
 @pytest.fixture(scope="module")
 def ratings():
     """Made-up ratings with hits, repeats, nulls, unknown films, a flat rater and one user with a third of all."""
-    rng, popularity = np.random.default_rng(0), 1 / np.arange(2, 34)
+    rng = np.random.default_rng(0)
+    popularity = 1 / np.arange(2, 34)
     rows = pd.DataFrame(
         {
             "user_id": np.where(rng.random(2400) < 1 / 3, 0, rng.integers(1, 150, 2400)),
@@ -33,7 +36,9 @@ def ratings():
 @pytest.fixture(scope="module")
 def pairs(ratings):
     titled = ratings.merge(FILMS)
-    wide = titled[titled.groupby("title").title.transform("size") > COMMON_ABOVE].pivot_table("rating", "title", "user_id")
+    wide = titled[
+        titled.groupby("title").title.transform("size") > COMMON_ABOVE
+    ].pivot_table("rating", "title", "user_id")
     seen = wide.notna().astype(int)
     both = pd.DataFrame({"shared_titles": (seen.T @ seen).stack(), "correlation": wide.corr().stack()})
     both = both.rename_axis(["user_id", "neighbour_id"]).reset_index()
@@ -43,13 +48,16 @@ def pairs(ratings):
 
 @pytest.fixture(scope="module")
 def scores(pairs, ratings):
-    borrowed = pairs.merge(ratings.dropna().rename(columns={"user_id": "neighbour_id"})).eval("score = correlation * rating")
+    borrowed = pairs.merge(
+        ratings.dropna().rename(columns={"user_id": "neighbour_id"})
+    ).eval("score = correlation * rating")
     return borrowed.groupby(["user_id", "movie_id"]).score.agg(ratings="size", score="mean").reset_index()
 
 
 @pytest.fixture(scope="module")
 def matrix(spark, ratings):
-    films, rows = to_spark(spark, **FILMS), to_spark(spark, **ratings)
+    films = to_spark(spark, **FILMS)
+    rows = to_spark(spark, **ratings)
     return rating_matrix(films, rows, common_titles(films, rows, COMMON_ABOVE))
 
 
@@ -88,7 +96,9 @@ def test_recommendations_for_chosen_users_from_csv(spark, ratings, scores, tmp_p
 
     user = int(expected.user_id.mode()[0])
     unseen = expected[(expected.user_id == user) & ~expected.movie_id.isin(ratings.movie_id[ratings.user_id == user])]
-    assert_same_rows(movies.user_recommendations(spark, tmp_path / "ratings.csv", users=user, exclude_seen=True, **options), unseen)
+    assert_same_rows(
+        movies.user_recommendations(spark, tmp_path / "ratings.csv", users=user, exclude_seen=True, **options), unseen
+    )
 
 
 def test_similar_movies_for_one_title(spark, ratings):

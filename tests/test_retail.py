@@ -15,21 +15,29 @@ from tests.support import assert_same_rows, exported, load, run_sql, to_pandas
 def test_loading_a_sheet_again_replaces_only_that_sheet(spark, tmp_path):
     def load_file(name, *lines):
         # These invoice lines are made up for the test.
-        rows = [f'{invoice},K1,"cup, blue",{count},2010-01-02 03:04:05,2.5,{customer},Norland,{sheet}' for invoice, count, customer, sheet in lines]
+        rows = [
+            f'{invoice},K1,"cup, blue",{count},2010-01-02 03:04:05,2.5,{customer},Norland,{sheet}'
+            for invoice, count, customer, sheet in lines
+        ]
         (tmp_path / name).write_text("\n".join([",".join(INVOICE_LINES.columns), *rows]))
         accounts = retail.load_invoice_files(spark, str(tmp_path / name), warehouse=warehouse)
         return {(row.sheet, row.status): (row.line_count, row.amount) for row in accounts.collect()}
 
     warehouse = str(tmp_path / "warehouse")
-    first = load_file("a.csv", ("1", 2, 7, "09/10"), ("C2", -1, 7, "09/10"), ("C3", 1, "", "10/11"), ("4", 0, 7, "10/11"))
+    first = load_file(
+        "a.csv", ("1", 2, 7, "09/10"), ("C2", -1, 7, "09/10"), ("C3", 1, "", "10/11"), ("4", 0, 7, "10/11")
+    )
     later_sheet = {("10/11", "incomplete"): (1, 2.5), ("10/11", "not_positive"): (1, 0)}
     assert first == {("09/10", "clean"): (1, 5), ("09/10", "cancelled"): (1, -2.5)} | later_sheet
     assert load_file("b.csv", ("5", 4, 8, "09/10"), ("5", 4, 8, "09/10")) == {("09/10", "clean"): (2, 20)} | later_sheet
-    assert stored_lines(spark, warehouse, sheet="09/10").count() == stored_lines(spark, warehouse, QUARANTINE).count() == 2
+    assert stored_lines(
+        spark, warehouse, sheet="09/10"
+    ).count() == stored_lines(spark, warehouse, QUARANTINE).count() == 2
 
 
 def test_a_stopped_or_repeated_merge_gives_the_same_ledger(spark, rough, tmp_path, monkeypatch):
-    lines, ledger = read_table(spark, rough, INVOICE_LINES), CustomerLedger(spark, str(tmp_path))
+    lines = read_table(spark, rough, INVOICE_LINES)
+    ledger = CustomerLedger(spark, str(tmp_path))
     loads = {f"part {part}": lines.filter(f"pmod(hash(stock_code), 3) = {part}") for part in range(3)}
     ledger.apply("part 0", loads["part 0"])
     with monkeypatch.context() as broken, pytest.raises(TypeError):
@@ -44,12 +52,15 @@ def test_exports_replace_earlier_ones(spark, small, tmp_path):
     retail.rfm_segments(spark, small, as_of="2015-01-01", output=str(tmp_path))
     found = to_pandas(retail.rfm_segments(spark, small, output=str(tmp_path)))
     retail.rfm_segment_profile(spark, small, segment="champions", output=str(tmp_path))
-    assert_same_rows(exported(tmp_path, "rfm_segments"), found[["customer_id", "recency", "frequency", "monetary", "segment"]])
+    assert_same_rows(
+        exported(tmp_path, "rfm_segments"), found[["customer_id", "recency", "frequency", "monetary", "segment"]]
+    )
     assert_same_rows(exported(tmp_path, "champions"), found.query("segment == 'champions'")[["customer_id"]])
 
 
 def test_sketched_scores_differ_only_near_the_cuts(spark, medium):
-    found, exact = to_pandas(retail.rfm_scores_approx(spark, medium)), run_sql(medium, RFM_SEGMENTS)
+    found = to_pandas(retail.rfm_scores_approx(spark, medium))
+    exact = run_sql(medium, RFM_SEGMENTS)
     assert_same_rows(found.iloc[:, :4], exact.iloc[:, :4])
     for measure in ("recency", "frequency", "monetary"):
         scores = found.sort_values([measure, "customer_id"], ascending=measure != "recency")[f"{measure}_score"]
@@ -65,7 +76,8 @@ def test_sketched_profile(spark, rough):
         assert (present, missing) == (len(values), len(lines) - len(values))
         assert distinct == pytest.approx(lines[name].nunique(), rel=0.03)
         if name in ("quantity", "price"):
-            places, slack = np.rint((present - 1) * np.array([0.01, 0.25, 0.5, 0.75, 0.99])).astype(int), present // 1000 + 1
+            places = np.rint((present - 1) * np.array([0.01, 0.25, 0.5, 0.75, 0.99])).astype(int)
+            slack = present // 1000 + 1
             assert all(values[places - slack] <= quantiles) and all(quantiles <= values[places + slack])
         else:
             assert quantiles == [None] * 5

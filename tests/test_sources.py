@@ -17,9 +17,22 @@ PAIRS = declare("pairs", "name string, size bigint")
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     # Awkward on purpose; made up for the test.
-    notes = [' padded ', 'say "hi", twice', "two\nlines", "dos\r\nline", "lone\rreturn", "back\\slash\\", "ünï 🙂", "#1", '"', None]
+    notes = [
+        ' padded ',
+        'say "hi", twice',
+        "two\nlines",
+        "dos\r\nline",
+        "lone\rreturn",
+        "back\\slash\\",
+        "ünï 🙂",
+        "#1",
+        '"',
+        None,
+    ]
     at = [dt.datetime(2011, 3, 27, 1, 30, 0, 123456)] * len(notes)
-    table = to_spark(spark, id=range(len(notes)), note=notes, at=[str(moment) for moment in at], price=[0.1] * len(notes))
+    table = to_spark(
+        spark, id=range(len(notes)), note=notes, at=[str(moment) for moment in at], price=[0.1] * len(notes)
+    )
     table = read_table(spark, table, NOTES)
     export_csv(tmp_path, notes=table.limit(1))
     export_csv(tmp_path, notes=table)
@@ -53,7 +66,8 @@ def test_catalog_tables_are_cast_to_the_declared_types(spark):
 
 def test_upserts_replace_rows_across_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "SNAPSHOT_EVERY", 2)
-    table, expected = KeyedTable(spark, tmp_path, ["name"], PAIRS.schema), {}
+    table = KeyedTable(spark, tmp_path, ["name"], PAIRS.schema)
+    expected = {}
     assert table.read().isEmpty()
     for size, names in enumerate(["ab", "bc", "a", "d", "c"]):
         table.upsert(f"load/{size}", to_spark(spark, name=list(names), size=[size] * len(names)))

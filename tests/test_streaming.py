@@ -17,9 +17,12 @@ from tests.support import assert_same_rows, load, run_sql, to_pandas
 @pytest.fixture
 def run_with_restart(spark, rough, tmp_path):
     def run(job, table: str, file_format: str = "parquet", **options) -> str:
-        rows, arrivals, store = pq.read_table(f"{rough}/{table}.parquet"), tmp_path / "arrivals", str(tmp_path / "store")
+        rows = pq.read_table(f"{rough}/{table}.parquet")
+        arrivals = tmp_path / "arrivals"
+        store = str(tmp_path / "store")
         arrivals.mkdir()
-        write, third = pq.write_table if file_format == "parquet" else pyarrow.csv.write_csv, len(rows) // 3 + 1
+        write = pq.write_table if file_format == "parquet" else pyarrow.csv.write_csv
+        third = len(rows) // 3 + 1
 
         def arrive_and_catch_up(*parts: int) -> None:
             for part in parts:
@@ -46,7 +49,9 @@ def test_experiment_monitor(spark, rough, run_with_restart):
     expected = experiments.t_tests(spark, rough).withColumnRenamed("welch_p", "p_value").select(*found.columns)
     assert_same_rows(found.filter("n_yes >= 2 AND n_no >= 2"), to_pandas(expected))
     usable = load(rough, "restaurant_bills").query("smoker in ('Yes', 'No') and total_bill.notna()")
-    assert dict(found.selectExpr("restaurant_id", "n_yes + n_no").collect()) == usable.restaurant_id.value_counts().to_dict()
+    assert dict(
+        found.selectExpr("restaurant_id", "n_yes + n_no").collect()
+    ) == usable.restaurant_id.value_counts().to_dict()
 
 
 def test_review_scores_from_csv(spark, rough, run_with_restart):

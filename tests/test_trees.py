@@ -44,7 +44,9 @@ def signal():
 
 @pytest.fixture(scope="module")
 def rows(spark, signal):
-    return to_spark(spark, id=range(1500), features=list(signal[0]), y=signal[1], fold=fold_numbers(1500, 3)).coalesce(2)
+    return to_spark(
+        spark, id=range(1500), features=list(signal[0]), y=signal[1], fold=fold_numbers(1500, 3)
+    ).coalesce(2)
 
 
 def test_a_single_tree_takes_the_best_cuts(rows, signal):
@@ -64,7 +66,8 @@ def test_exact_cuts_separate_any_two_values(spark):
 @pytest.mark.parametrize("trainer", [TreeTrainer, StagedBooster])
 def test_boosting_starts_at_the_mean_and_shrinks_every_tree(spark, rows, signal, trainer, tmp_path, monkeypatch):
     monkeypatch.setattr(whole_table, "LEAVES_PER_STAGE", 16)
-    (x, y), fitted = signal, np.full(1500, signal[1].mean())
+    x, y = signal
+    fitted = np.full(1500, signal[1].mean())
     for _ in range(6):
         fitted += 0.2 * exact_tree(x, y - fitted, 2)
     trainer(rows, 5).fit(Boosting(6, 0.2, 2), "y").save(str(tmp_path))
@@ -91,7 +94,8 @@ def test_trees_proposed_by_small_blocks_get_their_values_from_all_rows(rows, sig
 
 @pytest.mark.parametrize("region_rows", [8192, 100])
 def test_a_pruned_tree_scores_like_one_grown_to_that_size(rows, region_rows):
-    trainer, small = TreeTrainer(rows, 5, region_rows), [Forest.single_tree(2), Forest.single_tree(7, 40)]
+    trainer = TreeTrainer(rows, 5, region_rows)
+    small = [Forest.single_tree(2), Forest.single_tree(7, 40)]
     together = trainer.cross_validate([*small, Forest.single_tree()], "y", "fold", 3)
     for tree in small:
         assert together[tree].r2 == pytest.approx(trainer.cross_validate([tree], "y", "fold", 3)[tree].r2)
@@ -100,7 +104,8 @@ def test_a_pruned_tree_scores_like_one_grown_to_that_size(rows, region_rows):
 @pytest.mark.parametrize("learner", [Forest(70, 3, min_split=5), Boosting(40)], ids=["forest", "boosting"])
 def test_small_regions_still_learn_the_signal(rows, signal, learner, monkeypatch):
     trainer = TreeTrainer(rows.filter("fold > 1"), 5, region_rows=60)
-    found, (_, y) = predictions(trainer.fit(learner, "y"), rows), signal
+    found = predictions(trainer.fit(learner, "y"), rows)
+    _, y = signal
     assert np.mean((found - y)[:500] ** 2) < 0.1 * y.var()
     assert len(set(found[::3])) == 1
     monkeypatch.setattr(tree_model, "BROADCAST_BYTES", 0)
@@ -125,7 +130,9 @@ def test_prices_of_blanked_houses(spark, medium, tmp_path):
     blanked = table.sale_price.dropna().sample(frac=0.1, random_state=0)
     table.loc[blanked.index, "sale_price"] = np.nan
     table.loc[1] = table.loc[blanked.index[0]]
-    found = to_pandas(houses.house_price_predictions(spark, to_spark(spark, **table.reset_index()), output=str(tmp_path)))
+    found = to_pandas(
+        houses.house_price_predictions(spark, to_spark(spark, **table.reset_index()), output=str(tmp_path))
+    )
     assert_same_rows(exported(tmp_path, "house_price_predictions"), found)
     prices = found.set_index("house_id").predicted_price
     assert sorted(prices.index) == sorted(table.index[table.sale_price.isna()])
@@ -134,7 +141,8 @@ def test_prices_of_blanked_houses(spark, medium, tmp_path):
 
 def test_held_out_prices_never_affect_predictions(spark, medium):
     found = to_pandas(houses.house_price_holdout(spark, medium))
-    held, table = found[found.held_out], load(medium, "houses")
+    held = found[found.held_out]
+    table = load(medium, "houses")
     assert len(held) == -(-len(found) // 5) and log_error_ratio(held.sale_price, held.predicted_price) < 0.5
     assert found.holdout_rmse[0] == pytest.approx(np.sqrt(((held.sale_price - held.predicted_price) ** 2).mean()))
     table.loc[table.house_id.isin(held.house_id), "sale_price"] = 1.0
@@ -143,7 +151,9 @@ def test_held_out_prices_never_affect_predictions(spark, medium):
 
 
 def test_feature_importances_are_ranked(spark, rough):
-    for found in map(to_pandas, (houses.house_feature_importance(spark, rough), passengers.survival_feature_importance(spark, rough))):
+    for found in map(
+        to_pandas, (houses.house_feature_importance(spark, rough), passengers.survival_feature_importance(spark, rough))
+    ):
         assert list(found.place) == list(range(1, len(found) + 1)) and found.importance.is_monotonic_decreasing
         assert found.importance.sum() == pytest.approx(1, abs=0.02)
 
@@ -156,14 +166,24 @@ def test_leaderboard_models_beat_the_mean(spark, medium):
         board = found[found.target_scale == scale].set_index("model_name").sort_values("place")
         baseline = np.mean([np.sqrt(np.mean((y[folds == f] - y[folds != f].mean()) ** 2)) for f in range(1, 6)])
         assert list(board.baseline_rmse) == pytest.approx([baseline] * 8) and board.cv_rmse.is_monotonic_increasing
-        assert board.cv_rmse.max() < 0.8 * baseline and board.cv_rmse[["ridge", "forest", "boosting"]].max() < 0.5 * baseline
+        assert board.cv_rmse.max() < 0.8 * baseline and board.cv_rmse[
+            ["ridge", "forest", "boosting"]
+        ].max() < 0.5 * baseline
 
 
 @pytest.mark.parametrize(
     ("kind", "job", "grid"),
     [
-        ("boosting", houses.house_boosting_search, {"rounds": [5, 60], "max_depths": [2], "feature_shares": [0.5, 1.0]}),
-        ("forest", houses.house_forest_search, {"max_depths": [2, 0], "split_features": [1, "sqrt"], "min_splits": [5], "trees": [2, 60]}),
+        (
+            "boosting",
+            houses.house_boosting_search,
+            {"rounds": [5, 60], "max_depths": [2], "feature_shares": [0.5, 1.0]},
+        ),
+        (
+            "forest",
+            houses.house_forest_search,
+            {"max_depths": [2, 0], "split_features": [1, "sqrt"], "min_splits": [5], "trees": [2, 60]},
+        ),
     ],
 )
 def test_searches_pick_and_refit_the_best_setting(spark, small, tmp_path, kind, job, grid):
@@ -185,7 +205,9 @@ def test_survival_forest_beats_the_commoner_label(spark, medium, tmp_path):
 
 
 def test_salary_tree_search(spark, medium, tmp_path):
-    found = to_pandas(players.player_tree_search(spark, medium, output=str(tmp_path))).set_index(["max_depth", "min_split"])
+    found = to_pandas(
+        players.player_tree_search(spark, medium, output=str(tmp_path))
+    ).set_index(["max_depth", "min_split"])
     assert len(found) == 180 and found.cv_r2[found.is_best].item() == found.cv_r2.max() > 0.3
     assert found.cv_r2[10, 2] < found.cv_r2[10, 19] and found.cv_r2[1, 2] == found.cv_r2[1, 19]
     assert np.argmax(TreeModel.load(spark, f"{tmp_path}/salary_tree").importances()) == 0
