@@ -5,11 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywise.functions.sqltext import array_of, quote
-from tallywise.plans.staging import task_count
+from tallywise.functions.sqltext import quote
+from tallywise.plans.staging import materialise, task_count
 
 # Up to this k, Spark keeps only k rows per group before the shuffle of a ranking window.
 MAP_SIDE_TOP_LIMIT = 1000
+WINDOW_ROWS = 50_000
+SLICES_PER_TASK = 4
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_running_totals(
@@ -18,32 +21,21 @@ def with_running_totals(
     """Add sums of each weight `w` along `order`, ascending, within the groups of non-null `by`.
 
     `w_before` sums the rows that sort strictly earlier, `w_through` adds the row and its ties, and
-    `w_total` sums the group. The order is cut into slices at values picked by hash. Each slice is
-    summed in its own window and shifted by the totals of the slices before it, so a group of any
-    size is spread over the cluster. Ties share a slice: count repeated rows first.
+    `w_total` sums the group. Tied rows meet in one task, so count repeats first. `df` is read more
+    than once, so it should be materialised.
+
+    If the groups are all small, one window per group does the work. Otherwise the order is cut into
+    slices; each is summed in its own window and shifted by the totals of the slices before it.
     """
     by = list(by)
+    if by and df.groupBy(*by).agg(F.count("*").alias("_rows")).filter(f"_rows > {WINDOW_ROWS}").isEmpty():
+        whole_group = Window.partitionBy(*by).orderBy(*order).rowsBetween(*_ALL_ROWS)
+        starts = {f"_{weight}_offset": F.lit(0) for weight in weights}
+        totals = {f"{weight}_total": F.sum(weight).over(whole_group) for weight in weights}
+        return _summed_within(df.withColumns(starts | totals), by, order, weights)
     sliced = _with_slices(df, order, by)
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    whole_group = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .select(
-            *by,
-            "_slice",
-            *((F.sum(weight).over(slices) - F.col(weight)).alias(f"_{weight}_offset") for weight in weights),
-            *(F.sum(weight).over(whole_group).alias(f"{weight}_total") for weight in weights),
-        )
-    )
-    inside = f"PARTITION BY {', '.join(map(quote, [*by, '_slice']))} ORDER BY {', '.join(map(quote, order))}"
-    sums = {}
-    for weight in weights:
-        through = f"_{weight}_offset + sum({weight}) OVER ({inside})"
-        tied = f"sum({weight}) OVER ({inside} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-        sums |= {f"{weight}_before": F.expr(f"{through} - {tied}"), f"{weight}_through": F.expr(through)}
-    joined = sliced.join(offsets.hint("merge"), [*by, "_slice"])
-    return joined.withColumns(sums).drop("_slice", *(f"_{weight}_offset" for weight in weights))
+    offsets = _slice_offsets(sliced, by, weights)
+    return _summed_within(sliced.join(offsets.hint("merge"), [*by, "_slice"]), [*by, "_slice"], order, weights)
 
 
 def with_row_numbers(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +47,7 @@ def with_row_numbers(df: DataFrame, order: Sequence[str], name: str, by: Sequenc
 def group_quantiles(df: DataFrame, value: str, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles for any number of groups, as columns named by `shares`."""
     counts = df.dropna(subset=[*by, value]).groupBy(*by, F.col(value).cast("double").alias("_value")).count()
-    ranked = with_running_totals(counts, ["_value"], ["count"], by)
+    ranked = with_running_totals(materialise(counts), ["_value"], ["count"], by)
     return ranked.groupBy(*by).agg(*(ranked_quantile("_value", "count", q).alias(name) for name, q in shares.items()))
 
 
@@ -84,16 +76,44 @@ def top_rows_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column
     return first_rows(df, *by)
 
 
-def _with_slices(df: DataFrame, order: Sequence[str], by: list[str]) -> DataFrame:
-    """Add `_slice`, which never falls along `order` and splits the rows about evenly."""
-    bits = task_count(df.sparkSession).bit_length()
-    key = quote(order[0]) if len(order) == 1 else f"struct({', '.join(map(quote, order))})"
-    cuts = (
-        df.selectExpr(f"{key} AS cut", f"xxhash64({', '.join(map(quote, [*by, *order]))}) AS draw")
-        .orderBy("draw", "cut")
-        .limit(2**bits - 1)
-        .selectExpr("sort_array(collect_list(cut))")
+def _summed_within(df: DataFrame, partition: list[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    window = f"PARTITION BY {', '.join(map(quote, partition))} ORDER BY {', '.join(map(quote, order))}"
+    sums = {}
+    for weight in weights:
+        through = f"_{weight}_offset + sum({weight}) OVER ({window})"
+        tied = f"sum({weight}) OVER ({window} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
+        sums |= {f"{weight}_before": F.expr(f"{through} - {tied}"), f"{weight}_through": F.expr(through)}
+    return df.withColumns(sums).drop("_slice", *(f"_{weight}_offset" for weight in weights))
+
+
+def _slice_offsets(sliced: DataFrame, by: list[str], weights: Sequence[str]) -> DataFrame:
+    """Per group and slice, the sums of the earlier slices and of the group. A group has few slices."""
+    slices = Window.partitionBy(*by).orderBy("_slice")
+    return (
+        sliced.groupBy(*by, "_slice")
+        .agg(*(F.sum(weight).alias(weight) for weight in weights))
+        .select(
+            *by,
+            "_slice",
+            *((F.sum(weight).over(slices) - F.col(weight)).alias(f"_{weight}_offset") for weight in weights),
+            *(F.sum(weight).over(slices.rowsBetween(*_ALL_ROWS)).alias(f"{weight}_total") for weight in weights),
+        )
     )
-    steps = array_of(str(2**bit) for bit in reversed(range(bits)))
-    search = f"aggregate({steps}, 0, (_at, _step) -> if(get(_cuts, _at + _step - 1) < {key}, _at + _step, _at))"
-    return df.withColumn("_cuts", cuts.scalar()).withColumn("_slice", F.expr(f"coalesce({search}, 0)")).drop("_cuts")
+
+
+def _with_slices(df: DataFrame, order: Sequence[str], by: list[str]) -> DataFrame:
+    """Add `_slice`, which splits the rows about evenly and never falls along `by` and then `order`.
+
+    The cuts are the rows with the smallest hashes. Unlike those of a range partitioning, they are
+    the same every time the plan is evaluated. A small group nearly always lies in a single slice.
+    """
+    bits = (SLICES_PER_TASK * task_count(df.sparkSession)).bit_length()
+    keyed = df.withColumn("_key", F.struct(*map(quote, [*by, *order])))
+    drawn = keyed.select("_key").orderBy(F.xxhash64("_key"), "_key").limit(2**bits - 1)
+    cuts = drawn.selectExpr("sort_array(collect_list(_key))").scalar()
+    searching = keyed.withColumns({"_cuts": cuts, "_slice": F.lit(0)})
+    # A binary search with one projection per step stays inside generated code, which a lambda would not.
+    for step in (2**bit for bit in reversed(range(bits))):
+        passed = f"get(_cuts, _slice + {step - 1}) < _key"
+        searching = searching.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+    return searching.drop("_key", "_cuts")

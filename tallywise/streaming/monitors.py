@@ -12,7 +12,7 @@ from tallywise.jobs.retail.lines import AS_OF, pooled_totals, sales
 from tallywise.jobs.retail.rfm import with_measures
 from tallywise.sources.keyed_table import KeyedTable
 from tallywise.sources.tables import INVOICE_LINES, RESTAURANT_BILLS
-from tallywise.streaming.plumbing import Feed, table_path
+from tallywise.streaming.plumbing import Feed, first_sightings, table_path
 
 COMPARISONS_SCHEMA = (
     "restaurant_id long, n_yes long, n_no long, mean_yes double, mean_no double, welch_t double, p_value double"
@@ -30,7 +30,7 @@ def track_customers(spark: SparkSession, feed: Feed, store: str) -> StreamingQue
     amounts = lines.select(
         "customer_id", dates.alias("first_purchase"), dates.alias("last_purchase"), line_amount().alias("amount")
     )
-    invoices = lines.select("customer_id", "invoice").dropDuplicates().selectExpr("customer_id", "1L AS frequency")
+    invoices = first_sightings(lines.select("customer_id", "invoice")).selectExpr("customer_id", "1L AS frequency")
     totals = pooled_totals(amounts.unionByName(invoices, allowMissingColumns=True))
     return feed.upsert(totals, store, _customers(spark, store))
 

@@ -1,8 +1,9 @@
-"""The source and the two sinks that all streaming jobs share."""
+"""The source, the sinks and the deduplication that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -53,6 +54,20 @@ class Feed:
         return rows.writeStream.option("checkpointLocation", f"{store}/progress").trigger(**trigger)
 
 
+def first_sightings(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch where it first arrives.
+
+    Spark would shuffle every repeat to the task that holds the row's state, so repeats are dropped
+    before that, while they are still side by side.
+    """
+
+    def without_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from pa.table(block).group_by(block.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return keys.mapInArrow(without_repeats, keys.schema).dropDuplicates()
+
+
 def table_path(store: str) -> str:
     """Where a store keeps its result."""
     return f"{store}/table"

@@ -12,6 +12,8 @@ from tallywise.inference import normality
 from tallywise.inference.proportions import with_proportion_test
 from tallywise.inference.samples import observations, tally
 from tallywise.jobs import experiments
+from tallywise.operators import ranking
+from tallywise.plans import skew
 from tests.support import assert_same_rows, exported, load, to_pandas, to_spark
 
 NORMAL = NormalDist()
@@ -154,7 +156,10 @@ def test_ab_test_chooses_by_the_assumptions(spark, bills, tmp_path):
     assert {"mean_a", "normal_p_b", "levene_p"} <= set(exported(tmp_path, "ab_test_checks"))
 
 
-def test_comparison_of_several_groups(spark, bills, tmp_path):
+def test_comparison_of_several_groups_on_the_plans_for_large_tables(spark, bills, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "LOOKUP_TILE_ROWS", 10)
     found = to_pandas(experiments.group_test_by_day(spark, to_spark(spark, **bills), output=str(tmp_path)))
     expected = []
     for restaurant, rows in bills.groupby("restaurant_id"):

@@ -7,11 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallywise.jobs.reviews import product_time_weighted_rating
+from tallywise.jobs.reviews.sql import PRODUCT_TIME_WEIGHTED_RATING
 from tallywise.operators import ranking
 from tallywise.operators.quantiles import column_quantiles, order_statistics, quantile_edges
 from tallywise.operators.ranking import group_quantiles, top_rows_per_group, with_row_numbers, with_running_totals
 from tallywise.operators.sampling import consecutive_folds, draw_with_replacement, sample_rows, with_holdout
-from tests.support import assert_same_rows, fold_numbers, to_pandas, to_spark
+from tests.support import assert_same_rows, fold_numbers, run_sql, to_pandas, to_spark
 
 SHARES = [0, 0.01, 0.2, 1 / 3, 0.5, 0.95, 1]
 
@@ -21,6 +23,12 @@ def rng():
     return np.random.default_rng(0)
 
 
+@pytest.fixture(params=["whole groups", "slices"])
+def either_plan(request, monkeypatch):
+    if request.param == "slices":
+        monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
+
+
 def test_quantiles_of_awkward_distributions(spark, rng):
     size = 20_001
     columns = {
@@ -57,7 +65,7 @@ def test_quantile_bins_are_not_ntiles(spark):
     assert [1 + sum(x > edge for edge in edges) for x in range(1, 8)] == [1, 1, 2, 3, 4, 5, 5]
 
 
-def test_running_totals_with_ties_and_a_dominant_group(spark, rng):
+def test_running_totals_with_ties_and_a_dominant_group(spark, rng, either_plan):
     rows = pd.DataFrame({"g": rng.choice(4, 900, p=[0.7, 0.2, 0.099, 0.001]), "x": rng.integers(0, 200, 900)})
     rows["w"] = rng.integers(1, 5, 900)
     same = rows.g.values[:, None] == rows.g.values
@@ -80,12 +88,17 @@ def test_row_numbers_along_two_columns(spark, rng):
     assert_same_rows(with_row_numbers(to_spark(spark, **rows), ["a", "b"], "place"), expected)
 
 
-def test_group_quantiles(spark, rng):
+def test_group_quantiles(spark, rng, either_plan):
     rows = pd.DataFrame({"g": rng.choice(["a", "b", "c", None], 400), "x": rng.choice([*range(40), np.nan], 400)})
     expected = rows.groupby("g").x.quantile([0.1, 0.5]).unstack().set_axis(["low", "middle"], axis=1).reset_index()
     assert_same_rows(group_quantiles(to_spark(spark, **rows), "x", ["g"], {"low": 0.1, "middle": 0.5}), expected)
 
 
+def test_periods_of_reviews_with_unknown_ages_survive_slicing(spark, rough, monkeypatch):
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", 0)
+    assert_same_rows(product_time_weighted_rating(spark, rough), run_sql(rough, PRODUCT_TIME_WEIGHTED_RATING))
+
+
 def test_long_top_lists_are_salted_and_still_exact(spark):
     top = top_rows_per_group(spark.range(9000).selectExpr("id % 2 AS g", "id"), ["g"], ["id"], 1500)
     assert sorted(to_pandas(top).id) == list(range(3000))
