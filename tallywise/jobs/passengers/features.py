@@ -32,6 +32,7 @@ FAMILY_FEATURES = {
     "family_size": "sib_sp + parch + 1",
     "is_alone": "CASE WHEN sib_sp + parch = 0 THEN 'YES' WHEN sib_sp + parch > 0 THEN 'NO' END",
 }
+# The features that depend on age, with the edges of its bands. They are redone once ages are filled.
 AGE_FEATURES = {
     "age_pclass": "age * pclass",
     "age_cat": "CASE WHEN age < 18 THEN 'young' WHEN age < 56 THEN 'mature' WHEN age >= 56 THEN 'senior' END",

@@ -55,9 +55,9 @@ def stored_lines(spark: SparkSession, warehouse: str, table: str = CLEAN, sheet:
     return lines if sheet is None else lines.filter(F.col("sheet") == sheet)
 
 
-def line_accounts(judged: DataFrame) -> DataFrame:
+def line_accounts(lines: DataFrame) -> DataFrame:
     """Lines, distinct invoices, distinct descriptions and amount per sheet and status."""
-    return judged.groupBy("sheet", "status").agg(
+    return lines.groupBy("sheet", "status").agg(
         F.expr("count(*) AS line_count"),
         F.expr("count(DISTINCT invoice) AS invoices"),
         F.expr("count(DISTINCT description) AS descriptions"),

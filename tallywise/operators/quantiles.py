@@ -3,7 +3,7 @@
 Spark's `percentile` holds every distinct value of a column in one buffer. Here a first pass counts
 values in buckets on a near-logarithmic scale, which shows the bucket that holds each wanted rank. Later
 passes subdivide only those buckets. A pass is a map-side aggregate whose result has a fixed upper
-size, and it narrows the search some thousand times, so three or four passes settle any table.
+size, and it narrows the search some thousand times, so two to four passes settle most tables.
 A heavily repeated value costs nothing extra, as it is a single bucket.
 """
 
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tallywise.functions.sqltext import doubles
 from tallywise.plans.bounded import local_table
 
-BUCKET_BUDGET = 1 << 16
-FINEST_SPLIT = 8192
-COARSEST_SPLIT = 16
+# How finely a pass cuts each series or bracket. When there are many, each gets fewer parts.
+FIRST_PASS_PARTS = 512
+LATER_PASS_PARTS = 4096
+FEWEST_PARTS = 16
+FULL_RESOLUTION_HISTOGRAMS = 64
 
 
 @dataclass
@@ -98,7 +100,8 @@ def order_statistics(
     """
     # The 32nd root spreads values like a logarithm but is far cheaper, and stays below 4 for any bigint.
     magnitude = "32 * least(sqrt(sqrt(sqrt(sqrt(sqrt(abs(double(value))))))), 4)"
-    bucket = f"ceil({magnitude} * {_split(series_count)}) + int(abs(double(value)) = double('inf'))"
+    parts = _parts(FIRST_PASS_PARTS, series_count)
+    bucket = f"ceil({magnitude} * {parts}) + int(abs(double(value)) = double('inf'))"
     values = values.filter("value IS NOT NULL AND NOT isnan(value) AND series IS NOT NULL").selectExpr(
         "int(series) AS series", "value", f"bigint(signum(value)) * ({bucket}) AS bucket"
     )
@@ -123,8 +126,8 @@ def _position(count: int, share: float | Fraction) -> Fraction:
     return (count - 1) * Fraction(str(share))
 
 
-def _split(histograms: int) -> int:
-    return max(COARSEST_SPLIT, min(FINEST_SPLIT, BUCKET_BUDGET // max(histograms, 1)))
+def _parts(finest: int, histograms: int) -> int:
+    return max(FEWEST_PARTS, finest * FULL_RESOLUTION_HISTOGRAMS // max(histograms, FULL_RESOLUTION_HISTOGRAMS))
 
 
 def _histograms(cells: DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
@@ -167,6 +170,7 @@ def _settle(
 
 
 def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:
+    parts = _parts(LATER_PASS_PARTS, len(brackets))
     kind = dict(values.dtypes)["value"]
     bounds = local_table(
         values.sparkSession,
@@ -176,5 +180,5 @@ def _subdivide(values: DataFrame, brackets: list[_Bracket]) -> DataFrame:
     return (
         values.join(F.broadcast(bounds), ["series", "bucket"])
         .filter("value >= low AND value <= high")
-        .selectExpr("owner", f"floor((value - low) / (high - low) * {_split(len(brackets) // 8)}) AS cell", "value")
+        .selectExpr("owner", f"floor((value - low) / (high - low) * {parts}) AS cell", "value")
     )
