@@ -128,6 +128,7 @@ def describe_categories(df: DataFrame, columns: Sequence[str], target: str) -> D
     """Per level of the categorical ones among `columns`: its rows and share, and the target's mean and median."""
     categories = {column: found for column, found in find_categories(df, columns).items() if found.distinct}
     levels = [(column, value, found) for column, found in categories.items() for value in found.values]
+    # Each level is one series of target values, numbered by its place in `levels`.
     starts = literals(accumulate((found.distinct for found in categories.values()), initial=0))
     names = array_of(f"CAST({literals(found.values)} AS array<string>)" for found in categories.values())
     cells = array_of(f"string({quote(column)})" for column in categories)

@@ -1,6 +1,7 @@
 """The work of single tasks: comparing a tile of target users with a tile of candidates, and adding up."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,47 +9,76 @@ import pyarrow.compute as pc
 
 from tallywise.operators.correlation import DECIMALS, NOISE_FLOOR
 
-# Targets are taken in steps of about this many ratings, which bounds the width of the dense matrices.
+# Targets are taken in steps, so that the dense matrices stay small: steps of about this many
+# ratings when they are correlated, and of this many target-movie cells when they are scored.
 RATINGS_PER_STEP = 2048
 CELLS_PER_STEP = 1 << 18
 
 
+class _Lists(NamedTuple):
+    """A column of lists laid end to end: all values, the row of each, and each row's start and length."""
+
+    values: np.ndarray
+    row: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, column: pa.Array | pa.ChunkedArray) -> "_Lists":
+        lengths = pc.list_value_length(column).to_numpy().astype(np.int64)
+        return cls(_flat(column), np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths, lengths)
+
+    def places_of(self, rows: np.ndarray) -> np.ndarray:
+        """Where in `values` the lists of `rows` lie, one after another."""
+        lengths = self.lengths[rows]
+        return np.arange(lengths.sum()) + np.repeat(self.starts[rows] - (np.cumsum(lengths) - lengths), lengths)
+
+
+class _Pairs(NamedTuple):
+    """Pairs of neighbours, ordered by target: both row numbers in the tile, their shared titles and r."""
+
+    target: np.ndarray
+    candidate: np.ndarray
+    shared: np.ndarray
+    r: np.ndarray
+
+
 def neighbour_rows(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
     """The tile's pairs of neighbours."""
-    target, candidate, shared, r = map(np.concatenate, zip(*_neighbours(targets, candidates, min_correlation)))
+    pairs = _neighbours(targets, candidates, min_correlation)
     return pa.table(
         {
-            "user_id": targets["user_id"].to_numpy()[target],
-            "neighbour_id": candidates["user_id"].to_numpy()[candidate],
-            "shared_titles": shared.astype(np.int32),
-            "correlation": r.round(DECIMALS),
+            "user_id": targets["user_id"].take(pairs.target),
+            "neighbour_id": candidates["user_id"].take(pairs.candidate),
+            "shared_titles": pairs.shared.astype(np.int32),
+            "correlation": pairs.r.round(DECIMALS),
         }
     )
 
 
 def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
     """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating."""
-    _, starts, lengths = _layout(candidates["movies"])
-    movies, movie = np.unique(_values(candidates["movies"]), return_inverse=True)
-    totals = _values(candidates["totals"])
-    counts = _values(candidates["counts"]).astype(float)
-    targets_per_step = max(CELLS_PER_STEP // len(movies), 1)
-    parts = []
-    for targets_found, candidates_found, _, correlations in _neighbours(targets, candidates, min_correlation):
-        steps = np.flatnonzero(np.diff(targets_found // targets_per_step)) + 1
-        for target, candidate, r in zip(*(np.split(a, steps) for a in (targets_found, candidates_found, correlations))):
-            seen = lengths[candidate]
-            first = target.min(initial=len(targets))
-            entry = np.arange(seen.sum()) + np.repeat(starts[candidate] - (np.cumsum(seen) - seen), seen)
-            cell = np.repeat((target - first) * len(movies), seen) + movie.take(entry)
-            ratings = np.bincount(cell, counts.take(entry))
-            weighted = np.bincount(cell, np.repeat(r, seen) * totals.take(entry))
-            filled = np.flatnonzero(ratings > 0)
-            parts.append((first * len(movies) + filled, ratings.take(filled), weighted.take(filled)))
-    cell, ratings, weighted = map(np.concatenate, zip(*parts))
-    target, movie = np.divmod(cell, len(movies))
+    pairs = _neighbours(targets, candidates, min_correlation)
+    seen = _Lists.of(candidates["movies"])
+    movie_ids, movie_numbers = np.unique(seen.values, return_inverse=True)
+    totals = _flat(candidates["totals"])
+    counts = _flat(candidates["counts"]).astype(float)
+
+    steps = _run_starts(pairs.target // max(CELLS_PER_STEP // len(movie_ids), 1))[1:]
+    sums = []
+    for target, candidate, _, r in zip(*(np.split(column, steps) for column in pairs)):
+        first_cell = target.min(initial=len(targets)) * len(movie_ids)
+        lent = seen.places_of(candidate)
+        cell = np.repeat(target * len(movie_ids) - first_cell, seen.lengths[candidate]) + movie_numbers.take(lent)
+        ratings = np.bincount(cell, counts.take(lent))
+        weighted = np.bincount(cell, np.repeat(r, seen.lengths[candidate]) * totals.take(lent))
+        filled = np.flatnonzero(ratings > 0)
+        sums.append((first_cell + filled, ratings.take(filled), weighted.take(filled)))
+
+    cell, ratings, weighted = map(np.concatenate, zip(*sums))
+    target, movie = np.divmod(cell, len(movie_ids))
     offsets = np.append(_run_starts(target), len(target))
-    lists = {"movies": movies[movie], "counts": ratings.astype(np.int64), "weighted": weighted.astype(float)}
+    lists = {"movies": movie_ids[movie], "counts": ratings.astype(np.int64), "weighted": weighted.astype(float)}
     return pa.table(
         {"user_id": targets["user_id"].take(target[offsets[:-1]])}
         | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
@@ -65,78 +95,77 @@ def merge_parts(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterat
     # The sums of a batch's last user are held back, as more of their parts may follow.
     held = [np.empty(0, np.int64)] * 4
     for batch in batches:
-        owners = batch["user_id"].to_numpy()[_layout(batch["movies"])[0]]
-        arrived = (owners, *(_values(batch[name]) for name in ("movies", "counts", "weighted")))
+        seen = _Lists.of(batch["movies"])
+        arrived = (batch["user_id"].to_numpy()[seen.row], seen.values, _flat(batch["counts"]), _flat(batch["weighted"]))
         user, movie, ratings, weighted = (np.concatenate(pair) for pair in zip(held, arrived))
-        movie_number = pc.dictionary_encode(movie).indices.to_numpy()
-        cell = np.cumsum(np.append(False, user[1:] != user[:-1])) * len(movie) + movie_number
+        user_number = np.cumsum(np.append(False, user[1:] != user[:-1]))
+        cell = user_number * len(movie) + pc.dictionary_encode(movie).indices.to_numpy()
         order = np.argsort(cell)
         runs = _run_starts(cell[order])
         sums = [user[runs], movie[order[runs]], *(np.add.reduceat(each[order], runs) for each in (ratings, weighted))]
-        last = np.searchsorted(sums[0], user[-1])
-        held = [column[last:] for column in sums]
-        yield passing(*(column[:last] for column in sums))
+        last_user = np.searchsorted(user[runs], user[-1])
+        held = [column[last_user:] for column in sums]
+        yield passing(*(column[:last_user] for column in sums))
     yield passing(*held)
 
 
-def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> Iterator[tuple]:
-    """Row numbers of target and candidate, their shared titles and r, for one step of targets at a time."""
-    owner, starts, _ = _layout(targets["titles"])
-    titles = _values(targets["titles"])
-    ratings = _shifted_ratings(targets)
+def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> _Pairs:
+    own = _Lists.of(targets["titles"])
+    own_ratings = _shifted_ratings(targets)
+    others = _Lists.of(candidates["titles"])
+    other_ratings = _shifted_ratings(candidates)
+    needed = targets["needed"].to_numpy()
     # A pair that shares a rarer title than this tile's belongs to that title's tile. Such a title
     # gets a weight that no overlap can make up for, so the pair drops out here.
-    is_rarer = np.arange(len(owner)) - starts[owner] < targets["position"].to_numpy()[owner]
-    weights = np.where(is_rarer, -float(len(owner)), 1.0)
-    other_owner, _, _ = _layout(candidates["titles"])
-    other_titles = _values(candidates["titles"])
-    other_ratings = _shifted_ratings(candidates)
-    ids, other_ids, needed = (c.to_numpy() for c in (targets["user_id"], candidates["user_id"], targets["needed"]))
-
-    for rows in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts // RATINGS_PER_STEP)) + 1):
-        own = np.flatnonzero((owner >= rows[0]) & (owner <= rows[-1]))
-        columns, column = np.unique(titles[own], return_inverse=True)
-        x, has_x = np.zeros((2, len(rows), len(columns)))
-        x[owner[own] - rows[0], column], has_x[owner[own] - rows[0], column] = ratings[own], weights[own]
-        place = np.searchsorted(columns[:-1], other_titles)
-        used = columns[place] == other_titles
-        y, has_y = np.zeros((2, len(columns), len(other_ids)))
-        y[place[used], other_owner[used]] = other_ratings[used]
-        has_y[place[used], other_owner[used]] = 1
-
-        overlap = has_x @ has_y
-        pairs = np.flatnonzero(overlap >= needed[rows, None])
-        products = ((x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
-        n = overlap.take(pairs)
-        sx, sy, sxx, syy, sxy = ((a @ b).take(pairs) for a, b in products)
-        spread_x = n * sxx - sx * sx
-        spread_y = n * syy - sy * sy
-        joint = n * sxy - sx * sy
-        with np.errstate(all="ignore"):
-            r = joint / np.sqrt(spread_x * spread_y)
-        keep = np.flatnonzero(r.round(DECIMALS) >= min_correlation)
-        target, candidate = np.divmod(pairs[keep], len(other_ids))
-        varies = (spread_x[keep] > NOISE_FLOOR * sx[keep] ** 2) & (spread_y[keep] > NOISE_FLOOR * sy[keep] ** 2)
-        valid = varies & (ids[rows[target]] != other_ids[candidate])
-        yield rows[target[valid]], candidate[valid], n[keep[valid]], r[keep[valid]]
+    is_rarer = np.arange(len(own.row)) - own.starts[own.row] < targets["position"].to_numpy()[own.row]
+    weights = np.where(is_rarer, -float(len(own.row)), 1.0)
+
+    found = []
+    for rows in np.split(np.arange(len(targets)), _run_starts(own.starts // RATINGS_PER_STEP)[1:]):
+        # Both sides become dense matrices over just the titles that this step's targets have rated.
+        places = own.places_of(rows)
+        titles, column = np.unique(own.values[places], return_inverse=True)
+        left = np.zeros((2, len(rows), len(titles)))
+        left[:, own.row[places] - rows[0], column] = weights[places], own_ratings[places]
+        column = np.searchsorted(titles[:-1], others.values)
+        used = titles[column] == others.values
+        right = np.zeros((2, len(titles), len(candidates)))
+        right[:, column[used], others.row[used]] = np.ones(used.sum()), other_ratings[used]
+        pairs = _correlated(left, right, needed[rows], min_correlation)
+        found.append(pairs._replace(target=rows[pairs.target]))
+
+    pairs = _Pairs(*map(np.concatenate, zip(*found)))
+    different = targets["user_id"].to_numpy()[pairs.target] != candidates["user_id"].to_numpy()[pairs.candidate]
+    return _Pairs(*(column[different] for column in pairs))
+
+
+def _correlated(left: np.ndarray, right: np.ndarray, needed: np.ndarray, min_correlation: float) -> _Pairs:
+    """The pairs with enough overlap and r. Each side is a matrix of presence stacked on one of ratings."""
+    (has_x, x), (has_y, y) = left, right
+    overlap = has_x @ has_y
+    cells = np.flatnonzero(overlap >= needed[:, None])
+    n = overlap.take(cells)
+    products = ((x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y))
+    sum_x, sum_y, sum_xx, sum_yy, sum_xy = ((a @ b).take(cells) for a, b in products)
+    spread_x = n * sum_xx - sum_x**2
+    spread_y = n * sum_yy - sum_y**2
+    with np.errstate(all="ignore"):
+        r = (n * sum_xy - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+    kept = np.flatnonzero(r.round(DECIMALS) >= min_correlation)
+    for spread, total in ((spread_x, sum_x), (spread_y, sum_y)):
+        kept = kept[spread[kept] > NOISE_FLOOR * total[kept] ** 2]
+    return _Pairs(*np.divmod(cells[kept], overlap.shape[1]), n[kept], r[kept])
 
 
 def _shifted_ratings(users: pa.Table) -> np.ndarray:
     """Ratings less the user's first one, which leaves r as it is and keeps the sums small."""
-    owner, starts, _ = _layout(users["ratings"])
-    ratings = _values(users["ratings"])
-    return ratings - ratings[starts[owner]]
+    ratings = _Lists.of(users["ratings"])
+    return ratings.values - ratings.values[ratings.starts[ratings.row]]
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1))
 
 
-def _values(lists: pa.ChunkedArray) -> np.ndarray:
+def _flat(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
-
-
-def _layout(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For a column of lists: the row of each element, and each row's first element and length."""
-    lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
-    return np.repeat(np.arange(len(lengths)), lengths), np.cumsum(lengths) - lengths, lengths
