@@ -71,13 +71,14 @@ def similar_users(
     *,
     users: int | Sequence[int] | None = None,
     overlap: float = 0.6,
+    min_shared: int = 2,
     min_correlation: float = 0.65,
     movies: Source | None = None,
     common_above: int = COMMON_ABOVE,
 ) -> DataFrame:
     """For one user, several or all, the others who saw most of the same common titles and rated them alike."""
     matrix = _matrix(*_read(spark, source, movies), common_above)
-    return Neighbourhood(overlap, min_correlation).neighbours(matrix, _named_users(spark, users))
+    return Neighbourhood(overlap, min_correlation, min_shared).neighbours(matrix, _named_users(spark, users))
 
 
 def user_recommendations(
@@ -88,6 +89,7 @@ def user_recommendations(
     random_users: int | None = None,
     seed: int = SEED,
     overlap: float = 0.6,
+    min_shared: int = 2,
     min_correlation: float = 0.65,
     min_score: float = 3.5,
     exclude_seen: bool = False,
@@ -105,7 +107,7 @@ def user_recommendations(
     targets = _named_users(spark, users)
     if random_users is not None:
         targets = materialise(sample_rows(matrix.select("user_id").distinct(), "user_id", random_users, seed))
-    chosen = Neighbourhood(overlap, min_correlation).scores(matrix, ratings, min_score, targets)
+    chosen = Neighbourhood(overlap, min_correlation, min_shared).scores(matrix, ratings, min_score, targets)
     if exclude_seen:
         chosen = chosen.join(ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
     titled = lookup_join(materialise(chosen), films, ["movie_id"])

@@ -141,7 +141,8 @@ def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float)
 
 def _correlated(left: np.ndarray, right: np.ndarray, needed: np.ndarray, min_correlation: float) -> _Pairs:
     """The pairs with enough overlap and r. Each side is a matrix of presence stacked on one of ratings."""
-    (has_x, x), (has_y, y) = left, right
+    has_x, x = left
+    has_y, y = right
     overlap = has_x @ has_y
     cells = np.flatnonzero(overlap >= needed[:, None])
     n = overlap.take(cells)

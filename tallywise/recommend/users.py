@@ -28,10 +28,15 @@ _PARTS = "user_id long, movies array<long>, counts array<long>, weighted array<d
 
 @dataclass(frozen=True)
 class Neighbourhood:
-    """A neighbour has rated more than the share `overlap` of a user's titles, with r of `min_correlation` or more."""
+    """Who counts as a neighbour.
+
+    A neighbour has rated more than the share `overlap` of a user's titles and at least `min_shared`
+    of them, with an r of `min_correlation` or more. The other settings only size the tasks.
+    """
 
     overlap: float = 0.6
     min_correlation: float = 0.65
+    min_shared: int = 2
     tile_users: int = 2048
     longest_array: int = 2048
 
@@ -77,7 +82,7 @@ class Neighbourhood:
 
     def _needed(self, size: str) -> str:
         """SQL for the fewest titles that a neighbour must share; r needs two in any case."""
-        return f"greatest(int(floor({size} * {self.overlap:.12f})) + 1, 2)"
+        return f"greatest(int(floor({size} * {self.overlap:.12f})) + 1, {self.min_shared}, 2)"
 
     def _heavy_users(self, rows: DataFrame) -> DataFrame | None:
         heavy = rows.groupBy("user_id").agg(F.count("*").alias("n")).filter(f"n > {self.longest_array}").drop("n")

@@ -71,6 +71,10 @@ def test_neighbours_and_scores(spark, matrix, ratings, pairs, scores, settings,
         assert_same_rows(found, scores[scores.score.round(9) > above])
 
 
+def test_a_least_number_of_shared_titles_can_be_required(matrix, pairs):
+    assert_same_rows(Neighbourhood(min_shared=5).neighbours(matrix), pairs[pairs.shared_titles >= 5])
+
+
 def test_parts_of_one_user_are_merged_across_batches():
     parts = pa.table(
         {

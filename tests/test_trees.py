@@ -134,6 +134,8 @@ def test_prices_of_blanked_houses(spark, medium, tmp_path):
         houses.house_price_predictions(spark, to_spark(spark, **table.reset_index()), output=str(tmp_path))
     )
     assert_same_rows(exported(tmp_path, "house_price_predictions"), found)
+    unpriced = to_spark(spark, **table[table.sale_price.isna()].reset_index())
+    assert_same_rows(houses.house_price_predictions(spark, unpriced, model=f"{tmp_path}/price_model"), found, 0)
     prices = found.set_index("house_id").predicted_price
     assert sorted(prices.index) == sorted(table.index[table.sale_price.isna()])
     assert log_error_ratio(blanked, prices[blanked.index]) < 0.5 and prices[1] == prices[blanked.index[0]]
