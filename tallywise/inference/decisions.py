@@ -37,8 +37,8 @@ def compare_two_arms(observed: DataFrame, a: object, b: object, level: float = 0
         )
         .selectExpr(
             "*",
-            "decode(test_name, 'mann_whitney', u, 'welch', welch_t, 'student', student_t) AS statistic",
-            "decode(test_name, 'mann_whitney', rank_p, 'welch', welch_p, 'student', student_p) AS p_value",
+            "map('mann_whitney', u, 'welch', welch_t, 'student', student_t)[test_name] AS statistic",
+            "map('mann_whitney', rank_p, 'welch', welch_p, 'student', student_p)[test_name] AS p_value",
         )
         .selectExpr("*", f"p_value < {alpha} AS reject")
     )

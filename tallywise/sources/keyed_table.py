@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.plans.bounded import local_table
+from tallywise.sources.files import create_marker, list_names
 
 SNAPSHOT_EVERY = 32
 
@@ -29,9 +30,7 @@ class KeyedTable:
 
     def loads(self) -> list[str]:
         """The names of the finished loads, oldest first."""
-        files, folder = self._locate("loads")
-        markers = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
-        return [unquote(marker.partition("-")[2]) for marker in sorted(markers)]
+        return [unquote(marker.partition("-")[2]) for marker in list_names(self.spark, f"{self.path}/loads")]
 
     def upsert(self, load: str, changes: DataFrame) -> None:
         """Insert or replace the rows of `changes`, which holds each key once, unless `load` is finished."""
@@ -43,8 +42,7 @@ class KeyedTable:
         if version % SNAPSHOT_EVERY == 0:
             whole = self._read(version - SNAPSHOT_EVERY, version)
             whole.write.parquet(f"{self.path}/snapshots/version={version}", mode="overwrite")
-        files, marker = self._locate(f"loads/{version:012d}-{quote(load, safe='')}")
-        files.create(marker, False).close()
+        create_marker(self.spark, f"{self.path}/loads/{version:012d}-{quote(load, safe='')}")
 
     def read(self, up_to: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood right after the load `up_to`."""
@@ -73,8 +71,3 @@ class KeyedTable:
 
     def _empty(self) -> DataFrame:
         return local_table(self.spark, [], self.schema)
-
-    def _locate(self, relative: str) -> tuple:
-        """The Hadoop file system and path of something inside the table's folder."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{relative}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -5,12 +5,13 @@ import json
 from pyspark.sql import SparkSession
 
 from tallywise.plans.bounded import local_table
+from tallywise.sources.writers import replaceable
 
 
 def save_parameters(spark: SparkSession, model_path: str, parameters: dict) -> None:
     """Write `parameters` to `<model_path>/parameters`, replacing those of an earlier fit."""
     document = local_table(spark, [(json.dumps(parameters),)], "value string")
-    document.write.mode("overwrite").text(f"{model_path}/parameters")
+    document.write.mode("overwrite").text(replaceable(spark, f"{model_path}/parameters"))
 
 
 def load_parameters(spark: SparkSession, model_path: str) -> dict:

@@ -2,8 +2,11 @@
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallywise.sources.files import list_names
+
+SPARK_FILE_PREFIXES = ("part-", "_", ".")
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -16,10 +19,18 @@ CSV_OPTIONS = {
 def export_csv(output: str | os.PathLike, **tables: DataFrame) -> None:
     """Write each table to the folder `<output>/<name>.csv`, replacing an earlier export of it."""
     for name, table in tables.items():
-        table.write.options(**CSV_OPTIONS).csv(f"{os.fspath(output)}/{name}.csv", mode="overwrite")
+        folder = replaceable(table.sparkSession, f"{os.fspath(output)}/{name}.csv")
+        table.write.options(**CSV_OPTIONS).csv(folder, mode="overwrite")
 
 
 def export_parquet(output: str | os.PathLike, **tables: DataFrame) -> None:
     """Write each table to the folder `<output>/<name>.parquet`, replacing an earlier export of it."""
     for name, table in tables.items():
-        table.write.parquet(f"{os.fspath(output)}/{name}.parquet", mode="overwrite")
+        table.write.parquet(replaceable(table.sparkSession, f"{os.fspath(output)}/{name}.parquet"), mode="overwrite")
+
+
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """`folder`, once it is known to hold nothing but the files of an earlier Spark write."""
+    if not all(name.startswith(SPARK_FILE_PREFIXES) for name in list_names(spark, folder)):
+        raise FileExistsError(f"{folder} is not an earlier export, so it will not be replaced.")
+    return folder

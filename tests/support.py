@@ -1,6 +1,8 @@
 """Moving small tables between Spark, pandas and DuckDB, and comparing them."""
 
+import io
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,12 @@ def assert_same_rows(found: DataFrame | pd.DataFrame, expected: pd.DataFrame, to
     pd.testing.assert_frame_equal(ordered(found), ordered(expected), check_dtype=False, rtol=tolerance, atol=tolerance)
 
 
+def physical_plan(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def fold_numbers(rows: int, folds: int) -> np.ndarray:
     """Consecutive folds from 1, larger ones first."""
     return np.concatenate([np.full(len(part), n) for n, part in enumerate(np.array_split(range(rows), folds), 1)])

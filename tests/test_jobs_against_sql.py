@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from tallywise.cli import DOMAINS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 CASES = [
     pytest.param(getattr(domain, name), statement, id=name)
@@ -23,5 +23,5 @@ def test_job_matches_its_sql(spark, rough, job, statement):
     expected = run_sql(rough, statement)
     assert len(expected)
     assert_same_rows(result, expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))

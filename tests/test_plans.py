@@ -1,13 +1,16 @@
-"""The paths that only large or skewed tables take, forced here by lowering their limits."""
+"""Plan shapes, and the paths that only large or skewed tables take, forced here by lowering their limits."""
+
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tallywise.jobs import experiments, retail, reviews
 from tallywise.plans import blocks, skew
 from tallywise.plans.staging import materialise, shared_folder
-from tests.support import assert_same_rows, to_pandas, to_spark
+from tests.support import assert_same_rows, physical_plan, to_pandas, to_spark
 
 LEFT = pd.DataFrame({"key": [0] * 90 + [1] * 40 + [2, 3], "a": range(132)})
 RIGHT = pd.DataFrame({"key": [0] * 50 + [2] * 30 + [4], "b": range(81)})
@@ -46,3 +49,24 @@ def test_block_summaries_are_merged_in_a_tree(spark, monkeypatch):
 def test_lineage_is_cut_in_the_configured_folder(spark):
     assert materialise(spark.range(3)).count() == 3
     assert (spark.conf.get("spark.checkpoint.dir", None) or "tallywise-") in shared_folder(spark)
+
+
+def test_a_cluster_never_gets_a_local_checkpoint_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
+def test_top_reviews_are_cut_before_the_shuffle_and_skip_the_long_texts(spark, small):
+    plan = physical_plan(reviews.top_reviews(spark, small))
+    assert "row_number(), 20, Partial" in plan and "review_text" not in plan
+
+
+def test_filters_reach_the_scan(spark, small):
+    pushed = physical_plan(retail.lifetime_summary(spark, small)).partition("PushedFilters")[2].splitlines()[0]
+    assert "GreaterThan(price,0.0)" in pushed and "IsNotNull(customer_id)" in pushed
+
+
+def test_t_tests_take_one_shuffle_and_no_python(spark, small):
+    plan = physical_plan(experiments.t_tests(spark, small))
+    assert plan.count("hashpartitioning") == 1 and "Python" not in plan

@@ -39,6 +39,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert_same_rows(read_table(spark, tmp_path / "notes.csv", NOTES), to_pandas(table))
 
 
+def test_an_export_never_replaces_someone_elses_file(spark, tmp_path):
+    (tmp_path / "report.csv").write_text("kept")
+    with pytest.raises(FileExistsError):
+        export_csv(tmp_path, report=spark.range(1))
+    assert (tmp_path / "report.csv").read_text() == "kept"
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('size,extra,name\n1,x,NA\nNA,x,""\n3,x,c\n')
     rows = read_csv(spark, str(tmp_path), PAIRS, null_text="NA").collect()
