@@ -89,8 +89,9 @@ def merge_parts(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterat
     """Add up `score_parts` that arrive sorted by user, and keep the scores of at least `least_score`."""
 
     def passing(user: np.ndarray, movie: np.ndarray, ratings: np.ndarray, weighted: np.ndarray) -> pa.RecordBatch:
-        scores = pa.record_batch({"user_id": user, "movie_id": movie, "ratings": ratings, "score": weighted / ratings})
-        return scores.filter(pc.greater_equal(scores["score"], least_score))
+        score = weighted / np.maximum(ratings, 1)
+        scores = pa.record_batch({"user_id": user, "movie_id": movie, "ratings": ratings, "score": score})
+        return scores.filter((ratings > 0) & (score >= least_score))
 
     # The sums of a batch's last user are held back, as more of their parts may follow.
     held = [np.empty(0, np.int64)] * 4

@@ -9,6 +9,7 @@ The tiles carry each user's ratings as one array. The rare user whose array woul
 compared through plain row joins instead, so no neighbour is ever lost.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,7 @@ from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
 from tallywise.plans.staging import concurrently, materialise, task_count
 from tallywise.recommend.tiles import merge_parts, neighbour_rows, score_parts
 
+MOVIES_PER_PART = 1024
 _PARTS = "user_id long, movies array<long>, counts array<long>, weighted array<double>"
 
 
@@ -39,6 +41,7 @@ class Neighbourhood:
     min_shared: int = 2
     tile_users: int = 2048
     longest_array: int = 2048
+    crowd_users: int = 2048
 
     def neighbours(self, matrix: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         """The neighbours of every user, or of each `user_id` in `targets`. The relation need not be mutual."""
@@ -71,7 +74,7 @@ class Neighbourhood:
             .selectExpr("user_id", "seen.movie_id AS movies", "seen.total AS totals", "seen.count AS counts")
         )
         users = materialise(_profiles(_without(cells, heavy)).join(seen.hint("merge"), "user_id"))
-        parts = self._in_tiles(users, targets, score_parts, _PARTS)
+        parts = self._score_parts(users, targets)
         # A score rounds to something above the threshold only if it passes it by half of the last decimal.
         least_score = above + 0.5 * 10.0**-DECIMALS
         if heavy is not None:
@@ -88,6 +91,32 @@ class Neighbourhood:
         heavy = rows.groupBy("user_id").agg(F.count("*").alias("n")).filter(f"n > {self.longest_array}").drop("n")
         return None if heavy.isEmpty() else materialise(heavy)
 
+    def _score_parts(self, users: DataFrame, targets: DataFrame | None) -> DataFrame:
+        """The tiles' sums for every target.
+
+        Targets with one and the same profile, such as scripted accounts, would all be compared with
+        each other. Of a crowd of them only one speaker is compared. The others have the same
+        neighbours, except that the speaker is among them and they themselves are not.
+        """
+        asking = _only(users, targets)
+        profile = ["titles", "ratings"]
+        crowds = asking.groupBy(*profile).agg(F.expr("min(user_id) AS speaker"), F.expr("count(*) AS size"))
+        crowds = crowds.filter(f"size > {self.crowd_users} AND array_min(ratings) < array_max(ratings)")
+        crowds = materialise(crowds.filter(f"size(titles) >= {self._needed('size(titles)')}"))
+        if crowds.isEmpty():
+            return self._in_tiles(users, targets, score_parts, _PARTS)
+        members = materialise(lookup_join(asking, crowds, profile))
+        speakers = members.filter("user_id = speaker")
+        others = members.filter("user_id != speaker")
+        parts = materialise(self._in_tiles(users, _without(asking, others).select("user_id"), score_parts, _PARTS))
+        crowd_parts = _as_parts(_passing_scores(_only(parts, speakers), -math.inf)).union(_own_parts(speakers, 1))
+        shared = tiled_join(
+            others.select("speaker", "user_id"),
+            materialise(crowd_parts.withColumnRenamed("user_id", "speaker")),
+            ["speaker"],
+        )
+        return parts.union(shared.drop("speaker")).union(_own_parts(others, -1))
+
     def _in_tiles(
         self, users: DataFrame, targets: DataFrame | None, work: Callable[..., pa.Table], schema: str
     ) -> DataFrame:
@@ -133,6 +162,20 @@ def _passing_scores(parts: DataFrame, least_score: float) -> DataFrame:
     return by_user.mapInArrow(partial(merge_parts, least_score=least_score), schema)
 
 
+def _as_parts(scores: DataFrame) -> DataFrame:
+    """Scores packed back into arrays of bounded length."""
+    pieces = scores.groupBy("user_id", F.expr(f"movie_id DIV {MOVIES_PER_PART}"))
+    packed = pieces.agg(F.expr("collect_list(struct(movie_id, ratings, ratings * score AS weighted)) AS part"))
+    return packed.selectExpr("user_id", "part.movie_id AS movies", "part.ratings AS counts", "part.weighted")
+
+
+def _own_parts(users: DataFrame, sign: int) -> DataFrame:
+    """Each user's own ratings as a part that adds them at an r of 1, or takes them away."""
+    return users.selectExpr(
+        "user_id", "movies", f"transform(counts, n -> {sign} * n)", f"transform(totals, total -> {sign} * total)"
+    )
+
+
 def _heavy_parts(passing: DataFrame, pairs: DataFrame, history: DataFrame, least_score: float) -> DataFrame:
     """What `pairs` add to the scores that are `passing` without them, or that might pass thanks to them.
 

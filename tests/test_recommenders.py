@@ -1,4 +1,4 @@
-"""The user recommender's tiles and its path for heavy users, against pairing all users."""
+"""The user recommender's tiles and its paths for heavy users and crowds, against pairing all users."""
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,8 @@ from tests.support import assert_same_rows, load, to_pandas, to_spark
 COMMON_ABOVE = 20
 FILMS = pd.DataFrame({"movie_id": range(30), "title": [f"Film {number % 27}" for number in range(30)]})
 SETTINGS = {
-    "whole tiles": Neighbourhood(), "small tiles and heavy users": Neighbourhood(tile_users=25, longest_array=12)
+    "whole tiles": Neighbourhood(),
+    "small tiles, heavy users and crowds": Neighbourhood(tile_users=25, longest_array=12, crowd_users=3),
 }
 
 
@@ -30,7 +31,14 @@ def ratings():
             "rating": rng.choice([*np.arange(1, 11) / 2, 5, 5, np.nan], 2400),
         }
     )
-    return rows.assign(rating=rows.rating.mask(rows.user_id == 1, 3.5))
+    rows["rating"] = rows.rating.mask(rows.user_id == 1, 3.5)
+    # Two crowds of users who agree on all common titles, and differ only on films that are not listed.
+    crowds = [
+        (user, movie, rating)
+        for user in range(200, 260)
+        for movie, rating in ((0, 5), (1 + user % 2, 2), (4, 4.5), (100 + user % 40, 3 + user % 3))
+    ]
+    return pd.concat([rows, pd.DataFrame(crowds, columns=rows.columns)], ignore_index=True)
 
 
 @pytest.fixture(scope="module")
