@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,26 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialise `df` and have Spark free the shuffle files behind it now, not at the next garbage collection."""
+    with setting(df.sparkSession, SHUFFLE_CLEANUP, "true"):
+        return materialise(df.select("*"))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Hold `df` on the executors for the passes of an iterative fit; lost blocks are recomputed."""

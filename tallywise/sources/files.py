@@ -1,4 +1,4 @@
-"""The two file operations that Spark's own readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's own readers and writers lack, on any Hadoop file system."""
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that Spark has just written to `folder` the ending that their format calls for."""
+    system, _ = _locate(spark, folder)
+    for name in list_names(spark, folder):
+        if name.endswith(old):
+            source, target = (_locate(spark, f"{folder}/{name.removesuffix(old)}{suffix}")[1] for suffix in (old, new))
+            if not system.rename(source, target):
+                raise OSError(f"{folder}/{name} could not be renamed.")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
