@@ -1,0 +1,59 @@
+"""Array idioms that the text kernels share."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of some consecutive stretches starts, and where the last ends."""
+    return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of the ranges [start, start + length), one range after another."""
+    bounds = bounds_of(lengths)
+    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def owners(lengths: np.ndarray) -> np.ndarray:
+    """For each element of some consecutive stretches, the number of its stretch."""
+    return np.repeat(np.arange(len(lengths)), lengths)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """True for the first value and for each that differs from the one before."""
+    changed = np.ones(len(values), bool)
+    changed[1:] = values[1:] != values[:-1]
+    return changed
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose sizes add up to `limit` at most; a larger element stands alone."""
+    bounds = bounds_of(sizes)
+    start = 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal runs that the spans [start, end) cover, in order. Touching spans are merged."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    return starts[opens], ends[np.roll(opens, -1)]
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser: a one-to-one map of 64-bit keys in which every bit affects every other."""
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
+
+
+def grouped(values: np.ndarray | pa.Array, groups: np.ndarray, count: int) -> pa.ListArray:
+    """One list for each of `count` groups, from values that are in the order of their groups."""
+    return pa.ListArray.from_arrays(bounds_of(np.bincount(groups, minlength=count)).astype(np.int32), values)
