@@ -29,6 +29,34 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers.
+
+    Sorting values is several times faster than sorting places, so the places ride in the low bits of the values.
+    """
+    place_bits = len(keys).bit_length()
+    spread = (keys - keys.min(initial=keys.max(initial=0))).astype(np.uint64, copy=False)
+    lost_bits = max(0, int(spread.max(initial=0)).bit_length() + place_bits - 64)
+    spread >>= lost_bits
+    spread <<= place_bits
+    spread |= np.arange(len(keys), dtype=np.uint64)
+    spread.sort()
+    order = (spread & np.uint64((1 << place_bits) - 1)).view(np.int64)
+    if lost_bits and np.any((nearly := keys[order])[1:] < nearly[:-1]):
+        return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, the first place of each, and for each place which of them it holds."""
+    order = ascending_order(keys)
+    opens = changes(ordered := keys[order])
+    which = np.empty(len(keys), np.int32)
+    which[order] = np.cumsum(opens, dtype=np.int32) - 1
+    starts = np.flatnonzero(opens)
+    return ordered[starts], order[starts], which.astype(np.intp)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to `limit` at most; a larger element stands alone."""
     bounds = bounds_of(sizes)
@@ -49,9 +77,12 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def scramble(keys: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map of 64-bit keys in which every bit affects every other."""
-    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
-    return keys ^ (keys >> 31)
+    keys = keys ^ (keys >> 30)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> 27
+    keys *= np.uint64(0x94D049BB133111EB)
+    keys ^= keys >> 31
+    return keys
 
 
 def grouped(values: np.ndarray | pa.Array, groups: np.ndarray, count: int) -> pa.ListArray:

@@ -6,26 +6,28 @@ block then gets the samples that its texts need. N-grams are told apart by 64-bi
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import owners, ranges
+from tallywise.llm.arrays import bounds_of, distinct, ranges, scramble
 from tallywise.llm.parcels import (
     TEXTS,
     Inbox,
-    Parcel,
+    Parcels,
     Sizing,
     deal,
     deliver,
     exchange,
     from_blocks,
     of_kind,
+    send,
     shard_of,
     text_blocks,
     total_size,
@@ -34,7 +36,7 @@ from tallywise.llm.restaurants import ROOT, PitmanYor, sample_seatings
 from tallywise.llm.words import extend_hashes, split_words
 from tallywise.plans.staging import settle
 
-_ABSENT, _END = ROOT + 1, ROOT + 2
+_END = ROOT + 1
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -56,123 +58,133 @@ def score_texts(
     """
     weight = F.lit(1) if trains is None else F.when(trains, 1).otherwise(0)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), weight.alias("trains"))
-    blocks, shards = text_blocks(texts, sizing)
+    blocks, shards = text_blocks(texts, sizing, _tokenise)
     counted = settle(exchange(_count, from_blocks(partial(_ask, model.order, shards), blocks)))
     totals, grams = of_kind(counted, "totals"), of_kind(counted, "grams")
     vocabulary = total_size(counted)
     links = exchange(partial(_link, model.order, shards), blocks, totals)
-    samples = sample_seatings(grams, settle(links), model, shards, 1 / (vocabulary + 1))
+    samples = sample_seatings(grams, links, model, shards, 1 / (vocabulary + 1))
     answers = exchange(partial(_answer, model), of_kind(counted, "askers"), samples)
     scores = deliver(lambda _, inbox: _score(model, vocabulary, inbox), _SCORES, blocks, totals, answers)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-@dataclass(frozen=True)
-class BlockGrams:
-    """The distinct n-grams of a block by ascending key. `ending[level - 1, token]` is the one that ends at a token."""
+class Level(NamedTuple):
+    """A block's distinct n-grams of one length by ascending key, and which of them is `ending` at each token.
+
+    `context` and `parent` are places in the level below. The context is -1 where a text has too few tokens yet.
+    """
 
     keys: np.ndarray
-    levels: np.ndarray
+    context: np.ndarray
+    parent: np.ndarray
     ending: np.ndarray
-    lengths: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "BlockGrams":
-        words = split_words(texts)
-        tokens, place = np.insert(words.hashes(), words.bounds[1:], _END), ranges(0, words.counts + 1)
-        hashes = [tokens]
-        for level in range(2, order + 1):
-            hashes.append(np.where(place >= level - 2, extend_hashes(np.roll(hashes[-1], 1), tokens), _ABSENT))
-        keys, which = np.unique(np.concatenate((np.array([ROOT, _ABSENT], np.uint64), *hashes)), return_inverse=True)
-        ending = which[2:].reshape(order, -1)
-        levels = np.zeros(len(keys), np.int64)
-        levels[ending] = np.arange(1, order + 1)[:, None]
-        return cls(keys, levels, ending, words.counts + 1)
 
-    def contexts(self, level: int) -> np.ndarray:
-        """For each token, the restaurant of the n-gram of this level that ends there."""
-        return np.where(self.ending[level - 1] == _ABSENT, _ABSENT, np.roll(self.parents(level), 1))
+def _tokenise(texts: pa.Array) -> dict[str, np.ndarray]:
+    words = split_words(texts)
+    vocabulary, _, tokens = distinct(np.insert(words.hashes(), words.bounds[1:], _END))
+    return {"vocabulary": vocabulary, "tokens": tokens, "lengths": words.counts + 1}
 
-    def parents(self, level: int) -> np.ndarray:
-        return self.ending[level - 2] if level > 1 else np.full(self.ending.shape[1], ROOT)
+
+def _levels(block: SimpleNamespace, order: int) -> list[Level]:
+    """From the empty n-gram up to `order`. The end token of the text before serves as the start of a text."""
+    at_root = np.zeros(len(block.tokens), np.intp)
+    levels = [
+        Level(np.array([ROOT], np.uint64), at_root[:1], at_root[:1], at_root),
+        Level(block.vocabulary, at_root[: len(block.vocabulary)], at_root[: len(block.vocabulary)], block.tokens),
+    ]
+    hashes = words = block.vocabulary[block.tokens]
+    for length in range(2, order + 1):
+        too_early = ranges(bounds_of(block.lengths)[:-1], np.minimum(block.lengths, length - 2))
+        stand_ins, hashes = scramble(~hashes[too_early]), extend_hashes(np.roll(hashes, 1), words)
+        hashes[too_early] = stand_ins
+        keys, first, ending = distinct(hashes)
+        levels.append(Level(keys, levels[-1].ending[first - 1], levels[-1].ending[first], ending))
+        levels[-1].context[ending[too_early]] = -1
+    return levels
 
 
 def _has_state(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return (counts > 1) | (keys == ROOT)
 
 
-def _ask(order: int, shards: int, block: SimpleNamespace) -> Iterator[Parcel]:
-    grams = BlockGrams.of(block.text, order)
-    trains = np.repeat(block.trains.to_numpy() == 1, grams.lengths)
-    counts = np.bincount(grams.ending[:, trains].ravel(), minlength=len(grams.keys))
-    counts[[ROOT, _ABSENT]] = trains.sum(), 0
-    return deal("asked", shard_of(grams.keys, shards), key=grams.keys, count=counts, is_word=grams.levels == 1)
+def _ask(order: int, shards: int, block: SimpleNamespace) -> Iterator[Parcels]:
+    levels, trains = _levels(block, order), np.repeat(block.trains.to_numpy() == 1, block.lengths)
+    keys = np.concatenate([level.keys for level in levels])
+    counts = [np.bincount(level.ending[trains], minlength=len(level.keys)) * (level.context >= 0) for level in levels]
+    lengths = np.arange(order + 1, dtype=np.int8).repeat([len(level.keys) for level in levels])
+    return deal("asked", shard_of(keys, shards), key=keys, count=np.concatenate(counts), level=lengths)
 
 
-def _count(shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _count(shard: int, inbox: Inbox) -> Iterator[Parcels]:
     """Add up the counts, choose one block to describe each repeated n-gram, and remember who asked for it."""
     asked = inbox["asked"]
-    keys, first, which = np.unique(asked.key, return_index=True, return_inverse=True)
+    keys, first, which = distinct(asked.key)
     counts = np.bincount(which, asked.count).astype(np.int64)
-    kept = _has_state(keys, counts)
+    kept, totals = _has_state(keys, counts), counts[which]
     describes = np.zeros(len(which), bool)
     describes[first[kept]] = True
-    yield from deal("totals", asked.sender, count=counts[which], describes=describes)
-    yield Parcel(shard, "vocabulary", {}, np.count_nonzero(asked.is_word[first] & (counts > 0)))
+    yield from deal("totals", asked.sender, count=totals, describes=describes, level=asked.level)
+    yield send("vocabulary", shard, np.count_nonzero((asked.level[first] == 1) & (counts > 0)))
     if kept.any():
-        asking = kept[which]
-        places = (np.cumsum(kept) - 1).astype(np.uint64)
-        yield Parcel(shard, "grams", {"key": keys[kept], "count": counts[kept]})
-        yield Parcel(shard, "askers", {"block": asked.sender[asking], "gram": places[which[asking]]})
-
-
-def _link(order: int, shards: int, _: int, inbox: Inbox) -> Iterator[Parcel]:
-    grams = BlockGrams.of(inbox[TEXTS].text, order)
-    context, parent = np.full((2, len(grams.keys)), ROOT)
-    for level, ending in enumerate(grams.ending, 1):
-        context[ending], parent[ending] = grams.contexts(level), grams.parents(level)
-    own, signed = inbox["totals"].describes, grams.keys.view(np.int64)
-    columns = {"level": grams.levels[own], "context": signed[context[own]], "parent": signed[parent[own]]}
-    return deal("links", shard_of(grams.keys[own], shards), key=grams.keys[own], **columns)
-
-
-def _answer(model: PitmanYor, _: int, inbox: Inbox) -> Iterator[Parcel]:
-    """Predictions are linear in the tables of the longest n-grams, so for those the sum over samples will do."""
-    samples, askers = inbox["samples"], inbox["askers"]
-    gram, longest = samples.gram.astype(np.int64), samples.level == model.order
-    summed = np.bincount(gram, longest * samples.seating[:, 1]).astype(np.int64)[askers.gram]
-    yield from deal("summed_tables", askers.block[summed > 0], tables=summed[summed > 0])
-    shorter, row = np.unique(samples.gram[~longest], return_inverse=True)
-    seatings = np.zeros((len(shorter), model.samples, 4), np.int64)
-    seatings[row, samples.number[~longest]] = samples.seating[~longest]
-    wanted = np.searchsorted(shorter, askers.gram[summed == 0])
-    yield from deal("seatings", askers.block[summed == 0], seating=seatings[wanted])
+        asking, places = _has_state(asked.key, totals), np.cumsum(kept, dtype=np.uint64)
+        yield send("grams", shard, key=keys[kept], count=counts[kept], level=asked.level[first[kept]])
+        yield send("askers", shard, block=asked.sender[asking], gram=places[which[asking]] - 1)
+
+
+def _link(order: int, shards: int, _: int, inbox: Inbox) -> Iterator[Parcels]:
+    totals = inbox["totals"]
+    for length, (below, level) in enumerate(pairwise((levels := _levels(inbox[TEXTS], order))[:1] + levels)):
+        own, signed = np.flatnonzero(totals.describes[totals.level == length]), below.keys.view(np.int64)
+        ends = {"context": signed[level.context[own]], "parent": signed[level.parent[own]]}
+        yield from deal("links", shard_of(level.keys[own], shards), key=level.keys[own], **ends)
+
+
+def _answer(model: PitmanYor, _: int, inbox: Inbox) -> Iterator[Parcels]:
+    askers, summed = inbox["askers"], inbox["summed_tables"].tables
+    tables = summed[askers.gram]
+    yield from deal("summed_tables", askers.block[tables > 0], tables=tables[tables > 0])
+    shorter = np.cumsum(summed == 0)[askers.gram[tables == 0]] - 1
+    yield from deal("seatings", askers.block[tables == 0], seating=inbox["seatings"].seating[shorter])
 
 
 def _score(model: PitmanYor, vocabulary: int, inbox: Inbox) -> pa.Table:
-    grams, counts = BlockGrams.of(inbox[TEXTS].text, model.order), inbox["totals"].count
-    sampled, longest = _has_state(grams.keys, counts), grams.levels == model.order
-    seating = np.tile(counts.astype(np.float64), (4, 1))
-    if "summed_tables" in inbox:
-        seating[1, sampled & longest] = inbox["summed_tables"].tables / model.samples
-    contexts = [grams.contexts(level) for level in range(1, model.order + 1)]
-    predicted = 0
-    for sample in inbox["seatings"].seating.transpose(1, 2, 0):
-        seating[:, sampled & ~longest] = sample
-        customers, tables, all_customers, all_tables = seating
-        kept, passed_on = customers - model.discount * tables, model.strength + model.discount * all_tables
-        chance = 1 / (vocabulary + 1)
-        for dish, context in zip(grams.ending, contexts):
-            chance = (kept[dish] + passed_on[context] * chance) / (model.strength + all_customers[context])
-        predicted += chance / model.samples
-    text, seen = owners(grams.lengths), counts[grams.ending[0]]
+    block, totals = inbox[TEXTS], inbox["totals"]
+    levels = _levels(block, model.order)
+    counts = [totals.count[totals.level == length] for length in range(model.order + 1)]
+    seated = totals.level[((totals.count > 1) | (totals.level == 0)) & (totals.level < model.order)]
+
+    def seating(length: int) -> np.ndarray:
+        """The four figures by n-gram and sample, with an empty restaurant at the end."""
+        figures = np.append(counts[length], 0.0).repeat(4 * model.samples).reshape(-1, model.samples, 4)
+        figures[:-1][_has_state(levels[length].keys, counts[length])] = inbox["seatings"].seating[seated == length]
+        return figures.transpose(2, 0, 1)
+
+    chances, restaurants = np.full((1, model.samples), 1 / (vocabulary + 1)), seating(0)[2:]
+    for length, level in enumerate(levels[1:], 1):
+        share = 1 / (model.strength + restaurants[0])
+        passed_on = share * (model.strength + model.discount * restaurants[1])
+        if length < model.order:
+            customers, tables, *restaurants = seating(length)
+            own = (customers - model.discount * tables)[:-1] * share.take(level.context, 0)
+        else:
+            tables = counts[length].astype(np.float64)
+            if "summed_tables" in inbox:
+                tables[tables > 1] = inbox["summed_tables"].tables / model.samples
+            own = ((counts[length] - model.discount * tables) * share[:, 0].copy()[level.context])[:, None]
+        chances = chances.take(level.parent, 0) * passed_on.take(level.context, 0) + own
+
+    def per_text(values: np.ndarray, level: Level) -> np.ndarray:
+        return np.add.reduceat(values[level.ending], bounds_of(block.lengths)[:-1])
+
     return pa.table(
         {
-            "doc_id": inbox[TEXTS].doc_id,
-            "n_tokens": grams.lengths,
-            "n_known": np.bincount(text[seen > 0], minlength=len(grams.lengths)),
-            "train_tokens": np.full(len(grams.lengths), counts[ROOT]),
-            "base_score": np.bincount(text, np.log10((seen + 0.5) / (counts[ROOT] + 0.5 * (vocabulary + 1)))),
-            "score": np.bincount(text, np.log10(predicted)),
+            "doc_id": block.doc_id,
+            "n_tokens": block.lengths,
+            "n_known": per_text(counts[1] > 0, levels[1]),
+            "train_tokens": counts[0].repeat(len(block.lengths)),
+            "base_score": per_text(np.log10((counts[1] + 0.5) / (counts[0] + 0.5 * (vocabulary + 1))), levels[1]),
+            "score": per_text(np.log10(sum(chances.T) / model.samples), levels[-1]),
         }
     )

@@ -5,12 +5,12 @@ The text is therefore stored once in *blocks* of bounded size. A block aggregate
 *shard* of the key space one *parcel*: a row that holds compressed arrays. Spark groups the parcels by shard, and
 a shard replies in the same way. However common a key is, a shard receives it once per block at most.
 
-Parcels shrink as the number of shards grows, so raise `Sizing` as far as executor memory allows on large corpora.
+Parcels shrink as the number of shards grows, at worst to one plain row per key. On a large corpus, raise `Sizing` as
+far as executor memory allows.
 """
 
 import functools
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -18,19 +18,21 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallywise.llm.arrays import bounds_of, changes
-from tallywise.llm.words import SLICE_BYTES, flatten, text_slices, unflatten
+from tallywise.llm.arrays import ascending_order, changes
+from tallywise.llm.parcel_format import PACKED, Columns, pack, unpack
+from tallywise.llm.words import SLICE_BYTES, text_slices
 from tallywise.plans.staging import materialise
 
-SCHEMA = "shard long, kind string, sender long, size long, payload binary"
+_ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "size": pa.int64()} | PACKED)
+SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
 TEXTS = "texts"
 
-Column = np.ndarray | pa.Array
 Inbox = dict[str, SimpleNamespace]
 
 
@@ -43,23 +45,27 @@ class Sizing:
 
 
 @dataclass(frozen=True)
-class Parcel:
-    """Equally long arrays on their way to one shard or block. `size` is a figure that Spark may add up."""
+class Parcels:
+    """Equally long columns, cut at `bounds` into a parcel for each of `shards`. Spark can add up their `size`."""
 
-    shard: int
     kind: str
-    columns: dict[str, Column]
+    shards: np.ndarray
+    bounds: np.ndarray
+    columns: Columns
     size: int = 0
 
 
-def deal(kind: str, shards: np.ndarray, **columns: Column) -> Iterator[Parcel]:
-    """One parcel for each shard named in `shards`, with its entries of the columns in their present order."""
-    if np.any(shards[1:] < shards[:-1]):
-        order = np.argsort(shards, kind="stable")
-        shards, columns = shards[order], {name: _take(column, order) for name, column in columns.items()}
-    starts = np.flatnonzero(changes(shards)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(shards)]):
-        yield Parcel(int(shards[start]), kind, {name: column[start:stop] for name, column in columns.items()})
+def send(kind: str, shard: int, size: int = 0, **columns: np.ndarray | pa.Array) -> Parcels:
+    """One parcel, even if its columns are empty."""
+    return Parcels(kind, np.array([shard]), np.array([0, max(map(len, columns.values()), default=0)]), columns, size)
+
+
+def deal(kind: str, shards: np.ndarray, **columns: np.ndarray | pa.Array) -> Iterator[Parcels]:
+    """A parcel for each shard named in `shards`, with its entries of the columns in their present order."""
+    if len(shards):
+        columns = _by(shards, columns | {"": shards})
+        starts = np.flatnonzero(changes(shards := columns.pop("")))
+        yield Parcels(kind, shards[starts], np.append(starts, len(shards)), columns)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -67,16 +73,20 @@ def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> 36) * np.uint64(shards) >> 28).astype(np.int64)
 
 
-def text_blocks(documents: DataFrame, sizing: Sizing) -> tuple[DataFrame, int]:
+def text_blocks(
+    documents: DataFrame, sizing: Sizing, encode: Callable[[pa.Array], Columns] = lambda texts: {"text": texts}
+) -> tuple[DataFrame, int]:
     """The rows as parcels of kind `TEXTS`, one per block, and the number of shards that their text calls for.
 
-    The blocks are stored, so a row keeps its block and its place there when a task is run again.
+    The blocks are stored, so a row keeps its block and its place there when a task is run again. `encode` may put
+    arrays of any length in place of the texts.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in enumerate(text_slices(batches, sizing.block_bytes), TaskContext.get().partitionId() << 20):
-            columns = dict(zip(rows.schema.names, rows.columns))
-            yield _rows(block, [Parcel(block, TEXTS, columns, pc.sum(pc.binary_length(rows["text"])).as_py() or 0)])
+            columns = {name: rows[name] for name in rows.schema.names if name != "text"} | encode(rows["text"])
+            size = pc.sum(pc.binary_length(rows["text"])).as_py() or 0
+            yield from _rows(block, [send(TEXTS, block, size, **columns)]).to_batches()
 
     blocks = materialise(documents.mapInArrow(cut, SCHEMA))
     return blocks, max(1, math.ceil(total_size(blocks) / sizing.shard_bytes))
@@ -90,12 +100,12 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.filter(F.col("kind").isin(*kinds))
 
 
-def from_blocks(work: Callable[[SimpleNamespace], Iterable[Parcel]], blocks: DataFrame) -> DataFrame:
+def from_blocks(work: Callable[[SimpleNamespace], Iterable[Parcels]], blocks: DataFrame) -> DataFrame:
     """The parcels that `work` makes of each block's columns. Nothing is shuffled."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, columns in open_blocks(batches):
-            yield _rows(block, work(columns))
+            yield from _rows(block, work(columns)).to_batches()
 
     return blocks.mapInArrow(each, SCHEMA)
 
@@ -104,15 +114,15 @@ def open_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Simple
     """The number and the columns of each block."""
     for batch in batches:
         for row, block in enumerate(batch["shard"].to_pylist()):
-            yield block, _contents(batch.slice(row, 1))
+            yield block, _contents(pa.table(batch.slice(row, 1)))
 
 
-def exchange(work: Callable[[int, Inbox], Iterable[Parcel]], *tables: DataFrame) -> DataFrame:
+def exchange(work: Callable[[int, Inbox], Iterable[Parcels]], *tables: DataFrame) -> DataFrame:
     """Deliver the parcels, and return those that `work(shard, inbox)` sends on."""
-    return deliver(lambda shard, inbox: pa.table(_rows(shard, work(shard, inbox))), SCHEMA, *tables)
+    return deliver(lambda shard, inbox: _rows(shard, work(shard, inbox)), SCHEMA, *tables)
 
 
-def deliver(work: Callable[[int, Inbox], pa.Table], schema: str, *tables: DataFrame) -> DataFrame:
+def deliver(work: Callable[[int, Inbox], pa.Table], schema: str | StructType, *tables: DataFrame) -> DataFrame:
     """Group the parcels by shard and return the rows that `work(shard, inbox)` makes.
 
     The inbox has, for each kind that arrived, the columns joined in the order of their senders, and `sender`.
@@ -126,59 +136,22 @@ def deliver(work: Callable[[int, Inbox], pa.Table], schema: str, *tables: DataFr
     return functools.reduce(lambda a, b: a.union(b), tables).groupBy("shard").applyInArrow(receive, schema)
 
 
-def _take(column: Column, order: np.ndarray) -> Column:
-    return column[order] if isinstance(column, np.ndarray) else column.take(order)
-
-
-def _rows(sender: int, parcels: Iterable[Parcel]) -> pa.RecordBatch:
-    compress = zstandard.ZstdCompressor(level=1).compress
-    rows = [
-        (parcel.shard, parcel.kind, sender, parcel.size, _payload(parcel.columns, compress)) for parcel in parcels
-    ]
-    types = {"shard": pa.int64(), "kind": pa.string(), "sender": pa.int64(), "size": pa.int64(), "payload": pa.binary()}
-    return pa.record_batch([list(values) for values in zip(*rows)] or [[]] * len(types), pa.schema(types))
-
-
-def _payload(columns: dict[str, Column], compress: Callable[[bytes], bytes]) -> bytes:
-    def numbers(column: np.ndarray) -> tuple:
-        # Unsigned 64-bit columns hold ascending keys, whose differences are small. Bytes of equal rank go together.
-        values = column.copy()
-        if column.dtype == np.uint64:
-            values[1:] -= column[:-1]
-        elif column.dtype == np.int64:
-            values = values.astype(np.min_scalar_type(values.view(np.uint64).max(initial=0)))
-        planes = values.view(np.uint8).reshape(len(column), values.itemsize * math.prod(column.shape[1:])).T
-        chunks = planes if len(column) >= 512 else [planes]
-        return column.dtype.char, values.dtype.char, column.shape, [compress(chunk.tobytes()) for chunk in chunks]
-
-    def encoded(column: Column) -> tuple:
-        if isinstance(column, np.ndarray):
-            return "numbers", numbers(column)
-        if pa.types.is_primitive(column.type):
-            return "nullable", pa.concat_arrays([column])
-        data, bounds = flatten(column)
-        return "text", (compress(data), numbers(np.diff(bounds).astype(np.int32)))
-
-    return pickle.dumps({name: encoded(column) for name, column in columns.items()})
-
-
-def _contents(parcels: pa.Table | pa.RecordBatch) -> SimpleNamespace:
-    decompress = zstandard.ZstdDecompressor().decompress
-
-    def numbers(dtype: str, stored: str, shape: tuple[int, ...], chunks: list[bytes]) -> np.ndarray:
-        width = np.dtype(stored).itemsize * math.prod(shape[1:])
-        planes = np.frombuffer(b"".join(map(decompress, chunks)), np.uint8).reshape(width, shape[0])
-        values = planes.T.copy().reshape(-1).view(stored).reshape(shape).astype(dtype, copy=False)
-        return np.cumsum(values) if values.dtype == np.uint64 else values
-
-    def decoded(form: str, value: tuple | pa.Array) -> Column:
-        if form == "text":
-            return unflatten(decompress(value[0]), bounds_of(numbers(*value[1])))
-        return numbers(*value) if form == "numbers" else value
-
-    payloads = [pickle.loads(payload.as_buffer()) for payload in parcels["payload"]]
-    columns = {}
-    for name in payloads[0].copy():
-        parts = [decoded(*payload.pop(name)) for payload in payloads]
-        columns[name] = np.concatenate(parts) if isinstance(parts[0], np.ndarray) else pa.concat_arrays(parts)
-    return SimpleNamespace(**columns, sender=np.repeat(parcels["sender"].to_numpy(), list(map(len, parts))))
+def _rows(sender: int, mailings: Iterable[Parcels]) -> pa.Table:
+    batches = []
+    for mailing in mailings:
+        alike = (pa.repeat(value, len(mailing.shards)) for value in (mailing.kind, sender, int(mailing.size)))
+        batches.append(pa.record_batch([mailing.shards, *alike, *pack(mailing.columns, mailing.bounds)], _ARROW_SCHEMA))
+    return pa.Table.from_batches(batches, _ARROW_SCHEMA)
+
+
+def _contents(parcels: pa.Table) -> SimpleNamespace:
+    columns, row = unpack(parcels)
+    sender = parcels["sender"].to_numpy()[row]
+    return SimpleNamespace(**_by(sender, columns | {"sender": sender}))
+
+
+def _by(numbers: np.ndarray, columns: Columns) -> Columns:
+    if not np.any(numbers[1:] < numbers[:-1]):
+        return columns
+    order = ascending_order(numbers)
+    return {name: each[order] if isinstance(each, np.ndarray) else each.take(order) for name, each in columns.items()}

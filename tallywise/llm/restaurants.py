@@ -18,13 +18,14 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallywise.llm.parcels import Inbox, Parcel, deal, exchange, of_kind, shard_of
+from tallywise.llm.arrays import ascending_order, distinct
+from tallywise.llm.parcels import Inbox, Parcels, deal, exchange, of_kind, send, shard_of
 from tallywise.llm.seating import draw_tables
 from tallywise.plans.staging import settle
 
 ROOT = 0
 STEPS_PER_CHECKPOINT = 4
-_NOBODY = SimpleNamespace(shard=np.zeros(0, np.int64), gram=np.zeros(0, np.uint64))
+_NOBODY = SimpleNamespace(home=np.zeros(0, np.int64), gram=np.zeros(0, np.uint64))
 
 
 @dataclass(frozen=True)
@@ -44,73 +45,74 @@ class PitmanYor:
 
 
 def sample_seatings(grams: DataFrame, links: DataFrame, model: PitmanYor, shards: int, base: float) -> DataFrame:
-    """Parcels of kind `samples`: for each n-gram and sample its customers and tables, as a dish and as a restaurant.
+    """Each shard's samples, from its keys, counts and levels in `grams` and their contexts and parents in `links`.
 
-    `grams` has each shard's keys and counts, and `links` the level, context and parent of each key.
+    Predictions are linear in the tables of the longest n-grams, so `summed_tables` will do for those. For the shorter
+    ones, `seatings` has per sample the customers and tables as a dish, and as a restaurant.
     """
     opened = exchange(partial(_open, shards), grams, links)
-    fixed = settle(exchange(_register_listeners, grams, opened))
+    fixed = settle(exchange(partial(_register_listeners, model.order), grams, opened))
     messages = []
     steps = model.burn_in + model.samples + model.order
     for step in range(steps):
         sent = exchange(partial(_reseat, model, base, step), fixed, *messages)
         messages = [settle(sent) if (step + 1) % STEPS_PER_CHECKPOINT == 0 and step + 1 < steps else sent]
-    return settle(of_kind(messages[0], "samples"))
+    return settle(of_kind(messages[0], "summed_tables", "seatings"))
 
 
-def _open(shards: int, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _open(shards: int, shard: int, inbox: Inbox) -> Iterator[Parcels]:
     """Number the contexts and parents that this shard depends on, and ask their shards to keep it informed."""
     links = inbox["links"]
-    order = np.argsort(links.key)
-    keys, slots = np.unique(np.stack((links.context[order], links.parent[order])).view(np.uint64), return_inverse=True)
-    dishes = {"count": inbox["grams"].count, "level": links.level[order], "context": slots[0], "parent": slots[1]}
-    yield Parcel(shard, "dishes", dishes)
-    yield Parcel(shard, "slots", {"shard": shard_of(keys, shards)})
+    order = ascending_order(links.key)
+    keys, _, slots = distinct(np.concatenate((links.context[order], links.parent[order])).view(np.uint64))
+    context, parent = slots.reshape(2, -1)
+    yield send("dishes", shard, count=inbox["grams"].count, level=inbox["grams"].level, context=context, parent=parent)
+    yield send("slots", shard, home=shard_of(keys, shards))
     yield from deal("requests", shard_of(keys, shards), key=keys)
 
 
-def _register_listeners(shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _register_listeners(order: int, shard: int, inbox: Inbox) -> Iterator[Parcels]:
     for kind in ("dishes", "slots"):
-        yield Parcel(shard, kind, {name: column for name, column in vars(inbox[kind]).items() if name != "sender"})
+        yield send(kind, shard, **{name: column for name, column in vars(inbox[kind]).items() if name != "sender"})
     if requests := inbox.get("requests"):
-        places = np.searchsorted(inbox["grams"].key, requests.key).astype(np.uint64)
-        yield Parcel(shard, "listeners", {"shard": requests.sender, "gram": places})
+        places = np.searchsorted(inbox["grams"].key[inbox["grams"].level < order], requests.key).astype(np.uint64)
+        yield send("listeners", shard, home=requests.sender, gram=places)
 
 
-def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox) -> Iterator[Parcel]:
+def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox) -> Iterator[Parcels]:
     """One Gibbs step. Reports say how far counts fall short of occurrences, so n-grams without a state need none."""
     dishes, slots, listeners = inbox["dishes"], inbox["slots"], inbox.get("listeners", _NOBODY)
     random = np.random.default_rng([model.seed, step, shard])
-    figures = np.tile(dishes.count, (3, 1))
-    if "reports" in inbox:
-        for figure, shortfall in zip(figures, inbox["reports"].shortfalls.T):
-            np.subtract.at(figure, listeners.gram, shortfall)
-    customers, all_customers, all_tables = figures
-
-    news = inbox["news"].values.astype(np.float64) if step else np.ones((len(slots.shard), 3))
-    pull = news[dishes.context, 0] * news[dishes.parent, 2]
+    shorter = np.flatnonzero(dishes.level < model.order)
+    reported = inbox["reports"].shortfalls if "reports" in inbox else np.zeros((len(listeners.gram), 3))
+    missing = [np.bincount(listeners.gram.view(np.int64), column, len(shorter)) for column in reported.T]
+    customers = dishes.count.copy()
+    customers[shorter], all_customers, all_tables = customers[shorter] - np.array(missing, np.int64)
+
+    rates, shares, probabilities = inbox["news"].values.T.copy() if step else np.ones((3, len(slots.home)))
+    pull = rates[dishes.context] * probabilities[dishes.parent]
+    tables = draw_tables(customers, pull, model.discount, random)
     # News from the root takes a step per level. Until it arrives, tables grow as the prior expects.
-    tables = np.ceil(customers**model.discount).astype(np.int64)
-    informed = dishes.level <= step
-    tables[informed] = draw_tables(customers[informed], pull[informed], model.discount, random)
+    tables[dishes.level > step] = np.ceil(customers[dishes.level > step] ** model.discount)
+    tables[dishes.level == 0] = customers[dishes.level == 0] = dishes.count[dishes.level == 0]
 
-    is_dish = dishes.level > 0
     flows = ((dishes.parent, tables), (dishes.context, customers), (dishes.context, tables))
-    shortfalls = [np.bincount(slot, is_dish * (dishes.count - figure), len(slots.shard)) for slot, figure in flows]
-    yield from deal("reports", slots.shard, shortfalls=np.column_stack(shortfalls).astype(np.int64))
+    shortfalls = np.column_stack([np.bincount(slot, dishes.count - figure, len(slots.home)) for slot, figure in flows])
+    yield from deal("reports", slots.home, shortfalls=shortfalls.astype(np.min_scalar_type(int(shortfalls.max()))))
 
+    level, customers, own_tables = dishes.level[shorter].astype(int), customers[shorter], tables[shorter]
     rate = model.discount * random.gamma(model.strength / model.discount + all_tables)
-    share = (dishes.level < model.order - 1) / (model.strength + all_customers)
-    own_mass = random.gamma(np.maximum(customers - model.discount * tables, 0))
-    probability = np.where(is_dish, (own_mass + pull) * news[dishes.context, 1], base)
-    values = np.column_stack((rate, share, probability)).astype(np.float32)
-    yield from deal("news", listeners.shard, values=values[listeners.gram])
-
-    # A level's customers are the tables of the level above one step earlier, so a sample is read off diagonally.
-    number = step - model.burn_in - model.order + dishes.level
-    taken = np.flatnonzero((number >= 0) & (number < model.samples))
-    seating = np.column_stack((customers, tables, all_customers, all_tables))
-    samples = {"gram": taken.astype(np.uint64), "level": dishes.level[taken], "number": number[taken], "seating": seating[taken]}
-    if earlier := inbox.get("samples"):
-        samples = {name: np.concatenate((getattr(earlier, name), column)) for name, column in samples.items()}
-    yield Parcel(shard, "samples", samples)
+    share = (level < model.order - 1) / (model.strength + all_customers)
+    mass = random.gamma(customers - model.discount * own_tables) + pull[shorter]
+    values = np.column_stack((rate, share, np.where(level, mass * shares[dishes.context[shorter]], base)))
+    yield from deal("news", listeners.home, values=values.astype(np.float32).take(listeners.gram.view(np.int64), 0))
+
+    if (done := step - model.burn_in) >= 0:
+        # A level's customers are the tables of the level above one step earlier, so a sample is read off diagonally.
+        summed = inbox["summed_tables"].tables if done else 0
+        yield send("summed_tables", shard, tables=summed + tables * (dishes.level == model.order) * (done < model.samples))
+        seatings = inbox["seatings"].seating if done else np.zeros((len(shorter), model.samples, 4), np.int64)
+        number = done - model.order + level
+        taken = np.flatnonzero((number >= 0) & (number < model.samples))
+        seatings[taken, number[taken]] = np.column_stack((customers, own_tables, all_customers, all_tables))[taken]
+        yield send("seatings", shard, seating=seatings)

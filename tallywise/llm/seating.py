@@ -9,7 +9,7 @@ S(c, t) is the total weight of those seatings (Teh 2006).
 import numpy as np
 
 TABULATED = 512
-_CELLS_AT_ONCE = 1 << 19
+_CELLS_AT_ONCE = 1 << 17
 
 
 def log_stirling(discount: float, most: int) -> np.ndarray:
@@ -31,16 +31,17 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
     bell-shaped, it is replaced by the binomial with its saddle-point mean and variance.
     """
     pull = np.maximum(pull, np.finfo(np.float32).tiny)
-    tables = np.minimum(customers, 1)
-    stirling = log_stirling(discount, TABULATED)
-    for width in 2 ** np.arange(1, TABULATED.bit_length()):
-        alike = np.flatnonzero((customers > width // 2) & (customers <= width))
+    tables, log_pull = np.minimum(customers, 1), np.log(pull, dtype=np.float32)
+    stirling = log_stirling(discount, TABULATED).T[1:].astype(np.float32, order="C")
+    waiting = np.flatnonzero(customers > 1)
+    for width in np.unique(np.geomspace(2, TABULATED, 17).round().astype(int)):
+        fits = customers[waiting] <= width
+        alike, waiting = waiting[fits], waiting[~fits]
         for dishes in np.array_split(alike, len(alike) * width // _CELLS_AT_ONCE + 1):
-            odds = stirling[customers[dishes], 1 : width + 1].T + np.outer(np.arange(width), np.log(pull[dishes]))
-            summed = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
-            tables[dishes] = 1 + (summed < random.random(len(dishes)) * summed[-1]).sum(axis=0)
-    large = customers > TABULATED
-    tables[large] = _draw_many(customers[large], pull[large], discount, random)
+            odds = stirling[:width].take(customers[dishes], 1) + np.outer(np.arange(width, dtype="f4"), log_pull[dishes])
+            summed = np.tri(width, dtype="f4") @ np.exp(np.maximum(odds - odds.max(axis=0), -60))
+            tables[dishes] = 1 + (summed < random.random(len(dishes), np.float32) * summed[-1]).sum(axis=0)
+    tables[waiting] = _draw_many(customers[waiting], pull[waiting], discount, random)
     return tables
 
 
@@ -53,5 +54,5 @@ def _draw_many(customers: np.ndarray, pull: np.ndarray, discount: float, random:
         log_odds += np.where(elsewhere + (1 - discount) * odds < customers - 1, step, -step)
     mean = -pull / discount * np.expm1(-discount * np.log1p(odds))
     spread = elsewhere * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
-    trials = np.clip(np.ceil((mean / elsewhere) ** 2 * spread), 1, customers - 1).astype(np.int64)
-    return 1 + random.binomial(trials, np.minimum(mean / trials, 1))
+    trials = np.clip(np.ceil((mean / elsewhere) ** 2 * spread), 1, 2**50).astype(np.int64)
+    return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)

@@ -9,8 +9,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallywise.llm.arrays import changes, grouped
-from tallywise.llm.parcels import TEXTS, Inbox, Parcel, Sizing, deal, deliver, exchange, from_blocks, shard_of, text_blocks
+from tallywise.llm.arrays import ascending_order, changes, distinct, grouped
+from tallywise.llm.parcels import TEXTS, Inbox, Parcels, Sizing, deal, deliver, exchange, from_blocks, shard_of, text_blocks
 from tallywise.llm.tables import keyed_texts
 from tallywise.llm.words import shingle_hashes, split_words
 from tallywise.plans.staging import settle
@@ -36,15 +36,15 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, sizing: Sizing)
     # Shortened hashes are counted. A collision makes a shingle look commoner, and any order finds all links.
     shift = np.uint64(max(64 - HASH_BITS, 58 - math.ceil(math.log2(shards * sizing.shard_bytes))))
 
-    def count_in_block(block: SimpleNamespace) -> Iterator[Parcel]:
+    def count_in_block(block: SimpleNamespace) -> Iterator[Parcels]:
         keys = _distinct_shingles(block.text, width)[1] >> shift
         starts = np.flatnonzero(changes(keys))
         counts = np.diff(starts, append=len(keys))
         return deal("counts", shard_of(keys[starts] << shift, shards), key=keys[starts], count=counts)
 
-    def classify(_: int, inbox: Inbox) -> Iterator[Parcel]:
+    def classify(_: int, inbox: Inbox) -> Iterator[Parcels]:
         asked = inbox["counts"]
-        _, which = np.unique(asked.key, return_inverse=True)
+        *_, which = distinct(asked.key)
         rarity = np.minimum(2 * np.log2(np.bincount(which, asked.count)), 63).astype(np.uint8)
         return deal("rarities", asked.sender, rarity=rarity[which])
 
@@ -60,7 +60,7 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, sizing: Sizing)
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each distinct shingle of each text, by hash."""
     text, hashes = shingle_hashes(split_words(texts), width)
-    order = np.argsort(hashes >> 64 - HASH_BITS, kind="stable")
+    order = ascending_order(hashes >> 64 - HASH_BITS)
     text, hashes = text[order], hashes[order]
     first = changes(hashes >> 64 - HASH_BITS) | changes(text)
     return text[first], hashes[first]
@@ -73,7 +73,7 @@ def _describe(number: int, block: SimpleNamespace, text: np.ndarray, shingles: n
     sizes, private = np.bincount(text, minlength=count), np.bincount(text[is_private], minlength=count)
     may_link = (sizes > 0) & (100 * (sizes - private) >= percent * sizes)
     kept = np.flatnonzero(may_link[text] & ~is_private)
-    kept = kept[np.lexsort((shingles[kept], text[kept]))]
+    kept = kept[ascending_order(text[kept] << 6 | shingles[kept] >> HASH_BITS)]
     text, shingles = text[kept], shingles[kept]
     shared = grouped(shingles, text, count)
     digests = [None] * count

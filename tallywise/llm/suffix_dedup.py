@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import bounds_of, grouped, merge_spans
+from tallywise.llm.arrays import ascending_order, bounds_of, grouped, merge_spans
 from tallywise.llm.parcels import (
     TEXTS,
     Inbox,
-    Parcel,
+    Parcels,
     Sizing,
     deal,
     deliver,
@@ -30,6 +30,7 @@ from tallywise.llm.parcels import (
     from_blocks,
     of_kind,
     open_blocks,
+    send,
     text_blocks,
 )
 from tallywise.llm.suffix_runs import Runs, Shape, anchored_runs, find_repeats
@@ -96,23 +97,23 @@ def _splitters(pending: DataFrame, read: RunReader, shape: Shape, spacing: int)
     return np.sort(np.array([bytes(row.token) for row in chosen.collect()], f"S{shape.token_bytes}"))
 
 
-def _route(read: RunReader, shape: Shape, splitters: Broadcast, columns: SimpleNamespace) -> Iterator[Parcel]:
+def _route(read: RunReader, shape: Shape, splitters: Broadcast, columns: SimpleNamespace) -> Iterator[Parcels]:
     for runs in read(columns):
         tokens = runs.tokens(shape)
         lowest, highest = (np.searchsorted(splitters.value, tokens, side) for side in ("left", "right"))
         buckets = lowest + runs.lots(-1) % (highest - lowest + 1)
-        order = np.argsort(buckets, kind="stable")
+        order = ascending_order(buckets)
         yield from deal("runs", buckets[order], on_boundary=(highest > lowest)[order], **runs[order].columns(shape.length))
 
 
-def _sort_bucket(shape: Shape, bucket: int, inbox: Inbox) -> Iterator[Parcel]:
+def _sort_bucket(shape: Shape, bucket: int, inbox: Inbox) -> Iterator[Parcels]:
     on_boundary = inbox["runs"].on_boundary
     runs = Runs.received(inbox.pop("runs"), shape.length)
     repeats, is_first = find_repeats(runs, shape)
     starts = repeats.position - repeats.far
     yield from deal("spans", repeats.block, start=starts, size=repeats.far - repeats.near + shape.length)
     if (passed_on := on_boundary & is_first).any():
-        yield Parcel(bucket, "boundary", runs[passed_on].halved(shape).columns(shape.length))
+        yield send("boundary", bucket, **runs[passed_on].halved(shape).columns(shape.length))
 
 
 def _cut(inbox: Inbox) -> pa.Table:
