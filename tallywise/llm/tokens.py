@@ -1,9 +1,11 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +21,14 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 SLICE_BYTES = 2 << 20
 REMEMBERED_WORDS = 300_000
-WORDS_PER_CALL = 256
 
-# All bytes but those with which a Unicode white-space character can start in UTF-8.
-_NEVER_SPACE = byte_class(rb"[^\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]")
+# All bytes but those with which a special token, or a white-space character in UTF-8, can start.
+_STARTS_TEXT = byte_class(rb"[^<\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]")
+_LETTERS = byte_class(rb"[A-Za-z]")
+_STOPS = byte_class(rb"[.,]")
+# Byte-level BPE spells a visible Latin-1 byte as itself, and the others in order from U+0100.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256))
 
 
 def token_pieces(
@@ -65,15 +71,11 @@ def token_pieces(
 class WordwiseEncoder:
     """Gives the tokenizer's own ids, but hands it each distinct word only once.
 
-    Byte-level BPE never merges across the place before a space that leads a word, so texts can be cut there.
+    Byte-level BPE first splits a text into units and never merges across them, so texts can be cut between units.
     """
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.words = pa.array([], pa.large_binary())
         self.ids = np.zeros(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
@@ -81,7 +83,7 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds."""
         data, text_bounds = flatten(texts)
-        is_cut = _word_starts(data)
+        is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = unflatten(data, cuts).dictionary_encode()
@@ -105,22 +107,33 @@ class WordwiseEncoder:
         return entries
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words go to the tokenizer in long strings; the byte lengths of the tokens tell where each ends."""
+        """A run of Latin letters is one unit to the tokenizer, so it goes straight to its model."""
         data, bounds = flatten(words)
-        opens = ~_word_starts(data)[bounds]
-        opens[:-1] |= np.diff(bounds) < 2
-        opens[::WORDS_PER_CALL] = True
-        strings = unflatten(data, bounds[opens]).cast(pa.large_string()).to_pylist()
-        encodings = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in strings)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-        return ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
-
-
-def _word_starts(data: bytes) -> np.ndarray:
-    """For each place up to the end, whether a space stands there and no white space follows it."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & marks(data, _NEVER_SPACE)[1:]
-    return starts
+        printable = codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)[0]
+        are_plain = pc.match_substring_regex(words.cast(pa.large_string()), "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_pylist()
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
+        ids, ends = [], [0]
+        for (start, end), is_plain in zip(pairwise(bounds.tolist()), are_plain):
+            if is_plain:
+                ids += [token.id for token in merge(printable[start:end])]
+            else:
+                ids += encode(data[start:end].decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
+
+def _safe_cuts(data: bytes) -> np.ndarray:
+    """For each place up to the end, whether it is sure to lie between two of the tokenizer's units.
+
+    That is so before the last space or line break ahead of other text, after such a line break, and between an ASCII
+    letter and a stop.
+    """
+    codes, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+    ahead_of_text = marks(data, _STARTS_TEXT)[1:]
+    breaks = (codes[:-1] == ord("\n")) & ahead_of_text
+    cuts[:-2] = breaks | (codes[:-1] == ord(" ")) & ahead_of_text
+    cuts[1:-1] |= breaks | marks(data, _LETTERS)[:-1] & marks(data, _STOPS)[1:]
+    return cuts
 
 
 def _require_byte_level(definition: dict) -> None:
@@ -128,7 +141,7 @@ def _require_byte_level(definition: dict) -> None:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = splitter.get("add_prefix_space") or any(definition[step] for step in ("normalizer", "truncation"))
     plain_specials = all(
-        token["content"].isascii() and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
+        re.fullmatch(r"<[^\s.,]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
         for token in definition["added_tokens"]
     )
     if not splits_words or alters_text or definition["padding"] or not plain_specials:
