@@ -19,7 +19,7 @@ CAPTURES = """file string, position long, problem string, version int, record_id
 
 # A header line by version. Version 2 adds the result code, checksum, redirect, offset and file name.
 # Old crawlers left spaces in URLs and content types, so the other fields anchor the match.
-_LEAD = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<content_type>.*)"
+_LEAD = rb"(?P<url>.+?) (?P<ip>\S+) (?P<date>\d{8}(?:\d\d){0,3}) (?P<content_type>.*?)"
 HEADER_LINES = {
     1: re.compile(_LEAD + rb" (?P<length>\d{1,10})\r?\n"),
     2: re.compile(_LEAD + rb" (?:\d+|-) \S+ \S+ (?:\d+|-) \S+ (?P<length>\d{1,10})\r?\n"),

@@ -1,9 +1,9 @@
 """Reading and writing web archive files through Spark, so that any Hadoop file system will do."""
 
-import gzip
 import io
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -29,9 +29,8 @@ def read_archives(
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                if stream.peek(2).startswith(GZIP_MAGIC):
-                    stream = gzip.GzipFile(fileobj=stream)
+                data = memoryview(content.as_buffer())
+                stream = io.BufferedReader(_Members(data) if bytes(data[:2]) == GZIP_MAGIC else io.BytesIO(data), 1 << 16)
                 for records in _batches(parse(name, stream), lambda record: len(record.get("payload") or b"") + 512):
                     yield pa.RecordBatch.from_pylist(records, columns)
 
@@ -49,8 +48,7 @@ def write_archives(
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (row for batch in batches for start in range(0, len(batch), 64) for row in batch[start:][:64].to_pylist())
-        for members in _batches((zlib.compress(record, level, 31) for record in render(records)), len):
+        for members in _batches((zlib.compress(record, level, 31) for record in render(_rows(batches))), len):
             if members[-1][-1]:
                 members.append(zlib.compress(b"", level, 31))
             yield pa.record_batch({"value": [b"".join(members)[:-1]]})
@@ -59,6 +57,40 @@ def write_archives(
     change_suffix(rows.sparkSession, folder, ".txt", suffix)
 
 
+class _Members(io.RawIOBase):
+    """Unpacks consecutive gzip members. `gzip.GzipFile` takes longer over a small member's header than over its data."""
+
+    def __init__(self, data: memoryview):
+        self.data = data
+        self.member = None
+        self.unpacked = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self.unpacked
+
+    def readinto(self, buffer: memoryview) -> int:
+        found = b""
+        while not found and (self.member or self.data):
+            member, fed = self.member or zlib.decompressobj(31), self.data[:8192]
+            found = member.decompress(fed, len(buffer))
+            if not (found or fed):
+                raise EOFError("the file ends inside a gzip member")
+            self.data = self.data[len(fed) - len(member.unused_data if member.eof else member.unconsumed_tail) :]
+            self.member = None if member.eof else member
+        buffer[: len(found)] = found
+        self.unpacked += len(found)
+        return len(found)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for part in (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256)):
+        columns = (c.to_pylist() if pa.types.is_primitive(c.type) else c.to_numpy(False) for c in part.columns)
+        yield from map(dict, map(partial(zip, part.schema.names), zip(*columns)))
+
+
 def _batches[Item](items: Iterable[Item], size_of: Callable[[Item], int]) -> Iterator[list[Item]]:
     batch, size = [], 0
     for item in items:
