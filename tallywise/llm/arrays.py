@@ -29,32 +29,38 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
-def ascending_order(keys: np.ndarray) -> np.ndarray:
-    """The stable order of non-negative integers.
+def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative integers in ascending order, and their former places. Equal keys keep their order.
 
     Sorting values is several times faster than sorting places, so the places ride in the low bits of the values.
     """
-    place_bits = len(keys).bit_length()
-    spread = (keys - keys.min(initial=keys.max(initial=0))).astype(np.uint64, copy=False)
-    lost_bits = max(0, int(spread.max(initial=0)).bit_length() + place_bits - 64)
-    spread >>= lost_bits
-    spread <<= place_bits
-    spread |= np.arange(len(keys), dtype=np.uint64)
-    spread.sort()
-    order = (spread & np.uint64((1 << place_bits) - 1)).view(np.int64)
-    if lost_bits and np.any((nearly := keys[order])[1:] < nearly[:-1]):
-        return order[np.argsort(nearly, kind="stable")]
-    return order
+    place_bits, highest = len(keys).bit_length(), keys.max(initial=0)
+    lowest = keys.min(initial=highest)
+    packed = (keys - lowest).astype(np.uint64, copy=False)
+    packed >>= max(0, int(highest - lowest).bit_length() + place_bits - 64)
+    packed <<= place_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << place_bits) - 1)
+    ordered = keys.take(order := packed.view(np.int64))
+    if np.any(ordered[1:] < ordered[:-1]):
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    return ascending(keys)[1]
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in ascending order, the first place of each, and for each place which of them it holds."""
-    order = ascending_order(keys)
-    opens = changes(ordered := keys[order])
+    ordered, order = ascending(keys)
+    opens = changes(ordered)
     which = np.empty(len(keys), np.int32)
     which[order] = np.cumsum(opens, dtype=np.int32) - 1
     starts = np.flatnonzero(opens)
-    return ordered[starts], order[starts], which.astype(np.intp)
+    return ordered.take(starts), order.take(starts), which.astype(np.intp)
 
 
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -36,12 +36,14 @@ from tallywise.llm.restaurants import ROOT, PitmanYor, sample_seatings
 from tallywise.llm.words import extend_hashes, split_words
 from tallywise.plans.staging import settle
 
+# Only repeated n-grams stay in a shard after counting, and every Gibbs step has a cost per shard.
+SIZING = Sizing(shard_bytes=16 << 20)
 _END = ROOT + 1
 _SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def score_texts(
-    documents: DataFrame, trains: Column | None = None, model: PitmanYor = PitmanYor(), sizing: Sizing = Sizing()
+    documents: DataFrame, trains: Column | None = None, model: PitmanYor = PitmanYor(), sizing: Sizing = SIZING
 ) -> DataFrame:
     """Learn from the rows where `trains` is true, by default all, and score every row.
 
@@ -100,7 +102,9 @@ def _levels(block: SimpleNamespace, order: int) -> list[Level]:
         stand_ins, hashes = scramble(~hashes[too_early]), extend_hashes(np.roll(hashes, 1), words)
         hashes[too_early] = stand_ins
         keys, first, ending = distinct(hashes)
-        levels.append(Level(keys, levels[-1].ending[first - 1], levels[-1].ending[first], ending))
+        below = levels[-1].ending
+        both = (np.roll(below, 1) << 32 | below).take(first)
+        levels.append(Level(keys, both >> 32, both & 0xFFFFFFFF, ending))
         levels[-1].context[ending[too_early]] = -1
     return levels
 
@@ -156,24 +160,27 @@ def _score(model: PitmanYor, vocabulary: int, inbox: Inbox) -> pa.Table:
     seated = totals.level[((totals.count > 1) | (totals.level == 0)) & (totals.level < model.order)]
 
     def seating(length: int) -> np.ndarray:
-        """The four figures by n-gram and sample, with an empty restaurant at the end."""
-        figures = np.append(counts[length], 0.0).repeat(4 * model.samples).reshape(-1, model.samples, 4)
-        figures[:-1][_has_state(levels[length].keys, counts[length])] = inbox["seatings"].seating[seated == length]
-        return figures.transpose(2, 0, 1)
+        """The four figures by sample and n-gram, with an empty restaurant at the end."""
+        figures = np.tile(np.append(counts[length], 0.0), (4, model.samples, 1))
+        sampled = np.flatnonzero(_has_state(levels[length].keys, counts[length]))
+        figures[:, :, sampled] = inbox["seatings"].seating[seated == length].T
+        return figures
 
-    chances, restaurants = np.full((1, model.samples), 1 / (vocabulary + 1)), seating(0)[2:]
+    chances, restaurants = np.full((model.samples, 1), 1 / (vocabulary + 1)), seating(0)[2:]
     for length, level in enumerate(levels[1:], 1):
         share = 1 / (model.strength + restaurants[0])
         passed_on = share * (model.strength + model.discount * restaurants[1])
         if length < model.order:
             customers, tables, *restaurants = seating(length)
-            own = (customers - model.discount * tables)[:-1] * share.take(level.context, 0)
+            own = (customers - model.discount * tables)[:, :-1] * share.take(level.context, 1)
         else:
             tables = counts[length].astype(np.float64)
             if "summed_tables" in inbox:
                 tables[tables > 1] = inbox["summed_tables"].tables / model.samples
-            own = ((counts[length] - model.discount * tables) * share[:, 0].copy()[level.context])[:, None]
-        chances = chances.take(level.parent, 0) * passed_on.take(level.context, 0) + own
+            own = (counts[length] - model.discount * tables) * share[0].take(level.context)
+        chances = chances.take(level.parent, 1)
+        chances *= passed_on.take(level.context, 1)
+        chances += own
 
     def per_text(values: np.ndarray, level: Level) -> np.ndarray:
         return np.add.reduceat(values[level.ending], bounds_of(block.lengths)[:-1])
@@ -185,6 +192,6 @@ def _score(model: PitmanYor, vocabulary: int, inbox: Inbox) -> pa.Table:
             "n_known": per_text(counts[1] > 0, levels[1]),
             "train_tokens": counts[0].repeat(len(block.lengths)),
             "base_score": per_text(np.log10((counts[1] + 0.5) / (counts[0] + 0.5 * (vocabulary + 1))), levels[1]),
-            "score": per_text(np.log10(sum(chances.T) / model.samples), levels[-1]),
+            "score": per_text(np.log10(chances.mean(axis=0)), levels[-1]),
         }
     )

@@ -46,31 +46,32 @@ def pack(columns: Columns, bounds: np.ndarray) -> list[pa.Array]:
     return [pa.repeat("", len(numbers)), pa.array(numbers), pa.array(texts)]
 
 
-def unpack(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
-    """The joined columns of parcels of one kind, and for each entry the row that it came from."""
+def unpack(parcels: pa.Table, tags: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """The joined columns of parcels of one kind, and for each entry the tag of the row that it came from."""
     decompressor = zstandard.ZstdDecompressor()
-    parts, texts, origins = [], [], []
+    parts, texts, origins, counts = [], [], [], []
     for layout in parcels["layout"].unique().to_pylist():
         rows = np.flatnonzero(pc.equal(parcels["layout"], layout))
+        origins.append(rows)
         if layout:
             data, bounds = flatten(parcels["numbers"].take(rows).combine_chunks())
             records = np.frombuffer(data, ast.literal_eval(layout))
             parts.append({name: records[name] for name in records.dtype.names})
             texts.append(flatten(parcels["text"].take(rows).combine_chunks())[0])
-            origins.append(rows.repeat(np.diff(bounds) // records.itemsize))
+            counts.append(np.diff(bounds) // records.itemsize)
             continue
         for row in rows.tolist():
             stored = pickle.loads(parcels["numbers"][row].as_buffer())
             parts.append({name: _restored(column, decompressor) for name, column in stored.items()})
             texts.append(decompressor.decompress(parcels["text"][row].as_buffer()))
-            origins.append(np.full(max(map(len, parts[-1].values()), default=0), row, np.int32))
+            counts.append([max(map(len, parts[-1].values()), default=0)])
     columns = {}
     for name, first in list(parts[0].items()):
         join = np.concatenate if isinstance(first, np.ndarray) else pa.concat_arrays
         columns[name] = join([part.pop(name) for part in parts])
     if "text" in columns:
         columns["text"] = unflatten(b"".join(texts), bounds_of(columns["text"]))
-    return columns, np.concatenate(origins)
+    return columns, tags[np.concatenate(origins)].repeat(np.concatenate(counts))
 
 
 def _compressed(column: np.ndarray | pa.Array, compressor: zstandard.ZstdCompressor) -> tuple | pa.Array:
@@ -82,7 +83,7 @@ def _compressed(column: np.ndarray | pa.Array, compressor: zstandard.ZstdCompres
     if column.dtype == np.uint64:
         values[1:] -= column[:-1]
     planes = values.view(np.uint8).reshape(len(column), values.itemsize * math.prod(column.shape[1:])).T
-    chunks = [compressor.compress(np.ascontiguousarray(chunk)) for chunk in (planes if len(column) >= 2048 else [planes])]
+    chunks = [compressor.compress(plane) if np.count_nonzero(plane) else None for plane in planes.copy()]
     return column.dtype.char, values.dtype.char, column.shape, chunks
 
 
@@ -90,7 +91,9 @@ def _restored(column: tuple | pa.Array, decompressor: zstandard.ZstdDecompressor
     if not isinstance(column, tuple):
         return column
     kind, stored, shape, chunks = column
-    planes = np.frombuffer(b"".join(map(decompressor.decompress, chunks)), np.uint8)
-    planes = planes.reshape(np.dtype(stored).itemsize * math.prod(shape[1:]), shape[0])
-    values = planes.T.copy().reshape(-1).view(stored).reshape(shape).astype(kind, copy=False)
+    planes = np.zeros((shape[0], len(chunks)), np.uint8)
+    for rank, chunk in enumerate(chunks):
+        if chunk:
+            planes[:, rank] = np.frombuffer(decompressor.decompress(chunk), np.uint8)
+    values = planes.reshape(-1).view(stored).reshape(shape).astype(kind, copy=False)
     return values.cumsum() if values.dtype == np.uint64 else values

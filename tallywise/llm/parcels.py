@@ -145,8 +145,7 @@ def _rows(sender: int, mailings: Iterable[Parcels]) -> pa.Table:
 
 
 def _contents(parcels: pa.Table) -> SimpleNamespace:
-    columns, row = unpack(parcels)
-    sender = parcels["sender"].to_numpy()[row]
+    columns, sender = unpack(parcels, parcels["sender"].to_numpy())
     return SimpleNamespace(**_by(sender, columns | {"sender": sender}))
 
 

@@ -24,7 +24,7 @@ from tallywise.llm.seating import draw_tables
 from tallywise.plans.staging import settle
 
 ROOT = 0
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 6
 _NOBODY = SimpleNamespace(home=np.zeros(0, np.int64), gram=np.zeros(0, np.uint64))
 
 

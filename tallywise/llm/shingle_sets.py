@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallywise.llm.arrays import ascending_order, changes, distinct, grouped
+from tallywise.llm.arrays import ascending, ascending_order, changes, distinct, grouped
 from tallywise.llm.parcels import TEXTS, Inbox, Parcels, Sizing, deal, deliver, exchange, from_blocks, shard_of, text_blocks
 from tallywise.llm.tables import keyed_texts
 from tallywise.llm.words import shingle_hashes, split_words
@@ -60,10 +60,9 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, sizing: Sizing)
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of each distinct shingle of each text, by hash."""
     text, hashes = shingle_hashes(split_words(texts), width)
-    order = ascending_order(hashes >> 64 - HASH_BITS)
-    text, hashes = text[order], hashes[order]
-    first = changes(hashes >> 64 - HASH_BITS) | changes(text)
-    return text[first], hashes[first]
+    hashes, order = ascending(hashes >> 64 - HASH_BITS << 64 - HASH_BITS)
+    first = changes(hashes) | changes(text := text.astype(np.uint16).take(order))
+    return text[first].astype(np.intp), hashes[first]
 
 
 def _describe(number: int, block: SimpleNamespace, text: np.ndarray, shingles: np.ndarray, percent: int) -> pa.Table:
