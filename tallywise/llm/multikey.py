@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallywise.llm.arrays import bounds_of, owners, ranges
+from tallywise.llm.arrays import bounds_of, ranges
 
 
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
@@ -12,19 +12,19 @@ def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
     deeper, so a shared prefix is never compared twice. All open parts are split in the same pass.
     """
     padded = np.pad(strings, ((0, 0), (0, -strings.shape[1] % 8)))
-    keys = np.ascontiguousarray(padded).view(">u8")
-    order = np.arange(len(keys))
-    starts, sizes, depths = np.array([[0], [len(keys)], [0]])
+    keys = np.ascontiguousarray(padded).view(">u8").T.astype(np.uint64, order="C")
+    order = np.arange(len(strings))
+    starts, sizes, depths = np.array([[0], [len(strings)], [0]])
     random = np.random.default_rng(0)
-    while (unsorted := (sizes > 1) & (depths < keys.shape[1])).any():
+    while (unsorted := (sizes > 1) & (depths < len(keys))).any():
         starts, sizes, depths = starts[unsorted], sizes[unsorted], depths[unsorted]
-        part, members = owners(sizes), order[ranges(starts, sizes)]
-        values = keys[members, depths[part]].astype(np.uint64)
-        pivots = values[bounds_of(sizes)[:-1] + random.integers(sizes)][part]
+        firsts, members = bounds_of(sizes)[:-1], order[ranges(starts, sizes)]
+        values = keys.take((depths * len(strings)).repeat(sizes) + members)
+        pivots = values[firsts + random.integers(sizes)].repeat(sizes)
         splits = []
         for side, deeper in ((values < pivots, 0), (values == pivots, 1), (values > pivots, 0)):
-            counts = np.bincount(part[side], minlength=len(sizes))
-            order[ranges(starts, counts)] = members[side]
+            counts = np.add.reduceat(side, firsts)
+            order[ranges(starts, counts)] = members.compress(side)
             splits.append((starts, counts, depths + deeper))
             starts = starts + counts
         starts, sizes, depths = np.concatenate(splits, axis=1)

@@ -129,9 +129,9 @@ def find_repeats(runs: Runs, shape: Shape) -> tuple[Runs, np.ndarray]:
         present = np.flatnonzero((rivals.near <= distance) & (distance <= rivals.far))
         if not len(present):
             continue
-        after = np.cumsum(shared_after < shape.length - distance)[present]
-        before = np.cumsum(shared_before < distance)[rank_before[present]]
-        classes = after * (len(members) + 1) + before
+        after = np.cumsum(shared_after < shape.length - distance, dtype=np.int32)[present]
+        before = np.cumsum(shared_before < distance, dtype=np.int32)[rank_before[present]]
+        classes = after.astype(np.int64) << 32 | before
         by_class = np.argsort(classes, kind="stable")
         present, opens = present[by_class], changes(classes[by_class])
         is_first[members[present[opens]]] = True
