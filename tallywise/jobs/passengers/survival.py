@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.jobs.passengers.features import PassengerFeatures, engineer_features
-from tallywise.operators.census import take_census
-from tallywise.operators.encoding import FeatureLayout
-from tallywise.operators.profile import MAX_CATEGORY_LEVELS
+from tallywise.operators.encoding import FeatureLayout, label_encode
 from tallywise.operators.sampling import with_holdout
 from tallywise.plans.bounded import with_totals
 from tallywise.plans.staging import materialise
@@ -58,14 +56,14 @@ def survival_feature_importance(spark: SparkSession, source: Source, *, trees: i
 
 
 def _forest(trees: int) -> Forest:
-    """Survival is noisy, so nodes of a few passengers are not split further."""
-    return Forest(trees, min_split=20)
+    """Survival is noisy, so the trees are kept shallow. That also fixes the model's size, whatever the table's."""
+    return Forest(trees, max_depth=8, min_split=20)
 
 
 def _raw_features(passengers: DataFrame) -> PassengerFeatures:
-    complete = passengers.dropna()
-    census = take_census(complete, RAW_CATEGORIES, MAX_CATEGORY_LEVELS)
-    return PassengerFeatures(complete, FeatureLayout.one_hot(RAW_NUMBERS, census))
+    """Text is coded as numbers, which works for any number of levels."""
+    coded = label_encode(passengers.dropna(), RAW_CATEGORIES)
+    return PassengerFeatures(coded, FeatureLayout([*RAW_NUMBERS, *RAW_CATEGORIES], {}))
 
 
 def _examples(features: PassengerFeatures) -> DataFrame:

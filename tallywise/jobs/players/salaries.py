@@ -22,6 +22,7 @@ STATISTICS = PLAYERS.without("player_id", "salary", *LEAGUES).columns
 COMPONENTS = ("pc1", "pc2", "pc3")
 FEATURES = (*COMPONENTS, *LEAGUES)
 FOLDS = 5
+TREE_BINS = 2048
 
 
 def salary_examples(players: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def player_tree_search(
     schema = "max_depth int, min_split int, cv_r2 double, cv_rmse double, is_best boolean"
     if folds.smallest_stratum < MIN_VALIDATION_ROWS:
         return local_table(spark, [], schema)
-    trainer = TreeTrainer(examples.withColumn("fold", folds.number(FOLDS)), len(FEATURES), exact_cuts=True)
+    trainer = TreeTrainer(examples.withColumn("fold", folds.number(FOLDS)), len(FEATURES), TREE_BINS)
     grid = [Forest.single_tree(*setting) for setting in product(max_depths, min_splits)]
     scores = trainer.cross_validate(grid, "salary", "fold", FOLDS)
     best = best_learner(grid, scores)

@@ -1,8 +1,9 @@
-"""Regression trees, forests and boosting for large tables and large grids.
+"""Regression trees, forests and boosting, each fitted as one model on all training rows.
 
-MLlib runs one Spark job per level of every tree, keeps the whole model in one process and cannot
-limit the rows that a node needs to split. Here the first few splits cut the table into regions of
-bounded size, one shuffle takes every row to its region, and each region finishes its part of the
-trees in a task (after Panda et al. 2009, and Gieseke and Igel 2018). The fitted trees stay in a
-DataFrame. A 0/1 label gives a classifier: its squared error is the Gini impurity.
+Rows stay where they are. A pass over them adds up the split histograms of every open node, of all trees and folds
+at once, and the trees then grow by a level (Panda et al. 2009). MLlib works alike, but one model and one boosting
+round at a time, and it cannot limit the rows that a node needs to split. Labels are summed as integers, and random
+draws are hashes of row ids and node paths, so no result depends on the order or partitioning of the rows.
+
+A 0/1 label gives a classifier: its squared error is the Gini impurity.
 """

@@ -1,0 +1,84 @@
+"""The predictions of a forest, and of all its prefixes and prunings, from one walk down each tree."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallywise.functions.sqltext import array_of
+from tallywise.plans.blocks import as_lists
+from tallywise.plans.skew import apply_to_tiles
+from tallywise.plans.staging import materialise
+from tallywise.trees.examples import bin_matrix
+from tallywise.trees.growth import by_group
+from tallywise.trees.learners import Forest
+from tallywise.trees.nodes import Nodes
+
+VISITS_AT_ONCE = 1 << 20
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Fitted trees: `roots[model]` are nodes of `top`, and a node with a group goes on in that row of `subtrees`."""
+
+    top: Nodes
+    roots: np.ndarray
+    groups: np.ndarray
+    subtrees: DataFrame | None = None
+
+    def sums(self, rows: DataFrame, views: Sequence[Forest]) -> DataFrame:
+        """For rows with a unique `id`, `bins` and the `model` to ask: `id` and per view the `sums` of its trees.
+
+        A prediction is the root's value plus the change at each step down. A view counts the steps of its first trees,
+        from the nodes that it would have split.
+        """
+        top, roots, groups = self.top, self.roots, self.groups
+        limits = np.array([(view.trees, view.depth_limit, 1 - view.min_split) for view in views]).T
+        edges = [np.unique(limit) for limit in limits]
+        shape = [len(edge) + 1 for edge in edges]
+
+        def add_steps(nodes: Nodes, bins: np.ndarray, row: np.ndarray, tree: np.ndarray, at: np.ndarray) -> np.ndarray:
+            totals = np.zeros((len(bins), *shape), np.int64)
+            first = (row * shape[0] + np.searchsorted(edges[0], tree, "right")) * shape[1] * shape[2]
+            kinds = edges[1].searchsorted(nodes.depth, "right") * shape[2] + edges[2].searchsorted(-nodes.rows, "right")
+            for moving, parents, children in nodes.walk(bins, row, at):
+                np.add.at(totals.ravel(), first[moving] + kinds[parents], nodes.value[children] - nodes.value[parents])
+            return totals.cumsum(1).cumsum(2).cumsum(3)[:, *map(np.searchsorted, edges, limits)]
+
+        def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            size = VISITS_AT_ONCE // roots.shape[1] + 1
+            for part in (batch[start : start + size] for batch in batches for start in range(0, len(batch), size)):
+                at = roots[part["model"].to_numpy()]
+                yield part, bin_matrix(part["bins"]), *np.indices(at.shape).reshape(2, -1), at.ravel()
+
+        def through_tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, bins, row, tree, at in starts(batches):
+                at_roots = top.value[at].reshape(len(part), -1).cumsum(axis=1)[:, limits[0] - 1]
+                sums = at_roots + add_steps(top, bins, row, tree, at)
+                yield pa.record_batch({"id": part["id"], "sums": as_lists(sums)})
+
+        def to_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, bins, row, tree, at in starts(batches):
+                at = top.descend(bins, row, at)
+                row, tree, at = (column[groups[at] >= 0] for column in (row, tree, at))
+                yield by_group(part.select(["id", "bins"]), row, groups[at], tree=tree, at=at)
+
+        def through_subtrees(part: pa.Table, stored: pa.Table) -> pa.Table:
+            tree, at = (pc.list_flatten(part[name]).to_numpy() for name in ("tree", "at"))
+            at = np.searchsorted(np.flatnonzero(groups == stored["group"][0].as_py()), at)
+            row = np.arange(len(part)).repeat(pc.list_value_length(part["at"]))
+            sums = add_steps(Nodes.read(stored["nodes"][0]), bin_matrix(part["bins"]), row, tree, at)
+            return pa.table({"id": part["id"], "sums": as_lists(sums)})
+
+        rows, schema = rows.select("id", "model", "bins"), "id long, sums array<long>"
+        upper = rows.mapInArrow(through_tops, schema)
+        if self.subtrees is None:
+            return upper
+        visits = rows.mapInArrow(to_subtrees, "id long, bins binary, group long, tree array<int>, at array<int>")
+        lower = apply_to_tiles(materialise(visits), self.subtrees, ["group"], through_subtrees, schema, 1 << 15, 1)
+        total = F.expr(array_of(f"sum(sums[{view}])" for view in range(len(views))))
+        return upper.union(lower).groupBy("id").agg(total.alias("sums"))

@@ -1,30 +1,22 @@
 """Tree models, against a plain recursive tree and by their accuracy on held-out rows."""
 
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tallywise.jobs import houses, passengers, players
-from tallywise.trees import model as tree_model
-from tallywise.trees import whole_table
+from tallywise.jobs.houses.inputs import read_houses
+from tallywise.jobs.houses.prices import house_examples
+from tallywise.jobs.players.salaries import FEATURES, salary_examples
+from tallywise.trees import growth
 from tallywise.trees.learners import Boosting, Forest
 from tallywise.trees.model import TreeModel
-from tallywise.trees.training import REGION_SLACK, TreeTrainer
-from tallywise.trees.whole_table import StagedBooster
+from tallywise.trees.training import TreeTrainer
+from tests.exact_trees import exact_boosting, exact_forest, exact_tree
 from tests.support import assert_same_rows, exported, fold_numbers, load, to_pandas, to_spark
 
 
-def exact_tree(x, y, depth, min_split=2):
-    """The fitted values of a tree that tries every cut of every feature."""
-    cuts = [x[:, column] <= value for column in range(x.shape[1]) for value in np.unique(x[:, column])[:-1]]
-    fitted = np.full(len(y), y.mean())
-    if depth and len(y) >= min_split and cuts:
-        left = min(cuts, key=lambda left: left.sum() * y[left].var() + (~left).sum() * y[~left].var())
-        for side in (left, ~left):
-            fitted[side] = exact_tree(x[side], y[side], depth - 1, min_split)
-    return fitted
-
-
 def predictions(model, rows):
     return to_pandas(model.predict(rows.select("id", "features"))).sort_values("id").prediction.to_numpy()
 
@@ -49,80 +41,108 @@ def rows(spark, signal):
     ).coalesce(2)
 
 
-def test_a_single_tree_takes_the_best_cuts(rows, signal):
-    model = TreeTrainer(rows, 5).fit(Forest.single_tree(max_depth=5, min_split=60), "y")
-    np.testing.assert_allclose(predictions(model, rows), exact_tree(*signal, 5, 60))
+@pytest.fixture(scope="module")
+def trainer(rows):
+    return TreeTrainer(rows, 5, bins=128)
+
+
+def fold_r2(x, y, folds, predict):
+    """The mean R-squared over consecutive folds of `predict(training x, training y, held-out x)`."""
+    numbers = fold_numbers(len(y), folds)
+    held_out = [numbers == fold for fold in range(1, folds + 1)]
+    errors = [((predict(x[~h], y[~h], x[h]) - y[h]) ** 2).mean(axis=-1) / y[h].var() for h in held_out]
+    return 1 - np.mean(errors, axis=0)
+
+
+def test_a_single_tree_takes_the_best_cuts(trainer, rows, signal):
+    model = trainer.fit(Forest.single_tree(max_depth=5, min_split=60), "y")
+    np.testing.assert_allclose(predictions(model, rows), exact_tree(*signal, signal[0], 5, 60))
 
 
-def test_exact_cuts_separate_any_two_values(spark):
+def test_enough_bins_separate_any_two_values(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(150, 2))
     y = np.sin(3 * x[:, 0]) + rng.standard_t(2, 150)
     rows = to_spark(spark, id=range(150), features=list(x), y=y)
-    model = TreeTrainer(rows, 2, exact_cuts=True).fit(Forest.single_tree(max_depth=4), "y")
-    np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, 4))
-
-
-@pytest.mark.parametrize("trainer", [TreeTrainer, StagedBooster])
-def test_boosting_starts_at_the_mean_and_shrinks_every_tree(spark, rows, signal, trainer, tmp_path, monkeypatch):
-    monkeypatch.setattr(whole_table, "LEAVES_PER_STAGE", 16)
-    x, y = signal
-    fitted = np.full(1500, signal[1].mean())
-    for _ in range(6):
-        fitted += 0.2 * exact_tree(x, y - fitted, 2)
-    trainer(rows, 5).fit(Boosting(6, 0.2, 2), "y").save(str(tmp_path))
-    model = TreeModel.load(spark, str(tmp_path))
-    np.testing.assert_allclose(predictions(model, rows), fitted)
-    assert np.argmax(model.importances()) == 0 and model.importances()[4] == 0
+    model = TreeTrainer(rows, 2, bins=256).fit(Forest.single_tree(max_depth=4), "y")
+    np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, x, 4), atol=1e-6)
 
 
-def test_both_boosters_cross_validate_alike(rows):
-    grid = [Boosting(2, 0.3, 2), Boosting(5, 0.3, 2)]
-    direct, staged = (trainer(rows, 5).cross_validate(grid, "y", "fold", 3) for trainer in (TreeTrainer, StagedBooster))
-    assert [staged[learner].r2 for learner in grid] == pytest.approx([direct[learner].r2 for learner in grid], abs=1e-6)
-
+def test_stages_of_one_round_are_textbook_boosting(spark, trainer, rows, signal, tmp_path):
+    trainer.fit(Boosting(6, 0.2, 2, refresh_at=np.inf), "y").save(str(tmp_path))
+    model = TreeModel.load(spark, str(tmp_path))
+    np.testing.assert_allclose(predictions(model, rows), exact_boosting(*signal, signal[0], 6, 0.2, 2)[-1])
+    assert np.argmax(model.importances()) == 0 and model.importances()[4] == 0
 
-def test_trees_proposed_by_small_blocks_get_their_values_from_all_rows(rows, signal):
-    booster = StagedBooster(rows, 5, region_rows=150)
-    stump = predictions(booster.fit(Boosting(1, 1.0, 1), "y"), rows)
-    for value in np.unique(stump):
-        assert signal[1][stump == value].mean() == pytest.approx(value)
-    grid = [Boosting(60, 0.01), Boosting(60, 0.1)]
-    staged, direct = (trainer.cross_validate(grid, "y", "fold", 3) for trainer in (booster, TreeTrainer(rows, 5)))
-    assert [staged[learner].r2 for learner in grid] == pytest.approx([direct[learner].r2 for learner in grid], abs=0.02)
 
+def test_longer_stages_score_no_worse_than_textbook_boosting(trainer, signal):
+    grid = [Boosting(5, 0.1, 2), Boosting(40, 0.1, 2)]
+    found = trainer.cross_validate(grid, "y", "fold", 3)
+    exact = fold_r2(*signal, 3, lambda *data: exact_boosting(*data, 40, 0.1, 2)[[4, 39]])
+    assert all([found[learner].r2 for learner in grid] > exact - 0.02)
+
+
+def test_a_large_table_gets_one_model_of_all_its_rows(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(45_000, 4))
+    y = 3 * x[:, 2] + x[:, 0] + rng.normal(size=len(x))
+    rows = to_spark(spark, id=range(len(x)), features=list(x), y=y)
+    trainer = TreeTrainer(rows, 4)
+    stump = predictions(trainer.fit(Boosting(1, 0.1, 1), "y"), rows)
+    assert len(set(stump)) == 2
+    for value in set(stump):
+        assert value == pytest.approx(y.mean() + 0.1 * (y[stump == value].mean() - y.mean()), abs=1e-6)
+    for learner in (Boosting(20), Forest(10, 2, max_depth=4)):
+        assert list(np.argsort(trainer.fit(learner, "y").importances())[-2:]) == [0, 2]
+
+
+def test_prunings_and_prefixes_score_like_forests_grown_to_that_size(trainer, monkeypatch):
+    small = [Forest(3, 3, max_depth=2), Forest(6, 3, 5, min_split=40)]
+    alone = [trainer.cross_validate([forest], "y", "fold", 3)[forest].r2 for forest in small]
+    monkeypatch.setattr(growth, "PASS_NODES", 50)
+    together = trainer.cross_validate([*small, Forest(8, 3)], "y", "fold", 3)
+    assert [together[forest].r2 for forest in small] == pytest.approx(alone)
+
+
+def test_a_forest_is_the_same_wherever_its_nodes_are_finished(spark, rows, signal, tmp_path, monkeypatch):
+    forest, training = Forest(12, 3, 7, min_split=5), rows.filter("fold > 1")
+    in_place = TreeTrainer(training, 5).fit(forest, "y")
+    found = predictions(in_place, rows)
+    assert in_place.trees.subtrees is None and len(set(found[::3])) == 1
+    assert np.mean((found - signal[1])[:500] ** 2) < 0.1 * signal[1].var()
+    monkeypatch.setattr(growth, "PASS_NODES", 0)
+    monkeypatch.setattr(growth, "TASK_ROWS", 150)
+    TreeTrainer(training.repartition(5), 5).fit(forest, "y").save(str(tmp_path))
+    in_tasks = TreeModel.load(spark, str(tmp_path))
+    np.testing.assert_array_equal(predictions(in_tasks, rows), found)
+    assert in_tasks.importances() == pytest.approx(in_place.importances())
+    assert np.bincount(in_tasks.trees.groups + 1, in_tasks.trees.top.rows)[1:].max() <= 2 * 150
+
+
+def test_a_label_that_never_varies_is_predicted(spark):
+    rows = to_spark(spark, id=[1, 2], features=[[0.0], [1.0]], y=[7.0, 7.0])
+    for learner in (Boosting(12), Forest(5)):
+        assert list(predictions(TreeTrainer(rows, 1).fit(learner, "y"), rows)) == [7, 7]
 
-@pytest.mark.parametrize("region_rows", [8192, 100])
-def test_a_pruned_tree_scores_like_one_grown_to_that_size(rows, region_rows):
-    trainer = TreeTrainer(rows, 5, region_rows)
-    small = [Forest.single_tree(2), Forest.single_tree(7, 40)]
-    together = trainer.cross_validate([*small, Forest.single_tree()], "y", "fold", 3)
-    for tree in small:
-        assert together[tree].r2 == pytest.approx(trainer.cross_validate([tree], "y", "fold", 3)[tree].r2)
 
+@pytest.fixture(scope="module")
+def priced(spark, medium):
+    examples = to_pandas(house_examples(read_houses(spark, medium))[0]).sort_values("id")
+    return np.stack(examples.features), examples.log_price.to_numpy()
 
-@pytest.mark.parametrize("learner", [Forest(70, 3, min_split=5), Boosting(40)], ids=["forest", "boosting"])
-def test_small_regions_still_learn_the_signal(rows, signal, learner, monkeypatch):
-    trainer = TreeTrainer(rows.filter("fold > 1"), 5, region_rows=60)
-    found = predictions(trainer.fit(learner, "y"), rows)
-    _, y = signal
-    assert np.mean((found - y)[:500] ** 2) < 0.1 * y.var()
-    assert len(set(found[::3])) == 1
-    monkeypatch.setattr(tree_model, "BROADCAST_BYTES", 0)
-    reordered = TreeTrainer(rows.filter("fold > 1").repartition(5), 5, region_rows=60)
-    np.testing.assert_array_equal(predictions(reordered.fit(learner, "y"), rows), found)
 
+def test_the_default_boosting_grid_is_close_to_exact_splits(spark, medium, priced):
+    found = to_pandas(houses.house_boosting_search(spark, medium)).sort_values("rounds")
+    assert len(found) == 8
+    for (rate, depth), scores in found.groupby(["learning_rate", "max_depth"]).cv_r2:
+        exact = fold_r2(*priced, 3, partial(exact_boosting, rounds=500, rate=rate, depth=depth))
+        assert list(scores) == pytest.approx(exact[[99, 499]], abs=0.03)
 
-def test_no_task_gets_a_whole_group_of_copies(rows):
-    def sizes(batch, group, part):
-        held = int((part["fold"].to_numpy() == 1).sum())
-        return pa.table({"training": [len(part) - held], "held": [held]})
 
-    trainer = TreeTrainer(rows.selectExpr("id", "features", "y", "if(id % 3 = 0 AND id > 600, 1, 2) AS fold"), 5, 20)
-    batches = trainer._plan([[Boosting()]], "y", "fold", [1])
-    groups = to_pandas(trainer._in_groups(batches, "y", "fold", sizes, "training long, held long"))
-    assert groups.max().max() <= 1.5 * REGION_SLACK * 20
-    assert groups.held.sum() == 299 and groups.training.sum() >= 1201
+def test_the_default_forest_grid_is_close_to_a_textbook_forest(spark, medium, priced):
+    found = to_pandas(houses.house_forest_search(spark, medium))
+    assert len(found) == 180 and found.cv_r2.min() > 0.4 and found.cv_r2[found.is_best].item() == found.cv_r2.max()
+    assert found.cv_r2.max() == pytest.approx(fold_r2(*priced, 3, exact_forest), abs=0.03)
 
 
 def test_prices_of_blanked_houses(spark, medium, tmp_path):
@@ -160,6 +180,14 @@ def test_feature_importances_are_ranked(spark, rough):
         assert found.importance.sum() == pytest.approx(1, abs=0.02)
 
 
+def test_a_planted_feature_ranks_first(spark, medium):
+    homes, people = load(medium, "houses"), load(medium, "passengers")
+    homes["sale_price"] = 100_000.0 + 50_000 * (homes.central_air == "Y")
+    people["survived"] = (people.fare > people.fare.median()).astype(int)
+    assert houses.house_feature_importance(spark, to_spark(spark, **homes)).first().feature == "central_air_Y"
+    assert passengers.survival_feature_importance(spark, to_spark(spark, **people)).first().feature == "fare"
+
+
 def test_leaderboard_models_beat_the_mean(spark, medium):
     found = to_pandas(houses.house_model_leaderboard(spark, medium))
     prices = load(medium, "houses").sort_values("house_id").query("sale_price > 0").sale_price.to_numpy()
@@ -213,3 +241,8 @@ def test_salary_tree_search(spark, medium, tmp_path):
     assert len(found) == 180 and found.cv_r2[found.is_best].item() == found.cv_r2.max() > 0.3
     assert found.cv_r2[10, 2] < found.cv_r2[10, 19] and found.cv_r2[1, 2] == found.cv_r2[1, 19]
     assert np.argmax(TreeModel.load(spark, f"{tmp_path}/salary_tree").importances()) == 0
+    rows = to_pandas(salary_examples(spark.read.parquet(f"{medium}/players.parquet"))).sort_values("player_id")
+    for depth, min_split in [(1, 2), (4, 2), (7, 10), (10, 2), (10, 19)]:
+        tree = partial(exact_tree, depth=depth, min_split=min_split)
+        exact = fold_r2(rows[list(FEATURES)].to_numpy(), rows.salary.to_numpy(), 5, tree)
+        assert found.cv_r2[depth, min_split] == pytest.approx(exact, abs=0.1)
