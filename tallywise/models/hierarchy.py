@@ -1,7 +1,8 @@
 """Average-linkage clustering of any number of rows, by merging their micro-clusters.
 
-The result is exact while each distinct point has a cell to itself. Beyond that, only the merges
-inside a cell are skipped; those are the lowest in the tree and do not matter to a coarse cut.
+Spark reduces all rows to a fixed number of micro-clusters, the leaves of the tree, and labels every
+row with its leaf. Only the merges inside a leaf are skipped; those are the lowest in the tree and
+do not matter to a coarse cut. Where each distinct point has a leaf to itself, the result is exact.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywise.functions.sqltext import literals
 from tallywise.models.microclusters import MicroClusters, summarise_points
 from tallywise.plans.bounded import local_table
 
-MAX_LEAVES = 5000
+MAX_LEAVES = 2048
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,11 @@ class Hierarchy:
         for step in reversed(range(made)):
             top[list(self.merges[step][:2])] = top[leaves + step]
         numbers = np.unique(top[:leaves], return_inverse=True)[1] + 1
-        labels = local_table(df.sparkSession, zip(self.leaves.keys, numbers), "_cell long, cluster_no int")
-        return df.withColumn("_cell", self.leaves.cell).join(F.broadcast(labels), "_cell").drop("_cell")
+        return df.withColumn("cluster_no", F.get(F.expr(literals(numbers)), self.leaves.number()).cast("int"))
 
 
 def fit_hierarchy(df: DataFrame, coordinates: Sequence[str], max_leaves: int = MAX_LEAVES) -> Hierarchy:
-    """Build the merge tree of the points given by the SQL `coordinates`, each within 0..1."""
+    """Build the merge tree of the points given by the SQL `coordinates`."""
     leaves = summarise_points(df, coordinates, max_leaves)
     joins = _nearest_neighbour_chain(_mean_distances(leaves), leaves.sizes.copy()) if len(leaves.sizes) else []
     node = list(range(len(leaves.sizes)))
@@ -56,7 +57,7 @@ def fit_hierarchy(df: DataFrame, coordinates: Sequence[str], max_leaves: int = M
 
 
 def _mean_distances(leaves: MicroClusters) -> np.ndarray:
-    """The mean distance between the rows of two cells. Only spread across the line joining them adds to it."""
+    """The mean distance between the rows of two leaves. Only spread across the line joining them adds to it."""
     sideways = leaves.spreads * (1 - 1 / leaves.centres.shape[1])
     axes = np.ascontiguousarray(leaves.centres.T)
     distances = np.empty((len(sideways), len(sideways)))
@@ -81,7 +82,7 @@ def _nearest_neighbour_chain(distances: np.ndarray, sizes: np.ndarray) -> list[t
         kept = chain.pop()
         absorbed = chain.pop()
         size = int(sizes[kept] + sizes[absorbed])
-        joins.append((round(float(row[absorbed]), 12), size, kept, absorbed))
+        joins.append((float(f"{row[absorbed]:.12g}"), size, kept, absorbed))
         merged = (sizes[kept] * distances[kept] + sizes[absorbed] * distances[absorbed]) / size
         distances[kept] = distances[:, kept] = merged
         sizes[kept] = size

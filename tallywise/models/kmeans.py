@@ -1,11 +1,11 @@
 """K-means for many values of k at once.
 
-MLlib fits one k from one start per run. Here the best of several starts is chosen on a weighted
-summary of the table, and then every pass over the rows takes a Lloyd step for all values of k
+MLlib fits one k from one start per run. Here the best of several starts is chosen on the weighted
+k-means|| seeds, and then every pass over the rows takes a Lloyd step for all values of k
 together, so a whole elbow curve costs about as many scans as a single fit.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.functions.sqltext import array_of, linear_form
-from tallywise.models.microclusters import summarise_points
+from tallywise.errors import ConvergenceError
+from tallywise.functions.sqltext import array_of, literal
+from tallywise.models.microclusters import nearest, summarise_points
 from tallywise.plans.blocks import as_matrix, reduce_blocks
 from tallywise.plans.staging import cached
 
-SUMMARY_POINTS = 2000
-MAX_PASSES = 100
+SUMMARY_POINTS = 1024
+MAX_PASSES = 1000
 FRESH_STARTS = 3
 START_TOLERANCE = 1e-4
 
@@ -35,24 +36,22 @@ class Clustering:
 
     def cluster_no(self, coordinates: Sequence[str]) -> Column:
         """The number, from 1, of the centre nearest to the point with these SQL coordinates."""
-        distances = array_of(
-            f"struct({linear_form(centre @ centre, -2 * centre, coordinates)} AS distance, {at + 1} AS number)"
-            for at, centre in enumerate(self.centres)
-        )
+        squares = (" + ".join(f"pow({x} - {literal(c)}, 2)" for x, c in zip(coordinates, at)) for at in self.centres)
+        distances = array_of(f"struct({square} AS distance, {at} AS number)" for at, square in enumerate(squares, 1))
         return F.expr(f"array_min({distances}).number")
 
 
 def fit_kmeans(
     df: DataFrame,
     coordinates: Sequence[str],
-    ks: Iterable[int],
+    ks: Sequence[int],
     *,
     starts: int = 30,
     tolerance: float = 1e-5,
     seed: int = 17,
 ) -> dict[int, Clustering]:
-    """Cluster points within the unit cube for each k, lowered to the number of distinct points if need be."""
-    summary = summarise_points(df, coordinates, SUMMARY_POINTS)
+    """Cluster the points for each k, lowered to the number of distinct points if need be."""
+    summary = summarise_points(df, coordinates, max([SUMMARY_POINTS, *ks]))
     sizes = sorted({min(k, len(summary.sizes)) for k in ks} - {0})
     rng = np.random.default_rng(seed)
     centres = {k: _best_start(summary.centres, summary.sizes.astype(float), k, starts, rng) for k in sizes}
@@ -68,13 +67,13 @@ def refine_kmeans(
     with cached(df.selectExpr(f"{array_of(coordinates)} AS point")) as points:
         for _ in range(MAX_PASSES):
             if not moving:
-                break
+                return fitted
             for k, totals in _pass_over_rows(points, moving).items():
                 fitted[k] = Clustering(moving[k], totals[:, -2].astype(np.int64), float(totals[:, -1].sum()))
                 moving[k], gain = _step(moving[k], totals)
-                if gain <= tolerance * fitted[k].inertia + 1e-18:
+                if gain <= tolerance * fitted[k].inertia + 1e-24:
                     del moving[k]
-    return fitted
+    raise ConvergenceError(f"K-means had not settled after {MAX_PASSES} passes for k in {sorted(moving)}.")
 
 
 def elbow(inertias: Mapping[int, float]) -> int:
@@ -94,10 +93,8 @@ def _pass_over_rows(points: DataFrame, centres: Mapping[int, np.ndarray]) -> dic
 
 def _cluster_totals(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over the points nearest to it: summed coordinates, weight and squared distance."""
-    nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
-    gaps = points - centres[nearest]
-    columns = [*points.T, 1.0, np.einsum("ij,ij->i", gaps, gaps)]
-    return np.column_stack([np.bincount(nearest, weights * column, len(centres)) for column in columns])
+    numbers, squared = nearest(points, centres)
+    return np.column_stack([np.bincount(numbers, weights * each, len(centres)) for each in (*points.T, 1.0, squared)])
 
 
 def _step(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
@@ -119,7 +116,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int, starts: int, rn
         for _ in range(MAX_PASSES):
             totals = _cluster_totals(points, weights, centres)
             centres, gain = _step(centres, totals)
-            if gain <= START_TOLERANCE * totals[:, -1].sum() + 1e-18:
+            if gain <= START_TOLERANCE * totals[:, -1].sum() + 1e-24:
                 break
         fits.append((totals[:, -1].sum(), centres))
     best = min(fits, key=itemgetter(0))[1]
@@ -137,12 +134,12 @@ def _swap_centre(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, r
 def _seed_centres(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ (Arthur and Vassilvitskii 2007)."""
     chosen = [rng.choice(len(points), p=weights / weights.sum())]
-    nearest = ((points - points[chosen[0]]) ** 2).sum(axis=1)
+    squared = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k:
-        chances = np.cumsum(weights * nearest)
+        chances = np.cumsum(weights * squared)
         trials = np.searchsorted(chances, rng.random(2 + int(np.log(k))) * chances[-1])
-        after = np.minimum(nearest, sum((axis - axis[trials, None]) ** 2 for axis in points.T))
+        after = np.minimum(squared, sum((axis - axis[trials, None]) ** 2 for axis in points.T))
         best = int((after @ weights).argmin())
         chosen.append(trials[best])
-        nearest = after[best]
+        squared = after[best]
     return points[chosen]

@@ -1,57 +1,90 @@
-"""Reducing any number of points to a bounded number of weighted ones.
+"""Reducing any number of points to a bounded number of weighted ones, by k-means|| (Bahmani et al. 2012).
 
-Points in the unit cube are pooled on the finest grid that has few enough occupied cells. Unlike a
-sample, this counts every row and keeps isolated points apart. The grid suits up to about ten
-columns; project wider data onto its principal components first.
+A few passes each draw more seeds from all rows, preferring those far from the seeds so far, and a last pass pools
+every row with its nearest seed. The reduction follows the data: an outlier takes one seed and leaves the rest to the
+crowd. Where there are no more distinct points than seeds, each is its own micro-cluster.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.functions.sqltext import array_of, literals
-from tallywise.plans.blocks import as_matrix
-from tallywise.plans.staging import spread
+from tallywise.functions.sqltext import array_of
+from tallywise.plans.blocks import as_matrix, reduce_blocks
+from tallywise.plans.staging import cached
 
-# Cells per axis, in steps of about a fifth. The last grid keeps all distinct points apart.
-RESOLUTIONS = (*sorted({round(2 ** (step / 4)) for step in range(29)}), 256, 1024, 4096, 1 << 40)
+# The share of all seeds that has been drawn after each pass.
+DRAWN_SHARES = (1 / 16, 1 / 4, 1 / 2, 1)
+_DISTANCES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class MicroClusters:
-    """Each occupied cell's key, mean point, row count and mean squared distance from that mean."""
+    """Each micro-cluster's seed, mean point, row count and mean squared distance from that mean."""
 
-    cell: Column
-    keys: np.ndarray
+    point: str
+    seeds: np.ndarray
     centres: np.ndarray
     sizes: np.ndarray
     spreads: np.ndarray
 
+    def number(self) -> Column:
+        """The micro-cluster of each row, from 0."""
+        seeds = self.seeds
+
+        @F.arrow_udf("int")
+        def nearest_seed(points: pa.Array) -> pa.Array:
+            return pa.array(nearest(as_matrix(points), seeds)[0], pa.int32())
+
+        return nearest_seed(F.expr(self.point))
+
+
+def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance. Plain differences stay exact in a tight, distant crowd."""
+    found, axes = [], centres.T.copy()
+    for part in np.array_split(points, len(points) * len(centres) // _DISTANCES_AT_ONCE + 1):
+        found.append(sum(np.subtract.outer(own, axis) ** 2 for own, axis in zip(part.T, axes)).argmin(axis=1))
+    numbers = np.concatenate(found)
+    return numbers, ((points - centres[numbers]) ** 2).sum(axis=1)
+
 
 def summarise_points(df: DataFrame, coordinates: Sequence[str], limit: int) -> MicroClusters:
-    """Pool the points given by the SQL `coordinates`, each within 0..1, into about `limit` cells at most."""
-
-    def cell(resolution: object) -> str:
-        return f"xxhash64({', '.join(f'least(floor({x} * {resolution}), {resolution} - 1)' for x in coordinates)})"
-
-    occupied = (
-        spread(df)
-        .withColumn("_grid", F.expr(f"explode({literals(RESOLUTIONS)})"))
-        .selectExpr("_grid", f"{cell('_grid')} AS _cell")
-        .groupBy("_grid")
-        .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(_cell))"))
-    )
-    key = F.expr(cell(max((grid for grid, cells in occupied.collect() if cells <= limit), default=1)))
-    cells = df.groupBy(key.alias("key")).agg(
-        F.expr(array_of(f"avg({x})" for x in coordinates)).alias("centre"),
-        F.expr("count(*) AS size"),
-        F.expr(" + ".join(f"var_pop({x})" for x in coordinates)).alias("spread"),
-    )
-    table = cells.toArrow().sort_by("key")
-    # Rounding hides the order in which the rows were summed.
-    centres = as_matrix(table["centre"]).round(12)
-    spreads = table["spread"].to_numpy().round(14)
-    return MicroClusters(key, table["key"].to_numpy(), centres, table["size"].to_numpy(), spreads)
+    """Pool the points given by the SQL `coordinates` into `limit` micro-clusters, or one for each distinct point."""
+    point, width = array_of(f"double({coordinate})" for coordinate in coordinates), len(coordinates)
+    seeds = np.zeros((0, width))
+
+    def pool(batch: pa.RecordBatch) -> np.ndarray:
+        numbers, squared = nearest(points := as_matrix(batch["point"]), seeds)
+        parts = (None, squared, *(points - seeds[numbers]).T)
+        return np.column_stack([np.bincount(numbers, part, len(seeds)) for part in parts])
+
+    with cached(df.selectExpr(f"{point} AS point")) as rows:
+        for wanted in sorted({max(1, int(share * limit)) for share in DRAWN_SHARES}):
+            seeds = np.vstack((seeds, _draw_seeds(rows, seeds, wanted - len(seeds))))
+            if len(seeds) < wanted:
+                break
+        totals = reduce_blocks(rows, pool) if len(seeds) else np.zeros((0, width + 2))
+    shifts = totals[:, 2:] / totals[:, :1]
+    spreads = np.maximum(totals[:, 1] / totals[:, 0] - (shifts**2).sum(axis=1), 0)
+    return MicroClusters(point, seeds, seeds + shifts, totals[:, 0].astype(np.int64), spreads)
+
+
+def _draw_seeds(rows: DataFrame, seeds: np.ndarray, count: int) -> np.ndarray:
+    """New distinct points, by a race in which each runs at the speed of its squared distance from the `seeds`."""
+
+    def fastest(*runners: np.ndarray) -> np.ndarray:
+        return np.unique(np.vstack(runners), axis=0)[:count]
+
+    def race(batch: pa.RecordBatch) -> np.ndarray:
+        points = as_matrix(batch["point"])
+        speeds = nearest(points, seeds)[1] if len(seeds) else np.ones(len(points))
+        new = speeds > 0
+        return fastest(np.column_stack((batch["course"].to_numpy()[new] / speeds[new], points[new])))
+
+    course = f"-ln((pmod(xxhash64({len(seeds)}, point), {1 << 52}) + 0.5D) / {1 << 52}) AS course"
+    winners = reduce_blocks(rows.selectExpr("point", course), race, fastest)
+    return seeds[:0] if winners is None else winners[:, 1:]

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallywise.errors import ConvergenceError
 from tallywise.jobs import districts, retail
 from tallywise.jobs.districts.clusters import MEASURES
 from tallywise.models import kmeans
@@ -98,7 +99,10 @@ def test_hierarchy_is_exact_for_few_points_and_counts_copies(spark, rough):
     for cut in ({"clusters": 5}, {"height": heights[-1] + 1e-9}):
         found = to_pandas(districts.district_hierarchy(spark, rough, **cut)).set_index("district").cluster_no
         assert set(found) == {1, 2, 3, 4, 5} and agreement(found[rows.index].to_numpy(), labels) == 1
-    merges = to_pandas(districts.district_merge_tree(spark, rough)).sort_values("node")
+    tree = to_pandas(districts.district_merge_tree(spark, rough)).sort_values("node")
+    merges, leaves = tree[tree.district.isna()], tree.dropna(subset="district").set_index("district").node
+    assert sorted(leaves.index) == sorted(rows.index) and set(leaves) == set(range(len(merges) + 1))
+    assert (rows.groupby(leaves).nunique() == 1).all(axis=None)
     np.testing.assert_allclose(merges.height[:-4], [height for height in heights if height > 0], atol=1e-9)
     assert sorted([*merges.left, *merges.right]) == list(range(2 * len(merges)))
     assert merges["size"].iloc[-1] == len(rows)
@@ -109,3 +113,48 @@ def test_hierarchy_of_micro_clusters_agrees_with_the_exact_one(spark, medium):
     table = to_spark(spark, id=range(len(x)), **dict(zip("abcd", x.T)))
     found = to_pandas(fit_hierarchy(table, "abcd", max_leaves=200).with_clusters(table, 5)).sort_values("id")
     assert agreement(found.cluster_no.to_numpy(), average_linkage(x, 5)[0]) >= 0.9
+
+
+def linkage_by_mutual_neighbours(x, clusters):
+    """Exact average linkage for thousands of points: all groups that are each other's nearest merge at once."""
+    means = np.sqrt(sum(np.subtract.outer(axis, axis) ** 2 for axis in x.T.astype(np.float32)))
+    sizes, names, merges = np.ones(len(x), np.float32), np.arange(len(x)), []
+    while len(names) > 1:
+        np.fill_diagonal(means, np.inf)
+        closest, own = means.argmin(axis=1), np.arange(len(names))
+        a = own[(closest[closest] == own) & (own < closest)]
+        b = closest[a]
+        merges += zip(means[a, b], names[a], names[b])
+        share = sizes[a] / (sizes[a] + sizes[b])
+        means[a] = share[:, None] * means[a] + (1 - share[:, None]) * means[b]
+        means[:, a] = share * means[:, a] + (1 - share) * means[:, b]
+        sizes[a] += sizes[b]
+        kept = np.delete(own, b)
+        means, sizes, names = means[kept][:, kept], sizes[kept], names[kept]
+    labels = np.arange(len(x))
+    for _, a, b in sorted(merges)[: len(x) - clusters]:
+        labels[labels == labels[b]] = labels[a]
+    return labels
+
+
+def test_hierarchy_of_many_districts_agrees_with_the_exact_one(spark, large):
+    rows = load(large, "district_arrests").dropna().head(5500)
+    found = to_pandas(districts.district_hierarchy(spark, to_spark(spark, **rows))).set_index("district").cluster_no
+    exact = linkage_by_mutual_neighbours(unit_scaled(rows[MEASURES]), 5)
+    assert agreement(found[rows.district].to_numpy(), exact) >= 0.9
+
+
+@pytest.mark.parametrize("far", [9_999_999.0, -9_999_999.0])
+def test_one_far_district_does_not_collapse_the_rest(spark, large, far):
+    rows = load(large, "district_arrests")
+    rows.loc[len(rows)] = ["made up", far, far, far, far]
+    table = to_spark(spark, **rows)
+    assert districts.district_hierarchy(spark, table).select("cluster_no").distinct().count() == 5
+    curve = to_pandas(districts.district_inertia_curve(spark, table))
+    assert list(curve.groupby("k").size()) == list(range(1, 30)) and curve.members.min() > 0
+
+
+def test_k_means_that_has_not_settled_fails(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 2)
+    with pytest.raises(ConvergenceError):
+        kmeans.refine_kmeans(to_spark(spark, x=np.arange(100.0)), ["x"], {2: np.array([[0.0], [1.0]])})
