@@ -2,7 +2,8 @@
 
 Rows are counted per key first. A key with too many rows on either side is cut into a grid of
 tiles: each left row goes to one row of the grid and each right row to one column, so every
-left-right pair meets in exactly one tile. Other keys are left as they are.
+left-right pair meets in exactly one tile. Other keys are left as they are. Equal rows share a tile,
+so aggregate repeated rows first.
 """
 
 from collections.abc import Callable, Sequence

@@ -20,10 +20,16 @@ def common_titles(movies: DataFrame, ratings: DataFrame, above: int = COMMON_ABO
     )
 
 
+def rating_totals(ratings: DataFrame) -> DataFrame:
+    """The `total` and `count` of each user's ratings of a film. Repeated rows would crowd one tile of a join."""
+    rated = ratings.dropna(subset=["rating"]).groupBy("user_id", "movie_id")
+    return rated.agg(F.expr("sum(rating) AS total"), F.expr("count(*) AS count"))
+
+
 def rating_matrix(
     movies: DataFrame, ratings: DataFrame, titles: DataFrame, columns: Sequence[str] = ("title_id", "rating_rows")
 ) -> DataFrame:
     """Per user and title, described by `columns` of `titles`: the mean `rating` and the number of `ratings`."""
     ids = movies.join(titles, "title").select("movie_id", *columns)
-    cells = lookup_join(ratings.dropna(subset=["rating"]), ids, ["movie_id"]).groupBy("user_id", *columns)
-    return cells.agg(F.expr("avg(rating) AS rating"), F.expr("count(*) AS ratings"))
+    cells = lookup_join(rating_totals(ratings), ids, ["movie_id"]).groupBy("user_id", *columns)
+    return cells.agg(F.expr("sum(total) / sum(count) AS rating"), F.expr("sum(count) AS ratings"))

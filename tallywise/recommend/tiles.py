@@ -1,6 +1,5 @@
-"""The work of single tasks: comparing a tile of target users with a tile of candidates, and adding up."""
+"""The work of single tasks: comparing a tile of target users with a tile of candidates."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -85,31 +84,6 @@ def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float)
     )
 
 
-def merge_parts(batches: Iterator[pa.RecordBatch], least_score: float) -> Iterator[pa.RecordBatch]:
-    """Add up `score_parts` that arrive sorted by user, and keep the scores of at least `least_score`."""
-
-    def passing(user: np.ndarray, movie: np.ndarray, ratings: np.ndarray, weighted: np.ndarray) -> pa.RecordBatch:
-        score = weighted / np.maximum(ratings, 1)
-        scores = pa.record_batch({"user_id": user, "movie_id": movie, "ratings": ratings, "score": score})
-        return scores.filter((ratings > 0) & (score >= least_score))
-
-    # The sums of a batch's last user are held back, as more of their parts may follow.
-    held = [np.empty(0, np.int64)] * 4
-    for batch in batches:
-        seen = _Lists.of(batch["movies"])
-        arrived = (batch["user_id"].to_numpy()[seen.row], seen.values, _flat(batch["counts"]), _flat(batch["weighted"]))
-        user, movie, ratings, weighted = (np.concatenate(pair) for pair in zip(held, arrived))
-        user_number = np.cumsum(np.append(False, user[1:] != user[:-1]))
-        cell = user_number * len(movie) + pc.dictionary_encode(movie).indices.to_numpy()
-        order = np.argsort(cell)
-        runs = _run_starts(cell[order])
-        sums = [user[runs], movie[order[runs]], *(np.add.reduceat(each[order], runs) for each in (ratings, weighted))]
-        last_user = np.searchsorted(user[runs], user[-1])
-        held = [column[last_user:] for column in sums]
-        yield passing(*(column[:last_user] for column in sums))
-    yield passing(*held)
-
-
 def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> _Pairs:
     own = _Lists.of(targets["titles"])
     own_ratings = _shifted_ratings(targets)

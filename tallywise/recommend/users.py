@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from tallywise.functions.sqltext import literal
 from tallywise.operators.correlation import DECIMALS, pearson
+from tallywise.operators.ranking import with_running_totals
 from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
-from tallywise.plans.staging import concurrently, materialise, task_count
-from tallywise.recommend.tiles import merge_parts, neighbour_rows, score_parts
+from tallywise.plans.staging import concurrently, materialise
+from tallywise.recommend.matrix import rating_totals
+from tallywise.recommend.tiles import neighbour_rows, score_parts
 
 MOVIES_PER_PART = 1024
 _PARTS = "user_id long, movies array<long>, counts array<long>, weighted array<double>"
@@ -60,11 +62,8 @@ class Neighbourhood:
 
         Each tile sums up its own pairs, so the pairs themselves are never shuffled.
         """
-        rated = ratings.dropna(subset=["rating"]).groupBy("user_id", "movie_id")
         cells, history = concurrently(
-            matrix.sparkSession,
-            lambda: _cells(matrix),
-            lambda: materialise(rated.agg(F.expr("sum(rating) AS total"), F.expr("count(*) AS count"))),
+            matrix.sparkSession, lambda: _cells(matrix), lambda: materialise(rating_totals(ratings))
         )
         heavy = self._heavy_users(history)
         seen = (
@@ -135,31 +134,42 @@ class Neighbourhood:
         return apply_to_tiles(asking, candidates, ["block"], tile, schema, self.tile_users, self.tile_users)
 
     def _by_rows(self, cells: DataFrame, heavy: DataFrame, targets: DataFrame | None) -> DataFrame:
-        """The pairs of neighbours in which at least one user is heavy, with unrounded `r`."""
-        own = _only(cells, targets).select("user_id", "title_id", "rating")
+        """The pairs of neighbours in which at least one user is heavy, with unrounded `r`.
+
+        Here too a target meets only the raters of its rarest titles, and of those only the ones with enough titles.
+        """
+        counted = cells.withColumn("one", F.lit(1))
+        ranked = with_running_totals(counted, ["rating_rows", "title_id"], ["one"], ["user_id"])
+        ranked = materialise(ranked.selectExpr("user_id", "title_id", "one_before AS rarer", "one_total AS size"))
+        rarest = _only(ranked, targets).withColumn("needed", F.expr(self._needed("size")))
+        rarest = rarest.filter("rarer <= size - needed").select("user_id", "title_id", "needed")
 
         def meet(asking: DataFrame, candidates: DataFrame) -> DataFrame:
-            others = candidates.selectExpr("user_id AS neighbour_id", "title_id", "rating AS other_rating")
+            others = candidates.selectExpr("user_id AS neighbour_id", "title_id", "size")
             return tiled_join(asking, others, ["title_id"], self.tile_users)
 
+        long_enough = ranked.filter(F.col("size") >= _only(rarest, heavy).agg(F.min("needed")).scalar())
+        met = meet(_only(rarest, heavy), long_enough).union(meet(_without(rarest, heavy), _only(ranked, heavy)))
+        pairs = met.filter("user_id != neighbour_id AND size >= needed").select("user_id", "neighbour_id", "needed")
+        others = cells.selectExpr("user_id AS neighbour_id", "title_id", "rating AS other_rating")
         return (
-            meet(_only(own, heavy), cells)
-            .union(meet(_without(own, heavy), _only(cells, heavy)))
-            .filter("user_id != neighbour_id")
-            .groupBy("user_id", "neighbour_id")
+            tiled_join(materialise(pairs.distinct()), cells.select("user_id", "title_id", "rating"), ["user_id"])
+            .join(others, ["neighbour_id", "title_id"])
+            .groupBy("user_id", "neighbour_id", "needed")
             .agg(F.expr("int(count(*)) AS shared_titles"), pearson("rating", "other_rating").alias("r"))
-            .filter(f"round(r, {DECIMALS}) >= {literal(self.min_correlation)}")
-            .join(own.groupBy("user_id").count(), "user_id")
-            .filter(f"shared_titles >= {self._needed('count')}")
-            .drop("count")
+            .filter(f"shared_titles >= needed AND round(r, {DECIMALS}) >= {literal(self.min_correlation)}")
+            .drop("needed")
         )
 
 
 def _passing_scores(parts: DataFrame, least_score: float) -> DataFrame:
-    """Most scores fail, so the parts travel as arrays and only the passing ones ever become rows."""
-    by_user = parts.repartition(task_count(parts.sparkSession), "user_id").sortWithinPartitions("user_id")
-    schema = "user_id long, movie_id long, ratings long, score double"
-    return by_user.mapInArrow(partial(merge_parts, least_score=least_score), schema)
+    """Add up the parts per user and movie, and keep the means of at least `least_score`."""
+    return (
+        parts.selectExpr("user_id", "counts", "weighted", "posexplode(movies) AS (at, movie_id)")
+        .groupBy("user_id", "movie_id")
+        .agg(F.expr("sum(counts[at]) AS ratings"), F.expr("try_divide(sum(weighted[at]), sum(counts[at])) AS score"))
+        .filter(f"score >= {literal(least_score)}")
+    )
 
 
 def _as_parts(scores: DataFrame) -> DataFrame:

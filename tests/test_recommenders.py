@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tallywise.jobs import movies
+from tallywise.plans import skew
 from tallywise.recommend import tiles
 from tallywise.recommend.matrix import common_titles, rating_matrix
 from tallywise.recommend.users import Neighbourhood
@@ -83,17 +84,16 @@ def test_a_least_number_of_shared_titles_can_be_required(matrix, pairs):
     assert_same_rows(Neighbourhood(min_shared=5).neighbours(matrix), pairs[pairs.shared_titles >= 5])
 
 
-def test_parts_of_one_user_are_merged_across_batches():
-    parts = pa.table(
-        {
-            "user_id": [1, 2, 2, 2, 3],
-            "movies": [[7], [7, 8], [8], [9, 7], [7]],
-            "counts": [[1], [1, 1], [2], [1, 1], [1]],
-            "weighted": [[5.0], [5.0, 1.0], [10.0], [4.0, 1.0], [1.0]],
-        }
-    )
-    merged = pa.Table.from_batches(tiles.merge_parts(iter(parts.to_batches(2)), 3.5))
-    assert sorted(tuple(row.values()) for row in merged.to_pylist()) == [(1, 7, 1, 5), (2, 8, 3, 11 / 3), (2, 9, 1, 4)]
+def test_identical_ratings_do_not_crowd_one_tile(spark, monkeypatch):
+    def measured_lookup(rows, table, on):
+        sizes = skew.apply_to_tiles(rows, table, on, lambda left, _: pa.table({"n": [len(left)]}), "n long", 100, 100)
+        assert max(row.n for row in sizes.collect()) <= 150
+        return skew.lookup_join(rows, table, on)
+
+    monkeypatch.setattr("tallywise.recommend.matrix.lookup_join", measured_lookup)
+    rows = to_spark(spark, user_id=[0] * 10_000 + list(range(500)), movie_id=[1] * 10_500, rating=[4.0] * 10_500)
+    found = to_pandas(movies.common_title_ratings(spark, rows, movies=to_spark(spark, **FILMS)))
+    assert len(found) == 500 and found.ratings.max() == 10_001 and set(found.rating) == {4}
 
 
 def test_recommendations_for_chosen_users_from_csv(spark, ratings, scores, tmp_path):
