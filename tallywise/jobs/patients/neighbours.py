@@ -20,6 +20,7 @@ from tallywise.sources.writers import export_csv
 
 EXACT_SEARCH = Search(len(MEASUREMENTS))
 APPROXIMATE_REACH = 0.5
+APPROXIMATE_CELL_ROWS = 512
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def nearest_patients_approx(
     patients = complete_patients(spark, source)
     points = _points(patients.drop("outcome"), fit_standard_scaler(patients, MEASUREMENTS))
     return (
-        Search(len(MEASUREMENTS), Metric(decimals=14), reach)
+        Search(len(MEASUREMENTS), Metric(decimals=14), reach, cell_rows=APPROXIMATE_CELL_ROWS)
         .among_themselves(points, k)
         .selectExpr("id", "posexplode(neighbours) AS (at, other)")
         .selectExpr(

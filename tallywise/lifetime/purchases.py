@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywise.errors import ConvergenceError
 from tallywise.functions.sqltext import array_of, literal
 from tallywise.lifetime.likelihood import MAX_STEPS, log_gamma, maximise_likelihood
 from tallywise.plans.blocks import as_lists
@@ -77,6 +78,8 @@ class PurchaseModel:
             series = series + term
             if not (np.abs(term) > 1e-18 * np.abs(series)).any():
                 break
+        else:
+            raise ConvergenceError("The horizon is too long beside the customers' ages to sum their purchases.")
         log_rest = np.log1p(-z)
         growth = log_rest if a == 1 else np.expm1((a - 1) * log_rest) / (a - 1)
         while_active = -c * growth - np.exp((a - 1) * log_rest) * series

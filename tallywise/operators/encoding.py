@@ -148,9 +148,10 @@ class FeatureLayout:
         numbers = array_of(f"coalesce(double({quote(column)}), {literal(null_as)})" for column in self.numbers)
         parts = [f"CAST({numbers} AS array<double>)"]
         for column, levels in self.flags.items():
-            places = range(len(levels) + 1)
-            patterns = array_of(literals(float(flag == place) for flag in places[1:]) for place in places)
-            parts.append(f"{patterns}[{self._place(column)}]")
+            # Every pattern of flags is a stretch of one constant array with a single 1 in its middle.
+            zeros = f"array_repeat(0D, {len(levels)})"
+            start = f"{len(levels) + 2} - {self._place(column)}"
+            parts.append(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {len(levels)})")
         return F.expr(f"concat({', '.join(parts)})")
 
     def wide(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:

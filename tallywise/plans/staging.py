@@ -10,7 +10,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
-METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -42,7 +41,10 @@ def materialise(df: DataFrame) -> DataFrame:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Materialise `df` and have Spark free the shuffle files behind it now, not at the next garbage collection."""
+    """Materialise `df` and have Spark free the shuffle files behind it now, not at the next garbage collection.
+
+    This changes a session setting while it runs, so it is not for steps that run `concurrently`.
+    """
     with setting(df.sparkSession, SHUFFLE_CLEANUP, "true"):
         return materialise(df.select("*"))
 
@@ -80,11 +82,8 @@ def spread(df: DataFrame) -> DataFrame:
 def ready_for_wide_passes(df: DataFrame) -> DataFrame:
     """A scan that is about to be read several times by projections of a hundred expressions or more.
 
-    The JVM never compiles a method of over 8,000 bytes, so unless the session says otherwise Spark
-    is told to split such code. A table in too few files to occupy the cores is spread out once.
+    A table in too few files to occupy the cores is spread out once.
     """
-    if df.sparkSession.conf.get(METHOD_LIMIT, None) is None:
-        df.sparkSession.conf.set(METHOD_LIMIT, "8000")
     shared = spread(df)
     return df if shared is df else materialise(shared)
 

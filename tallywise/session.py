@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a method of over 8,000 bytes, so Spark should split the code of wide projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression makes wide plans slow to build.

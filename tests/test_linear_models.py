@@ -8,6 +8,8 @@ from tallywise.jobs import advertising, patients, players
 from tallywise.jobs.patients.exploration import MEASUREMENTS
 from tallywise.jobs.patients.risk import RiskModel
 from tallywise.jobs.players.salaries import LEAGUES, STATISTICS
+from tallywise.models.linear import PENALTIES, fit_linear
+from tallywise.operators.moments import vector_moments
 from tests.support import assert_same_rows, exported, fold_numbers, load, pairwise_auc, to_pandas, to_spark
 
 CHANNELS = ["tv", "radio", "newspaper"]
@@ -184,3 +186,15 @@ def test_logistic_cross_validation(spark, rough, screened, tmp_path):
     found = to_pandas(patients.diabetes_logistic_cv(spark, rough, output=str(tmp_path)))
     assert_same_rows(found, pd.DataFrame(rows, columns=found.columns))
     assert exported(tmp_path, "cross_validation_means").roc_auc.item() == pytest.approx(found.roc_auc.mean())
+
+
+def test_the_lasso_reaches_its_optimum_on_collinear_columns_of_any_scale(spark):
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300, 30)) * np.geomspace(0.001, 1000, 30)
+    x = np.column_stack([x, x[:, 10:20] + x[:, 11:21], x[:, 25], np.ones(300)])
+    y = x @ rng.normal(scale=10, size=x.shape[1]) + rng.normal(scale=300, size=300)
+    rows = to_spark(spark, row=list(np.column_stack([x, y])), fold=[0] * 300)
+    model = fit_linear(vector_moments(rows, "row", "fold")[0], PENALTIES["lasso"])
+    slopes, signs = (x - x.mean(axis=0)).T @ (y - model.intercept - x @ model.weights) / 300, np.sign(model.weights)
+    np.testing.assert_allclose(slopes[signs != 0], signs[signs != 0], atol=0.01)
+    assert np.abs(slopes).max() <= 1.01 and (signs == 0).sum() >= 10

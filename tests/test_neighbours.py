@@ -69,6 +69,17 @@ def test_approximate_search_finds_nearly_all_neighbours(spark, medium):
     assert np.mean([distances[row, others] <= np.sort(distances[row])[5] for row, others in found.items()]) >= 0.9
 
 
+def test_nearest_patients_miss_few_neighbours_and_none_at_full_reach(spark, medium):
+    rows = load(medium, "patients").dropna().set_index("patient_id")[MEASUREMENTS]
+    x = ((rows - rows.mean()) / rows.std(ddof=0)).to_numpy()
+    fifth = pd.Series(np.sqrt(np.sort(squared_distances(x, x))[:, 5]), rows.index)
+    recalls = []
+    for reach in (APPROXIMATE_REACH, 1.0):
+        found = to_pandas(patients.nearest_patients_approx(spark, medium, reach=reach))
+        recalls.append((found.distance <= found.patient_id.map(fifth) + 1e-9).mean())
+    assert 0.9 <= recalls[0] < recalls[1] == 1
+
+
 def test_nearest_patients_report_true_distances(spark, rough):
     rows = load(rough, "patients").dropna().set_index("patient_id")[MEASUREMENTS]
     x = (rows - rows.mean()) / rows.std(ddof=0)
