@@ -13,6 +13,7 @@ from tallywise.jobs import (
     advertising,
     districts,
     experiments,
+    files,
     games,
     houses,
     movies,
@@ -28,7 +29,20 @@ from tallywise.streaming.monitors import monitor_experiments, track_customers
 from tallywise.streaming.plumbing import Feed
 from tallywise.streaming.scoring import score_patients, score_reviews
 
-DOMAINS = (retail, games, reviews, movies, experiments, passengers, houses, patients, advertising, players, districts)
+DOMAINS = (
+    retail,
+    games,
+    reviews,
+    movies,
+    experiments,
+    passengers,
+    houses,
+    patients,
+    advertising,
+    players,
+    districts,
+    files,
+)
 BATCH_JOBS = {name: getattr(domain, name) for domain in DOMAINS for name in domain.__all__}
 STREAMING_JOBS = {job.__name__: job for job in (track_customers, monitor_experiments, score_reviews, score_patients)}
 

@@ -1,6 +1,8 @@
 """A/B tests, comparisons of several groups, intervals and resampling."""
 
+from tallywise.jobs.experiments.courses import course_rating_test
 from tallywise.jobs.experiments.populations import (
+    age_ab_decisions,
     age_rank_tests,
     box_stats,
     mean_intervals,
@@ -18,8 +20,10 @@ from tallywise.jobs.experiments.restaurants import (
 
 __all__ = [
     "ab_test_by_smoker",
+    "age_ab_decisions",
     "age_rank_tests",
     "box_stats",
+    "course_rating_test",
     "group_test_by_day",
     "mean_intervals",
     "normality_tests",

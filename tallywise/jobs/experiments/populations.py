@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallywise.inference.decisions import compare_two_arms
 from tallywise.inference.means import column_mean_intervals
 from tallywise.inference.proportions import count_successes, with_proportion_test
 from tallywise.inference.ranks import mann_whitney
@@ -24,14 +25,14 @@ SURVIVAL_COMPARISONS = {
 
 def age_rank_tests(spark: SparkSession, source: str) -> DataFrame:
     """Mann-Whitney tests of age: women against men among passengers, diabetic against other patients."""
-    passengers = read_table(spark, source, PASSENGERS).selectExpr(
-        "'passenger_sex' AS comparison", "decode(sex, 'female', 'a', 'male', 'b') AS side", "age"
-    )
-    patients = read_table(spark, source, PATIENTS).selectExpr("'patient_outcome'", "if(outcome = 1, 'a', 'b')", "age")
-    tests = mann_whitney(tally(observations(passengers.union(patients), "age", "side", "comparison")), "a", "b")
-    comparisons = local_table(spark, [("passenger_sex",), ("patient_outcome",)], "experiment string")
-    complete = comparisons.join(F.broadcast(tests), "experiment", "left").fillna(0, ["n_a", "n_b", "u"])
-    return complete.withColumnRenamed("experiment", "comparison")
+    return _both_comparisons(mann_whitney(tally(_ages(spark, source)), "a", "b"))
+
+
+def age_ab_decisions(spark: SparkSession, source: str, *, level: float = 0.05) -> DataFrame:
+    """The whole A/B test of the two age comparisons: normality, equal variance, the fitting test and its decision."""
+    checks = (f"{figure}_{side}" for figure in ("n", "mean", "w", "normal_p") for side in "ab")
+    tests = _both_comparisons(compare_two_arms(_ages(spark, source), "a", "b", level)).fillna("none", ["test_name"])
+    return tests.select("comparison", *checks, "levene_f", "levene_p", "test_name", "statistic", "p_value", "reject")
 
 
 def survival_proportion_tests(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,3 +71,17 @@ def resampled_means(
     means = draws.withColumn("sample_mean", F.avg("age").over(Window.partitionBy("sample_no")))
     means = with_totals(means, draws.selectExpr("avg(age) AS mean_of_means"))
     return with_totals(means, population.selectExpr("avg(age) AS population_mean"))
+
+
+def _ages(spark: SparkSession, source: str) -> DataFrame:
+    passengers = read_table(spark, source, PASSENGERS).selectExpr(
+        "'passenger_sex' AS comparison", "decode(sex, 'female', 'a', 'male', 'b') AS side", "age"
+    )
+    patients = read_table(spark, source, PATIENTS).selectExpr("'patient_outcome'", "if(outcome = 1, 'a', 'b')", "age")
+    return observations(passengers.union(patients), "age", "side", "comparison")
+
+
+def _both_comparisons(tests: DataFrame) -> DataFrame:
+    comparisons = local_table(tests.sparkSession, [("passenger_sex",), ("patient_outcome",)], "experiment string")
+    complete = comparisons.join(F.broadcast(tests), "experiment", "left").fillna(0, ["n_a", "n_b", "u"])
+    return complete.withColumnRenamed("experiment", "comparison")

@@ -3,6 +3,7 @@
 from tallywise.jobs.retail.ledger import rfm_yearly_merge
 from tallywise.jobs.retail.lifetime import (
     lifetime_summary,
+    lifetime_value_backtest,
     lifetime_value_segments,
     purchase_count_calibration,
     purchase_forecast_leaders,
@@ -25,6 +26,7 @@ __all__ = [
     "customer_frequency_ranks",
     "invoice_totals",
     "lifetime_summary",
+    "lifetime_value_backtest",
     "lifetime_value_segments",
     "load_invoice_files",
     "purchase_count_calibration",

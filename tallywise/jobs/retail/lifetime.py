@@ -14,11 +14,11 @@ from tallywise.jobs.retail.rfm import rfm_segments
 from tallywise.lifetime.purchases import fit_purchase_model
 from tallywise.lifetime.spend import fit_spend_model
 from tallywise.lifetime.value import with_lifetime_value
-from tallywise.operators.outliers import fit_fences
+from tallywise.operators.outliers import Fences, fit_fences
 from tallywise.operators.profile import describe_groups
 from tallywise.operators.quantiles import quantile_edges
 from tallywise.operators.ranking import top_rows_per_group
-from tallywise.plans.bounded import local_table
+from tallywise.plans.bounded import local_table, with_totals
 from tallywise.plans.staging import concurrently, materialise
 from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import INVOICE_LINES
@@ -36,8 +36,7 @@ def lifetime_summary(
     `repeat_only` those after the first.
     """
     lines = _purchases(spark, source)
-    capped = fit_fences(lines, ["quantity", "price"], 0.01, 0.99).cap(lines, upper_only=True)
-    return _summarise(capped, as_of, repeat_only)
+    return _summarise(_caps(lines).cap(lines, upper_only=True), as_of, repeat_only)
 
 
 def purchase_model_fit(
@@ -104,6 +103,37 @@ def lifetime_value_segments(
     return segments
 
 
+def lifetime_value_backtest(
+    spark: SparkSession, source: Source, *, cut: Moment = "2011-09-18", weeks: int = 12
+) -> DataFrame:
+    """Each repeat customer's forecast purchases and spend for the `weeks` from `cut`, beside what they really bought.
+
+    The caps and both models see only the lines before the cut, and a fit that does not converge fails the job. The
+    mean absolute errors are repeated on every row.
+    """
+    lines, start = _purchases(spark, source), moment(cut)
+    known = lines.filter(F.col("invoice_date") < start)
+    later = lines.filter((F.col("invoice_date") >= start) & (elapsed_days(start, "invoice_date") < 7 * weeks))
+    caps = _caps(known)
+    summary = materialise(_summarise(caps.cap(known, upper_only=True), cut))
+    purchases, spend = concurrently(spark, lambda: fit_purchase_model(summary), lambda: fit_spend_model(summary))
+    actual = (
+        caps.cap(later, upper_only=True)
+        .groupBy("customer_id")
+        .agg(F.expr("count(DISTINCT invoice) AS actual_purchases"), F.expr("sum(quantity * price) AS actual_spend"))
+    )
+    measures, sides = ("purchases", "spend"), ("predicted", "actual")
+    compared = materialise(
+        summary.withColumn("predicted_purchases", purchases.expected_purchases([weeks])[0])
+        .withColumn("predicted_spend", F.col("predicted_purchases") * spend.expected_order_value())
+        .join(actual, "customer_id", "left")
+        .fillna(0, ["actual_purchases", "actual_spend"])
+        .select("customer_id", "frequency", *(f"{side}_{name}" for name in measures for side in sides))
+    )
+    errors = (f"avg(abs(predicted_{name} - actual_{name})) AS {name}_mae" for name in measures)
+    return with_totals(compared, compared.selectExpr(*errors))
+
+
 def value_by_rfm_segment(
     spark: SparkSession, source: Source, *, as_of: Moment = AS_OF, months: int = 3, discount_rate: float = 0.01
 ) -> DataFrame:
@@ -130,6 +160,10 @@ def _purchases(spark: SparkSession, source: Source) -> DataFrame:
     return sales(read_table(spark, source, INVOICE_LINES)).filter("quantity > 0 AND price > 0")
 
 
+def _caps(lines: DataFrame) -> Fences:
+    return fit_fences(lines, ["quantity", "price"], 0.01, 0.99)
+
+
 def _summarise(lines: DataFrame, as_of: Moment, repeat_only: bool = False) -> DataFrame:
     return (
         lines.groupBy("customer_id")

@@ -12,6 +12,7 @@ Source = str | os.PathLike | DataFrame
 
 CATALOG_PREFIX = "table:"
 CSV_SUFFIXES = (".csv", ".csv.gz")
+MULTILINE = "spark.tallywise.csv.multiline"
 
 
 def read_table(spark: SparkSession, source: Source, table: Table, *, keyed: bool = False) -> DataFrame:
@@ -36,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, *, null_text: str = "
 
     A file that lacks a column, or holds a value of the wrong type, fails the job.
     """
-    options = {"header": True, "escape": '"', "multiLine": table.multiline, "recursiveFileLookup": True}
+    options = csv_options(spark, table.multiline)
     header = spark.read.options(**options).csv(path).columns
     if keyed:
         header = [table.columns[0], *header[1:]]
@@ -53,6 +54,12 @@ def read_csv(spark: SparkSession, path: str, table: Table, *, null_text: str = "
     )
 
 
+def csv_options(spark: SparkSession, multiline: bool) -> dict:
+    """Text that may hold line breaks makes a file one task. Set `MULTILINE` to false where the files have none."""
+    multiline = multiline and spark.conf.get(MULTILINE, "true").lower() != "false"
+    return {"header": True, "escape": '"', "multiLine": multiline, "recursiveFileLookup": True}
+
+
 def conform(df: DataFrame, table: Table) -> DataFrame:
     """Select and cast the declared columns, refusing a frame that lacks one."""
     if df.dtypes == list(table.types.items()):

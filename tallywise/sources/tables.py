@@ -52,6 +52,10 @@ RESTAURANT_BILLS = declare(
     """bill_id bigint, restaurant_id bigint, total_bill double, tip double, sex string, smoker string,
     day_name string, meal string, guests bigint""",
 )
+COURSE_REVIEWS = declare(
+    "course_reviews",
+    "course_review_id bigint, course_id bigint, rating double, progress double, reviewed_at timestamp_ntz",
+)
 PASSENGERS = declare(
     "passengers",
     """passenger_id bigint, survived bigint, pclass bigint, full_name string, sex string, age double,

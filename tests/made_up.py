@@ -21,6 +21,7 @@ NEVER_NULL = {
     "movie_id",
     "user_id",
     "restaurant_id",
+    "course_id",
     "survived",
     "outcome",
 }

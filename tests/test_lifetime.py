@@ -11,7 +11,7 @@ from tallywise.jobs import retail
 from tallywise.jobs.retail.sql import LIFETIME_SUMMARY, RFM_SEGMENTS
 from tallywise.lifetime.purchases import PurchaseModel, fit_purchase_model
 from tallywise.lifetime.spend import fit_spend_model
-from tests.support import assert_same_rows, exported, run_sql, to_pandas, to_spark
+from tests.support import assert_same_rows, exported, load, run_sql, to_pandas, to_spark
 
 PLANTED = PurchaseModel(customers=30_000, r=1.5, alpha=8.0, a=1.0, b=4.0, objective=0.0)
 
@@ -184,3 +184,22 @@ def test_forecasts_stay_finite_for_extreme_buyers(spark):
 def test_a_fit_that_does_not_converge_fails(spark, summary):
     with pytest.raises(ConvergenceError, match="did not converge"):
         fit_purchase_model(to_spark(spark, **summary), max_steps=1)
+
+
+def test_the_backtest_compares_earlier_forecasts_with_later_lines(spark, rough):
+    lines, cut = load(rough, "invoice_lines"), pd.Timestamp("2011-09-18")
+    found = to_pandas(retail.lifetime_value_backtest(spark, rough)).set_index("customer_id").sort_index()
+    earlier = spark.read.parquet(f"{rough}/invoice_lines.parquet").filter(f"invoice_date < '{cut}'")
+    forecast = to_pandas(retail.lifetime_value_segments(spark, earlier, as_of="2011-09-18")).sort_values("customer_id")
+    np.testing.assert_allclose(found.predicted_purchases, forecast.purchases_3_months, rtol=1e-5)
+    np.testing.assert_allclose(found.predicted_spend, forecast.eval("purchases_3_months * expected_order_value"), 1e-5)
+
+    sold = lines.dropna().query("quantity > 0 and price > 0 and not invoice.str.contains('C')")
+    known = sold[sold.invoice_date < cut][["quantity", "price"]]
+    caps = 2.5 * known.quantile(0.99) - 1.5 * known.quantile(0.01)
+    later = sold[sold.invoice_date.between(cut, cut + pd.Timedelta(weeks=12), "left")]
+    spend = later[known.columns].astype(float).clip(upper=caps, axis=1).prod(axis=1).groupby(later.customer_id).sum()
+    for name, actual in {"purchases": later.groupby("customer_id").invoice.nunique(), "spend": spend}.items():
+        actual = actual.reindex(found.index, fill_value=0)
+        np.testing.assert_allclose(found[f"actual_{name}"], actual)
+        np.testing.assert_allclose(found[f"{name}_mae"], (found[f"predicted_{name}"] - actual).abs().mean())
