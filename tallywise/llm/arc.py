@@ -83,7 +83,7 @@ def _record(file: str, position: int, header: re.Match, stream: BinaryIO) -> dic
     describes_file = header["url"].startswith(VERSION_BLOCK)
     if len(block) < length or not (describes_file or stream.peek(1)[:1] in b"\r\n"):
         return {"problem": "the content does not have the declared length"}
-    url, ip, date, content_type = (header[name].decode(errors="replace") for name in ("url", "ip", "date", "content_type"))
+    url, ip, date, content_type, _ = (field.decode(errors="replace") for field in header.groups())
     try:
         moment = datetime.fromisoformat(f"{date[:8]}T{date[8:]:0<6}")
     except ValueError:

@@ -30,7 +30,8 @@ def read_archives(
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
                 data = memoryview(content.as_buffer())
-                stream = io.BufferedReader(_Members(data) if bytes(data[:2]) == GZIP_MAGIC else io.BytesIO(data), 1 << 16)
+                unpacked = _Members(data) if bytes(data[:2]) == GZIP_MAGIC else io.BytesIO(data)
+                stream = io.BufferedReader(unpacked, 1 << 16)
                 for records in _batches(parse(name, stream), lambda record: len(record.get("payload") or b"") + 512):
                     yield pa.RecordBatch.from_pylist(records, columns)
 
@@ -58,7 +59,7 @@ def write_archives(
 
 
 class _Members(io.RawIOBase):
-    """Unpacks consecutive gzip members. `gzip.GzipFile` takes longer over a small member's header than over its data."""
+    """Unpacks consecutive gzip members. `gzip.GzipFile` is slow over the headers of many small ones."""
 
     def __init__(self, data: memoryview):
         self.data = data

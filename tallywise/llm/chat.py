@@ -39,7 +39,7 @@ class Turn:
     def extract(self, record: Column) -> Column:
         """An array of (role, text)."""
         nodes = F.coalesce(_at(record, self.each, "array<variant>"), F.array()) if self.each else F.array(record)
-        turns = F.transform(nodes, lambda node: F.struct(self._role(node).alias("role"), self._text(node).alias("text")))
+        turns = F.transform(nodes, lambda at: F.struct(self._role(at).alias("role"), self._text(at).alias("text")))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
     def _role(self, node: Column) -> Column:

@@ -78,7 +78,8 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows without any hit word, with all their columns."""
-    return listed(documents, find_contamination(documents, benchmark, window).filter("size(hit_words) > 0"), "left_anti")
+    matches = find_contamination(documents, benchmark, window)
+    return listed(documents, matches.filter("size(hit_words) > 0"), "left_anti")
 
 
 def _slices(items: DataFrame, limit: int) -> list[DataFrame]:

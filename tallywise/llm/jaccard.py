@@ -101,7 +101,8 @@ def overlap_if_similar(left: np.ndarray, right: np.ndarray, needed: int) -> int:
     if min(len(left), len(right)) < needed:
         return 0
     last = min(left[-needed], right[-needed])
-    (left_head, left), (right_head, right) = (np.split(side, [side.searchsorted(last, "right")]) for side in (left, right))
+    left_head, left = np.split(left, [left.searchsorted(last, "right")])
+    right_head, right = np.split(right, [right.searchsorted(last, "right")])
     overlap = len(np.intersect1d(left_head, right_head, assume_unique=True))
     if hamming_bound(left, right, SUFFIX_DEPTH) > len(left) + len(right) - 2 * (needed - overlap):
         return 0
@@ -143,7 +144,7 @@ def _per_document(sets: DataFrame, classes: DataFrame, *when_alone: str) -> Data
 
 
 def _postings(nodes: DataFrame, percent: int) -> DataFrame:
-    """A row for each shared shingle in a set's prefix. The `indexed` ones suffice to meet any set that is no smaller."""
+    """A row for each shared shingle in a set's prefix. The `indexed` ones suffice to meet any larger set."""
     prefix = f"slice(shared, 1, size - private - (size * {percent} + 99) div 100 + 1)"
     exploded = nodes.selectExpr("* EXCEPT (shared)", f"posexplode({prefix}) AS (place, shingle)")
     return exploded.withColumn("rest", F.expr("size - private - place")).selectExpr(
@@ -180,7 +181,7 @@ def _bridging_pairs(postings: DataFrame, percent: int) -> DataFrame:
         postings.groupBy("shingle", "entry.component")
         .agg(F.count("*").alias("members"), F.bool_or("indexed").alias("indexed"))
         .groupBy("shingle")
-        .agg(F.max_by("component", "members").alias("largest"), F.expr("count(*) > 1 AND bool_or(indexed) AS contested"))
+        .agg(F.expr("max_by(component, members) AS largest"), F.expr("count(*) > 1 AND any(indexed) AS contested"))
         .filter("contested")
     )
     rivals = settle(
@@ -204,7 +205,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             needs = (-(-percent * sizes // (100 + percent))).tolist()
             lefts, rights = ((cell.values.to_numpy() for cell in batch[name]) for name in ("shared_a", "shared_b"))
             overlaps = np.fromiter(map(overlap_if_similar, lefts, rights, needs), np.int64)
-            yield batch.select(["a", "b"]).append_column("jaccard", pa.array(overlaps / (sizes - overlaps))).filter(overlaps > 0)
+            similarities = pa.array(overlaps / (sizes - overlaps))
+            yield batch.select(["a", "b"]).append_column("jaccard", similarities).filter(overlaps > 0)
 
     for end in "ab":
         pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"size AS size_{end}", f"shared AS shared_{end}"), end)

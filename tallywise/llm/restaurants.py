@@ -110,7 +110,8 @@ def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox)
     if (done := step - model.burn_in) >= 0:
         # A level's customers are the tables of the level above one step earlier, so a sample is read off diagonally.
         summed = inbox["summed_tables"].tables if done else 0
-        yield send("summed_tables", shard, tables=summed + tables * (dishes.level == model.order) * (done < model.samples))
+        counted = (dishes.level == model.order) & (done < model.samples)
+        yield send("summed_tables", shard, tables=summed + tables * counted)
         seatings = inbox["seatings"].seating if done else np.zeros((len(shorter), model.samples, 4), np.int64)
         number = done - model.order + level
         taken = np.flatnonzero((number >= 0) & (number < model.samples))

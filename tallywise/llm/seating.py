@@ -38,7 +38,8 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
         fits = customers[waiting] <= width
         alike, waiting = waiting[fits], waiting[~fits]
         for dishes in np.array_split(alike, len(alike) * width // _CELLS_AT_ONCE + 1):
-            odds = stirling[:width].take(customers[dishes], 1) + np.outer(np.arange(width, dtype="f4"), log_pull[dishes])
+            odds = stirling[:width].take(customers[dishes], 1)
+            odds += np.outer(np.arange(width, dtype="f4"), log_pull[dishes])
             summed = np.tri(width, dtype="f4") @ np.exp(np.maximum(odds - odds.max(axis=0), -60))
             tables[dishes] = 1 + (summed < random.random(len(dishes), np.float32) * summed[-1]).sum(axis=0)
     tables[waiting] = _draw_many(customers[waiting], pull[waiting], discount, random)

@@ -10,7 +10,18 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallywise.llm.arrays import ascending, ascending_order, changes, distinct, grouped
-from tallywise.llm.parcels import TEXTS, Inbox, Parcels, Sizing, deal, deliver, exchange, from_blocks, shard_of, text_blocks
+from tallywise.llm.parcels import (
+    TEXTS,
+    Inbox,
+    Parcels,
+    Sizing,
+    deal,
+    deliver,
+    exchange,
+    from_blocks,
+    shard_of,
+    text_blocks,
+)
 from tallywise.llm.tables import keyed_texts
 from tallywise.llm.words import shingle_hashes, split_words
 from tallywise.plans.staging import settle

@@ -103,7 +103,8 @@ def _route(read: RunReader, shape: Shape, splitters: Broadcast, columns: SimpleN
         lowest, highest = (np.searchsorted(splitters.value, tokens, side) for side in ("left", "right"))
         buckets = lowest + runs.lots(-1) % (highest - lowest + 1)
         order = ascending_order(buckets)
-        yield from deal("runs", buckets[order], on_boundary=(highest > lowest)[order], **runs[order].columns(shape.length))
+        columns = runs[order].columns(shape.length)
+        yield from deal("runs", buckets[order], on_boundary=(highest > lowest)[order], **columns)
 
 
 def _sort_bucket(shape: Shape, bucket: int, inbox: Inbox) -> Iterator[Parcels]:

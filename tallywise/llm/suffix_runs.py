@@ -65,7 +65,8 @@ class Runs:
         return {"text": text, "far": self.far, "block": self.block, "position": self.position}
 
     def __getitem__(self, chosen: np.ndarray) -> "Runs":
-        return Runs(self.data, *(field[chosen] for field in (self.anchor, self.near, self.far, self.block, self.position)))
+        fields = (self.anchor, self.near, self.far, self.block, self.position)
+        return Runs(self.data, *(field[chosen] for field in fields))
 
     def tokens(self, shape: Shape) -> np.ndarray:
         windows = np.ndarray(len(self.data) - shape.token_bytes + 1, f"S{shape.token_bytes}", self.data, strides=1)
@@ -73,7 +74,8 @@ class Runs:
 
     def lots(self, draw: int) -> np.ndarray:
         """A random number for each run that is the same in every attempt of a task."""
-        return (scramble(scramble((self.block + draw).view(np.uint64)) + self.position.view(np.uint64)) >> 1).view(np.int64)
+        of_block = scramble((self.block + draw).view(np.uint64))
+        return (scramble(of_block + self.position.view(np.uint64)) >> 1).view(np.int64)
 
     def halved(self, shape: Shape) -> "Runs":
         """The same suffixes in runs of `shape.halved()`: those far from their anchor get one further back."""

@@ -34,4 +34,5 @@ def listed(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if byte_size(keys) <= BROADCAST_BYTES:
         keys = F.broadcast(keys)
     same_id = F.col("document.doc_id").eqNullSafe(F.col("listed.doc_id"))
-    return documents.alias("document").join(keys.alias("listed"), same_id & (text_hash() == F.col("listed.text_hash")), how)
+    same_text = text_hash() == F.col("listed.text_hash")
+    return documents.alias("document").join(keys.alias("listed"), same_id & same_text, how)

@@ -28,7 +28,7 @@ _LETTERS = byte_class(rb"[A-Za-z]")
 _STOPS = byte_class(rb"[.,]")
 # Byte-level BPE spells a visible Latin-1 byte as itself, and the others in order from U+0100.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_ALPHABET = "".join(chr(0x100 + _HIDDEN_BYTES.index(code) if code in _HIDDEN_BYTES else code) for code in range(256))
+_BYTE_ALPHABET = bytes(range(256)).decode("latin-1").translate(dict(zip(_HIDDEN_BYTES, range(0x100, 0x200))))
 
 
 def token_pieces(

@@ -62,7 +62,7 @@ def fit_toxicity(
     max_terms: int = 5_000,
     context: Context = Context(),
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` marks as `toxic` 0 or 1: at most `max_examples`, chosen by a hash of the id.
+    """Learn from the documents that `labels` marks as `toxic` 0 or 1: at most `max_examples`, by a hash of the id.
 
     Null labels and ids teach nothing, and an id with both labels is toxic. Copies and near copies count about once,
     or all the rare words of a much-copied toxic text would look abusive. `known_terms` are abusive whatever the
@@ -113,7 +113,8 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").join(F.broadcast(chosen), "doc_id")
     signed = texts.mapInArrow(sign, "doc_id long, text string, toxic long, signature long")
     one_per_id = signed.groupBy("doc_id", "toxic").agg(F.min(F.struct("signature", "text")).alias("first"))
-    return settle(one_per_id.groupBy("toxic", "first.signature").agg(F.min("first.text").alias("text")).drop("signature"))
+    unlike = one_per_id.groupBy("toxic", "first.signature").agg(F.min("first.text").alias("text"))
+    return settle(unlike.drop("signature"))
 
 
 def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, float]]:
@@ -129,7 +130,8 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, floa
             uses = np.sort(spellings.indices.to_numpy().astype(np.int64) * rows.num_rows + owners(words.counts))
             word, text = np.divmod(uses[changes(uses)], rows.num_rows)
             toxic = np.bincount(word, rows["toxic"].to_numpy()[text]).astype(np.int64)
-            yield pa.record_batch({"word": spellings.dictionary.cast(pa.string()), "n": np.bincount(word), "toxic": toxic})
+            spelt = spellings.dictionary.cast(pa.string())
+            yield pa.record_batch({"word": spelt, "n": np.bincount(word), "toxic": toxic})
 
     uses = examples.mapInArrow(count_words, "word string, n long, toxic long").groupBy("word")
     counts = settle(uses.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).filter("n > 1"))
@@ -139,7 +141,7 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, floa
     suspects = counts.filter(f"toxic > 1 AND toxic > {(1 + rate) / 2} * n AND length(word) <= {LONGEST_TERM}")
     by_chance = F.col("toxic") * math.log(rate) + (F.col("n") - F.col("toxic")) * math.log(1 - rate)
     best = suspects.orderBy(by_chance, "word").limit(limit).collect()
-    relevant = F.col("n").isin([row.n - less for row in best for less in (0, 1)])
+    relevant = F.col("n").isin({row.n - less for row in best for less in (0, 1)})
     peers = dict(counts.filter(relevant).groupBy("n").count().collect())
     alike = {(n, toxic): words for n, toxic, words in suspects.filter(relevant).groupBy("n", "toxic").count().collect()}
 

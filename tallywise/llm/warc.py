@@ -35,17 +35,19 @@ def convert_arc(
     rank = F.col("date") if precedence is None else precedence
     capture = F.struct(rank.isNull(), rank.alias("rank"), "record_id", "url", "date").alias("capture")
     may_repeat = (F.col("record_type") == "response") & (F.col("payload_bytes") >= revisit_bytes)
+    fault = F.expr("if(problem IS NULL, NULL, struct(file, position, problem)) AS fault")
     catalogue = materialise(
         read_arc(spark, source, payloads=False)
         .filter(may_repeat | F.col("problem").isNotNull())
-        .select(F.when(F.col("problem").isNotNull(), F.struct("file", "position", "problem")).alias("fault"), capture, "payload_digest")
+        .select(fault, capture, "payload_digest")
     )
     responses = catalogue.filter("fault IS NULL")
     originals = (
         responses.groupBy("payload_digest")
         .agg(F.min("capture").alias("first"), F.count("*").alias("copies"))
         .filter("copies > 1")
-        .selectExpr("payload_digest", "first.record_id AS refers_to", "first.url AS first_url", "first.date AS first_date")
+        .select("payload_digest", "first.record_id", "first.url", "first.date")
+        .toDF("payload_digest", "refers_to", "first_url", "first_date")
     )
     copies = lookup_join(responses.select("capture.record_id", "payload_digest"), originals, ["payload_digest"])
     revisits = copies.filter("record_id != refers_to").drop("payload_digest")
@@ -77,7 +79,7 @@ def parse_warc(file: str, stream: BinaryIO) -> Iterator[dict]:
             raise DataCheckError(f"Record {fields.get('warc-record-id')} of {file} is damaged.")
         is_http = fields.get("content-type", "").startswith("application/http")
         http_head, payload = split_http(block) if is_http else (b"", block)
-        is_revisit = fields["warc-type"] == "revisit"
+        stated_payload = fields.get("warc-payload-digest", "").partition(":")[2]
         yield {
             "file": file,
             "record_id": fields["warc-record-id"],
@@ -90,7 +92,7 @@ def parse_warc(file: str, stream: BinaryIO) -> Iterator[dict]:
             "http_head": http_head,
             "payload": payload,
             "payload_bytes": len(payload),
-            "payload_digest": fields.get("warc-payload-digest", "").partition(":")[2] if is_revisit else digest(payload),
+            "payload_digest": stated_payload if fields["warc-type"] == "revisit" else digest(payload),
         }
 
 

@@ -39,7 +39,8 @@ def expected_digests(rows):
     found = {}
     for conv_id, turns in conversations.items():
         loss = "".join(text for role, text in turns if role == "assistant")
-        found[conv_id] = (len(turns), digest("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), digest(loss))
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        found[conv_id] = (len(turns), digest(lines), len(loss), digest(loss))
     return found
 
 
@@ -80,4 +81,5 @@ def test_every_conversation_reads_back_exactly(spark, small, template):
 
 
 def test_no_conversations(spark):
-    assert chat_digests(format_turns(canonical_turns(as_records(local_table(spark, [], CONVERSATIONS.schema))))).isEmpty()
+    nothing = local_table(spark, [], CONVERSATIONS.schema)
+    assert chat_digests(format_turns(canonical_turns(as_records(nothing)))).isEmpty()

@@ -35,7 +35,7 @@ def benchmark(spark, items):
 @pytest.mark.parametrize("slice_bytes", [1 << 20, 150])
 def test_every_occurrence_of_a_window_is_found(spark, slice_bytes):
     item = prose(1, 14).split()
-    items = [(10, " ".join(item)), (9, " ".join(item[2:])), (9, "Short, ÉTEM"), (3, "solo"), (None, "no id here at all")]
+    items = [(10, " ".join(item)), (9, " ".join(item[2:])), (9, "Short, ÉTEM"), (3, "solo"), (None, "no id here")]
     items += [(4, None), (5, "?!"), (6, prose(2, 60, 2)), (7, "a " * 30), items[0]]
     texts = [" ".join(item[:9]), " ".join(item[9:]), "-".join(item).upper(), " ".join(reversed(item)), "short étem"]
     texts += ["SHORT_Étem solo", "no id here at all", "a " * 9, "a " * 11, prose(3, 40_000, 2), *ODD_TEXTS]

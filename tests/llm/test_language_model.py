@@ -79,7 +79,8 @@ def test_longer_contexts_lower_the_held_out_perplexity_in_any_row_order(spark):
     documents = corpus(spark, [chained(seed) for seed in range(200)])
 
     def scores(rows, order):
-        return to_pandas(score_texts(rows, F.col("doc_id") >= 30, PitmanYor(order, burn_in=3), TINY).filter("doc_id < 30"))
+        found = score_texts(rows, F.col("doc_id") >= 30, PitmanYor(order, burn_in=3), TINY)
+        return to_pandas(found.filter("doc_id < 30"))
 
     pairs, triples = scores(documents, 2), scores(documents, 3)
     assert triples.perplexity.mean() < 2.4 and pairs.perplexity.mean() > 5

@@ -12,7 +12,7 @@ ITEM = prose(-1, 20)
 
 @pytest.fixture
 def folder(tmp_path):
-    pd.DataFrame({"doc_id": range(100), "toxic": [int(n < 20) for n in range(100)]}).to_parquet(tmp_path / "labels.parquet")
+    pd.DataFrame({"doc_id": range(100), "toxic": [1] * 20 + [0] * 80}).to_parquet(tmp_path / "labels.parquet")
     pd.DataFrame({"item_id": [0], "text": [ITEM]}).to_parquet(tmp_path / "benchmark.parquet")
     return str(tmp_path)
 
@@ -22,7 +22,7 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
     texts += [texts[30], edited(texts[31], 1, 0), f"{prose(7, 50)} {ITEM}", "password = madeupmadeup1", *ODD_TEXTS]
     ids = list(range(len(texts)))
     docs = corpus(spark, [*texts, texts[40], "no id"], [*ids, 40, None]).withColumn("n_chars", F.length("text"))
-    gone = {"toxicity": range(20), "near_duplicates": [100, 101, 40], "decontamination": [102], "secrets": [], "packing": []}
+    gone = dict(toxicity=range(20), near_duplicates=[100, 101, 40], decontamination=[102], secrets=[], packing=[])
     expected, columns = [*ids, 40, None], docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")

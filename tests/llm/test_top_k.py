@@ -17,7 +17,8 @@ def brute_force(rows, is_query, k=10):
     vectors = {key: [math.floor(1024 * float(x)) for x in vector] for key, vector in rows}
     found = []
     for query in filter(is_query, vectors):
-        scores = sorted((-sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in vectors if key != query)
+        others = (key for key in vectors if key != query)
+        scores = sorted((-sum(a * b for a, b in zip(vectors[query], vectors[key])), key) for key in others)
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(scores[:k], 1)]
     return sorted(found)
 
@@ -34,7 +35,8 @@ def test_ties_copies_and_odd_vectors_over_many_blocks(spark):
     matrix[::3] = matrix[1]
     rows = [*enumerate(matrix.tolist(), -50), (1000, [0.0] * 4), (1010, []), (1020, [9.0]), (1030, [1e5] * 6)]
     unusable = [(2000, None), (2010, [1.0, None]), (2020, [math.nan]), (2030, [-math.inf]), (None, [5.0])]
-    vectors = quantise(local_table(spark, rows + rows[:20] + unusable, SCHEMA).selectExpr("*", "1 AS vector", "2 AS score"))
+    table = local_table(spark, rows + rows[:20] + unusable, SCHEMA)
+    vectors = quantise(table.selectExpr("*", "1 AS vector", "2 AS score"))
     found = top_inner_products(vectors.filter("vec_id % 10 = 0"), vectors, block_vectors=400, block_queries=40)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, lambda key: key % 10 == 0)
 
@@ -51,7 +53,8 @@ def test_bounds_spare_most_computations_on_clustered_vectors():
     tree, asking = MTree(vectors, page_size=16), np.arange(0, 4000, 100)
     scores = vectors[asking] @ vectors.T
     scores[np.arange(40), asking] = -(10**12)
-    np.testing.assert_array_equal(tree.search(vectors[asking], 5, asking).rows, np.argsort(-scores, kind="stable")[:, :5])
+    expected = np.argsort(-scores, kind="stable")[:, :5]
+    np.testing.assert_array_equal(tree.search(vectors[asking], 5, asking).rows, expected)
     assert tree.computations < 0.3 * scores.size
 
 

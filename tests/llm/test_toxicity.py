@@ -26,14 +26,15 @@ def labels_of(spark, rows):
     return local_table(spark, rows, "doc_id long, toxic int")
 
 
-@given(st.lists(st.text("abé", min_size=1, max_size=10), max_size=8), st.lists(st.text("abéz", max_size=11), max_size=20))
+@given(st.lists(st.text("abé", min_size=1, max_size=10), max_size=8), st.lists(st.text("abéz", max_size=11)))
 @settings(deadline=None, max_examples=300)
 def test_the_automaton_finds_the_nearest_term(terms, words):
     words += [variant for term in terms for variant in (term[2:], f"z{term[1:]}", f"{term[:3]}zz{term[3:]}")]
     found = FuzzyLexicon(terms).match(pa.array(words, pa.string()))
     for word, number, edits in zip(words, *found):
         near = [(edit_distance(word, term), n) for n, term in enumerate(terms)]
-        assert (edits, number) == min((pair for pair in near if pair[0] <= allowed_edits(terms[pair[1]])), default=(0, -1))
+        allowed = [pair for pair in near if pair[0] <= allowed_edits(terms[pair[1]])]
+        assert (edits, number) == min(allowed, default=(0, -1))
 
 
 @pytest.fixture(scope="module")

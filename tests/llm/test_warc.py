@@ -41,10 +41,11 @@ def test_header_lines_and_declared_lengths(version):
 
 def test_damage_is_reported_and_reading_goes_on():
     good = record(1, "http://example.org/", HEAD)
-    damaged = [b"junk\nmore junk\n", record(1, "http://x/", b"abcdef", length=3), record(1, "http://x/", b"", "19961399")]
+    damaged = [b"junk\nmore\n", record(1, "http://x/", b"abcdef", length=3), record(1, "http://x/", b"", "19961399")]
     rows = parsed(good.join(damaged) + good + good[:-9])
     assert [row.get("record_type") for row in rows if "problem" not in row] == ["response"] * 3
-    assert [row["problem"].split()[-1] for row in rows if "problem" in row] == ["line", "length", "line", "date", "length"]
+    problems = [row["problem"].split()[-1] for row in rows if "problem" in row]
+    assert problems == ["line", "length", "line", "date", "length"]
 
 
 @pytest.mark.parametrize("revisit_bytes", [0, 1])
@@ -53,7 +54,7 @@ def test_a_repeated_payload_is_stored_once(spark, tmp_path, revisit_bytes):
     source.mkdir()
     payloads = [TRICKY] * 40 + [b"", b"", "é😀".encode(), b"x" * (17 << 20)]
     captures = [(f"http://example.org/{n}", HEAD + payload, f"{1990 + n}0101") for n, payload in enumerate(payloads)]
-    (source / "one.arc").write_bytes(opening(1) + b"".join(record(1, *capture) for capture in captures[::2]) + b"junk\n")
+    (source / "one.arc").write_bytes(b"".join([opening(1), *(record(1, *each) for each in captures[::2]), b"junk\n"]))
     members = [opening(2), *(record(2, *capture) for capture in captures[1::2])]
     (source / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     problems = convert_arc(spark, str(source), str(target), revisit_bytes=revisit_bytes)
