@@ -86,8 +86,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first document of each component, with all its columns. Rows equal in id and text are kept once."""
     groups = similar_groups(documents, width, percent, sizing)
-    verdicts = settle(groups.groupBy("doc_id", "text_hash", "is_first").count().filter("count > 1 OR NOT is_first"))
-    kept, repeated = listed(documents, verdicts, "left_anti"), verdicts.filter("is_first")
+    decisions = settle(groups.groupBy("doc_id", "text_hash", "is_first").count().filter("count > 1 OR NOT is_first"))
+    kept, repeated = listed(documents, decisions, "left_anti"), decisions.filter("is_first")
     if repeated.isEmpty():
         return kept
     return kept.union(listed(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

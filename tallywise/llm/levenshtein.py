@@ -63,14 +63,14 @@ class FuzzyLexicon:
             states[running] = self.table[cells]
             places[running] += 1
             running = running[(states[running] != _DEAD) & (places[running] < bounds[running + 1])]
-        edits, terms = self.verdicts[states].T
+        edits, terms = self.nearest[states].T
         return terms, edits
 
     def _forget(self) -> None:
         self.numbers: dict[tuple[int, ...], int] = {}
         self.reaches: list[tuple[int, ...]] = []
         self.table = np.full(self.width, -1, np.int32)
-        self.verdicts = np.zeros((1, 2), np.int64)
+        self.nearest = np.zeros((1, 2), np.int64)
         self._state([])
         self._state([(0, 0)])
 
@@ -97,9 +97,9 @@ class FuzzyLexicon:
         state = self.numbers.setdefault(key, len(self.reaches))
         if state == len(self.reaches):
             self.reaches.append(key)
-            if state == len(self.verdicts):
+            if state == len(self.nearest):
                 self.table = np.pad(self.table, (0, len(self.table)), constant_values=-1)
-                self.verdicts = np.pad(self.verdicts, ((0, state), (0, 0)))
+                self.nearest = np.pad(self.nearest, ((0, state), (0, 0)))
             ended = ((edits, *self.endings[node]) for node, edits in reach.items() if node in self.endings)
-            self.verdicts[state] = min(((edits, term) for edits, term, most in ended if edits <= most), default=(0, -1))
+            self.nearest[state] = min(((edits, term) for edits, term, most in ended if edits <= most), default=(0, -1))
         return state

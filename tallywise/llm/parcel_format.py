@@ -96,4 +96,4 @@ def _restored(column: tuple | pa.Array, decompressor: zstandard.ZstdDecompressor
         if chunk:
             planes[:, rank] = np.frombuffer(decompressor.decompress(chunk), np.uint8)
     values = planes.reshape(-1).view(stored).reshape(shape).astype(kind, copy=False)
-    return values.cumsum() if values.dtype == np.uint64 else values
+    return values.cumsum(axis=0) if values.dtype == np.uint64 else values
