@@ -14,13 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywise.llm.arrays import bounds_of, owners, ranges
-from tallywise.llm.words import byte_class, flatten, marks, text_slices, unflatten
+from tallywise.llm.arrays import bounds_of, distinct, owners, ranges
+from tallywise.llm.words import Words, byte_class, flatten, marks, text_slices, unflatten
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1 << 20
 
 # All bytes but those with which a special token, or a white-space character in UTF-8, can start.
 _STARTS_TEXT = byte_class(rb"[^<\x09-\x0D\x1C-\x20\xC2\xE1-\xE3]")
@@ -42,13 +42,14 @@ def token_pieces(
     """
     definition = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
     _require_byte_level(json.loads(definition))
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast value, so the words that it knows serve its next task too.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = WordwiseEncoder(shared.value["definition"])
         for rows in text_slices(batches, SLICE_BYTES):
-            encoder = encoder or WordwiseEncoder(shared.value)
-            ids, bounds = encoder.encode(rows["text"])
+            ids, bounds = shared.value["encoder"].encode(rows["text"])
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             document, piece = owners(counts), ranges(0, counts)
@@ -72,13 +73,14 @@ class WordwiseEncoder:
     """Gives the tokenizer's own ids, but hands it each distinct word only once.
 
     Byte-level BPE first splits a text into units and never merges across them, so texts can be cut between units.
+    The ids of up to `REMEMBERED_WORDS` words are kept under their 64-bit hashes.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = pa.array([], pa.large_binary())
+        self.hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
+        self.starts, self.lengths = np.zeros((2, 1), np.int64)
         self.ids = np.zeros(0, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds."""
@@ -86,40 +88,35 @@ class WordwiseEncoder:
         is_cut = _safe_cuts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = unflatten(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary)[words.indices.to_numpy()]
-        starts = self.bounds[entries]
-        lengths = self.bounds[entries + 1] - starts
-        return self.ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _entries(self, distinct: pa.Array) -> np.ndarray:
-        """The place of each word in the memory, which keeps its oldest words and takes in the new ones."""
-        self.words, self.bounds = self.words[:REMEMBERED_WORDS], self.bounds[: REMEMBERED_WORDS + 1]
-        wanted = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self.words) + np.arange(len(new))
-        ids, bounds = self._tokenize(new)
-        self.words = pa.concat_arrays([self.words, new])
-        self.ids = np.concatenate((self.ids[: self.bounds[-1]], ids))
-        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + bounds[1:]))
-        return entries
+        words = Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, text_bounds))
+        hashes, first, which = distinct(words.hashes())
+        places = np.searchsorted(self.hashes, hashes)
+        starts, lengths, new = self.starts[places], self.lengths[places], np.flatnonzero(self.hashes[places] != hashes)
+        new_ids, lengths[new] = self._tokenize(unflatten(data, cuts).take(first[new]))
+        starts[new] = len(self.ids) + bounds_of(lengths[new])[:-1]
+        ids = np.concatenate((self.ids, new_ids))
+        if len(self.hashes) < REMEMBERED_WORDS and len(ids) < 8 * REMEMBERED_WORDS:
+            self.ids = ids
+            self.hashes = np.insert(self.hashes, places[new], hashes[new])
+            self.starts = np.insert(self.starts, places[new], starts[new])
+            self.lengths = np.insert(self.lengths, places[new], lengths[new])
+        counts, needed = lengths[which], ids[ranges(starts, lengths)]
+        return needed[ranges(bounds_of(lengths)[which], counts)], bounds_of(counts)[words.bounds]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A run of Latin letters is one unit to the tokenizer, so it goes straight to its model."""
+        """The ids and their number per word. A run of Latin letters is one unit, so it goes straight to the model."""
         data, bounds = flatten(words)
         printable = codecs.charmap_decode(data, "strict", _BYTE_ALPHABET)[0]
-        are_plain = pc.match_substring_regex(words.cast(pa.large_string()), "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$").to_pylist()
+        are_plain = pc.match_substring_regex(words.cast(pa.large_string()), "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$")
         merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
         ids, ends = [], [0]
-        for (start, end), is_plain in zip(pairwise(bounds.tolist()), are_plain):
+        for (start, end), is_plain in zip(pairwise(bounds.tolist()), np.asarray(are_plain).tolist()):
             if is_plain:
                 ids += [token.id for token in merge(printable[start:end])]
             else:
                 ids += encode(data[start:end].decode(), add_special_tokens=False).ids
             ends.append(len(ids))
-        return np.array(ids, np.uint32), np.array(ends)
+        return np.array(ids, np.uint32), np.diff(ends)
 
 
 def _safe_cuts(data: bytes) -> np.ndarray:
