@@ -85,9 +85,7 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds."""
         data, text_bounds = flatten(texts)
-        is_cut = _safe_cuts(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, text_bounds)
         words = Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, text_bounds))
         hashes, first, which = distinct(words.hashes())
         places = np.searchsorted(self.hashes, hashes)
@@ -119,18 +117,19 @@ class WordwiseEncoder:
         return np.array(ids, np.uint32), np.diff(ends)
 
 
-def _safe_cuts(data: bytes) -> np.ndarray:
-    """For each place up to the end, whether it is sure to lie between two of the tokenizer's units.
+def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the places inside them that are sure to lie between two of the tokenizer's units.
 
     That is so before the last space or line break ahead of other text, after such a line break, and between an ASCII
     letter and a stop.
     """
     codes, cuts = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
-    ahead_of_text = marks(data, _STARTS_TEXT)[1:]
+    cuts[text_bounds] = True
+    ahead_of_text = marks(data, _STARTS_TEXT)[1:] & ~cuts[1:-1]
     breaks = (codes[:-1] == ord("\n")) & ahead_of_text
     cuts[:-2] = breaks | (codes[:-1] == ord(" ")) & ahead_of_text
     cuts[1:-1] |= breaks | marks(data, _LETTERS)[:-1] & marks(data, _STOPS)[1:]
-    return cuts
+    return np.flatnonzero(cuts)
 
 
 def _require_byte_level(definition: dict) -> None:

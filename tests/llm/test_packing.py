@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallywise.llm import queries, tokens
@@ -31,6 +31,7 @@ def plain_pieces(encoder, text, capacity):
 
 
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=15).map("".join), max_size=5))
+@example(["\n\n", "the", "\n\n<|endoftext|>"])
 @settings(deadline=None, max_examples=500)
 def test_word_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     with pytest.MonkeyPatch.context() as patch:
