@@ -55,5 +55,5 @@ def _draw_many(customers: np.ndarray, pull: np.ndarray, discount: float, random:
         log_odds += np.where(elsewhere + (1 - discount) * odds < customers - 1, step, -step)
     mean = -pull / discount * np.expm1(-discount * np.log1p(odds))
     spread = elsewhere * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
-    trials = np.clip(np.ceil((mean / elsewhere) ** 2 * spread), 1, 2**50).astype(np.int64)
+    trials = np.clip((mean / elsewhere) ** 2 * spread + random.random(len(mean)), 1, 2**50).astype(np.int64)
     return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)
