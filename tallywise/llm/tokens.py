@@ -127,7 +127,7 @@ def _safe_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     cuts[text_bounds] = True
     ahead_of_text = marks(data, _STARTS_TEXT)[1:] & ~cuts[1:-1]
     breaks = (codes[:-1] == ord("\n")) & ahead_of_text
-    cuts[:-2] = breaks | (codes[:-1] == ord(" ")) & ahead_of_text
+    cuts[:-2] |= breaks | (codes[:-1] == ord(" ")) & ahead_of_text
     cuts[1:-1] |= breaks | marks(data, _LETTERS)[:-1] & marks(data, _STOPS)[1:]
     return np.flatnonzero(cuts)
 
