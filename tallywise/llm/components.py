@@ -1,42 +1,64 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al. 2014)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywise.plans.skew import lookup_join
 from tallywise.plans.staging import settle
 
+EDGES_PER_TASK = 1 << 18
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and `component`, the smallest node connected with it, from a table of two node columns.
+    """`node` and `component`, the smallest node connected with it, from a stored table of two node columns.
 
     The smallest node of a component gets no row. Every step takes a minimum per node, which is combined before the
     shuffle, and joins it back with hot nodes salted. Even a long chain needs only logarithmically many steps.
     """
-    ends = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS component")
-    edges = settle(ends.filter("node != component").distinct())
-    while not _only_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
-    return edges
+    edges = links.toDF("node", "component")
+    tasks = links.count() // EDGES_PER_TASK + 1
+    while True:
+        edges = settle(edges.coalesce(tasks).mapInArrow(_local_stars, "node long, component long"))
+        if _only_stars(edges, tasks):
+            return edges
+        edges = _small_star(_large_star(edges, tasks), tasks)
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of each batch by stars that connect the same nodes, which saves most of the steps."""
+    for batch in batches:
+        nodes, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+        parents = np.arange(len(nodes))
+        while np.any(ends[0] != ends[1]):
+            np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+            while np.any(parents != parents[parents]):
+                parents = parents[parents]
+            ends = parents[ends]
+        yield pa.record_batch({"node": nodes, "component": nodes[parents]}).filter(nodes != nodes[parents])
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
+def _lowest_neighbours(edges: DataFrame, tasks: int) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("component").alias("lowest")).coalesce(tasks)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Every node hands its larger neighbours to its smallest."""
-    lowest = _lowest_neighbours(edges).withColumnRenamed("node", "component")
+    lowest = _lowest_neighbours(edges, tasks).withColumnRenamed("node", "component")
     return lookup_join(edges, lowest, ["component"], "left").selectExpr("node", "least(component, lowest) AS component")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its smallest."""
-    joined = lookup_join(edges, _lowest_neighbours(edges), ["node"])
+    joined = lookup_join(edges, _lowest_neighbours(edges, tasks), ["node"])
     return joined.selectExpr("if(component = lowest, node, component) AS node", "lowest AS component").distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def _only_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that has a smaller neighbour has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, component, false) AS (node, is_leaf)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS busy")).filter("busy").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS busy"))
+    return nodes.filter("busy").coalesce(tasks).isEmpty()

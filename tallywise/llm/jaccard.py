@@ -63,14 +63,16 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 75, sizi
     of a crowd. The full join then pairs only sets that are still in different components, so no link is lost.
     """
     sets, nodes = _nodes(documents, width, percent, sizing)
-    tried = settle(_leader_pairs(_postings(nodes.withColumn("component", F.col("node")), percent), percent))
+    tasks = _tasks(nodes)
+    unconnected = _postings(nodes.withColumn("component", F.col("node")), percent)
+    tried = settle(_leader_pairs(unconnected, percent).coalesce(tasks))
     stars = connected_components(_verified(tried, nodes, percent).select("a", "b"))
-    bridges = _bridging_pairs(_postings(_with_components(nodes, stars), percent), percent)
+    bridges = _bridging_pairs(_postings(_with_components(nodes, stars), percent), percent, tasks)
     links = _verified(bridges.join(tried, ["a", "b"], "left_anti"), nodes, percent).select("a", "b")
     components = stars if links.isEmpty() else connected_components(stars.union(links))
-    members = _with_components(nodes.select("node", "digest", "first", "copies"), components)
+    members = settle(_with_components(nodes.select("node", "digest", "first", "copies"), components))
     totals = members.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("component_size"))
-    classes = lookup_join(members, totals, ["component"]).select("digest", "head", "component_size")
+    classes = lookup_join(members, totals.coalesce(tasks), ["component"]).select("digest", "head", "component_size")
     return _per_document(sets, classes, "struct(doc_id, text_hash) AS head", "1L AS component_size").selectExpr(
         "doc_id",
         "text_hash",
@@ -129,11 +131,18 @@ def _nodes(documents: DataFrame, width: int, percent: int, sizing: Sizing) -> tu
     alike = (F.any_value(name).alias(name) for name in ("size", "private", "shared", "sketch"))
     first = F.min(F.struct("doc_id", "text_hash")).alias("first")
     distinct = sets.filter("digest IS NOT NULL").groupBy("digest")
-    return sets, settle(distinct.agg(F.min("row").alias("node"), first, F.count("*").alias("copies"), *alike))
+    nodes = distinct.agg(F.min("row").alias("node"), first, F.count("*").alias("copies"), *alike)
+    return sets, settle(nodes.coalesce(_tasks(sets)))
+
+
+def _tasks(stored: DataFrame) -> int:
+    """The join has many steps, and none needs more partitions than the sets, which were sized by their text."""
+    return max(1, stored.rdd.getNumPartitions())
 
 
 def _with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = nodes.join(components, "node", "left").coalesce(_tasks(nodes))
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _per_document(sets: DataFrame, classes: DataFrame, *when_alone: str) -> DataFrame:
@@ -175,14 +184,16 @@ def _leader_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return _surviving_pairs(postings.select(leader.alias("x"), F.col("entry").alias("y")), percent)
 
 
-def _bridging_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _bridging_pairs(postings: DataFrame, percent: int, tasks: int) -> DataFrame:
     """The candidates between different components. Those in a shingle's largest component never meet each other."""
     contested = (
         postings.groupBy("shingle", "entry.component")
         .agg(F.count("*").alias("members"), F.bool_or("indexed").alias("indexed"))
+        .coalesce(tasks)
         .groupBy("shingle")
         .agg(F.expr("max_by(component, members) AS largest"), F.expr("count(*) > 1 AND any(indexed) AS contested"))
         .filter("contested")
+        .coalesce(tasks)
     )
     rivals = settle(
         lookup_join(postings, contested, ["shingle"]).selectExpr(*postings.columns, "entry.component = largest AS lane")
@@ -210,4 +221,5 @@ def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
     for end in "ab":
         pairs = pairs.join(nodes.selectExpr(f"node AS {end}", f"size AS size_{end}", f"shared AS shared_{end}"), end)
+        pairs = pairs.coalesce(_tasks(nodes))
     return settle(pairs.mapInArrow(verify, "a long, b long, jaccard double"))

@@ -65,7 +65,8 @@ def shingle_sets(documents: DataFrame, width: int, percent: int, sizing: Sizing)
         shingles = rarities.astype(np.int64) << HASH_BITS | (hashes >> 64 - HASH_BITS).astype(np.int64)
         return _describe(number, inbox[TEXTS], text, shingles, percent)
 
-    return settle(deliver(order_block, _SETS, blocks, exchange(classify, from_blocks(count_in_block, blocks))))
+    replies = exchange(classify, from_blocks(count_in_block, blocks)).coalesce(shards)
+    return settle(deliver(order_block, _SETS, blocks, replies).coalesce(2 * shards))
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
