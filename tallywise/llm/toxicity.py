@@ -25,6 +25,7 @@ from tallywise.plans.staging import settle
 
 THRESHOLD = 0.7
 LONGEST_TERM = 40
+EXAMPLES_PER_TASK = 4096
 # Log-odds before any label is seen: the intercept, and the weights of the strongest hit, of the logarithm of all
 # evidence, and of the logarithm of the evidence per hundred words.
 PRIOR_COEFFICIENTS = (-4.5, 4.0, 2.0, 1.5)
@@ -114,7 +115,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     signed = texts.mapInArrow(sign, "doc_id long, text string, toxic long, signature long")
     one_per_id = signed.groupBy("doc_id", "toxic").agg(F.min(F.struct("signature", "text")).alias("first"))
     unlike = one_per_id.groupBy("toxic", "first.signature").agg(F.min("first.text").alias("text"))
-    return settle(unlike.drop("signature"))
+    return settle(unlike.drop("signature").coalesce(limit // EXAMPLES_PER_TASK + 1))
 
 
 def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, float]]:
