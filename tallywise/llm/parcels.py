@@ -131,6 +131,7 @@ def deliver(work: Callable[[int, Inbox], pa.Table], schema: str | StructType, *t
     def receive(parcels: pa.Table) -> pa.Table:
         kinds = parcels["kind"].unique().to_pylist()
         inbox = {kind: _contents(parcels.filter(pc.equal(parcels["kind"], kind)).sort_by("sender")) for kind in kinds}
+        pa.default_memory_pool().release_unused()
         return work(parcels["shard"][0].as_py(), inbox)
 
     return functools.reduce(lambda a, b: a.union(b), tables).groupBy("shard").applyInArrow(receive, schema)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 from tallywise.llm.arrays import bounds_of, owners, portions, ranges, scramble
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -34,7 +35,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     """Slices of about `limit` bytes of `text` and under `SLICE_ROWS` rows, which bound a kernel's scratch memory."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + limit // SLICE_ROWS + 1
-        yield from (batch[part] for part in portions(sizes, limit))
+        for part in portions(sizes, limit):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def flatten(texts: pa.Array) -> tuple[bytes, np.ndarray]:
