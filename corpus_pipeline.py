@@ -5,7 +5,9 @@ also holds the `labels` and `benchmark` tables. All stages but the last return t
 Rows with a null or empty text, or a null id, pass through the filters, and an empty table stays empty.
 """
 
+import functools
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,31 +20,53 @@ from tallywise.llm.secrets import redact_secrets
 from tallywise.llm.tables import BENCHMARK
 from tallywise.llm.tokens import token_pieces
 from tallywise.llm.toxicity import drop_toxic, fit_toxicity
-from tallywise.plans.staging import scratch_path
+from tallywise.llm.words import ARROW_BATCH_BYTES
+from tallywise.plans.staging import scratch_path, setting
 from tallywise.session import build_session
 from tallywise.sources.readers import read_table
 
+# Spark's default of 64 MB is copied several times outside the heap, which is too much for an executor of 3 GB.
+BATCH_BYTES = "3800k"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Bound the Arrow batches unless the session already does. A stage's result is lazy, so the setting stays."""
+
+    @functools.wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, BATCH_BYTES))
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the training labels rejects."""
     return drop_toxic(docs, fit_toxicity(docs, training_labels(spark, sf_dir)))
 
 
+@in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies, and a repeated row once."""
     return drop_near_duplicates(docs)
 
 
+@in_small_batches
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or all words of a shorter one."""
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
+@in_small_batches
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a mask. All documents stay, and those without one are unchanged."""
     return redact_secrets(docs)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ids, their checksum, and its place in a sequence of 2048."""
     return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
@@ -60,10 +84,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with setting(spark, ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, BATCH_BYTES)):
+        for name, stage in STAGES:
+            path = scratch_path(spark, name)
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
 
 
