@@ -11,6 +11,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywise.plans.bounded import local_table
+from tallywise.sources.tables import Table
+
 
 def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
@@ -21,6 +24,17 @@ def to_spark(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table({name: pa.array(c, from_pandas=True) for name, c in columns.items()}))
 
 
+def table_of(spark: SparkSession, table: Table, **columns: Sequence) -> DataFrame:
+    """Rows of a declared table, null in every column that is not given."""
+    count = len(next(iter(columns.values())))
+    return local_table(spark, zip(*(columns.get(name, [None] * count) for name in table.columns)), table.schema)
+
+
+def rows_of(df: DataFrame) -> list[tuple]:
+    """The rows in the order of their spelling, with numbers rounded to nine decimals."""
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in df.collect()), key=str)
+
+
 def load(folder: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet")
 

@@ -3,21 +3,10 @@
 import pytest
 
 from tallywise.jobs import experiments, files, games, houses, movies, patients, retail, reviews
-from tallywise.plans.bounded import local_table
 from tallywise.plans.staging import setting
 from tallywise.sources import tables
 from tallywise.sources.readers import MULTILINE, read_table
-from tests.support import exported
-
-
-def table_of(spark, table, **columns):
-    """Rows of a declared table, null in every column that is not given."""
-    count = len(next(iter(columns.values())))
-    return local_table(spark, zip(*(columns.get(name, [None] * count) for name in table.columns)), table.schema)
-
-
-def rows_of(df):
-    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in df.collect()), key=str)
+from tests.support import exported, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
