@@ -1,7 +1,6 @@
 """A first look at any CSV file: what its columns hold, and where the gaps and outliers are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallywise.operators.profile import MAX_CATEGORY_LEVELS, MIN_CONTINUOUS_VALUES, assign_roles, box_plots
 from tallywise.plans.bounded import local_table
