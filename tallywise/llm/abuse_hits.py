@@ -90,7 +90,8 @@ def _quoted(words: Words, signs: np.ndarray, places: np.ndarray, first: np.ndarr
     starts, ends = np.append(words.starts, -1), np.append(words.ends, -1)
     following = np.searchsorted(words.starts, signs)
     opens = starts[following] == signs + 1
-    widths = np.where(np.frombuffer(words.data, np.uint8)[signs] < 0x80, 1, 3)
+    last_bytes = np.frombuffer(words.data, np.uint8)[signs]
+    widths = np.select((last_bytes < 0x80, np.isin(last_bytes, _GUILLEMETS)), (1, 2), 3)
     apostrophe = opens & (ends[following - 1] + widths == signs + 1) & (ends[following] <= signs + 3)
     following = np.concatenate(([-1], following[~apostrophe], [len(starts) + 1]))
     opens = np.concatenate(([False], opens[~apostrophe], [True]))

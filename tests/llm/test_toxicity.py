@@ -61,6 +61,7 @@ def test_misspellings_are_caught_and_quotations_spared(spark, model):
         '"fine" numbskull "fine"': 1,
         'the sign read "go away, numbskull" in red': 0,
         "they said “you numbskull” and left": 0,
+        "il a dit «tu es un numbskull» hier": 0,
         "a numb hand and a skull": 0,
         prose(0, 50_000) + " you numbskull dölt" * 5: 1,
     } | dict.fromkeys(ODD_TEXTS, 0)
