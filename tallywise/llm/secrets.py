@@ -5,6 +5,7 @@ which case is ignored and all hex digits are one symbol, so that "sixteen hex di
 A rule's regular expression runs only where one of its keywords starts, on the text as it is. Nothing is shuffled.
 """
 
+import heapq
 import re
 import string
 import zlib
@@ -82,13 +83,13 @@ class Scanner:
                 _, earlier = self.automaton.get(keyword, (0, ()))
                 self.automaton.add_word(keyword, (len(keyword), (*earlier, number)))
         self.automaton.make_automaton()
+        self.longest_keyword = self.automaton.get_stats()["longest_word"]
 
     def findings(self, text: str) -> list[tuple[str, int, int]]:
         """(kind, start, end) of every secret, by start and then in the order of the rules."""
         found = []
         consumed = [0] * len(self.rules)
-        hits = sorted((last + 1 - length, numbers) for last, (length, numbers) in self.automaton.iter(_fold(text)))
-        for start, numbers in hits:
+        for start, numbers in self._hits(text):
             for number in numbers:
                 if start >= consumed[number] and (match := self.matchers[number](text, start)):
                     consumed[number] = match.end()
@@ -105,6 +106,19 @@ class Scanner:
             done = max(done, end)
         return mask.join([*kept, text[done:]])
 
+    def _hits(self, text: str) -> Iterator[tuple[int, tuple[int, ...]]]:
+        """The start and the rules of every keyword, by start.
+
+        The automaton reports by end, and a hex dump has a hit at every place, so only those that a longer keyword
+        could still precede are held back.
+        """
+        waiting = []
+        for last, (length, numbers) in self.automaton.iter(_fold(text)):
+            heapq.heappush(waiting, (last + 1 - length, numbers))
+            while waiting and waiting[0][0] <= last + 1 - self.longest_keyword:
+                yield heapq.heappop(waiting)
+        yield from sorted(waiting)
+
 
 def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """`doc_id` and `findings`, an array of (kind, start, end) in code points, with the end exclusive.
