@@ -1,15 +1,24 @@
 """The source, the sinks and the deduplication that the streaming jobs share."""
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallywise.plans.staging import setting
 from tallywise.sources.keyed_table import KeyedTable
 from tallywise.sources.tables import Table
 
+# Running totals never expire, so their state belongs on the executors' disks and not in their heaps.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -37,7 +46,10 @@ class Feed:
     def upsert(
         self, totals: DataFrame, store: str, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] = lambda df: df
     ) -> StreamingQuery:
-        """Upsert the rows of a running aggregate that each batch changes. A replayed batch is skipped."""
+        """Upsert the rows of a running aggregate that each batch changes. A replayed batch is skipped.
+
+        The state is kept in RocksDB, unless the session names a provider or the store was started with another.
+        """
 
         def write(changed: DataFrame, batch: int) -> None:
             load = f"batch {batch}"
@@ -47,7 +59,12 @@ class Feed:
             else:
                 table.upsert(load, finish(changed))
 
-        return self._writer(totals, store).outputMode("update").foreachBatch(write).start()
+        spark = totals.sparkSession
+        # A query copies the settings when it starts, so the session can have its own back at once.
+        with ExitStack() as settings:
+            for name, default in STATE_ON_DISK.items():
+                settings.enter_context(setting(spark, name, spark.conf.get(name, default)))
+            return self._writer(totals, store).outputMode("update").foreachBatch(write).start()
 
     def _writer(self, rows: DataFrame, store: str) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

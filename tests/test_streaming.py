@@ -10,7 +10,7 @@ from tallywise.jobs import experiments, patients
 from tallywise.jobs.retail.sql import CUSTOMER_METRICS
 from tallywise.jobs.reviews.sql import REVIEW_VOTE_SCORES
 from tallywise.streaming import monitors, scoring
-from tallywise.streaming.plumbing import Feed
+from tallywise.streaming.plumbing import STATE_ON_DISK, Feed
 from tests.support import assert_same_rows, load, run_sql, to_pandas
 
 
@@ -42,6 +42,8 @@ def run_with_restart(spark, rough, tmp_path):
 def test_customer_metrics(spark, rough, run_with_restart):
     store = run_with_restart(monitors.track_customers, "invoice_lines")
     assert_same_rows(monitors.stored_customer_metrics(spark, store), run_sql(rough, CUSTOMER_METRICS))
+    assert any(Path(store, "progress", "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 def test_experiment_monitor(spark, rough, run_with_restart):
