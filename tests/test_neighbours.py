@@ -9,7 +9,16 @@ from tallywise.jobs.patients.exploration import MEASUREMENTS
 from tallywise.jobs.patients.neighbours import APPROXIMATE_REACH
 from tallywise.neighbours.distances import Metric
 from tallywise.neighbours.search import Search
-from tests.support import assert_same_rows, exported, load, squared_distances, to_pandas, to_spark
+from tests.support import (
+    assert_same_rows,
+    exported,
+    fold_numbers,
+    load,
+    pairwise_auc,
+    squared_distances,
+    to_pandas,
+    to_spark,
+)
 
 IN_CELLS = {"broadcast_rows": 0, "cell_rows": 24}
 
@@ -111,6 +120,25 @@ def test_new_patients_are_classified_with_the_known_scaling(spark, small, tmp_pa
     assert exported(tmp_path, "knn_quality").accuracy.item() == pytest.approx((known.outcome == known.predicted).mean())
 
 
+def test_every_number_of_neighbours_is_scored_on_stratified_folds(spark, small):
+    rows = load(small, "patients").dropna().sort_values("patient_id")
+    x, ill = rows[list(MEASUREMENTS)].to_numpy(float), rows.outcome.to_numpy()
+    folds = rows.groupby("outcome").outcome.transform(lambda own: fold_numbers(len(own), 5)).to_numpy()
+    distances = squared_distances(x / x.std(axis=0), x / x.std(axis=0)).round(9)
+    votes = ill[np.argsort(np.where(folds[:, None] == folds, np.inf, distances), axis=1, kind="stable")]
+
+    def scores(k, fold):
+        actual, shares = ill[folds == fold], votes[folds == fold, : min(k, sum(folds != fold))].mean(axis=1)
+        predicted = shares > 0.5
+        f1 = 2 * sum(predicted * actual) / (sum(predicted) + sum(actual))
+        return k, np.mean(predicted == actual), f1, pairwise_auc(actual, shares)
+
+    by_fold = [scores(k, fold) for k in range(2, 50) for fold in range(1, 6)]
+    expected = pd.DataFrame(by_fold, columns=["k", "accuracy", "f1_score", "roc_auc"]).groupby("k").mean().reset_index()
+    expected["is_best"] = expected.index == expected.accuracy.round(9).idxmax()
+    assert_same_rows(patients.diabetes_knn_search(spark, small), expected)
+
+
 def test_the_search_sets_up_the_best_classifier(spark, small, tmp_path):
     best = patients.diabetes_knn_search(spark, small, max_k=9, output=str(tmp_path)).filter("is_best").first().k
     assert_same_rows(patients.diabetes_knn_scores(spark, small, k=best), exported(tmp_path, "best_knn_scores"))

@@ -1,10 +1,10 @@
 """Profiling and cleaning jobs on a few made-up rows, whose results were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tallywise.jobs import advertising, districts, experiments, games, houses, passengers, patients, reviews
+from tallywise.jobs import advertising, districts, experiments, games, houses, passengers, patients, retail, reviews
 from tallywise.sources import tables
 from tests.support import rows_of, table_of
 
@@ -133,3 +133,49 @@ def test_a_district_ten_times_as_far_from_its_neighbour_scores_minus_ten(spark):
     rows = table_of(spark, tables.DISTRICT_ARRESTS, district=list("abcd"), assault_rate=[0.0, 1.0, 2.0, 12.0], **alike)
     found = districts.local_outlier_scores(spark, rows, neighbours=1).selectExpr("round(score, 6)", "is_outlier")
     assert rows_of(found) == [(-1, False)] * 3 + [(-10, True)]
+
+
+def test_derived_house_features_with_an_empty_lot_and_a_missing_grade(spark):
+    alike = {
+        "first_flr_sf": 30,
+        "second_flr_sf": 20,
+        "gr_liv_area": 50,
+        "garage_area": 10,
+        "bsmt_fin_sf1": 7,
+        "bsmt_fin_sf2": 4,
+        "total_bsmt_sf": 25,
+        "open_porch_sf": 1,
+        "enclosed_porch": 2,
+        "screen_porch": 4,
+        "three_ssn_porch": 8,
+        "wood_deck_sf": 16,
+        "mas_vnr_area": 15,
+        "overall_cond": 5,
+        "year_built": 1990,
+        "garage_yr_blt": 1993,
+        "year_remod_add": 2001,
+        "yr_sold": 2010,
+    }
+    twins = {name: [value] * 2 for name, value in alike.items()}
+    rows = table_of(spark, tables.HOUSES, house_id=[1, 2], lot_area=[200, 0], overall_qual=[7, None], **twins)
+    areas, ages = (1500, 500, 50, 11, 31, 75, 75), (11, 20, 9, 3, 8, 17)
+    assert rows_of(houses.house_derived_features(spark, rows)) == [
+        (1, *areas, 0.25, 0.375, 0.05, 0.2, 113, 35, *ages, 12),
+        (2, *areas, None, None, None, 0.2, -87, None, *ages, 5),
+    ]
+
+
+def test_customers_who_buy_equally_often_are_ranked_by_id(spark):
+    """Customer n last bought on day n. Customers 1 and 4 have two invoices, the others one."""
+    buyers = [1, 1, 2, 3, 4, 4, 5]
+    alike = {"stock_code": "a", "description": "a", "quantity": 1, "price": 1.0, "country": "a", "sheet": "2010-2011"}
+    lines = table_of(
+        spark,
+        tables.INVOICE_LINES,
+        customer_id=buyers,
+        invoice=list("1234567"),
+        invoice_date=[datetime(2011, 1, buyer) for buyer in buyers],
+        **{name: [value] * len(buyers) for name, value in alike.items()},
+    )
+    found = retail.customer_frequency_ranks(spark, lines).select("customer_id", "frequency_rank", "rfm_code")
+    assert rows_of(found) == [(1, 4, "14"), (2, 1, "21"), (3, 2, "32"), (4, 5, "45"), (5, 3, "53")]
