@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywise.llm.arrays import bounds_of
+from tallywise.functions.arrays import bounds_of
 from tallywise.llm.levenshtein import FuzzyLexicon
 from tallywise.llm.words import Words, byte_class, find_words, flatten, marks
 

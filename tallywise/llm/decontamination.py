@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import bounds_of, grouped, owners, portions, ranges, scramble
+from tallywise.functions.arrays import bounds_of, grouped, owners, portions, ranges, scramble
 from tallywise.llm.tables import keyed_texts, listed
 from tallywise.llm.words import ALPHANUMERIC, extend_hashes, split_words, text_slices
 from tallywise.plans.blocks import reduce_blocks

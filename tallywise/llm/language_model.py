@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import bounds_of, distinct, ranges, scramble
+from tallywise.functions.arrays import bounds_of, distinct, ranges, scramble
 from tallywise.llm.parcels import (
     TEXTS,
     Inbox,

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tallywise.llm.arrays import bounds_of, ranges
+from tallywise.functions.arrays import bounds_of, ranges
 
 
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:

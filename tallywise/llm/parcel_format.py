@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from tallywise.llm.arrays import bounds_of
+from tallywise.functions.arrays import bounds_of
 from tallywise.llm.words import flatten, unflatten
 
 Columns = dict[str, np.ndarray | pa.Array]

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallywise.llm.arrays import ascending_order, changes
+from tallywise.functions.arrays import ascending_order, changes
 from tallywise.llm.parcel_format import PACKED, Columns, pack, unpack
 from tallywise.llm.words import SLICE_BYTES, text_slices
 from tallywise.plans.staging import materialise

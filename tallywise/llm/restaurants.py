@@ -18,7 +18,7 @@ from types import SimpleNamespace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallywise.llm.arrays import ascending_order, distinct
+from tallywise.functions.arrays import ascending_order, distinct
 from tallywise.llm.parcels import Inbox, Parcels, deal, exchange, of_kind, send, shard_of
 from tallywise.llm.seating import draw_tables
 from tallywise.plans.staging import settle

@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tallywise.llm.arrays import ascending, ascending_order, changes, distinct, grouped
+from tallywise.functions.arrays import ascending, ascending_order, changes, distinct, grouped
 from tallywise.llm.parcels import (
     TEXTS,
     Inbox,

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import ascending_order, bounds_of, grouped, merge_spans
+from tallywise.functions.arrays import ascending_order, bounds_of, grouped, merge_spans
 from tallywise.llm.parcels import (
     TEXTS,
     Inbox,

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallywise.llm.arrays import changes, scramble
+from tallywise.functions.arrays import changes, scramble
 from tallywise.llm.multikey import common_prefixes, multikey_quicksort
 from tallywise.llm.words import flatten
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywise.llm.arrays import bounds_of, distinct, owners, ranges
+from tallywise.functions.arrays import bounds_of, distinct, owners, ranges
 from tallywise.llm.words import Words, byte_class, flatten, marks, text_slices, unflatten
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"

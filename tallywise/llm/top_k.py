@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywise.llm.arrays import owners, ranges
+from tallywise.functions.arrays import owners, ranges
 from tallywise.llm.mtree import HIGHEST, MTree
 from tallywise.plans.staging import task_count
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywise.errors import ConvergenceError
+from tallywise.functions.arrays import changes, owners
 from tallywise.llm.abuse_hits import Context, Hits, find_hits, read_words
-from tallywise.llm.arrays import changes, owners
 from tallywise.llm.levenshtein import MAX_EDITS, FuzzyLexicon
 from tallywise.llm.words import shingle_hashes, split_words, text_slices
 from tallywise.plans.blocks import as_lists, as_matrix, reduce_blocks

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywise.llm.arrays import owners, portions, ranges, scramble
+from tallywise.functions.arrays import owners, portions, ranges, scramble
 
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 << 20
