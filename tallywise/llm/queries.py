@@ -6,14 +6,17 @@ The reports hold counts and digests in place of texts, which makes two runs or t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywise.llm.approximate_neighbours import CosineIndex
 from tallywise.llm.chat import Template
+from tallywise.llm.collocations import count_phrases, score_collocations, top_collocations
 from tallywise.llm.decontamination import find_contamination
 from tallywise.llm.jaccard import similar_groups
 from tallywise.llm.language_model import score_texts
+from tallywise.llm.manifest import Manifest
 from tallywise.llm.packing import pack_pieces
 from tallywise.llm.secrets import SHAPE_RULES, scan_secrets
 from tallywise.llm.suffix_dedup import remove_repeats
-from tallywise.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS
+from tallywise.llm.tables import BENCHMARK, DESCRIBED_DOCUMENTS, DOCUMENTS, EMBEDDINGS, LABELS
 from tallywise.llm.tokens import token_pieces
 from tallywise.llm.top_k import quantise, top_inner_products
 from tallywise.llm.toxicity import fit_toxicity, score_toxicity
@@ -106,6 +109,26 @@ def repeat_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, five others of high cosine, searched as loosely as a recall of 0.97 allows."""
+    embeddings = read_table(spark, folder, EMBEDDINGS)
+    index, queries = CosineIndex.build(embeddings), embeddings.filter("vec_id % 50 = 0")
+    relaxation = index.tune(queries)
+    return index.search(queries, relaxation=relaxation).withColumn("relaxation", F.lit(relaxation))
+
+
+def collocation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases among those of two to five words that occur 100 times or more."""
+    return top_collocations(score_collocations(count_phrases(read_table(spark, folder, DESCRIBED_DOCUMENTS))))
+
+
+def manifest_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each document's leaf, roots and a digest of its proof, and whether `copy` still holds it unchanged."""
+    siblings = "array_join(transform(witness, step -> concat(step.left, step.right)), '')"
+    audited = Manifest.build(documents).audit(copy).withColumn("proof_sha256", F.expr(f"sha2({siblings}, 256)"))
+    return audited.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
 def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Read the output of `format_turns` back: per conversation, digests of its turns and of its text under the loss.
 

@@ -9,6 +9,7 @@ from tallywise.plans.staging import settle
 from tallywise.sources.tables import declare
 
 DOCUMENTS = declare("documents", "doc_id bigint, text string")
+DESCRIBED_DOCUMENTS = declare("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = declare("labels", "doc_id bigint, toxic int")
 BENCHMARK = declare("benchmark", "item_id string, text string")
 EMBEDDINGS = declare("embeddings", "vec_id bigint, embedding array<double>")
