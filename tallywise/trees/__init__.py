@@ -1,9 +1,9 @@
 """Regression trees, forests and boosting, each fitted as one model on all training rows.
 
 Rows stay where they are. A pass over them adds up the split histograms of every open node, of all trees and folds
-at once, and the trees then grow by a level (Panda et al. 2009). MLlib works alike, but one model and one boosting
-round at a time, and it cannot limit the rows that a node needs to split. Labels are summed as integers, and random
-draws are hashes of row ids and node paths, so no result depends on the order or partitioning of the rows.
+at once, and the trees then grow by a level (Panda et al. 2009). MLlib works alike, but one model at a time and with
+all nodes on the driver, and it knows neither missing values nor penalised leaves. Labels are summed as integers, and
+random draws are hashes of row ids and node numbers, so no result depends on the order or partitioning of the rows.
 
 A 0/1 label gives a classifier: its squared error is the Gini impurity.
 """

@@ -39,3 +39,43 @@ def exact_forest(x, y, new, trees=40):
     rng = np.random.default_rng(0)
     bags = rng.integers(len(y), size=(trees, len(y)))
     return np.mean([exact_tree(x[bag], y[bag], new, rng=rng) for bag in bags], axis=0)
+
+
+def goes_left(values, threshold, missing_left):
+    return np.where(np.isnan(values), missing_left, values <= threshold)
+
+
+def penalised_gain(y, left, penalty):
+    """Of one division of the rows, or of one for each line of `left`."""
+    with np.errstate(invalid="ignore"):
+        sides = sum((side @ y) ** 2 / (side.sum(axis=-1) + penalty) for side in (left, ~left))
+    return np.nan_to_num(sides - y.sum() ** 2 / (len(y) + penalty))
+
+
+def best_penalised_split(x, y, penalty):
+    """The gain, feature, threshold and way for gaps of the first best split. The last three are absent without gain."""
+    best = (0.0,)
+    for feature, values in enumerate(x.T):
+        thresholds = np.unique(values[~np.isnan(values)])
+        for missing_left in (False, True):
+            gains = penalised_gain(y, goes_left(values, thresholds[:, None], missing_left), penalty)
+            if gains.max(initial=0) > best[0] + 1e-11:
+                best = gains.max(), feature, thresholds[gains.argmax()], missing_left
+    return best
+
+
+def penalised_tree(x, y, new, depth, penalty):
+    predicted = np.full(len(new), y.sum() / (len(y) + penalty))
+    if depth and len(best := best_penalised_split(x, y, penalty)) > 1:
+        known, asked = (goes_left(rows[:, best[1]], *best[2:]) for rows in (x, new))
+        for known, asked in ((known, asked), (~known, ~asked)):
+            predicted[asked] = penalised_tree(x[known], y[known], new[asked], depth - 1, penalty)
+    return predicted
+
+
+def penalised_boosting(x, y, new, rounds, rate, depth, penalty):
+    both = np.vstack([x, new])
+    predicted = np.full(len(both), y.mean())
+    for _ in range(rounds):
+        predicted += rate * penalised_tree(x, y - predicted[: len(y)], both, depth, penalty)
+    return predicted[len(y) :]

@@ -9,7 +9,7 @@ from tallywise.jobs import houses, passengers, players
 from tallywise.jobs.houses.inputs import read_houses
 from tallywise.jobs.houses.prices import house_examples
 from tallywise.jobs.players.salaries import FEATURES, salary_examples
-from tallywise.trees import growth
+from tallywise.trees import descent
 from tallywise.trees.learners import Boosting, Forest
 from tallywise.trees.model import TreeModel
 from tallywise.trees.training import TreeTrainer
@@ -68,18 +68,19 @@ def test_enough_bins_separate_any_two_values(spark):
     np.testing.assert_allclose(predictions(model, rows), exact_tree(x, y, x, 4), atol=1e-6)
 
 
-def test_stages_of_one_round_are_textbook_boosting(spark, trainer, rows, signal, tmp_path):
-    trainer.fit(Boosting(6, 0.2, 2, refresh_at=np.inf), "y").save(str(tmp_path))
+def test_default_boosting_is_textbook_boosting(spark, trainer, rows, signal, tmp_path):
+    trainer.fit(Boosting(), "y").save(str(tmp_path))
     model = TreeModel.load(spark, str(tmp_path))
-    np.testing.assert_allclose(predictions(model, rows), exact_boosting(*signal, signal[0], 6, 0.2, 2)[-1])
+    np.testing.assert_allclose(predictions(model, rows), exact_boosting(*signal, signal[0], 100, 0.1, 3)[-1])
+    assert model.nodes.filter("node_no = 1 AND gain > 0").count() == 100
     assert np.argmax(model.importances()) == 0 and model.importances()[4] == 0
 
 
-def test_longer_stages_score_no_worse_than_textbook_boosting(trainer, signal):
+def test_prefixes_of_one_fit_score_like_textbook_boosting(trainer, signal):
     grid = [Boosting(5, 0.1, 2), Boosting(40, 0.1, 2)]
     found = trainer.cross_validate(grid, "y", "fold", 3)
     exact = fold_r2(*signal, 3, lambda *data: exact_boosting(*data, 40, 0.1, 2)[[4, 39]])
-    assert all([found[learner].r2 for learner in grid] > exact - 0.02)
+    assert [found[learner].r2 for learner in grid] == pytest.approx(exact, abs=1e-4)
 
 
 def test_a_large_table_gets_one_model_of_all_its_rows(spark):
@@ -99,24 +100,41 @@ def test_a_large_table_gets_one_model_of_all_its_rows(spark):
 def test_prunings_and_prefixes_score_like_forests_grown_to_that_size(trainer, monkeypatch):
     small = [Forest(3, 3, max_depth=2), Forest(6, 3, 5, min_split=40)]
     alone = [trainer.cross_validate([forest], "y", "fold", 3)[forest].r2 for forest in small]
-    monkeypatch.setattr(growth, "PASS_NODES", 50)
+    monkeypatch.setattr(descent, "LANE_VISITS", 4000)
     together = trainer.cross_validate([*small, Forest(8, 3)], "y", "fold", 3)
     assert [together[forest].r2 for forest in small] == pytest.approx(alone)
 
 
-def test_a_forest_is_the_same_wherever_its_nodes_are_finished(spark, rows, signal, tmp_path, monkeypatch):
+def test_a_forest_is_the_same_in_any_blocks_lanes_and_hops(spark, rows, signal, tmp_path, monkeypatch):
     forest, training = Forest(12, 3, 7, min_split=5), rows.filter("fold > 1")
-    in_place = TreeTrainer(training, 5).fit(forest, "y")
-    found = predictions(in_place, rows)
-    assert in_place.trees.subtrees is None and len(set(found[::3])) == 1
-    assert np.mean((found - signal[1])[:500] ** 2) < 0.1 * signal[1].var()
-    monkeypatch.setattr(growth, "PASS_NODES", 0)
-    monkeypatch.setattr(growth, "TASK_ROWS", 150)
+    plain = TreeTrainer(training, 5).fit(forest, "y")
+    found = predictions(plain, rows)
+    assert len(set(found[::3])) == 1 and np.mean((found - signal[1])[:500] ** 2) < 0.1 * signal[1].var()
+    for name, value in {"BLOCK_VISITS": 2000, "LANE_VISITS": 900, "FAN": 3}.items():
+        monkeypatch.setattr(descent, name, value)
+    monkeypatch.setattr("tallywise.trees.model.BROADCAST_NODES", 0)
     TreeTrainer(training.repartition(5), 5).fit(forest, "y").save(str(tmp_path))
-    in_tasks = TreeModel.load(spark, str(tmp_path))
-    np.testing.assert_array_equal(predictions(in_tasks, rows), found)
-    assert in_tasks.importances() == pytest.approx(in_place.importances())
-    assert np.bincount(in_tasks.trees.groups + 1, in_tasks.trees.top.rows)[1:].max() <= 2 * 150
+    scattered = TreeModel.load(spark, str(tmp_path))
+    assert_same_rows(scattered.nodes, to_pandas(plain.nodes), 0)
+    np.testing.assert_array_equal(predictions(scattered, rows), found)
+    assert scattered.importances() == pytest.approx(plain.importances())
+
+
+def test_held_out_rows_are_scored_on_the_way_as_a_forest_of_the_other_folds_would(trainer, rows, signal):
+    forest, shares = Forest(5, 2, max_depth=4, min_split=40), []
+    for fold, y in enumerate(np.split(signal[1], 3), start=1):
+        model = TreeTrainer(rows.filter(f"fold != {fold}"), 5, bins=128).fit(forest, "y")
+        shares.append(np.mean((predictions(model, rows.filter(f"fold = {fold}")) - y) ** 2) / y.var())
+    assert trainer.cross_validate([forest], "y", "fold", 3)[forest].r2 == pytest.approx(1 - np.mean(shares))
+
+
+def test_more_trees_take_no_more_passes(spark, trainer):
+    context, jobs = spark.sparkContext, []
+    for trees in (1, 300):
+        context.setJobGroup(f"{trees} trees", "")
+        trainer.fit(Forest(trees, "all", max_depth=4), "y")
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"{trees} trees")))
+    assert jobs[0] == jobs[1]
 
 
 def test_a_label_that_never_varies_is_predicted(spark):
