@@ -2,6 +2,7 @@
 
 from tallywise.jobs.movies.recommenders import (
     common_title_ratings,
+    recommender_backtest,
     sample_raters,
     similar_movies,
     similar_users,
@@ -11,6 +12,7 @@ from tallywise.jobs.movies.recommenders import (
 
 __all__ = [
     "common_title_ratings",
+    "recommender_backtest",
     "sample_raters",
     "similar_movies",
     "similar_users",

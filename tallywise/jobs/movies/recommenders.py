@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywise.functions.sqltext import literal
+from tallywise.operators.correlation import DECIMALS
 from tallywise.operators.sampling import sample_rows
-from tallywise.plans.bounded import local_table
+from tallywise.plans.bounded import local_table, with_totals
 from tallywise.plans.skew import lookup_join
 from tallywise.plans.staging import materialise
 from tallywise.recommend.items import similar_titles
-from tallywise.recommend.matrix import COMMON_ABOVE, common_titles, rating_matrix
+from tallywise.recommend.matrix import COMMON_ABOVE, common_titles, rating_matrix, rating_totals
 from tallywise.recommend.users import Neighbourhood
 from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import MOVIE_RATINGS, MOVIES
@@ -110,10 +112,44 @@ def user_recommendations(
     chosen = Neighbourhood(overlap, min_correlation, min_shared).scores(matrix, ratings, min_score, targets)
     if exclude_seen:
         chosen = chosen.join(ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
-    titled = lookup_join(materialise(chosen), films, ["movie_id"])
+    titled = lookup_join(chosen, films, ["movie_id"])
     return titled.select("user_id", "movie_id", "title", "ratings", "score")
 
 
+def recommender_backtest(
+    spark: SparkSession,
+    source: Source,
+    *,
+    seed: int = SEED,
+    overlap: float = 0.6,
+    min_correlation: float = 0.65,
+    min_score: float = 3.5,
+    movies: Source | None = None,
+    common_above: int = COMMON_ABOVE,
+) -> DataFrame:
+    """Hide one random rated film of each user who has two, and see what `user_recommendations` makes of it.
+
+    All films are hidden at once, and the common titles stay those of the whole table. Every row repeats the
+    `hit_rate`, the share of hidden films that are recommended, and `score_mae`, the mean error of those scored.
+    """
+    films, ratings = _read(spark, source, movies)
+    ticket = f"xxhash64({literal(seed)}, user_id, movie_id)"
+    hidden = materialise(
+        lookup_join(rating_totals(ratings), films.select("movie_id"), ["movie_id"])
+        .groupBy("user_id")
+        .agg(F.count("*").alias("films"), F.expr(f"min(struct({ticket}, movie_id, total / count AS rating)) AS drawn"))
+        .filter("films >= 2")
+        .selectExpr("user_id", "drawn.movie_id", "drawn.rating AS actual_rating")
+    )
+    remaining = ratings.join(hidden, ["user_id", "movie_id"], "left_anti")
+    matrix = rating_matrix(films, remaining, common_titles(films, ratings, common_above))
+    scored = Neighbourhood(overlap, min_correlation).scores_of(matrix, remaining, hidden)
+    is_recommended = F.expr(f"coalesce(round(score, {DECIMALS}) > {literal(min_score)}, false)")
+    tested = materialise(scored.withColumn("recommended", is_recommended))
+    quality = tested.selectExpr("avg(int(recommended)) AS hit_rate", "avg(abs(score - actual_rating)) AS score_mae")
+    return with_totals(tested, quality)
+
+
 def _read(spark: SparkSession, source: Source, movies: Source | None) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, source if movies is None else movies, MOVIES), read_table(spark, source, MOVIE_RATINGS)
 

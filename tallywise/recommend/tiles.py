@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tallywise.functions.arrays import ascending
 from tallywise.operators.correlation import DECIMALS, NOISE_FLOOR
 
 # Targets are taken in steps, so that the dense matrices stay small: steps of about this many
@@ -55,11 +56,16 @@ def neighbour_rows(targets: pa.Table, candidates: pa.Table, min_correlation: flo
     )
 
 
-def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
-    """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating."""
+def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float, pieces: int = 1) -> pa.Table:
+    """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating.
+
+    A target has a row for each `piece`, the remainder that the ids of its movies leave.
+    """
     pairs = _neighbours(targets, candidates, min_correlation)
     seen = _Lists.of(candidates["movies"])
     movie_ids, movie_numbers = np.unique(seen.values, return_inverse=True)
+    movie_pieces, by_piece = ascending(movie_ids % pieces)
+    movie_ids, movie_numbers = movie_ids[by_piece], by_piece.argsort()[movie_numbers]
     totals = _flat(candidates["totals"])
     counts = _flat(candidates["counts"]).astype(float)
 
@@ -76,24 +82,46 @@ def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float)
 
     cell, ratings, weighted = map(np.concatenate, zip(*sums))
     target, movie = np.divmod(cell, len(movie_ids))
-    offsets = np.append(_run_starts(target), len(target))
-    lists = {"movies": movie_ids[movie], "counts": ratings.astype(np.int64), "weighted": weighted.astype(float)}
+    offsets = np.append(_run_starts(target * pieces + movie_pieces[movie]), len(target))
+    signs = _signs(targets)[target]
+    lists = {"movies": movie_ids[movie], "counts": (signs * ratings).astype(np.int64), "weighted": signs * weighted}
     return pa.table(
-        {"user_id": targets["user_id"].take(target[offsets[:-1]])}
+        {"user_id": targets["user_id"].take(target[offsets[:-1]]), "piece": movie_pieces[movie[offsets[:-1]]]}
         | {name: pa.ListArray.from_arrays(offsets, values) for name, values in lists.items()}
     )
 
 
+def wanted_sums(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
+    """Per target, how often its neighbours in the tile rated its `wanted` movie, and the sum of r times rating."""
+    pairs = _neighbours(targets, candidates, min_correlation)
+    seen = _Lists.of(candidates["movies"])
+    movies, numbers = np.unique(np.concatenate((targets["wanted"], seen.values)), return_inverse=True)
+    rated, order = ascending(seen.row * len(movies) + numbers[len(targets) :])
+    sought = pairs.candidate * len(movies) + numbers[pairs.target]
+    place = rated[:-1].searchsorted(sought)
+    signs, lent = _signs(targets)[pairs.target] * (rated[place] == sought), order[place]
+    counts = np.bincount(pairs.target, signs * _flat(candidates["counts"])[lent], len(targets))
+    weighted = np.bincount(pairs.target, signs * pairs.r * _flat(candidates["totals"])[lent], len(targets))
+    sums = {"user_id": targets["user_id"], "count": counts.astype(np.int64), "weighted": weighted.astype(float)}
+    return pa.table(sums).filter(counts != 0)
+
+
+def _signs(targets: pa.Table) -> np.ndarray:
+    """A target that has `skipped` its first titles takes back what its class has counted."""
+    return np.where(targets["skipped"].to_numpy() > 0, -1.0, 1.0)
+
+
 def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> _Pairs:
     own = _Lists.of(targets["titles"])
-    own_ratings = _shifted_ratings(targets)
     others = _Lists.of(candidates["titles"])
     other_ratings = _shifted_ratings(candidates)
     needed = targets["needed"].to_numpy()
     # A pair that shares a rarer title than this tile's belongs to that title's tile. Such a title
     # gets a weight that no overlap can make up for, so the pair drops out here.
-    is_rarer = np.arange(len(own.row)) - own.starts[own.row] < targets["position"].to_numpy()[own.row]
-    weights = np.where(is_rarer, -float(len(own.row)), 1.0)
+    place = np.arange(len(own.row)) - own.starts[own.row]
+    is_compared = place >= targets["skipped"].to_numpy()[own.row]
+    weights = np.where(place < targets["position"].to_numpy()[own.row], -float(len(own.row)), is_compared)
+    own_ratings = _shifted_ratings(targets) * is_compared
 
     found = []
     for rows in np.split(np.arange(len(targets)), _run_starts(own.starts // RATINGS_PER_STEP)[1:]):
@@ -111,7 +139,8 @@ def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float)
 
     pairs = _Pairs(*map(np.concatenate, zip(*found)))
     different = targets["user_id"].to_numpy()[pairs.target] != candidates["user_id"].to_numpy()[pairs.candidate]
-    return _Pairs(*(column[different] for column in pairs))
+    kept = different | targets["is_class"].to_numpy()[pairs.target]
+    return _Pairs(*(column[kept] for column in pairs))
 
 
 def _correlated(left: np.ndarray, right: np.ndarray, needed: np.ndarray, min_correlation: float) -> _Pairs:

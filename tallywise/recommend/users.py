@@ -5,14 +5,20 @@ has to share most of the target's titles, though, and therefore at least one of
 (prefix filtering; Chaudhuri, Ganti and Kaushik 2006). So a target only meets the raters of those,
 in tiles of bounded size, and each pair is settled under the rarest title that it shares.
 
+That leaves the targets whose hits alone would make a neighbour. Pearson's r is blind to shift and
+scale, so those whose ratings of the same hits are equal up to these form a *class*, and only the
+class meets the raters of a hit. A member then borrows the sums of its class, less their own ratings.
+Whoever also shares a rarer title with the member is met under that title, where what the class has
+counted for them is taken back and their true r put in its place.
+
 The tiles carry each user's ratings as one array. The rare user whose array would be too long is
 compared through plain row joins instead, so no neighbour is ever lost.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,11 +29,20 @@ from tallywise.operators.correlation import DECIMALS, pearson
 from tallywise.operators.ranking import with_running_totals
 from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
 from tallywise.plans.staging import concurrently, materialise
+from tallywise.recommend.loans import Loans
 from tallywise.recommend.matrix import rating_totals
-from tallywise.recommend.tiles import neighbour_rows, score_parts
+from tallywise.recommend.tiles import neighbour_rows, score_parts, wanted_sums
+
+_PARTS = "user_id long, piece long, movies array<long>, counts array<long>, weighted array<double>"
+
 
-MOVIES_PER_PART = 1024
-_PARTS = "user_id long, movies array<long>, counts array<long>, weighted array<double>"
+class _Sources(NamedTuple):
+    """What scores are made of: the two sides of the tiles, the loans, and the class members' own ratings, negated."""
+
+    asking: DataFrame
+    candidates: DataFrame
+    loans: Loans
+    taken_back: DataFrame
 
 
 @dataclass(frozen=True)
@@ -43,14 +58,15 @@ class Neighbourhood:
     min_shared: int = 2
     tile_users: int = 2048
     longest_array: int = 2048
-    crowd_users: int = 2048
+    hit_rows: int = 4096
 
     def neighbours(self, matrix: DataFrame, targets: DataFrame | None = None) -> DataFrame:
         """The neighbours of every user, or of each `user_id` in `targets`. The relation need not be mutual."""
         cells = _cells(matrix)
         heavy = self._heavy_users(cells)
         schema = "user_id long, neighbour_id long, shared_titles int, correlation double"
-        found = self._in_tiles(materialise(_profiles(_without(cells, heavy))), targets, neighbour_rows, schema)
+        users = materialise(self._profiles(_without(cells, heavy))).withColumn("listed", F.size("titles"))
+        found = self._in_tiles(_only(users, targets), users, neighbour_rows, schema, few_ask=targets is not None)
         if heavy is None:
             return found
         return found.union(self._by_rows(cells, heavy, targets).withColumn("r", F.round("r", DECIMALS)))
@@ -62,25 +78,33 @@ class Neighbourhood:
 
         Each tile sums up its own pairs, so the pairs themselves are never shuffled.
         """
-        cells, history = concurrently(
-            matrix.sparkSession, lambda: _cells(matrix), lambda: materialise(rating_totals(ratings))
-        )
-        heavy = self._heavy_users(history)
-        seen = (
-            _without(history, heavy)
+        sources = self._sources(matrix, ratings, targets)
+
+        def own_parts(pieces: int) -> DataFrame:
+            work = partial(score_parts, pieces=pieces)
+            parts = self._in_tiles(sources.asking, sources.candidates, work, _PARTS, few_ask=targets is not None)
+            cells = f"pmod(movie_id, {pieces})", "array(movie_id)", "array(count)", "array(weighted)"
+            return parts.union(sources.taken_back.selectExpr("user_id", *cells))
+
+        # A score rounds to something above the threshold only if it passes it by half of the last decimal.
+        return sources.loans.passing_scores(own_parts, sources.asking.count(), above + 0.5 * 10.0**-DECIMALS)
+
+    def scores_of(self, matrix: DataFrame, ratings: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Add `ratings` and `score`, however low, to a stored table with one `movie_id` per `user_id`.
+
+        They are 0 and null where no neighbour has rated the movie.
+        """
+        cells = wanted.select("user_id", "movie_id")
+        sources = self._sources(matrix, ratings, cells)
+        asking = sources.asking.join(cells.withColumnRenamed("movie_id", "wanted"), "user_id")
+        sums = (
+            self._in_tiles(asking, sources.candidates, wanted_sums, "user_id long, count long, weighted double")
+            .union(sources.loans.toward(cells))
+            .union(sources.taken_back.join(cells, ["user_id", "movie_id"]).drop("movie_id"))
             .groupBy("user_id")
-            .agg(F.expr("collect_list(struct(movie_id, total, count)) AS seen"))
-            .selectExpr("user_id", "seen.movie_id AS movies", "seen.total AS totals", "seen.count AS counts")
+            .agg(F.expr("sum(count) AS ratings"), F.expr("try_divide(sum(weighted), sum(count)) AS score"))
         )
-        users = materialise(_profiles(_without(cells, heavy)).join(seen.hint("merge"), "user_id"))
-        parts = self._score_parts(users, targets)
-        # A score rounds to something above the threshold only if it passes it by half of the last decimal.
-        least_score = above + 0.5 * 10.0**-DECIMALS
-        if heavy is not None:
-            parts = materialise(parts)
-            pairs = materialise(self._by_rows(cells, heavy, targets))
-            parts = parts.union(_heavy_parts(_passing_scores(parts, least_score), pairs, history, least_score))
-        return _passing_scores(parts, least_score)
+        return wanted.join(sums, "user_id", "left").fillna(0, ["ratings"])
 
     def _needed(self, size: str) -> str:
         """SQL for the fewest titles that a neighbour must share; r needs two in any case."""
@@ -90,45 +114,77 @@ class Neighbourhood:
         heavy = rows.groupBy("user_id").agg(F.count("*").alias("n")).filter(f"n > {self.longest_array}").drop("n")
         return None if heavy.isEmpty() else materialise(heavy)
 
-    def _score_parts(self, users: DataFrame, targets: DataFrame | None) -> DataFrame:
-        """The tiles' sums for every target.
+    def _profiles(self, cells: DataFrame) -> DataFrame:
+        """Each user's `titles` and `ratings`, rarest title first, of which the first `listed` are no hits."""
+        profile = F.expr("sort_array(collect_list(struct(rating_rows, title_id, rating))) AS profile")
+        return (
+            cells.groupBy("user_id")
+            .agg(profile)
+            .selectExpr(
+                "user_id",
+                "profile.title_id AS titles",
+                "profile.rating AS ratings",
+                f"{self._needed('size(profile)')} AS needed",
+                f"size(filter(profile.rating_rows, n -> n <= {self.hit_rows})) AS listed",
+                "0 AS skipped",
+                "false AS is_class",
+            )
+        )
 
-        Targets with one and the same profile, such as scripted accounts, would all be compared with
-        each other. Of a crowd of them only one speaker is compared. The others have the same
-        neighbours, except that the speaker is among them and they themselves are not.
-        """
-        asking = _only(users, targets)
-        profile = ["titles", "ratings"]
-        crowds = asking.groupBy(*profile).agg(F.expr("min(user_id) AS speaker"), F.expr("count(*) AS size"))
-        crowds = crowds.filter(f"size > {self.crowd_users} AND array_min(ratings) < array_max(ratings)")
-        crowds = materialise(crowds.filter(f"size(titles) >= {self._needed('size(titles)')}"))
-        if crowds.isEmpty():
-            return self._in_tiles(users, targets, score_parts, _PARTS)
-        members = materialise(lookup_join(asking, crowds, profile))
-        speakers = members.filter("user_id = speaker")
-        others = members.filter("user_id != speaker")
-        parts = materialise(self._in_tiles(users, _without(asking, others).select("user_id"), score_parts, _PARTS))
-        crowd_parts = _as_parts(_passing_scores(_only(parts, speakers), -math.inf)).union(_own_parts(speakers, 1))
-        shared = tiled_join(
-            others.select("speaker", "user_id"),
-            materialise(crowd_parts.withColumnRenamed("user_id", "speaker")),
-            ["speaker"],
+    def _sources(self, matrix: DataFrame, ratings: DataFrame, targets: DataFrame | None) -> _Sources:
+        cells, history = concurrently(
+            matrix.sparkSession, lambda: _cells(matrix), lambda: materialise(rating_totals(ratings))
+        )
+        heavy = self._heavy_users(history)
+        seen = (
+            _without(history, heavy)
+            .groupBy("user_id")
+            .agg(F.expr("collect_list(struct(movie_id, total, count)) AS seen"))
+            .selectExpr("user_id", "seen.movie_id AS movies", "seen.total AS totals", "seen.count AS counts")
+        )
+        users = materialise(self._profiles(_without(cells, heavy)).join(seen.hint("merge"), "user_id"))
+        asking, hits = _only(users, targets), "slice(ratings, listed + 1, size(ratings))"
+        # A member is among the neighbours of its own class, at an r of 1.
+        members = asking.filter(f"size({hits}) >= needed AND array_min({hits}) < array_max({hits})")
+        members = members.filter(F.lit(self.min_correlation <= 1))
+        lent, borrowers = self._class_loans(members, users)
+        if heavy is not None:
+            more = _heavy_loans(materialise(self._by_rows(cells, heavy, targets)), history, heavy)
+            lent, borrowers = lent.union(more[0]), borrowers.union(more[1])
+        own = members.selectExpr("user_id", "inline(arrays_zip(movies, counts, totals)) AS (movie_id, count, total)")
+        return _Sources(
+            asking.union(members.withColumn("skipped", F.col("listed"))),
+            users,
+            Loans(*concurrently(users.sparkSession, partial(materialise, lent), partial(materialise, borrowers))),
+            own.selectExpr("user_id", "movie_id", "-count AS count", "-total AS weighted"),
         )
-        return parts.union(shared.drop("speaker")).union(_own_parts(others, -1))
+
+    def _class_loans(self, members: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """What the raters of the hits add up to for each class, which goes by its first member, and who borrows it."""
+        shape = "transform(ratings, x -> (x - array_min(ratings)) / (array_max(ratings) - array_min(ratings)))"
+        alike = ["titles", "ratings", "needed"]
+        members = _hits_only(members).withColumn("ratings", F.expr(shape)).select("user_id", *alike)
+        classes = materialise(members.groupBy(*alike).agg(F.min("user_id").alias("user_id")))
+        asking = classes.selectExpr("*", "size(titles) AS listed", "0 AS skipped", "true AS is_class")
+        lender = "concat('class of ', user_id) AS lender"
+        lent = (
+            self._in_tiles(asking, _hits_only(users), score_parts, _PARTS)
+            .selectExpr(lender, "inline(arrays_zip(movies, counts, weighted)) AS (movie_id, count, total)")
+            .groupBy("lender", "movie_id")
+            .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+        )
+        borrowers = lookup_join(members, classes.selectExpr(*alike, lender), alike)
+        return lent, borrowers.selectExpr("user_id", "lender", "1D AS r")
 
     def _in_tiles(
-        self, users: DataFrame, targets: DataFrame | None, work: Callable[..., pa.Table], schema: str
+        self, asking: DataFrame, users: DataFrame, work: Callable[..., pa.Table], schema: str, few_ask: bool = False
     ) -> DataFrame:
-        """Run `work` on the targets and candidates of each title, its `block`."""
-        rarest = "slice(titles, 1, greatest(size(titles) - needed + 1, 0))"
-        asking = (
-            _only(users, targets)
-            .selectExpr("user_id", "titles", "ratings", f"{self._needed('size(titles)')} AS needed")
-            .selectExpr("*", f"posexplode({rarest}) AS (position, block)")
-        )
+        """Run `work` on the targets and candidates of each title, its `block`, among the titles that they list."""
+        rarest = "slice(titles, 1, greatest(least(size(titles) - needed + 1, listed), 0))"
+        asking = asking.drop("movies", "totals", "counts").selectExpr("*", f"posexplode({rarest}) AS (position, block)")
         # The rarest of two or more shared titles is never a candidate's last.
-        candidates = users.selectExpr("*", "explode(slice(titles, 1, size(titles) - 1)) AS block")
-        if targets is not None:
+        candidates = users.selectExpr("*", "explode(slice(titles, 1, least(size(titles) - 1, listed))) AS block")
+        if few_ask:
             candidates = lookup_join(candidates, asking.select("block").distinct(), ["block"])
         tile = partial(work, min_correlation=self.min_correlation)
         return apply_to_tiles(asking, candidates, ["block"], tile, schema, self.tile_users, self.tile_users)
@@ -162,55 +218,30 @@ class Neighbourhood:
         )
 
 
-def _passing_scores(parts: DataFrame, least_score: float) -> DataFrame:
-    """Add up the parts per user and movie, and keep the means of at least `least_score`."""
-    return (
-        parts.selectExpr("user_id", "counts", "weighted", "posexplode(movies) AS (at, movie_id)")
-        .groupBy("user_id", "movie_id")
-        .agg(F.expr("sum(counts[at]) AS ratings"), F.expr("try_divide(sum(weighted[at]), sum(counts[at])) AS score"))
-        .filter(f"score >= {literal(least_score)}")
-    )
-
-
-def _as_parts(scores: DataFrame) -> DataFrame:
-    """Scores packed back into arrays of bounded length."""
-    pieces = scores.groupBy("user_id", F.expr(f"movie_id DIV {MOVIES_PER_PART}"))
-    packed = pieces.agg(F.expr("collect_list(struct(movie_id, ratings, ratings * score AS weighted)) AS part"))
-    return packed.selectExpr("user_id", "part.movie_id AS movies", "part.ratings AS counts", "part.weighted")
+def _hits_only(users: DataFrame) -> DataFrame:
+    cut = {name: F.expr(f"slice({name}, listed + 1, size({name}))") for name in ("titles", "ratings")}
+    return users.filter("size(titles) > listed").withColumns(cut).withColumn("listed", F.size("titles"))
 
 
-def _own_parts(users: DataFrame, sign: int) -> DataFrame:
-    """Each user's own ratings as a part that adds them at an r of 1, or takes them away."""
-    return users.selectExpr(
-        "user_id", "movies", f"transform(counts, n -> {sign} * n)", f"transform(totals, total -> {sign} * total)"
+def _heavy_loans(pairs: DataFrame, history: DataFrame, heavy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A heavy neighbour lends their ratings. A heavy target, who may have very many neighbours, borrows their sum."""
+    rater, circle = "concat('rater ', neighbour_id) AS lender", "concat('neighbours of ', user_id) AS lender"
+    of_light, of_heavy = _without(pairs, heavy), _only(pairs, heavy)
+    rated = history.withColumnRenamed("user_id", "neighbour_id")
+    summed = (
+        tiled_join(of_heavy, rated.join(of_heavy, "neighbour_id", "left_semi"), ["neighbour_id"])
+        .groupBy(F.expr(circle), "movie_id")
+        .agg(F.sum("count"), F.expr("sum(r * total)"))
     )
-
-
-def _heavy_parts(passing: DataFrame, pairs: DataFrame, history: DataFrame, least_score: float) -> DataFrame:
-    """What `pairs` add to the scores that are `passing` without them, or that might pass thanks to them.
-
-    A heavy user lends nearly every movie to many targets. A mean can only pass if one of its parts
-    does, so the other combinations are dropped where they are made, before any shuffle.
-    """
-    cell = ["user_id", "movie_id"]
-    lent = history.withColumnRenamed("user_id", "neighbour_id")
-    lifting = tiled_join(pairs, lent, ["neighbour_id"]).filter(f"r * total / count >= {literal(least_score)}")
-    hopeful = materialise(passing.select(*cell).union(lifting.select(*cell)).distinct())
-    asked = tiled_join(hopeful, pairs, ["user_id"]).join(lent, ["neighbour_id", "movie_id"])
-    return asked.selectExpr("user_id", "array(movie_id)", "array(count)", "array(r * total)")
+    lent = _only(history, heavy).toDF(*rated.columns).selectExpr(rater, "movie_id", "count", "total")
+    circles = of_heavy.selectExpr("user_id", circle, "1D").distinct()
+    return lent.union(summed), of_light.selectExpr("user_id", rater, "r").union(circles)
 
 
 def _cells(matrix: DataFrame) -> DataFrame:
     return materialise(matrix.select("user_id", "title_id", "rating", "rating_rows"))
 
 
-def _profiles(cells: DataFrame) -> DataFrame:
-    """Each user's `titles` and `ratings`, rarest title first."""
-    profile = F.expr("sort_array(collect_list(struct(rating_rows, title_id, rating))) AS profile")
-    profiles = cells.groupBy("user_id").agg(profile)
-    return profiles.selectExpr("user_id", "profile.title_id AS titles", "profile.rating AS ratings")
-
-
 def _only(rows: DataFrame, users: DataFrame | None) -> DataFrame:
     return rows if users is None else rows.join(users, "user_id", "left_semi")
 

@@ -1,4 +1,4 @@
-"""The user recommender's tiles and its paths for heavy users and crowds, against pairing all users."""
+"""The user recommender's tiles and its paths for heavy users and classes, against pairing all users."""
 
 import numpy as np
 import pandas as pd
@@ -7,7 +7,7 @@ import pytest
 
 from tallywise.jobs import movies
 from tallywise.plans import skew
-from tallywise.recommend import tiles
+from tallywise.recommend import loans, tiles
 from tallywise.recommend.matrix import common_titles, rating_matrix
 from tallywise.recommend.users import Neighbourhood
 from tests.support import assert_same_rows, load, to_pandas, to_spark
@@ -16,7 +16,8 @@ COMMON_ABOVE = 20
 FILMS = pd.DataFrame({"movie_id": range(30), "title": [f"Film {number % 27}" for number in range(30)]})
 SETTINGS = {
     "whole tiles": Neighbourhood(),
-    "small tiles, heavy users and crowds": Neighbourhood(tile_users=25, longest_array=12, crowd_users=3),
+    "small tiles, heavy users and classes": Neighbourhood(tile_users=25, longest_array=12, hit_rows=90),
+    "nothing but hits": Neighbourhood(hit_rows=0),
 }
 
 
@@ -42,12 +43,10 @@ def ratings():
     return pd.concat([rows, pd.DataFrame(crowds, columns=rows.columns)], ignore_index=True)
 
 
-@pytest.fixture(scope="module")
-def pairs(ratings):
-    titled = ratings.merge(FILMS)
-    wide = titled[
-        titled.groupby("title").title.transform("size") > COMMON_ABOVE
-    ].pivot_table("rating", "title", "user_id")
+def all_pairs(ratings, whole_table):
+    rows = whole_table.merge(FILMS).title.value_counts()
+    titled = ratings.merge(FILMS[FILMS.title.map(rows) > COMMON_ABOVE])
+    wide = titled.pivot_table("rating", "title", "user_id")
     seen = wide.notna().astype(int)
     both = pd.DataFrame({"shared_titles": (seen.T @ seen).stack(), "correlation": wide.corr().stack()})
     both = both.rename_axis(["user_id", "neighbour_id"]).reset_index()
@@ -55,14 +54,23 @@ def pairs(ratings):
     return both[enough & (both.correlation.round(9) >= 0.65) & (both.user_id != both.neighbour_id)]
 
 
-@pytest.fixture(scope="module")
-def scores(pairs, ratings):
+def all_scores(pairs, ratings):
     borrowed = pairs.merge(
         ratings.dropna().rename(columns={"user_id": "neighbour_id"})
     ).eval("score = correlation * rating")
     return borrowed.groupby(["user_id", "movie_id"]).score.agg(ratings="size", score="mean").reset_index()
 
 
+@pytest.fixture(scope="module")
+def pairs(ratings):
+    return all_pairs(ratings, ratings)
+
+
+@pytest.fixture(scope="module")
+def scores(pairs, ratings):
+    return all_scores(pairs, ratings)
+
+
 @pytest.fixture(scope="module")
 def matrix(spark, ratings):
     films = to_spark(spark, **FILMS)
@@ -73,6 +81,8 @@ def matrix(spark, ratings):
 @pytest.mark.parametrize("settings", SETTINGS)
 def test_neighbours_and_scores(spark, matrix, ratings, pairs, scores, settings, monkeypatch):
     monkeypatch.setattr(tiles, "RATINGS_PER_STEP", 40)
+    for name, value in {"GROUP_LENT_CELLS": 150, "CELLS_AT_ONCE": 100, "UNSUMMED_BYTES": 0}.items():
+        monkeypatch.setattr(loans, name, value)
     assert len(pairs) > 100
     assert_same_rows(SETTINGS[settings].neighbours(matrix), pairs)
     for above in (0, 3.5):
@@ -80,6 +90,50 @@ def test_neighbours_and_scores(spark, matrix, ratings, pairs, scores, settings,
         assert_same_rows(found, scores[scores.score.round(9) > above])
 
 
+def test_users_who_saw_only_hits_are_compared_as_two_classes(spark, monkeypatch):
+    def measured_tiles(left, right, on, work, schema, *sizes):
+        def pairs(targets, candidates):
+            return pa.table({"n": [len(targets) * len(candidates)]})
+
+        compared.extend(row.n for row in skew.apply_to_tiles(left, right, on, pairs, "n long", *sizes).collect())
+        return skew.apply_to_tiles(left, right, on, work, schema, *sizes)
+
+    compared, users = [], 60_000
+    monkeypatch.setattr("tallywise.recommend.users.apply_to_tiles", measured_tiles)
+    stars = np.random.default_rng(1).integers(1, 11, (users, 2)) / 2
+    rows = to_spark(spark, user_id=np.arange(users).repeat(2), movie_id=[0, 1] * users, rating=stars.ravel())
+    found = movies.user_recommendations(spark, rows, movies=to_spark(spark, **FILMS)).drop("title")
+    expected = []
+    for movie in (0, 1):
+        fans = np.flatnonzero(stars[:, movie] > stars[:, 1 - movie])
+        score = (stars[fans, movie].sum() - stars[fans, movie]) / (len(fans) - 1)
+        expected.append(pd.DataFrame({"user_id": fans, "movie_id": movie, "ratings": len(fans) - 1, "score": score}))
+    assert_same_rows(found, pd.concat(expected))
+    assert sum(compared) == 2 * users
+
+
+def test_wanted_scores_are_given_however_low(spark, matrix, ratings, scores):
+    wanted = pd.DataFrame({"user_id": range(270), "movie_id": np.arange(270) % 33})
+    settings = SETTINGS["small tiles, heavy users and classes"]
+    found = settings.scores_of(matrix, to_spark(spark, **ratings), to_spark(spark, **wanted))
+    assert_same_rows(found, wanted.merge(scores, how="left").fillna({"ratings": 0}))
+
+
+def test_the_backtest_scores_each_hidden_film_from_the_remaining_rows(spark, ratings):
+    options = {"movies": to_spark(spark, **FILMS), "common_above": COMMON_ABOVE, "min_score": 2.5}
+    found = to_pandas(movies.recommender_backtest(spark, to_spark(spark, **ratings), **options))
+    cell = ["user_id", "movie_id"]
+    rated = ratings.dropna().merge(FILMS).groupby(cell).rating.agg(actual_rating="mean").reset_index()
+    assert sorted(found.user_id) == sorted(set(rated.user_id[rated.user_id.duplicated()]))
+    remaining = ratings[~ratings.set_index(cell).index.isin(found.set_index(cell).index)]
+    expected = found[cell].merge(rated).merge(all_scores(all_pairs(remaining, ratings), remaining), how="left")
+    expected = expected.fillna({"ratings": 0}).assign(recommended=expected.score.round(9) > 2.5)
+    error = (expected.score - expected.actual_rating).abs().mean()
+    assert_same_rows(found, expected.assign(hit_rate=expected.recommended.mean(), score_mae=error))
+    assert 0 < found.hit_rate[0] < 1 and found.movie_id[found.user_id >= 200].nunique() == 4
+    assert_same_rows(movies.recommender_backtest(spark, to_spark(spark, **ratings[::-1]), **options), found)
+
+
 def test_a_least_number_of_shared_titles_can_be_required(matrix, pairs):
     assert_same_rows(Neighbourhood(min_shared=5).neighbours(matrix), pairs[pairs.shared_titles >= 5])
 
