@@ -1,16 +1,19 @@
 """Ship passengers: cleaning, feature engineering and a survival model."""
 
 from tallywise.jobs.passengers.cleaning import (
+    impute_age_by_companions,
     impute_age_by_neighbours,
     impute_simple,
     missing_vs_target,
     outlier_treatment,
     scale_and_bin_age,
 )
+from tallywise.jobs.passengers.codes import passenger_level_codes
 from tallywise.jobs.passengers.features import near_constant_flags, passenger_derived_features, passenger_feature_table
 from tallywise.jobs.passengers.survival import survival_feature_importance, survival_forest
 
 __all__ = [
+    "impute_age_by_companions",
     "impute_age_by_neighbours",
     "impute_simple",
     "missing_vs_target",
@@ -18,6 +21,7 @@ __all__ = [
     "outlier_treatment",
     "passenger_derived_features",
     "passenger_feature_table",
+    "passenger_level_codes",
     "scale_and_bin_age",
     "survival_feature_importance",
     "survival_forest",

@@ -54,3 +54,17 @@ SELECT passenger_id, (cabin IS NOT NULL)::INT AS has_cabin, length(full_name)::I
     if(sex IN ('male', 'female'), ['young', 'mature', 'senior'][1 + (age > 21)::INT + (age >= 50)::INT] || sex, NULL)
         AS sex_cat
 FROM passengers"""
+
+PASSENGER_LEVEL_CODES = """
+WITH cells AS (
+    SELECT passenger_id, unnest(['sex', 'ticket', 'cabin', 'embarked']) AS column_name, unnest(range(4)) AS column_no,
+        unnest([sex, ticket, cabin, embarked]) AS level_name
+    FROM passengers
+), coded AS (
+    SELECT *, dense_rank() OVER (PARTITION BY column_no ORDER BY level_name NULLS LAST) - 1 AS label_code FROM cells
+), flags AS (
+    SELECT column_no, level_name, row_number() OVER (ORDER BY column_no, level_name) - 1 AS flag_no
+    FROM coded WHERE label_code > 0 AND level_name IS NOT NULL GROUP BY column_no, level_name
+)
+SELECT passenger_id, column_name, level_name, label_code, flag_no, (SELECT count(*) FROM flags) AS flag_count
+FROM coded LEFT JOIN flags USING (column_no, level_name)"""
