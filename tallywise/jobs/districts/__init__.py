@@ -2,6 +2,7 @@
 
 from tallywise.jobs.districts.clusters import (
     district_cluster_profile,
+    district_full_dendrogram,
     district_hierarchy,
     district_inertia_curve,
     district_kmeans,
@@ -11,6 +12,7 @@ from tallywise.jobs.districts.clusters import (
 
 __all__ = [
     "district_cluster_profile",
+    "district_full_dendrogram",
     "district_hierarchy",
     "district_inertia_curve",
     "district_kmeans",
