@@ -1,6 +1,8 @@
 """House sales: profiling, feature engineering and price models."""
 
+from tallywise.jobs.houses.comparables import comparable_house_prices
 from tallywise.jobs.houses.features import house_auto_impute, house_derived_features, house_feature_table
+from tallywise.jobs.houses.penalised import house_penalised_boosting, house_penalised_predictions
 from tallywise.jobs.houses.prices import house_feature_importance, house_price_holdout, house_price_predictions
 from tallywise.jobs.houses.profile import (
     category_target_summary,
@@ -20,6 +22,7 @@ from tallywise.jobs.houses.selection import house_boosting_search, house_forest_
 __all__ = [
     "category_target_summary",
     "column_roles",
+    "comparable_house_prices",
     "correlated_columns",
     "correlation_matrix",
     "house_auto_impute",
@@ -29,6 +32,8 @@ __all__ = [
     "house_feature_table",
     "house_forest_search",
     "house_model_leaderboard",
+    "house_penalised_boosting",
+    "house_penalised_predictions",
     "house_price_holdout",
     "house_price_predictions",
     "missing_correlation",

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.functions.sqltext import array_of, doubles, literal, quote
+from tallywise.functions.sqltext import array_of, doubles, literal, literals, quote
 from tallywise.operators.columns import with_expressions
 from tallywise.operators.quantiles import column_quantiles
 
+_STANDARD = "if(min(value) = max(value), min(value), avg(value))", "if(min(value) = max(value), 0, stddev_pop(value))"
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -53,8 +55,16 @@ class Scaler:
 
 def fit_standard_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
     """Centre on the mean and divide by the population deviation; a constant becomes exactly 0."""
-    centre = "if(min(value) = max(value), min(value), avg(value))"
-    return _fit(df, columns, centre, "if(min(value) = max(value), 0, stddev_pop(value))")
+    return _fit(df, columns, *_STANDARD)
+
+
+def standardised_array(df: DataFrame, column: str, width: int) -> Column:
+    """An array column with each of its `width` entries on the standard scale. Constants and nulls become 0."""
+    found = _terms(df, quote(column), *_STANDARD)
+    # Dropping the last digits hides the order in which the rows were summed.
+    terms = [[float(f"{term:.13g}") for term in found.get(at, (0, 0))] for at in range(width)]
+    centres, scales = map(literals, zip(*terms))
+    return F.expr(f"transform({quote(column)}, (x, at) -> coalesce(try_divide(x - {centres}[at], {scales}[at]), 0D))")
 
 
 def fit_minmax_scaler(df: DataFrame, columns: Sequence[str], low: float = 0.0, high: float = 1.0) -> Scaler:
@@ -70,6 +80,11 @@ def fit_robust_scaler(df: DataFrame, columns: Sequence[str]) -> Scaler:
 
 
 def _fit(df: DataFrame, columns: Sequence[str], centre: str, scale: str) -> Scaler:
-    values = df.selectExpr(f"posexplode({doubles(columns)}) AS (at, value)").filter("value IS NOT NULL")
+    found = _terms(df, doubles(columns), centre, scale)
+    return Scaler.of(columns, {columns[at]: terms for at, terms in found.items()})
+
+
+def _terms(df: DataFrame, array: str, centre: str, scale: str) -> dict[int, tuple[float, float]]:
+    values = df.selectExpr(f"posexplode({array}) AS (at, value)").filter("value IS NOT NULL")
     rows = values.groupBy("at").agg(F.expr(centre), F.expr(scale)).collect()
-    return Scaler.of(columns, {columns[at]: (middle, width) for at, middle, width in rows})
+    return {at: (middle, width) for at, middle, width in rows}
