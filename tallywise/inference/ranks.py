@@ -5,21 +5,27 @@ from pyspark.sql import functions as F
 
 from tallywise.functions.distributions import chi_squared_tail, normal_tail
 from tallywise.functions.sqltext import literal
+from tallywise.inference.rank_distribution import exact_p_values
 from tallywise.operators.ranking import with_running_totals
 
 
-def mann_whitney(tallies: DataFrame, a: object, b: object) -> DataFrame:
-    """Per experiment, `u` of arm `a` against arm `b`, and its normal test with continuity correction."""
+def mann_whitney(tallies: DataFrame, a: object, b: object, exact_up_to: int | None = None) -> DataFrame:
+    """Per experiment, `u` of arm `a` against arm `b`, and its normal test with continuity correction.
+
+    With `exact_up_to`, the p-value is exact wherever an arm has at most so many values and no two values tie, and
+    `p_method` tells `exact` from `normal`, or is `none` without a test.
+    """
     sums = rank_sums(tallies.filter(F.col("arm").isin(a, b)))
     is_a = f"arm = {literal(a)}"
     variance = "try_divide(double(n_a) * n_b * scatter, double(n_a + n_b) * (n_a + n_b - 1))"
-    return (
+    tests = (
         sums.groupBy("experiment")
         .agg(
             F.expr(f"sum(if({is_a}, n, 0)) AS n_a"),
             F.expr(f"sum(if({is_a}, 0, n)) AS n_b"),
             F.expr(f"sum(if({is_a}, excess, 0)) AS excess"),
             F.expr("sum(scatter) AS scatter"),
+            F.expr("bool_or(has_ties) AS has_ties"),
         )
         .selectExpr(
             "experiment",
@@ -27,9 +33,16 @@ def mann_whitney(tallies: DataFrame, a: object, b: object) -> DataFrame:
             "n_b",
             "double(n_a) * n_b / 2 + excess AS u",
             f"try_divide(abs(excess) - 0.5, sqrt({variance})) AS z",
+            "has_ties",
         )
         .withColumn("p_value", F.expr(f"if(z <= 0, 1D, 2 * {normal_tail('z')})"))
     )
+    if exact_up_to is None:
+        return tests.drop("has_ties")
+    is_exact = ~F.col("has_ties") & F.least("n_a", "n_b").between(1, exact_up_to)
+    exact = exact_p_values(F.when(is_exact, F.col("u")), F.col("n_a"), F.col("n_b"))
+    method = F.when(is_exact, "exact").when(F.col("p_value").isNotNull(), "normal").otherwise("none")
+    return tests.withColumn("p_method", method).withColumn("p_value", F.coalesce(exact, "p_value")).drop("has_ties")
 
 
 def kruskal_wallis(tallies: DataFrame) -> DataFrame:
@@ -60,5 +73,6 @@ def rank_sums(tallies: DataFrame) -> DataFrame:
             F.expr("sum(count) AS n"),
             F.expr(f"sum(count * {centred}) AS excess"),
             F.expr(f"sum(count * pow({centred}, 2)) AS scatter"),
+            F.expr("max(count_through - count_before) > 1 AS has_ties"),
         )
     )

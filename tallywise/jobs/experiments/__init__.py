@@ -13,6 +13,7 @@ from tallywise.jobs.experiments.restaurants import (
     ab_test_by_smoker,
     group_test_by_day,
     normality_tests,
+    small_group_rank_tests,
     t_tests,
     tip_correlation,
     tukey_day_pairs,
@@ -28,6 +29,7 @@ __all__ = [
     "mean_intervals",
     "normality_tests",
     "resampled_means",
+    "small_group_rank_tests",
     "survival_proportion_tests",
     "t_tests",
     "tip_correlation",

@@ -1,6 +1,6 @@
 """Tests, intervals and plots over whole tables, where a single group can hold most of the rows."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.inference.decisions import compare_two_arms
@@ -11,7 +11,8 @@ from tallywise.inference.samples import observations, tally
 from tallywise.operators.profile import box_plots
 from tallywise.operators.sampling import draw_with_replacement
 from tallywise.plans.bounded import local_table, with_totals
-from tallywise.plans.staging import concurrently
+from tallywise.plans.skew import lookup_join
+from tallywise.plans.staging import concurrently, materialise
 from tallywise.sources.readers import Source, read_table
 from tallywise.sources.tables import PASSENGERS, PATIENTS, RESTAURANT_BILLS
 
@@ -65,11 +66,10 @@ def resampled_means(
 ) -> DataFrame:
     """Repeated samples of passenger ages, to show how sample means scatter around the true mean."""
     population = read_table(spark, source, PASSENGERS).filter("age IS NOT NULL").select("passenger_id", "age")
-    draws = draw_with_replacement(population, "passenger_id", samples, size, seed).select(
-        "sample_no", "draw_no", "passenger_id", "age"
-    )
-    means = draws.withColumn("sample_mean", F.avg("age").over(Window.partitionBy("sample_no")))
-    means = with_totals(means, draws.selectExpr("avg(age) AS mean_of_means"))
+    draws = draw_with_replacement(population, "passenger_id", samples, size, seed)
+    by_sample = materialise(draws.groupBy("sample_no").agg(F.avg("age").alias("sample_mean")))
+    means = lookup_join(draws, by_sample, ["sample_no"])
+    means = with_totals(means, by_sample.selectExpr("avg(sample_mean) AS mean_of_means"))
     return with_totals(means, population.selectExpr("avg(age) AS population_mean"))
 
 

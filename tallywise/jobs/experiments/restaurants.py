@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallywise.inference.decisions import compare_many_arms, compare_two_arms
 from tallywise.inference.means import tukey_pairs, with_t_tests
 from tallywise.inference.normality import LARGEST_FITTED_SAMPLE, shapiro_wilk
+from tallywise.inference.ranks import mann_whitney
 from tallywise.inference.samples import arm_moments, observations, tally, two_arm_moments
 from tallywise.operators.correlation import pearson
 from tallywise.operators.profile import describe_groups
@@ -77,6 +78,26 @@ def ab_test_by_smoker(
     )
 
 
+def small_group_rank_tests(
+    spark: SparkSession, source: Source, *, exact_up_to: int = 8, level: float = 0.05
+) -> DataFrame:
+    """The Mann-Whitney test of smokers' against non-smokers' bills in every restaurant, exact for small groups.
+
+    The normal approximation is poor for a group of a few bills, however many the other has. So where one has at most
+    `exact_up_to` and no bills tie, the p-value comes from counting all arrangements.
+    """
+    bills = read_table(spark, source, RESTAURANT_BILLS)
+    tests = mann_whitney(tally(_bills_by(spark, bills, "smoker")), SMOKERS, NON_SMOKERS, exact_up_to)
+    return (
+        bills.selectExpr("restaurant_id AS experiment")
+        .distinct()
+        .join(tests, "experiment", "left")
+        .fillna({"n_a": 0, "n_b": 0, "u": 0, "p_method": "none"})
+        .selectExpr("experiment AS restaurant_id", "n_a AS n_yes", "n_b AS n_no", "u", "p_method", "p_value")
+        .withColumn("reject", F.round("p_value", 12) < level)
+    )
+
+
 def normality_tests(spark: SparkSession, source: Source) -> DataFrame:
     """The Shapiro-Wilk test of each restaurant's smokers' and non-smokers' bills."""
     return shapiro_wilk(tally(_bills_by(spark, source, "smoker"))).selectExpr(

@@ -5,7 +5,6 @@ input, so a retried task or a rerun makes the same one.
 """
 
 import math
-import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -17,10 +16,9 @@ from pyspark.sql import functions as F
 from tallywise.functions.binning import bin_number
 from tallywise.functions.sqltext import literal, literals, quote
 from tallywise.operators.quantiles import SortedValues, order_statistics
-from tallywise.operators.ranking import top_rows
-from tallywise.plans.bounded import local_table
-
-MAX_DRAWS = 100_000
+from tallywise.operators.ranking import top_rows, with_row_numbers
+from tallywise.plans.skew import lookup_join
+from tallywise.plans.staging import materialise
 
 
 def lottery(key: str, seed: int) -> str:
@@ -87,24 +85,17 @@ def consecutive_folds(
 def draw_with_replacement(df: DataFrame, key: str, samples: int, size: int, seed: int) -> DataFrame:
     """`samples` independent samples of `size` rows, numbered by `sample_no` and `draw_no`.
 
-    Draws are positions in the order of the unique integer `key`. They are turned into keys by
-    counting, so the table is scanned but not shuffled.
+    Each draw is a hash of its number, made on the executors and joined to the row of that rank in the order of the
+    unique `key`. There may be any number of them.
     """
-    if samples * size > MAX_DRAWS:
-        raise ValueError(f"At most {MAX_DRAWS} draws can be made in one call.")
-
-    def positions(_: int, count: int) -> list[int]:
-        generator = random.Random(seed)
-        return [generator.randrange(count) for _ in range(samples * size)]
-
-    found = order_statistics(df.selectExpr("0 AS series", f"bigint({quote(key)}) AS value"), 1, positions)
-    keys = [found[0].at[position] for position in positions(0, found[0].count)] if found else []
-    draws = local_table(
-        df.sparkSession,
-        [(number // size + 1, number % size + 1, drawn) for number, drawn in enumerate(keys)],
-        f"sample_no int, draw_no int, {quote(key)} long",
+    ranked = materialise(with_row_numbers(df, [key], "_rank"))
+    count = ranked.count()
+    draws = df.sparkSession.range(samples * size if count else 0).selectExpr(
+        f"int(id DIV {size} + 1) AS sample_no",
+        f"int(id % {size} + 1) AS draw_no",
+        f"pmod({lottery('id', seed)}, {max(count, 1)}) + 1 AS _rank",
     )
-    return F.broadcast(draws).join(df, key)
+    return lookup_join(draws, ranked, ["_rank"]).drop("_rank")
 
 
 def _last_ranks(count: int, folds: int) -> list[int]:

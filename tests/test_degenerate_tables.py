@@ -5,7 +5,18 @@ from pathlib import Path
 import pytest
 
 from tallywise.errors import DataCheckError
-from tallywise.jobs import advertising, districts, experiments, games, houses, movies, patients, players, retail
+from tallywise.jobs import (
+    advertising,
+    districts,
+    experiments,
+    games,
+    houses,
+    movies,
+    passengers,
+    patients,
+    players,
+    retail,
+)
 from tests.made_up import write_first_rows
 
 WITHOUT_ROWS = (
@@ -15,7 +26,12 @@ WITHOUT_ROWS = (
     retail.customer_clusters,
     games.persona_segments,
     movies.user_recommendations,
+    movies.recommender_backtest,
     experiments.resampled_means,
+    experiments.small_group_rank_tests,
+    passengers.passenger_level_codes,
+    passengers.impute_age_by_companions,
+    houses.comparable_house_prices,
     houses.correlation_matrix,
     houses.category_target_summary,
     patients.diabetes_model_report,

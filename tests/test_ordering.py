@@ -130,3 +130,13 @@ def test_draws_with_replacement_ignore_gaps_between_keys(spark):
     draws = to_pandas(draw_with_replacement(to_spark(spark, id=[1, 2, 3, 10**12]), "id", 4, 1000, seed=1))
     assert len(draws) == 4000 and not draws.duplicated(["sample_no", "draw_no"]).any()
     assert draws.id.value_counts().between(900, 1100).sum() == 4
+
+
+def test_ten_million_draws_are_the_same_under_any_partitioning(spark):
+    rows = spark.range(0, 150_000, 3)
+    summary = "count(*)", "count(DISTINCT id)", "bit_xor(xxhash64(sample_no, draw_no, id))", "round(avg(id), -3)"
+    first, second = (
+        draw_with_replacement(table, "id", 100, 100_000, seed=2).selectExpr(*summary).first()
+        for table in (rows, rows.repartition(7))
+    )
+    assert first == second and (first[0], first[1], first[3]) == (10_000_000, 50_000, 75_000)
