@@ -7,11 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywise.errors import ConvergenceError
 from tallywise.functions.sqltext import doubles
 from tallywise.models.linear import LinearModel
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-15
+SETTLED_SHARE = 1e-12
 
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0) -> LinearModel:
@@ -23,6 +25,9 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, penalty: fl
     fitted = LogisticRegression(
         regParam=penalty / rows, standardization=False, family="binomial", maxIter=MAX_ITERATIONS, tol=TOLERANCE
     ).fit(training)
+    losses = fitted.summary.objectiveHistory
+    if len(losses) > MAX_ITERATIONS and losses[-2] - losses[-1] > SETTLED_SHARE * losses[-1]:
+        raise ConvergenceError(f"The logistic fit was still improving after {MAX_ITERATIONS} iterations.")
     return LinearModel(fitted.intercept, fitted.coefficients.toArray().tolist())
 
 

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallywise.errors import ConvergenceError
 from tallywise.jobs import advertising, patients, players
 from tallywise.jobs.patients.exploration import MEASUREMENTS
 from tallywise.jobs.patients.risk import RiskModel
 from tallywise.jobs.players.salaries import LEAGUES, STATISTICS
+from tallywise.models import logistic
 from tallywise.models.linear import PENALTIES, fit_linear
 from tallywise.operators.moments import vector_moments
 from tests.support import assert_same_rows, exported, fold_numbers, load, pairwise_auc, to_pandas, to_spark
@@ -198,3 +200,9 @@ def test_the_lasso_reaches_its_optimum_on_collinear_columns_of_any_scale(spark):
     slopes, signs = (x - x.mean(axis=0)).T @ (y - model.intercept - x @ model.weights) / 300, np.sign(model.weights)
     np.testing.assert_allclose(slopes[signs != 0], signs[signs != 0], atol=0.01)
     assert np.abs(slopes).max() <= 1.01 and (signs == 0).sum() >= 10
+
+
+def test_a_logistic_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(ConvergenceError):
+        logistic.fit_logistic(to_spark(spark, x=[0.0, 1.0, 2.0, 3.0, 9.0], y=[0, 1, 0, 1, 1]), ["x"], "y")
