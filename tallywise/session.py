@@ -9,8 +9,6 @@ SETTINGS = {
     # Python workers keep the memory of freed arrays for the next ones, instead of faulting it in again.
     "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
-    # On a virtual machine, a fresh huge page can cost far more than the short-lived array gains from it.
-    "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM never compiles a method of over 8,000 bytes, so Spark should split the code of wide projections.
