@@ -16,7 +16,7 @@ _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_running_totals(
-    df: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[str], weights: Sequence[str], by: Sequence[str] = (), sliced: bool = False
 ) -> DataFrame:
     """Add sums of each weight `w` along `order`, ascending, within the groups of non-null `by`.
 
@@ -26,16 +26,18 @@ def with_running_totals(
 
     If the groups are all small, one window per group does the work. Otherwise the order is cut into
     slices; each is summed in its own window and shifted by the totals of the slices before it.
+    Callers that expect large groups can ask for the order to be `sliced` without a look at them.
     """
     by = list(by)
-    if by and df.groupBy(*by).agg(F.count("*").alias("_rows")).filter(f"_rows > {WINDOW_ROWS}").isEmpty():
+    large_groups = df.groupBy(*by).agg(F.count("*").alias("_rows")).filter(f"_rows > {WINDOW_ROWS}")
+    if by and not sliced and large_groups.isEmpty():
         whole_group = Window.partitionBy(*by).orderBy(*order).rowsBetween(*_ALL_ROWS)
         starts = {f"_{weight}_offset": F.lit(0) for weight in weights}
         totals = {f"{weight}_total": F.sum(weight).over(whole_group) for weight in weights}
         return _summed_within(df.withColumns(starts | totals), by, order, weights)
-    sliced = _with_slices(df, order, by)
-    offsets = _slice_offsets(sliced, by, weights)
-    return _summed_within(sliced.join(offsets.hint("merge"), [*by, "_slice"]), [*by, "_slice"], order, weights)
+    rows = _with_slices(df, order, by)
+    offsets = _slice_offsets(rows, by, weights)
+    return _summed_within(rows.join(offsets.hint("merge"), [*by, "_slice"]), [*by, "_slice"], order, weights)
 
 
 def with_row_numbers(df: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
