@@ -23,11 +23,13 @@ _CURLY_QUOTES = tuple(range(0x98, 0xA0))
 class Context:
     """Factors on a hit's weight, from the `window` words on either side of it.
 
-    A term is `quoted` if a quotation opens before it and closes after it within the window, `reported` if one of
-    `reporting_words` is there, and `addressed` if it is neither and one of `second_person` is there.
+    A term is `quoted` if a quotation opens before it and closes after it within the window. Otherwise it is
+    `addressed` if one of `second_person` is there, whatever else is. Failing that, it is `reported` if one of
+    `reporting_words` introduces it, at most `lead` words before it or anywhere before it in a quotation's window.
     """
 
     window: int = 8
+    lead: int = 3
     quoted: float = 0.2
     reported: float = 0.5
     addressed: float = 1.25
@@ -70,30 +72,37 @@ def find_hits(texts: pa.Array, lexicon: FuzzyLexicon, context: Context) -> Hits:
     first = np.maximum(places - context.window, words.bounds[text])
     last = np.minimum(places + context.window, words.bounds[text + 1] - 1)
 
-    def near(cues: tuple[str, ...]) -> np.ndarray:
+    def within(cues: tuple[str, ...], start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         is_cue = pc.is_in(spellings.dictionary, pa.array(cues, pa.large_string())).to_numpy(zero_copy_only=False)
         seen = bounds_of(is_cue[codes])
-        return seen[last + 1] > seen[first]
+        return seen[stop] > seen[start]
 
-    quoted, reported = _quoted(words, quotation_marks, places, first, last), near(context.reporting_words)
+    text_of_mark = np.searchsorted(np.cumsum(pc.binary_length(texts).fill_null(0)), quotation_marks, "right")
+    quoted = _quoted(words, quotation_marks, text_of_mark, places, first, last)
+    introduction = np.where(quoted, first, np.maximum(first, places - context.lead))
+    reported = within(context.reporting_words, introduction, places)
     factor = np.where(quoted, context.quoted, 1) * np.where(reported, context.reported, 1)
-    factor[near(context.second_person) & ~quoted & ~reported] = context.addressed
+    factor[within(context.second_person, first, last + 1) & ~quoted] = context.addressed
     return Hits(text, terms[codes[places]], edits[codes[places]], factor, words.counts)
 
 
-def _quoted(words: Words, signs: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _quoted(
+    words: Words, signs: np.ndarray, texts: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
     """Whether the nearest mark before each place opens a quotation and the nearest after it closes one.
 
     A mark opens if a word follows at once. If that word has only one or two letters and the mark also touches the
-    word before, it is an apostrophe.
+    word before, it is an apostrophe. Marks and words of different `texts` never touch.
     """
     starts, ends = np.append(words.starts, -1), np.append(words.ends, -1)
     following = np.searchsorted(words.starts, signs)
-    opens = starts[following] == signs + 1
+    opens = (starts[following] == signs + 1) & (following < words.bounds[texts + 1])
+    has_word_before = following > words.bounds[texts]
     last_bytes = np.frombuffer(words.data, np.uint8)[signs]
     widths = np.select((last_bytes < 0x80, np.isin(last_bytes, _GUILLEMETS)), (1, 2), 3)
     apostrophe = opens & (ends[following - 1] + widths == signs + 1) & (ends[following] <= signs + 3)
-    following = np.concatenate(([-1], following[~apostrophe], [len(starts) + 1]))
-    opens = np.concatenate(([False], opens[~apostrophe], [True]))
+    counts = np.where(has_word_before, ~apostrophe, opens)
+    following = np.concatenate(([-1], following[counts], [len(starts) + 1]))
+    opens = np.concatenate(([False], opens[counts], [True]))
     after = np.searchsorted(following, places, "right")
     return opens[after - 1] & (following[after - 1] >= first) & ~opens[after] & (following[after] <= last + 1)

@@ -15,16 +15,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywise.errors import ConvergenceError
+from tallywise.errors import ConvergenceError, DataCheckError
 from tallywise.functions.arrays import changes, owners
 from tallywise.llm.abuse_hits import Context, Hits, find_hits, read_words
 from tallywise.llm.levenshtein import MAX_EDITS, FuzzyLexicon
 from tallywise.llm.words import shingle_hashes, split_words, text_slices
 from tallywise.plans.blocks import as_lists, as_matrix, reduce_blocks
+from tallywise.plans.bounded import byte_size, local_table
 from tallywise.plans.staging import settle
 
 THRESHOLD = 0.7
-LONGEST_TERM = 40
+# Every task gets the lexicon, so a fit that would exceed this fails. No term is ever dropped to stay below it.
+MOST_LEXICON_BYTES = 8 << 20
 EXAMPLES_PER_TASK = 4096
 # Log-odds before any label is seen: the intercept, and the weights of the strongest hit, of the logarithm of all
 # evidence, and of the logarithm of the evidence per hundred words.
@@ -60,17 +62,17 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_examples: int = 50_000,
-    max_terms: int = 5_000,
     context: Context = Context(),
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic` 0 or 1: at most `max_examples`, by a hash of the id.
 
     Null labels and ids teach nothing, and an id with both labels is toxic. Copies and near copies count about once,
     or all the rare words of a much-copied toxic text would look abusive. `known_terms` are abusive whatever the
-    labels say. Without any label the model has only those.
+    labels say. Without any label the model has only those. Every word that the labels show to be abusive becomes a
+    term, however long it is and however many there are.
     """
     examples = _examples(documents, labels, max_examples)
-    learnt = _learn_terms(examples, max_terms) | dict.fromkeys(map(str.lower, known_terms), (1.0, 1.0))
+    learnt = _learn_terms(examples) | dict.fromkeys(map(str.lower, known_terms), (1.0, 1.0))
     terms = tuple(sorted(learnt, key=lambda term: (-learnt[term][0], term)))
     model = ToxicityModel(terms, np.zeros((0, MAX_EDITS + 1)), context=context)
     if not terms:
@@ -84,7 +86,10 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """`doc_id`, `score` and `predicted` (1 from `threshold` up) for every row, repeats and null ids included."""
+    """`doc_id`, `score` and `predicted` (1 from `threshold` up) for every row, repeats and null ids included.
+
+    Other columns are ignored, and an empty table gives no rows. A text is scored whole, by one task.
+    """
     scores = documents.select("doc_id", model.score().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -118,7 +123,7 @@ def _examples(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return settle(unlike.drop("signature").coalesce(limit // EXAMPLES_PER_TASK + 1))
 
 
-def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, float]]:
+def _learn_terms(examples: DataFrame) -> dict[str, tuple[float, float]]:
     """Each term's strength, and what it would be with one toxic document less.
 
     The strength is the toxic share of the term's documents, times the share of the words with just such counts that
@@ -139,12 +144,10 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, floa
     rate = counts.selectExpr("try_divide(sum(toxic), sum(n))").first()[0]
     if not rate or rate == 1:
         return {}
-    suspects = counts.filter(f"toxic > 1 AND toxic > {(1 + rate) / 2} * n AND length(word) <= {LONGEST_TERM}")
-    by_chance = F.col("toxic") * math.log(rate) + (F.col("n") - F.col("toxic")) * math.log(1 - rate)
-    best = suspects.orderBy(by_chance, "word").limit(limit).collect()
-    relevant = F.col("n").isin({row.n - less for row in best for less in (0, 1)})
-    peers = dict(counts.filter(relevant).groupBy("n").count().collect())
-    alike = {(n, toxic): words for n, toxic, words in suspects.filter(relevant).groupBy("n", "toxic").count().collect()}
+    suspects = counts.filter(f"toxic > 1 AND toxic > {(1 + rate) / 2} * n")
+    # Words are counted once per example, so the sample's size bounds both of these.
+    peers = dict(counts.groupBy("n").count().collect())
+    alike = {(n, toxic): words for n, toxic, words in suspects.groupBy("n", "toxic").count().collect()}
 
     def strength(n: int, toxic: int) -> float:
         ways = math.lgamma(n + 1) - math.lgamma(toxic + 1) - math.lgamma(n - toxic + 1)
@@ -152,7 +155,11 @@ def _learn_terms(examples: DataFrame, limit: int) -> dict[str, tuple[float, floa
         unexplained = 1 - expected / alike.get((n, toxic), 1)
         return unexplained * toxic / (n + 1) if toxic > 1 and unexplained >= 0.5 else 0.0
 
-    return {word: (own, strength(n - 1, toxic - 1)) for word, n, toxic in best if (own := strength(n, toxic))}
+    telling = local_table(counts.sparkSession, [pair for pair in alike if strength(*pair)], "n long, toxic long")
+    terms = suspects.join(telling, ["n", "toxic"]).select("word", "n", "toxic")
+    if byte_size(terms) > MOST_LEXICON_BYTES:
+        raise DataCheckError("Too many words go with the toxic label for them to be a lexicon of abuse.")
+    return {word: (strength(n, toxic), strength(n - 1, toxic - 1)) for word, n, toxic in terms.collect()}
 
 
 def _spelling_counts(examples: DataFrame, model: ToxicityModel) -> np.ndarray:

@@ -1,11 +1,14 @@
 """Fuzzy matching against the textbook edit distance, and scores by held-out accuracy. The insults are made up."""
 
+import math
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallywise.llm import queries
+from tallywise.llm import queries, toxicity
 from tallywise.llm.levenshtein import FuzzyLexicon, allowed_edits
 from tallywise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tallywise.plans.bounded import local_table
@@ -57,6 +60,9 @@ def test_misspellings_are_caught_and_quotations_spared(spark, model):
         "such a DÖLT": 1,
         "you numbsku11": 1,
         "you d*lt": 1,
+        "you numbskull word": 1,
+        "said you numbskull": 1,
+        "numbskull slur said": 1,
         "it's a numbskull, isn't it": 1,
         '"fine" numbskull "fine"': 1,
         'the sign read "go away, numbskull" in red': 0,
@@ -69,6 +75,42 @@ def test_misspellings_are_caught_and_quotations_spared(spark, model):
     assert [row.predicted for row in found] == list(cases.values()) and all(0 <= row.score <= 1 for row in found)
 
 
+def brute_force_score(text, model):
+    """Of a text whose words are parted by single spaces, with quotation marks only at their ends."""
+    tokens, context, evidence = text.split(), model.context, []
+    words = [token.strip('"') for token in tokens]
+    for at, word in enumerate(words):
+        near = [(edit_distance(word, term), number) for number, term in enumerate(model.terms)]
+        for edits, number in sorted(pair for pair in near if pair[0] <= allowed_edits(model.terms[pair[1]]))[:1]:
+            first, stop = max(at - context.window, 0), at + context.window + 1
+            before, after = " ".join(["", *tokens[first : at + 1]]).rstrip('"'), " ".join(tokens[at:stop]).lstrip('"')
+            quoted = before.rpartition('"')[0].endswith(" ") and '"' in after and after[after.index('"') - 1] != " "
+            cues = words[first if quoted else max(at - context.lead, 0) : at]
+            factor = context.quoted**quoted * context.reported ** any(cue in context.reporting_words for cue in cues)
+            addressed = not quoted and any(cue in context.second_person for cue in words[first:stop])
+            evidence.append(model.weights[number, edits] * (context.addressed if addressed else factor))
+    density = 100 * sum(evidence) / max(len(words), 100)
+    features = 1, max(evidence, default=0), math.log1p(sum(evidence)), math.log1p(density)
+    return 1 / (1 + math.exp(-math.sumprod(features, model.coefficients)))
+
+
+def test_scores_match_a_word_by_word_reading(spark, model):
+    generator, words = random.Random(0), ["numbskull", "numskul", "dölt", "dolt", "you", "said", *"abcdefghijklmnopq"]
+    forms = ["{}"] * 12 + ['"{}', '{}"', '"{}"']
+    texts = [" ".join(generator.choice(forms).format(generator.choice(words)) for _ in range(n)) for n in range(150)]
+    found = score_toxicity(corpus(spark, texts), model)
+    assert [row.score for row in found.collect()] == pytest.approx([brute_force_score(text, model) for text in texts])
+    assert score_toxicity(corpus(spark, []), model).collect() == []
+
+
+def test_no_term_is_dropped_but_examples_are_bounded(spark):
+    insults = [*(f"q{number}" for number in range(6000)), "x" * 60]
+    texts = [" ".join(random.Random(n).sample(insults, len(insults)) if n < 4 else [prose(n, 9000)]) for n in range(60)]
+    documents, labels = corpus(spark, texts), labels_of(spark, [(n, int(n < 4)) for n in range(60)])
+    assert set(toxicity._learn_terms(toxicity._examples(documents, labels, 60))) == set(insults)
+    assert toxicity._examples(documents, labels, 7).count() == 7
+
+
 def test_without_labels_only_known_terms_count(spark):
     documents = corpus(spark, ["you numbskul", "fine", "fine", None], [1, 2, 2, None])
     kept = drop_toxic(documents, fit_toxicity(documents, labels_of(spark, []), known_terms=["Numbskull"]))
