@@ -22,7 +22,8 @@ class Turn:
     """Where a turn is in a record, or with `each`, in every element of that array.
 
     The role is the value at `role_at`, renamed by `roles`, or else the fixed `role`. The non-empty values at the
-    `text_at` paths are joined by a blank line. An `optional` turn is left out if it has no text.
+    `text_at` paths are joined by a blank line. A path like `content[].text` has a value for each element of
+    an array. An `optional` turn is left out if it has no text.
     """
 
     text_at: tuple[str, ...]
@@ -43,11 +44,11 @@ class Turn:
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
     def _role(self, node: Column) -> Column:
-        role = F.coalesce(_at(node, self.role_at), F.lit("")) if self.role_at else F.lit(self.role)
+        role = F.coalesce(_scalar_at(node, self.role_at), F.lit("")) if self.role_at else F.lit(self.role)
         return F.coalesce(*(F.when(role == old, new) for old, new in self.roles.items()), role)
 
     def _text(self, node: Column) -> Column:
-        texts = F.array(*(_at(node, path) for path in self.text_at))
+        texts = F.concat(*(_scalars_at(node, path) for path in self.text_at))
         return F.array_join(F.array_remove(texts, ""), "\n\n")
 
 
@@ -75,6 +76,11 @@ _SYSTEM = Turn(("system",), "system", optional=True)
 LAYOUTS = (
     Layout("turn_row", (Turn(("text",), role_at="role"),), turn_at="turn"),
     Layout("messages", (_SYSTEM, Turn(("content",), role_at="role", each="messages")), ("system",)),
+    Layout(
+        "typed_messages",
+        (_SYSTEM, Turn(("content", "content[].text"), role_at="role", each="messages")),
+        ("system", "messages[].content"),
+    ),
     Layout(
         "speakers",
         (_SYSTEM, Turn(("value",), role_at="from", each="conversations", roles={"human": "user", "gpt": ASSISTANT})),
@@ -87,6 +93,12 @@ LAYOUTS = (
         (_SYSTEM, Turn(("instruction", "input"), "user"), Turn(("output",), ASSISTANT)),
         ("system", "input"),
     ),
+    Layout(
+        "instruction_response",
+        (_SYSTEM, Turn(("instruction", "input", "context"), "user"), Turn(("response",), ASSISTANT)),
+        ("system", "input", "context"),
+    ),
+    Layout("flat_question_answer", (Turn(("question",), "user"), Turn(("answer",), ASSISTANT))),
     Layout("question_answer", (Turn(("question.text",), "user"), Turn(("answer.text",), ASSISTANT))),
 )
 
@@ -166,11 +178,16 @@ def fingerprint_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS)
     return prints.withColumn("layout", F.create_map(*known)[F.col("fingerprint")])
 
 
-def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """`conv_id`, `turn`, `role` and `text` of every turn in the JSON `record` column.
+def rejected_records(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """`conv_id`, parsed `record` and `fingerprint` of the null, malformed, unknown and ambiguous records."""
+    return fingerprint_records(records, layouts).filter("layout IS NULL").drop("layout")
 
-    A null role or text becomes empty. Null, malformed and unknown records have no turns; `fingerprint_records`
-    lists them.
+
+def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, skip_rejected: bool = False) -> DataFrame:
+    """`conv_id`, `turn`, `role` and `text` of every turn in the JSON `record` column. Other columns are ignored.
+
+    A null role or text becomes empty, and parts that are not text, such as images, are left out. Any of the
+    `rejected_records` fails the job, unless it is to `skip_rejected`. An empty table has no turns.
     """
     record = F.col("record")
 
@@ -183,9 +200,11 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     chosen = functools.reduce(
         lambda cases, layout: cases.when(F.col("layout") == layout.name, turns_of(layout)), layouts, F
     )
-    # Unknown records fall away in a generator, because a filter would have every fingerprint computed twice.
+    refusal = F.raise_error(F.format_string("A record of conversation %s fits no layout.", "conv_id"))
+    name = F.col("layout") if skip_rejected else F.coalesce("layout", refusal)
+    # Skipped records fall away in a generator, because a filter would have every fingerprint computed twice.
     known = fingerprint_records(records, layouts).select(
-        "conv_id", "record", F.explode(F.array_compact(F.array("layout"))).alias("layout")
+        "conv_id", "record", F.explode(F.array_compact(F.array(name))).alias("layout")
     )
     return known.select("conv_id", F.inline(chosen)).select("conv_id", "turn", "role", "text")
 
@@ -224,17 +243,33 @@ def _at(node: Column, path: str = "", kind: str = "string") -> Column:
     return F.try_variant_get(node, f"$.{path}" if path else "$", kind)
 
 
+def _is_scalar(value: Column) -> Column:
+    return ~F.schema_of_variant(value).contains("<")
+
+
+def _scalar_at(node: Column, path: str) -> Column:
+    """Null for an array or an object, whose JSON is no training text."""
+    return F.when(_is_scalar(_at(node, path, "variant")), _at(node, path))
+
+
+def _scalars_at(node: Column, path: str) -> Column:
+    array, _, inner = path.rpartition("[].")
+    if not array:
+        return F.array(_scalar_at(node, path))
+    return F.transform(F.coalesce(_at(node, array, "array<variant>"), F.array()), lambda part: _scalar_at(part, inner))
+
+
 def _field_paths(node: Column, depth: int) -> Column:
-    """The paths of an object's fields down to `depth`, such as `id`, `question.text` and `messages[].role`."""
+    """The paths of an object's scalars down to `depth`, such as `id`, `question.text` and `messages[].role`."""
 
     def with_children(entry: Column) -> Column:
         name, value = entry["key"], entry["value"]
-        if depth == 1:
-            return F.array(name)
+        return F.when(_is_scalar(value), F.array(name)).otherwise(below(name, value) if depth > 1 else F.array())
+
+    def below(name: Column, value: Column) -> Column:
         elements = F.coalesce(_at(value, kind="array<variant>"), F.array())
         inside = F.array_distinct(F.flatten(F.transform(elements, lambda element: _field_paths(element, depth - 1))))
         return F.concat(
-            F.array(name),
             F.transform(_field_paths(value, depth - 1), lambda path: F.concat(name, F.lit("."), path)),
             F.transform(inside, lambda path: F.concat(name, F.lit("[]."), path)),
         )

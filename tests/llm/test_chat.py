@@ -5,8 +5,16 @@ import json
 import random
 
 import pytest
-
-from tallywise.llm.chat import Template, as_records, canonical_turns, fingerprint_records, format_turns
+from pyspark.errors import SparkRuntimeException
+
+from tallywise.llm.chat import (
+    Template,
+    as_records,
+    canonical_turns,
+    fingerprint_records,
+    format_turns,
+    rejected_records,
+)
 from tallywise.llm.queries import chat_digests
 from tallywise.llm.tables import CONVERSATIONS
 from tallywise.plans.bounded import local_table
@@ -14,6 +22,7 @@ from tests.llm.support import ODD_TEXTS, by_id, prose
 from tests.support import load, physical_plan
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+PARTS = [{"type": "text", "text": "Q"}, {"type": "image", "url": "cat.png"}, {"type": "text", "text": "I"}]
 RECORDS = [
     ({"prompt": "Q", "completion": "A", "text": "stray", "meta": {"input": 1}}, "prompt_completion", EXCHANGE),
     ({"response": "A", "prompt": "Q", "system": "S"}, "prompt_response", [("system", "S"), *EXCHANGE]),
@@ -25,6 +34,20 @@ RECORDS = [
     ({"messages": '[{"role": "user", "content": "only text that looks nested"}]'}, None, []),
     ({"prompt": "Q", "completion": "A", "response": "B"}, None, []),
     ([1, 2], None, []),
+    ({"question": "Q", "answer": "A"}, "flat_question_answer", EXCHANGE),
+    ({"instruction": "Q", "context": "", "response": "A"}, "instruction_response", EXCHANGE),
+    ({"messages": [{"role": "user", "content": PARTS}]}, "typed_messages", [("user", "Q\n\nI")]),
+    (
+        {"messages": [{"role": "user", "content": PARTS[:2]}, {"role": "assistant", "content": "A"}]},
+        "typed_messages",
+        EXCHANGE,
+    ),
+    (
+        {"messages": [{"role": "user", "content": PARTS[1:2]}, {"role": "assistant", "content": "A"}]},
+        "messages",
+        [("user", ""), ("assistant", "A")],
+    ),
+    ({"prompt": PARTS, "completion": "A"}, None, []),
 ]
 
 
@@ -50,7 +73,10 @@ def test_fingerprints_select_the_layout(spark):
     layouts = [row.layout for row in fingerprint_records(records).orderBy("conv_id").select("layout").collect()]
     assert layouts == [*(layout for _, layout, _ in RECORDS), None, None]
     expected = [(n, place, *turn) for n, (_, _, turns) in enumerate(RECORDS) for place, turn in enumerate(turns)]
-    assert sorted(map(tuple, canonical_turns(records).collect())) == expected
+    assert sorted(map(tuple, canonical_turns(records, skip_rejected=True).collect())) == expected
+    assert rejected_records(records).count() == layouts.count(None)
+    with pytest.raises(SparkRuntimeException, match="fits no layout"):
+        canonical_turns(records).collect()
 
 
 def test_a_forged_turn_is_escaped_and_only_the_answer_is_under_the_mask(spark):
