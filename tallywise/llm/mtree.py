@@ -14,6 +14,7 @@ import numpy as np
 
 LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 MARGIN = 1e-6
+RUN_ENTRIES = 16
 
 
 @dataclass(frozen=True)
@@ -61,37 +62,52 @@ class MTree:
         """The best rows for a block of queries, leaving out each query's own row.
 
         Pages wait in a queue by their lowest bound. Each carries the queries that could still gain from it,
-        with their distances to its routing object.
+        with their distances to its routing object. Every query takes the way to its nearest leaf before any takes a
+        detour, so that it has a tight bound by the time that other queries' pages come up.
         """
         norms = np.maximum(np.linalg.norm(queries.astype(np.float64), axis=1), 1.0)
         probes = np.column_stack((queries / norms[:, None], np.zeros(len(queries))))
         leaders = Leaders(len(queries), k)
         arrival = itertools.count()
         to_centre = _distances(probes, self.points[[self.centre]])[:, 0]
-        waiting = [(0.0, next(arrival), self.root, np.arange(len(queries)), to_centre)]
+        waiting = [(False, 0.0, next(arrival), self.root, np.arange(len(queries)), to_centre)]
         while waiting:
-            *_, page, active, to_parent = heapq.heappop(waiting)
+            is_detour, *_, page, active, to_parent = heapq.heappop(waiting)
             cosines = leaders.scores[active, -1] / (norms[active] * self.scale)
             reach = np.where(leaders.scores[active, -1] == LOWEST, np.inf, _chord(cosines) + MARGIN)[:, None]
             # The stored distances give a bound that needs no new computation.
             possible = np.abs(to_parent[:, None] - page.parent_distances) - page.radii <= reach
             asking, entries = possible.any(axis=1), np.flatnonzero(possible.any(axis=0))
             active, objects = active[asking], page.objects[entries]
-            self.computations += len(active) * len(objects)
+            if not len(active):
+                continue
             if not page.children:
-                scores = inner_products(queries[active], self.vectors[objects])
-                leaders.offer(active, objects, scores, own_rows[active, None] != objects)
+                wanted = possible[asking][:, entries] & (own_rows[active, None] != objects)
+                leaders.offer(active, objects, self._scores(queries[active], objects, wanted), wanted)
                 continue
+            self.computations += len(active) * len(objects)
             distances = _distances(probes[active], self.points[objects])
             bounds = distances - page.radii[entries]
-            for column, near in enumerate((bounds <= reach[asking]).T):
-                if near.any():
-                    child = (page.children[entries[column]], active[near], distances[near, column])
-                    heapq.heappush(waiting, (bounds[near, column].min(), next(arrival), *child))
+            is_direct = (distances.argmin(axis=1)[:, None] == np.arange(len(entries))) & (not is_detour)
+            for detour, chosen in ((False, is_direct), (True, ~is_direct)):
+                for column, near in enumerate((chosen & (bounds <= reach[asking])).T):
+                    if near.any():
+                        child = (page.children[entries[column]], active[near], distances[near, column])
+                        heapq.heappush(waiting, (detour, bounds[near, column].min(), next(arrival), *child))
         return leaders
 
+    def _scores(self, queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Of the `wanted` pairs of a leaf. Its entries are ordered by distance, so a query wants few runs of them."""
+        scores = np.zeros(wanted.shape, np.int64)
+        for run in (slice(start, start + RUN_ENTRIES) for start in range(0, len(rows), RUN_ENTRIES)):
+            asking = np.flatnonzero(wanted[:, run].any(axis=1))
+            scores[asking, run] = inner_products(queries[asking], self.vectors[rows[run]])
+            self.computations += len(asking) * len(rows[run])
+        return scores
+
     def _load(self, rows: np.ndarray, parent: int) -> Page:
         if len(rows) <= self.page_size:
+            rows = rows[self._from(parent, rows).argsort()]
             return Page(rows, self._from(parent, rows), np.zeros(len(rows)), [])
         groups = self._split(rows, min(self.page_size, math.ceil(len(rows) / self.page_size)))
         routers = np.array([self._central(group) for group in groups])
@@ -116,11 +132,11 @@ class MTree:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Exact inner products of integer rows. One that leaves the 64-bit range stops at its end."""
+    """Exact inner products of integer rows. One that leaves the 64-bit range raises `OverflowError`."""
     a, b = left.astype(np.float64), right.astype(np.float64)
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
         return (a @ b.T).astype(np.int64)
-    return (left.astype(object) @ right.astype(object).T).clip(LOWEST, HIGHEST).astype(np.int64)
+    return (left.astype(object) @ right.astype(object).T).astype(np.int64)
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pytest
 
 from tallywise.llm import queries
-from tallywise.llm.mtree import HIGHEST, MTree, inner_products
+from tallywise.llm.mtree import MTree, inner_products
 from tallywise.llm.top_k import quantise, top_inner_products
 from tallywise.plans.bounded import local_table
 from tests.support import load
@@ -47,12 +48,13 @@ def test_fewer_candidates_than_places(spark):
         assert list(map(tuple, found.collect())) == brute_force(rows, lambda key: key == 0)
 
 
-def test_bounds_spare_most_computations_on_clustered_vectors():
+@pytest.mark.parametrize(("pages", "step"), [({"page_size": 16}, 100), ({}, 1)])
+def test_bounds_spare_most_computations_on_clustered_vectors(pages, step):
     random = np.random.default_rng(1)
     vectors = random.integers(-1000, 1000, (40, 16)).repeat(100, axis=0) + random.integers(-20, 20, (4000, 16))
-    tree, asking = MTree(vectors, page_size=16), np.arange(0, 4000, 100)
+    tree, asking = MTree(vectors, **pages), np.arange(0, 4000, step)
     scores = vectors[asking] @ vectors.T
-    scores[np.arange(40), asking] = -(10**12)
+    scores[np.arange(len(asking)), asking] = -(10**12)
     expected = np.argsort(-scores, kind="stable")[:, :5]
     np.testing.assert_array_equal(tree.search(vectors[asking], 5, asking).rows, expected)
     assert tree.computations < 0.3 * scores.size
@@ -60,4 +62,6 @@ def test_bounds_spare_most_computations_on_clustered_vectors():
 
 def test_scores_stay_exact_beyond_double_precision():
     big = np.array([[2**30 + 1], [2**62]])
-    assert inner_products(big[:1], big).tolist() == [[(2**30 + 1) ** 2, HIGHEST]]
+    assert inner_products(big[:1], big[:1]).tolist() == [[(2**30 + 1) ** 2]]
+    with pytest.raises(OverflowError):
+        inner_products(big[:1], big)
