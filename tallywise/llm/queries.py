@@ -20,6 +20,9 @@ from tallywise.llm.tables import BENCHMARK, DESCRIBED_DOCUMENTS, DOCUMENTS, EMBE
 from tallywise.llm.tokens import token_pieces
 from tallywise.llm.top_k import quantise, top_inner_products
 from tallywise.llm.toxicity import fit_toxicity, score_toxicity
+from tallywise.llm.warc import read_warc
+from tallywise.plans.skew import lookup_join
+from tallywise.plans.staging import materialise
 from tallywise.sources.readers import read_table
 
 TOXICITY_FOLDS = 3
@@ -129,6 +132,24 @@ def manifest_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
     return audited.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
 
 
+def archive_report(spark: SparkSession, folder: str, page_id: Column) -> DataFrame:
+    """Read a folder of WARC files back: per page, the size and digest of its full payload, and whose it repeats.
+
+    `page_id` tells a record's page from the columns of `read_warc`.
+    """
+    records = materialise(
+        read_warc(spark, folder, payloads=False)
+        .filter("record_type != 'warcinfo'")
+        .select(page_id.alias("page_id"), "record_id", "record_type", "refers_to", "payload_bytes", "payload_digest")
+    )
+    responses = records.filter("record_type = 'response'")
+    originals = responses.selectExpr("record_id AS refers_to", "page_id AS original", "payload_bytes")
+    revisits = lookup_join(records.filter("record_type = 'revisit'").drop("payload_bytes"), originals, ["refers_to"])
+    return responses.unionByName(revisits, allowMissingColumns=True).selectExpr(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "original AS refers_to"
+    )
+
+
 def chat_digests(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Read the output of `format_turns` back: per conversation, digests of its turns and of its text under the loss.
 

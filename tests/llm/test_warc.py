@@ -7,9 +7,11 @@ import io
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywise.errors import DataCheckError
 from tallywise.llm.arc import parse_arc
+from tallywise.llm.queries import archive_report
 from tallywise.llm.warc import convert_arc, parse_warc, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
@@ -67,6 +69,9 @@ def test_a_repeated_payload_is_stored_once(spark, tmp_path, revisit_bytes):
         expected = ("response", None, payload) if first is row else ("revisit", first.record_id, b"")
         assert (row.record_type, row.refers_to, row.payload) == expected
         assert row.http_head == HEAD and base64.b32decode(row.payload_digest) == hashlib.sha1(payload).digest()
+    report = archive_report(spark, str(target), F.substring_index("url", "/", -1).cast("long")).orderBy("page_id")
+    originals = [payloads.index(payload) if row.refers_to else None for row, payload in zip(found, payloads)]
+    assert [(row.payload_bytes, row.refers_to) for row in report.collect()] == list(zip(map(len, payloads), originals))
     files = [path.read_bytes() for path in target.glob("*.warc.gz")]
     assert files
     for data in files:
