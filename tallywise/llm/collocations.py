@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallywise.llm.phrase_trees import BLANKS, PIECE_ENDS, PhraseTree
-from tallywise.llm.words import text_slices
+from tallywise.llm.words import ARROW_BATCH_BYTES, text_slices
 from tallywise.operators.ranking import top_rows_per_group
 from tallywise.plans.partials import FAN, Hop, plan_hops
 from tallywise.plans.skew import lookup_join
-from tallywise.plans.staging import materialise, settle, task_count
+from tallywise.plans.staging import materialise, setting, settle, task_count
 
-GROUPS_PER_TASK = 4
-_PARCELS = "group long, parcel binary"
+GROUPS_PER_TASK = 2
+_PARCELS = "group int, parcel binary"
 _COUNTS = "lang binary, phrase binary, words long, count long, key long"
 _SEPARATOR = re.compile(b"[%s%s]|\\Z" % (PIECE_ENDS, BLANKS))
 
@@ -58,8 +58,11 @@ def count_phrases(
         raise ValueError("Both min_count and longest must be 1 or more.")
     texts = documents.selectExpr("binary(coalesce(string(lang), 'und')) AS lang", "binary(string(text)) AS text")
     size = texts.agg(F.expr("coalesce(sum(length(text)), 0)")).first()[0]
-    counts = _summed_counts(texts, size, min_count, longest, sharding)
-    return settle(counts.selectExpr("string(lang) AS lang", "string(phrase) AS phrase", "int(words) AS words", "count"))
+    # Larger Arrow batches would only be copied around and then cut up.
+    with setting(documents.sparkSession, ARROW_BATCH_BYTES, str(sharding.shard_bytes * 9 // 10)):
+        counts = _summed_counts(texts, size, min_count, longest, sharding)
+        spelt = "string(lang) AS lang", "string(phrase) AS phrase", "int(words) AS words"
+        return settle(counts.selectExpr(*spelt, "count"))
 
 
 def with_extensions(counts: DataFrame) -> DataFrame:
@@ -164,7 +167,7 @@ def _shards(batches: Iterable[pa.RecordBatch], limit: int, longest: int) -> Iter
 
 def _parcels(tree: PhraseTree, crowded: Broadcast, team: int, hop: Hop) -> pa.RecordBatch:
     buckets, parcels = zip(*tree.split(crowded.value, hop.buckets))
-    return pa.record_batch({"group": [hop.group(team, bucket) for bucket in buckets], "parcel": parcels})
+    return pa.record_batch({"group": hop.group(team, np.int32(buckets)), "parcel": parcels})
 
 
 def _summed(parcels: pa.Table, min_count: int | None = None) -> PhraseTree:
@@ -173,4 +176,4 @@ def _summed(parcels: pa.Table, min_count: int | None = None) -> PhraseTree:
 
 def _grouped(parcels: DataFrame, hop: Hop) -> GroupedData:
     tasks = max(min(task_count(parcels.sparkSession), hop.groups), hop.groups // GROUPS_PER_TASK)
-    return parcels.repartition(tasks, "group").groupBy("group")
+    return parcels.repartitionById(tasks, "group").groupBy("group")

@@ -39,7 +39,7 @@ class FMIndex:
         self._sources = []
         for spelling in (text, np.roll(text[::-1], -1)):
             self._first_column, sources = ascending(spelling[sorted_suffixes(spelling, depth) - 1])
-            self._sources.append(sources)
+            self._sources.append(sources.astype(np.int32))
 
     def words(self) -> Intervals:
         """The phrases of one symbol, in the order of the symbols."""

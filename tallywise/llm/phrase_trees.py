@@ -50,21 +50,22 @@ class PhraseTree:
         spellings, words_per_text, piece_ends = _pieces(texts)
         if not len(spellings):
             return None
-        # A symbol is a word of one language, so that one index keeps the languages of a shard apart.
         langs, known = langs.cast(pa.large_binary()).dictionary_encode(), len(spellings.dictionary)
-        lang_of_word = langs.indices.to_numpy().astype(np.int64).repeat(words_per_text)
-        symbols, _, text = distinct(lang_of_word * known + spellings.indices.to_numpy())
-        lang_of_symbol, word_of_symbol = np.divmod(symbols, known)
-        totals = np.bincount(lang_of_word)
+        totals = np.bincount(langs.indices, words_per_text).astype(np.int64)
         levels = [Level(np.zeros_like(totals), known + np.arange(len(totals)), weight * totals)]
+        # A symbol is a word of one language, so that one index keeps the languages of a shard apart.
+        firsts = langs.indices.to_numpy().astype(np.int64) * known
+        symbols, _, text = distinct(firsts.repeat(words_per_text) + spellings.indices.to_numpy())
+        lang_of_symbol, word_of_symbol = np.divmod(symbols, known)
+        text = np.insert(text.astype(np.int32) + 1, piece_ends, 0)
 
-        index = FMIndex(np.insert(text.astype(np.int32) + 1, piece_ends, 0), longest)
+        index = FMIndex(text, longest)
         phrases = index.words()._replace(parent=lang_of_symbol)
         for length in range(1, longest + 1):
             if length > 1:
                 phrases = index.extend(phrases, growing_side(length))
-            added = word_of_symbol[phrases.symbol - 1]
-            levels.append(Level(phrases.parent.astype(np.int32), added.astype(np.int32), weight * phrases.count))
+            columns = phrases.parent, word_of_symbol[phrases.symbol - 1], weight * phrases.count
+            levels.append(Level(*(column.astype(np.int32) for column in columns)))
         return cls(pa.concat_arrays([spellings.dictionary, langs.dictionary]), levels)
 
     @classmethod
@@ -96,9 +97,9 @@ class PhraseTree:
         routes = self._routes(crowded, buckets)
         # From the bottom up, each bucket gets its own nodes and their ancestors, as numbers bucket * nodes + node.
         shares, wanted_buckets, wanted_nodes = [], np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for level, route in zip(self.levels[::-1], routes[::-1]):
-            size = max(len(route), 1)
-            own = route * size + np.arange(len(route))
+        for level in reversed(self.levels):
+            size = max(len(level.word), 1)
+            own = routes.pop() * size + np.arange(len(level.word))
             entries, first, which = distinct(np.concatenate((own, wanted_buckets * size + wanted_nodes)))
             if shares:
                 shares[-1][1].parent[:] = which[len(own) :]
@@ -133,8 +134,9 @@ class PhraseTree:
                 langs, stems = langs.take(level.parent), phrases.take(level.parent)
                 parts = (added, stems) if growing_side(length) == LEFT else (stems, added)
                 phrases = added if length == 1 else pc.binary_join_element_wise(*parts, space)
-            columns = langs.cast(pa.binary()), phrases.cast(pa.binary()), np.full(len(keys), length), level.count
-            rows = pa.record_batch([*columns, keys.view(np.int64)], ["lang", "phrase", "words", "count", "key"])
+            spelt = {"lang": langs.cast(pa.binary()), "phrase": phrases.cast(pa.binary())}
+            numbers = {"words": np.full(len(keys), length), "count": level.count, "key": keys}
+            rows = pa.record_batch(spelt | {name: column.astype(np.int64) for name, column in numbers.items()})
             yield rows.filter(level.count > 0)
 
     def _routes(self, crowded: np.ndarray, buckets: int) -> list[np.ndarray]:
