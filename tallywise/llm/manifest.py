@@ -86,6 +86,6 @@ class Manifest:
 
 
 def _positioned(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The nodes with their `position` in their tree and its `size`. A large tree is numbered in slices."""
-    counted = with_running_totals(materialise(nodes).withColumn("one", F.lit(1)), order, ["one"], ["tree"])
+    """The nodes with their `position` in their tree and its `size`. A tree is numbered in slices, never by one task."""
+    counted = with_running_totals(materialise(nodes).withColumn("one", F.lit(1)), order, ["one"], ["tree"], sliced=True)
     return materialise(counted.selectExpr(*nodes.columns, "one_before AS position", "one_total AS size"))

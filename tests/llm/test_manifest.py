@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallywise.llm.manifest import FIELDS, Manifest
 from tallywise.llm.queries import manifest_report
 from tallywise.llm.witnesses import Frontier, Shape
-from tallywise.operators import ranking
 from tallywise.plans.bounded import local_table
 from tests.llm.support import ODD_TEXTS, by_id
 from tests.support import load
@@ -85,8 +84,7 @@ def test_a_partial_witness_grows_as_siblings_are_completed():
     assert grown == [["b"], ["b"], ["b", sha("c", "d")]]
 
 
-def test_many_tiers_odd_rows_and_a_crowded_language(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "WINDOW_ROWS", 20)
+def test_many_tiers_odd_rows_and_a_crowded_language(spark):
     sizes = {"en": 83, "de": 9, "fr": 10, "": 1, None: 3, "É": 27, "😀": 2, "￮": 1} | dict.fromkeys("abc", 1)
     rows = [(n * 7 - 20, "web", lang, n, f"text {n}") for lang, size in sizes.items() for n in range(size)]
     texts = [*ODD_TEXTS, "long " * 4_000_000]
