@@ -1 +1 @@
-"""Shared plan shapes: cutting lineage, size-checked broadcasts, hot-key splitting and block summaries."""
+"""Shared plan shapes: cutting lineage, size-checked broadcasts, hot-key splitting and partial sums."""
