@@ -25,7 +25,7 @@ from tallywise.operators.ranking import top_rows_per_group
 from tallywise.operators.sampling import pilot_sample, sample_rows
 from tallywise.plans.blocks import as_matrix
 from tallywise.plans.skew import apply_to_tiles
-from tallywise.plans.staging import materialise, task_count
+from tallywise.plans.staging import settle, task_count
 
 SHARD_VALUES = 1 << 19
 SAMPLE_VALUES = 1 << 22
@@ -63,7 +63,7 @@ class CosineIndex:
         The regions are fitted on a sample of about `sample_values` components at most. A crowded region, such as that
         of a much copied vector, gets more shards, among which its rows are dealt by id.
         """
-        vectors = materialise(usable_vectors(embeddings))
+        vectors = settle(usable_vectors(embeddings))
         count, width = vectors.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 1)")).first()
         vectors = vectors.withColumn("vector", _padded(width))
         shard_rows = max(shard_values // width, 1)
@@ -83,7 +83,7 @@ class CosineIndex:
         dealt = placed.join(shares, "region").withColumn("shard", F.expr("pmod(xxhash64(vec_id), shards)"))
         tasks = max(task_count(dealt.sparkSession), count // (SHARDS_PER_TASK * shard_rows))
         shards = dealt.repartition(tasks, "region", "shard").groupBy("region", "shard")
-        return cls(materialise(shards.applyInArrow(plant, f"region long, {SHARD_COLUMNS}")), regions)
+        return cls(settle(shards.applyInArrow(plant, f"region long, {SHARD_COLUMNS}")), regions)
 
     def search(self, queries: DataFrame, k: int = 5, relaxation: float = 1.0) -> DataFrame:
         """`query_id`, `rank` (from 1), `vec_id` and `score` of the `k` nearest found, or of all vectors if fewer.
@@ -100,9 +100,9 @@ class CosineIndex:
     ) -> dict[float, float]:
         """Per factor, the share of the true `k` nearest that it finds for at most `sampled` of the queries."""
         factors = sorted({1.0, *relaxations})
-        trial = materialise(sample_rows(usable_vectors(queries), "vec_id", sampled, seed=0))
+        trial = settle(sample_rows(usable_vectors(queries), "vec_id", sampled, seed=0))
         pairs = {factor: set() for factor in factors}
-        for row in self._search(trial, k, factors).collect():
+        for row in settle(self._search(trial, k, factors)).collect():
             pairs[row.relaxation].add((row.query_id, row.vec_id))
         return {factor: 1 - len(pairs[1.0] - found) / max(len(pairs[1.0]), 1) for factor, found in pairs.items()}
 
@@ -126,12 +126,12 @@ class CosineIndex:
                     column = guests.schema.get_field_index("region")
                     yield guests.set_column(column, "region", pa.repeat(region, len(guests)))
 
-        homed = materialise(
+        homed = settle(
             queries.select(F.col("vec_id").alias("query_id"), _padded(regions.vantages.shape[1]).alias("vector"))
             .withColumn("region", _home_region(regions))
             .withColumn("relaxation", F.expr(f"explode({literals(map(float, factors))})"))
         )
-        at_home = materialise(_leaders(self._in_shards(homed.withColumn("floor", F.lit(-np.inf)), k), k))
+        at_home = settle(_leaders(self._in_shards(homed.withColumn("floor", F.lit(-np.inf)), k), k))
         floors = at_home.filter(F.col("place") == k).selectExpr(*_ASKER, "score AS floor")
         bounded = homed.join(floors, _ASKER, "left").fillna(-np.inf, ["floor"])
         visits = bounded.repartition(task_count(bounded.sparkSession), *_ASKER)
