@@ -55,8 +55,9 @@ def score_texts(
     - `score`, the log10 probability with each token's prediction averaged over the sampled seatings;
     - `perplexity` per token, from `score`.
 
-    Without training rows every token is the unknown word and both scores are 0. The draws depend on the seed and the
-    corpus, not on how it is ordered or partitioned.
+    Without training rows every token is the unknown word and both scores are 0. An empty table gives no rows, and
+    other columns are ignored. The draws depend on the seed and the corpus, not on how it is ordered or partitioned,
+    nor on `sizing`. A text is never split, so its task needs about 30 times its size in memory.
     """
     weight = F.lit(1) if trains is None else F.when(trains, 1).otherwise(0)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), weight.alias("trains"))

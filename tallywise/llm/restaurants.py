@@ -7,7 +7,8 @@ The empty n-gram, `ROOT`, is the restaurant of single words and holds the unifor
 An n-gram that occurs once has one customer at one table in every seating, so only repeated ones have a state. They
 are dealt to shards by hash, which spreads even the restaurant of the commonest word. In each step a shard reseats
 its dishes, reports their summed counts to the shards of their contexts and parents, and tells its own listeners
-the rates and probabilities that they need for the next step.
+the rates and probabilities that they need for the next step. Every draw is seeded by its n-gram, so the number of
+shards has no bearing on the samples.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tallywise.functions.arrays import ascending_order, distinct
+from tallywise.llm.keyed_draws import Draws
 from tallywise.llm.parcels import Inbox, Parcels, deal, exchange, of_kind, send, shard_of
 from tallywise.llm.seating import draw_tables
 from tallywise.plans.staging import settle
@@ -62,11 +64,12 @@ def sample_seatings(grams: DataFrame, links: DataFrame, model: PitmanYor, shards
 
 def _open(shards: int, shard: int, inbox: Inbox) -> Iterator[Parcels]:
     """Number the contexts and parents that this shard depends on, and ask their shards to keep it informed."""
-    links = inbox["links"]
+    grams, links = inbox["grams"], inbox["links"]
     order = ascending_order(links.key)
     keys, _, slots = distinct(np.concatenate((links.context[order], links.parent[order])).view(np.uint64))
     context, parent = slots.reshape(2, -1)
-    yield send("dishes", shard, count=inbox["grams"].count, level=inbox["grams"].level, context=context, parent=parent)
+    seed = grams.key.astype(np.uint32)
+    yield send("dishes", shard, seed=seed, count=grams.count, level=grams.level, context=context, parent=parent)
     yield send("slots", shard, home=shard_of(keys, shards))
     yield from deal("requests", shard_of(keys, shards), key=keys)
 
@@ -82,7 +85,7 @@ def _register_listeners(order: int, shard: int, inbox: Inbox) -> Iterator[Parcel
 def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox) -> Iterator[Parcels]:
     """One Gibbs step. Reports say how far counts fall short of occurrences, so n-grams without a state need none."""
     dishes, slots, listeners = inbox["dishes"], inbox["slots"], inbox.get("listeners", _NOBODY)
-    random = np.random.default_rng([model.seed, step, shard])
+    draws = Draws(dishes.seed).branch(model.seed, step)
     shorter = np.flatnonzero(dishes.level < model.order)
     reported = inbox["reports"].shortfalls if "reports" in inbox else np.zeros((len(listeners.gram), 3))
     missing = [np.bincount(listeners.gram.view(np.int64), column, len(shorter)) for column in reported.T]
@@ -91,7 +94,7 @@ def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox)
 
     rates, shares, probabilities = inbox["news"].values.T.copy() if step else np.ones((3, len(slots.home)))
     pull = rates[dishes.context] * probabilities[dishes.parent]
-    tables = draw_tables(customers, pull, model.discount, random)
+    tables = draw_tables(customers, pull, model.discount, draws.branch(0))
     # News from the root takes a step per level. Until it arrives, tables grow as the prior expects.
     tables[dishes.level > step] = np.ceil(customers[dishes.level > step] ** model.discount)
     tables[dishes.level == 0] = customers[dishes.level == 0] = dishes.count[dishes.level == 0]
@@ -101,9 +104,9 @@ def _reseat(model: PitmanYor, base: float, step: int, shard: int, inbox: Inbox)
     yield from deal("reports", slots.home, shortfalls=shortfalls.astype(np.min_scalar_type(int(shortfalls.max()))))
 
     level, customers, own_tables = dishes.level[shorter].astype(int), customers[shorter], tables[shorter]
-    rate = model.discount * random.gamma(model.strength / model.discount + all_tables)
+    rate = model.discount * draws[shorter].branch(1).gamma(model.strength / model.discount + all_tables)
     share = (level < model.order - 1) / (model.strength + all_customers)
-    mass = random.gamma(customers - model.discount * own_tables) + pull[shorter]
+    mass = draws[shorter].branch(2).gamma(customers - model.discount * own_tables) + pull[shorter]
     values = np.column_stack((rate, share, np.where(level, mass * shares[dishes.context[shorter]], base)))
     yield from deal("news", listeners.home, values=values.astype(np.float32).take(listeners.gram.view(np.int64), 0))
 

@@ -8,27 +8,19 @@ S(c, t) is the total weight of those seatings (Teh 2006).
 
 import numpy as np
 
+from tallywise.llm.keyed_draws import Draws
+from tallywise.llm.stirling import log_scaled_stirling, log_stirling
+
 TABULATED = 512
 _CELLS_AT_ONCE = 1 << 17
+_DISHES_AT_ONCE = 1 << 11
 
 
-def log_stirling(discount: float, most: int) -> np.ndarray:
-    """ln S(c, t) for c and t up to `most`. A new customer opens a table, or joins one with weight size - discount."""
-    table = np.full((most + 1, most + 1), -np.inf)
-    table[1, 1] = 0
-    for seated in range(1, most):
-        before = table[seated, 1 : seated + 1]
-        table[seated + 1, 2 : seated + 2] = before
-        joins = before + np.log(seated - discount * np.arange(1, seated + 1))
-        table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated + 1, 1 : seated + 1], joins)
-    return table
-
-
-def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, draws: Draws) -> np.ndarray:
     """A table count for each dish, where `pull` is its restaurant's rate times its parent probability.
 
-    The conditional distribution is exact up to `TABULATED` customers. For a larger dish, in which it is narrow and
-    bell-shaped, it is replaced by the binomial with its saddle-point mean and variance.
+    Every count comes from its true conditional distribution: by inversion up to `TABULATED` customers, and above that
+    by rejection, whose cost does not grow with the dish. A count depends on its own dish and draw alone.
     """
     pull = np.maximum(pull, np.finfo(np.float32).tiny)
     tables, log_pull = np.minimum(customers, 1), np.log(pull, dtype=np.float32)
@@ -40,14 +32,47 @@ def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random
         for dishes in np.array_split(alike, len(alike) * width // _CELLS_AT_ONCE + 1):
             odds = stirling[:width].take(customers[dishes], 1)
             odds += np.outer(np.arange(width, dtype="f4"), log_pull[dishes])
-            summed = np.tri(width, dtype="f4") @ np.exp(np.maximum(odds - odds.max(axis=0), -60))
-            tables[dishes] = 1 + (summed < random.random(len(dishes), np.float32) * summed[-1]).sum(axis=0)
-    tables[waiting] = _draw_many(customers[waiting], pull[waiting], discount, random)
+            summed = np.exp(np.maximum(odds - odds.max(axis=0), -60)).cumsum(axis=0)
+            tables[dishes] = 1 + (summed < draws[dishes].uniform().astype("f4") * summed[-1]).sum(axis=0)
+    for start in range(0, len(waiting), _DISHES_AT_ONCE):
+        dishes = waiting[start : start + _DISHES_AT_ONCE]
+        tables[dishes] = _draw_many(customers[dishes], pull[dishes].astype(float), discount, draws[dishes])
+    return tables
+
+
+def _draw_many(customers: np.ndarray, pull: np.ndarray, discount: float, draws: Draws) -> np.ndarray:
+    """The log weight is concave in the table count, so a chord lies above it everywhere but between its own ends.
+
+    Two chords that meet near the mean thus give an envelope of four geometric pieces, with about twice the weight.
+    """
+
+    def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        return log_scaled_stirling(customers[dishes], tables, discount) + tables * np.log(pull[dishes])
+
+    waiting = np.arange(len(customers))
+    low, middle, high = knots = _knots(customers, pull, discount)
+    heights = log_weight(np.tile(waiting, 3), knots.ravel()).reshape(3, -1)
+    slopes = np.tile(np.diff(heights, axis=0) / np.diff(knots, axis=0), (2, 1))
+    lasts = np.array([low, middle, high - 1, customers])
+    sizes = np.diff(lasts, axis=0, prepend=0)
+    summits, decay = np.where(slopes > 0, lasts, lasts - sizes + 1), np.maximum(np.abs(slopes), 1e-100)
+    tops = np.where(sizes > 0, slopes * (summits - middle), -np.inf)
+    masses = (np.exp(tops - tops.max(axis=0)) * np.expm1(-decay * sizes) / np.expm1(-decay)).cumsum(axis=0)
+
+    tables, attempt = np.zeros(len(customers), np.int64), 0
+    while len(waiting):
+        choice, depth, verdict = (draws[waiting].branch(attempt, use).uniform() for use in range(3))
+        piece = (masses[:, waiting] < choice * masses[-1, waiting]).sum(axis=0), waiting
+        steps = -np.log1p(depth * np.expm1(-decay[piece] * sizes[piece])) / decay[piece]
+        steps = np.minimum(steps.astype(np.int64), sizes[piece] - 1)
+        tables[waiting] = tried = summits[piece] + np.where(slopes[piece] > 0, -steps, steps)
+        envelope = heights[1, waiting] + slopes[piece] * (tried - middle[waiting])
+        waiting, attempt = waiting[np.log(verdict) > log_weight(waiting, tried) - envelope], attempt + 1
     return tables
 
 
-def _draw_many(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """The tables besides the first customer's are Poisson many, tilted by `odds` so that they seat the rest."""
+def _knots(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
+    """Three ascending table counts, a saddle-point deviation apart around the mean. They affect only the speed."""
     log_odds = np.zeros(len(customers))
     for step in 40 / 2.0 ** np.arange(1, 45):
         odds = np.exp(log_odds)
@@ -55,5 +80,6 @@ def _draw_many(customers: np.ndarray, pull: np.ndarray, discount: float, random:
         log_odds += np.where(elsewhere + (1 - discount) * odds < customers - 1, step, -step)
     mean = -pull / discount * np.expm1(-discount * np.log1p(odds))
     spread = elsewhere * (1 + (1 - discount) * odds) + (1 - discount) * odds * (1 + odds)
-    trials = np.clip((mean / elsewhere) ** 2 * spread + random.random(len(mean)), 1, 2**50).astype(np.int64)
-    return np.minimum(1 + random.binomial(trials, np.minimum(mean / trials, 1)), customers)
+    deviation = np.sqrt(np.maximum(mean - elsewhere**2 / spread, 1)).round()
+    middle = np.clip(1 + mean.round(), 2, customers - 1)
+    return np.clip([middle - deviation, middle, middle + deviation], 1, customers).astype(np.int64)

@@ -3,16 +3,20 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallywise.llm import queries
+from tallywise.llm.keyed_draws import Draws
 from tallywise.llm.language_model import score_texts
+from tallywise.llm.parcels import Sizing
 from tallywise.llm.restaurants import PitmanYor
-from tallywise.llm.seating import draw_tables, log_stirling
+from tallywise.llm.seating import draw_tables
+from tallywise.llm.stirling import log_scaled_stirling, log_stirling
 from tests.llm.support import ODD_TEXTS, TINY, by_id, corpus, prose, words_of
 from tests.support import assert_same_rows, load, to_pandas
 
@@ -35,23 +39,116 @@ def chained(seed, words=60):
     return " ".join(f"s{state}" for state in states)
 
 
+def fresh(count):
+    return Draws(np.arange(count)).branch(0)
+
+
+def sequential_scores(training, texts, model, sweeps):
+    """log10 probabilities under a model of word pairs whose customers are reseated one at a time."""
+    generator, seated = random.Random(0), defaultdict(lambda: defaultdict(list))
+    base = 1 / (len({word for text in training for word in words_of(text)}) + 2)
+
+    def pairs(text):
+        return [((before,), word) for before, word in pairwise([None, *words_of(text), None])]
+
+    def opening(context, word):
+        tables = sum(map(len, seated[context].values()))
+        return (model.strength + model.discount * tables) * (chance((), word) if context else base)
+
+    def chance(context, word):
+        own = sum(size - model.discount for size in seated[context][word])
+        return (own + opening(context, word)) / (model.strength + sum(map(sum, seated[context].values())))
+
+    def seat(context, word):
+        sizes = seated[context][word]
+        weights = [*(size - model.discount for size in sizes), opening(context, word)]
+        if (table := generator.choices(range(len(weights)), weights)[0]) == len(sizes):
+            sizes.append(0)
+            if context:
+                seat((), word)
+        sizes[table] += 1
+
+    def unseat(context, word):
+        sizes = seated[context][word]
+        sizes[generator.choices(range(len(sizes)), sizes)[0]] -= 1
+        if 0 in sizes:
+            sizes.remove(0)
+            if context:
+                unseat((), word)
+
+    customers, summed = [pair for text in training for pair in pairs(text)], Counter()
+    asked = {pair for text in texts for pair in pairs(text)}
+    for customer in customers:
+        seat(*customer)
+    for _ in range(sweeps):
+        for customer in customers:
+            unseat(*customer)
+            seat(*customer)
+        summed.update({pair: chance(*pair) for pair in asked})
+    return [sum(math.log10(summed[pair] / sweeps) for pair in pairs(text)) for text in texts]
+
+
 def test_table_counts_follow_the_weights_of_all_seatings():
     weights = np.zeros(7)
     for sizes in seatings(6):
         weights[len(sizes)] += 1.5 ** len(sizes) * math.prod(n - 0.6 for size in sizes for n in range(1, size))
-    draws = draw_tables(np.full(50_000, 6), np.full(50_000, 1.5), 0.6, np.random.default_rng(0))
+    draws = draw_tables(np.full(50_000, 6), np.full(50_000, 1.5), 0.6, fresh(50_000))
     np.testing.assert_allclose(np.bincount(draws) / len(draws), weights / weights.sum(), atol=0.01)
 
 
-@pytest.mark.parametrize("pull", [0.05, 3.0, 80.0, 900.0, 20_000.0])
-def test_large_dishes_have_the_exact_mean_and_spread(pull):
+@pytest.mark.parametrize("pull", [1e-30, 0.05, 3.0, 80.0, 900.0, 20_000.0, 1e9])
+def test_large_dishes_follow_the_exact_distribution(pull):
     counts = np.arange(801)
     odds = log_stirling(0.8, 800)[800] + counts * math.log(pull)
     weights = np.exp(odds - odds.max())
-    mean = np.average(counts, weights=weights)
-    draws = draw_tables(np.full(20_000, 800), np.full(20_000, pull), 0.8, np.random.default_rng(0))
-    assert draws.mean() == pytest.approx(mean, rel=0.02)
-    assert draws.std() == pytest.approx(math.sqrt(np.average((counts - mean) ** 2, weights=weights)), rel=0.1)
+    draws = draw_tables(np.full(20_000, 800), np.full(20_000, pull), 0.8, fresh(20_000))
+    shares = np.bincount(draws, minlength=801) / len(draws)
+    np.testing.assert_allclose(shares.cumsum(), weights.cumsum() / weights.sum(), atol=0.012)
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.8, 0.95])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
+    found = log_scaled_stirling(np.full(800, 800), np.arange(1, 801), discount) + math.lgamma(800)
+    np.testing.assert_allclose(found, log_stirling(discount, 800)[800, 1:], rtol=0, atol=1e-8)
+
+
+def test_stirling_numbers_of_a_billion_customers_keep_the_recurrence():
+    seated, near_an_end = 10**9, np.geomspace(2, 5e8, 60).astype(int)
+    tables = np.concatenate((near_an_end, seated - near_an_end))
+    more, joined, opened = (
+        log_scaled_stirling(np.full(120, count), at, 0.8)
+        for count, at in ((seated + 1, tables), (seated, tables), (seated, tables - 1))
+    )
+    expected = np.logaddexp(joined + np.log(seated - 0.8 * tables), opened) - math.log(seated)
+    np.testing.assert_allclose(more, expected, rtol=0, atol=1e-4)
+
+
+@pytest.mark.parametrize("shape", [0.2, 1.0, 7.5, 1e9])
+def test_keyed_gamma_variates_have_their_mean_and_variance(shape):
+    found = fresh(400_000).gamma(np.full(400_000, shape))
+    assert (found.mean(), found.var()) == pytest.approx((shape, shape), rel=0.03)
+
+
+def test_a_draw_does_not_depend_on_the_other_dishes():
+    generator = np.random.default_rng(0)
+    customers, pull = (10 ** generator.uniform(0, 11, 3000)).astype(int), 10 ** generator.uniform(-6, 11, 3000)
+    together, some = draw_tables(customers, pull, 0.8, fresh(3000)), generator.permutation(3000)[:700]
+    assert ((together >= 1) & (together <= customers)).all()
+    assert (draw_tables(customers[some], pull[some], 0.8, fresh(3000)[some]) == together[some]).all()
+
+
+def test_scores_are_the_same_under_any_sizing(spark):
+    documents = corpus(spark, [*(prose(seed, 60, 40) for seed in range(150)), "a b " * 2000, *ODD_TEXTS])
+    many, one = (by_id(score_texts(documents, None, PitmanYor(burn_in=2), sizing)) for sizing in (TINY, Sizing()))
+    assert many == one
+
+
+def test_scores_agree_with_reseating_one_customer_at_a_time(spark):
+    texts, model = [chained(seed, 20) + f" w{seed % 13}" for seed in range(40)], PitmanYor(burn_in=8, samples=20)
+    found = by_id(score_texts(corpus(spark, texts), F.col("doc_id") < 30, model))
+    expected = sequential_scores(texts[:30], texts, model, 200)
+    assert [found[n].score for n in range(40)] == pytest.approx(expected, rel=0.02)
+    assert sum(row.score for row in found.values()) == pytest.approx(sum(expected), rel=0.003)
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
