@@ -5,11 +5,10 @@ has every one of them, so the necessary prefix is a single shingle, and the one
 makes the fewest candidates. One pass counts the benchmark's shingles in all documents. A second joins document
 shingles to the prefixes, applies the length and positional bounds, and verifies the rest word by word.
 
-The benchmark is the broadcast side, in slices of a counted size, so the corpus is never shuffled and a passage
-that millions of documents share is no hot key.
+A benchmark that is measured to be small is the broadcast side, so the corpus is not shuffled and a passage that
+millions of documents share is no hot key. Any other stays a table, and `window_join` takes the same two passes.
 """
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
@@ -22,13 +21,14 @@ from pyspark.sql import functions as F
 
 from tallywise.functions.arrays import bounds_of, grouped, owners, portions, ranges, scramble
 from tallywise.llm.tables import keyed_texts, listed
+from tallywise.llm.window_join import join_windows
 from tallywise.llm.words import ALPHANUMERIC, extend_hashes, split_words, text_slices
 from tallywise.plans.blocks import reduce_blocks
-from tallywise.plans.staging import materialise
+from tallywise.plans.bounded import byte_size
 
 SHINGLE_WORDS = 3
 CANDIDATES_AT_ONCE = 1 << 18
-_MATCHES = "row long, doc_id long, text_hash long, n_words long, hit_words array<int>, item_ids array<string>"
+_MATCHES = "doc_id long, text_hash long, n_words long, hit_words array<int>, item_ids array<string>"
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class CodedTexts:
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = 10, slice_bytes: int = 4 << 20
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, broadcast_bytes: int = 4 << 20
 ) -> DataFrame:
     """Per document: `doc_id`, `text_hash`, `n_words`, `hit_words` (places from 0) and `item_ids` (sorted as text).
 
@@ -62,18 +62,16 @@ def find_contamination(
     consecutive words of an item, or all words of a shorter one. A word is hit if it lies in an occurrence of a
     window, and `item_ids` names the items of the occurring windows, each once; a null id is not named. Null and
     empty texts have no words, on either side. Every document row gives one row, repeats and null ids included.
+    No documents give no rows, an empty benchmark hits nothing, and other columns are ignored. A text is never split,
+    so its task needs about 30 times its size in memory.
 
-    A benchmark of over `slice_bytes` is joined slice by slice, with the same result.
+    A benchmark of over `broadcast_bytes` is joined by a shuffle, with the same result and the same two corpus scans.
     """
-    texts = keyed_texts(documents).withColumn("row", F.monotonically_increasing_id())
-    slices = _slices(benchmark.selectExpr("string(item_id) AS item_id", "text").distinct(), slice_bytes)
-    if len(slices) == 1:
-        return _join_slice(texts, slices[0], window).drop("row")
-    texts = materialise(texts)
-    matches = functools.reduce(lambda a, b: a.union(b), (_join_slice(texts, items, window) for items in slices))
-    merge = "array_sort(array_distinct(flatten(collect_list({0})))) AS {0}"
-    merged = (F.expr(merge.format(name)) for name in ("hit_words", "item_ids"))
-    return matches.groupBy("row", "doc_id", "text_hash", "n_words").agg(*merged).drop("row")
+    texts = keyed_texts(documents)
+    items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
+    if byte_size(items) <= broadcast_bytes:
+        return _join_broadcast(texts, items, window)
+    return join_windows(texts.withColumn("row", F.monotonically_increasing_id()), items, window, SHINGLE_WORDS)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -82,20 +80,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return listed(documents, matches.filter("size(hit_words) > 0"), "left_anti")
 
 
-def _slices(items: DataFrame, limit: int) -> list[DataFrame]:
-    """The items in parts that are each proven to hold at most `limit` bytes besides their longest item."""
-    size = F.expr("coalesce(octet_length(text), 0) + coalesce(octet_length(item_id), 0)")
-    count = 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("bytes"))
-        largest = sizes.agg(F.max("bytes")).first()[0] or 0
-        if largest <= limit:
-            return [items.filter(part == number) for number in range(count)]
-        count = count * largest // limit + 1
-
-
-def _join_slice(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
+def _join_broadcast(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     context = texts.sparkSession.sparkContext
     index = context.broadcast(_index_windows(items.toArrow(), window))
 
@@ -175,7 +160,6 @@ def _match_rows(rows: pa.RecordBatch, index: SimpleNamespace, prefixes: list[Sim
     text = np.searchsorted(coded.bounds, places, "right") - 1
     return pa.record_batch(
         {
-            "row": rows["row"],
             "doc_id": rows["doc_id"],
             "text_hash": rows["text_hash"],
             "n_words": np.diff(coded.bounds),

@@ -2,10 +2,13 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 
 from tallywise.llm import queries
+from tallywise.llm.bloom import BloomFilter
 from tallywise.llm.decontamination import drop_contaminated, find_contamination
+from tallywise.plans import skew
 from tallywise.plans.bounded import local_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, words_of
 from tests.support import load
@@ -32,17 +35,52 @@ def benchmark(spark, items):
     return local_table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("slice_bytes", [1 << 20, 150])
-def test_every_occurrence_of_a_window_is_found(spark, slice_bytes):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_every_occurrence_of_a_window_is_found(spark, broadcast_bytes):
     item = prose(1, 14).split()
     items = [(10, " ".join(item)), (9, " ".join(item[2:])), (9, "Short, ÉTEM"), (3, "solo"), (None, "no id here")]
     items += [(4, None), (5, "?!"), (6, prose(2, 60, 2)), (7, "a " * 30), items[0]]
     texts = [" ".join(item[:9]), " ".join(item[9:]), "-".join(item).upper(), " ".join(reversed(item)), "short étem"]
     texts += ["SHORT_Étem solo", "no id here at all", "a " * 9, "a " * 11, prose(3, 40_000, 2), *ODD_TEXTS]
-    found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, items), slice_bytes=slice_bytes))
+    found = by_id(find_contamination(corpus(spark, texts), benchmark(spark, items), broadcast_bytes=broadcast_bytes))
     assert [found[n][2:] for n in range(len(texts))] == list(brute_force(texts, items))
 
 
+def test_a_large_benchmark_takes_two_scans_without_any_table_being_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "LOOKUP_TILE_ROWS", 50)
+    items = [(n, prose(n, 40, 30)) for n in range(2000)]
+    texts = [f"{prose(-n, 30, 30)} {items[n % 3 and n][1][: 20 + n]}" for n in range(300)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    documents = corpus(spark, texts).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    found = by_id(find_contamination(documents, benchmark(spark, items), broadcast_bytes=1000))
+    assert [found[n][2:] for n in range(len(texts))] == list(brute_force(texts, items))
+    assert rows_read.value == 2 * len(texts)
+
+
+def test_the_shuffled_join_keeps_repeated_rows_and_takes_empty_tables(spark):
+    documents, leak = corpus(spark, ["leak", "leak", None], [None, None, 1]), benchmark(spark, [(1, "leak")])
+    found = find_contamination(documents, leak, broadcast_bytes=-1).collect()
+    assert sorted(row[2:] for row in found) == [(0, [], []), (1, [0], ["1"]), (1, [0], ["1"])]
+    found = find_contamination(documents, benchmark(spark, []), broadcast_bytes=-1).collect()
+    assert [row.hit_words for row in found] == [[]] * 3
+    assert find_contamination(corpus(spark, []), leak, broadcast_bytes=-1).collect() == []
+
+
+@pytest.mark.parametrize(("max_bytes", "false_share"), [(1 << 20, 0.01), (4096, 0.5)])
+def test_the_bloom_filter_admits_all_its_keys_at_any_size(spark, max_bytes, false_share):
+    keys = spark.range(10_000).selectExpr("xxhash64(id) AS key")
+    bloom, hashes = BloomFilter.of(keys, "key", max_bytes), keys.toArrow()["key"].to_numpy().view(np.uint64)
+    assert bloom.cells.nbytes <= max_bytes and bloom.admits(hashes).all()
+    assert bloom.admits(~hashes).mean() < false_share
+
+
 def test_the_report_on_the_sample_corpus(spark, medium):
     documents, found = load(medium, "documents"), by_id(queries.contamination_report(spark, medium))
     expected = brute_force(documents.text, load(medium, "benchmark").itertuples(index=False))
