@@ -7,14 +7,19 @@ from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallywise.errors import DataCheckError
+from tallywise.plans.staging import materialise, setting
 from tallywise.sources.files import change_suffix
 
 GZIP_MAGIC = b"\x1f\x8b"
 BATCH_BYTES = 8 << 20
+GZIP_LEVEL = 1
+FEWEST_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def read_archives(
@@ -22,40 +27,90 @@ def read_archives(
 ) -> DataFrame:
     """The records that `parse(file name, stream)` finds in each plain or gzipped file under `path`.
 
-    A task holds one file as it is stored and unpacks it record by record.
+    A task holds one file as it is stored and unpacks it record by record. Spark refuses a file of over 2 GB.
     """
     columns = to_arrow_schema(StructType.fromDDL(schema))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data = memoryview(content.as_buffer())
-                unpacked = _Members(data) if bytes(data[:2]) == GZIP_MAGIC else io.BytesIO(data)
-                stream = io.BufferedReader(unpacked, 1 << 16)
+                stream = _unpacked(content.as_buffer())
                 for records in _batches(parse(name, stream), lambda record: len(record.get("payload") or b"") + 512):
                     yield pa.RecordBatch.from_pylist(records, columns)
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "content").mapInArrow(each, schema)
+    return _files(spark, path).mapInArrow(each, schema)
 
 
 def write_archives(
-    rows: DataFrame, folder: str, suffix: str, render: Callable[[Iterator[dict]], Iterable[bytes]], level: int = 1
+    rows: DataFrame, folder: str, suffix: str, render: Callable[[Iterator[dict]], Iterable[bytes]]
 ) -> None:
-    """Write one file per partition into a new folder, with each record of `render(rows)` as its own gzip member.
-
-    Spark's text writer commits the files, so a retried task leaves no duplicate. It ends every row with a
-    separator. That is made the zero byte, with which the last gzip member of each row ends anyway.
-    """
+    """Write one file per partition into a new folder, with each record of `render(rows)` as its own gzip member."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for members in _batches((zlib.compress(record, level, 31) for record in render(_rows(batches))), len):
-            if members[-1][-1]:
-                members.append(zlib.compress(b"", level, 31))
-            yield pa.record_batch({"value": [b"".join(members)[:-1]]})
+        return (pa.record_batch({"value": [line]}) for line in _as_lines(render(_rows(batches))))
+
+    _write_lines(rows.mapInArrow(each, "value binary"), folder, suffix)
+
 
-    rows.mapInArrow(each, "value binary").selectExpr("string(value)").write.text(folder, "none", lineSep="\0")
-    change_suffix(rows.sparkSession, folder, ".txt", suffix)
+def rewrite_archives(
+    source: str,
+    notes: DataFrame,
+    folder: str,
+    suffix: str,
+    render: Callable[[Iterator[tuple[str, BinaryIO, list[Row]]]], Iterable[bytes]],
+) -> None:
+    """As `write_archives`, from the name, the unpacked stream and the rows of `notes` of each file under `source`.
+
+    The notes travel, by their `file`, to the task that reads it, so no archive is shuffled and nothing is broadcast.
+    DataFrames cannot pair the partitions of a file scan with those of another table, which is why RDDs are zipped.
+    """
+    spark = notes.sparkSession
+    # Left unset, this follows the number of cores, and a lost executor could make the two scans differ.
+    fewest = spark.conf.get(FEWEST_SCAN_TASKS, None) or str(spark.sparkContext.defaultParallelism)
+    with setting(spark, FEWEST_SCAN_TASKS, fewest):
+        files = _files(spark, source)
+        contents = files.rdd.map(tuple)
+        tasks = contents.getNumPartitions()
+        places = materialise(
+            files.selectExpr("path AS file", "spark_partition_id() AS task", "monotonically_increasing_id() AS place")
+        )
+    if not tasks:
+        return _write_lines(files.selectExpr("content AS value"), folder, suffix)
+    by_file = notes.groupBy("file").agg(F.collect_list(F.struct(*notes.drop("file").columns)).alias("notes"))
+    aligned = places.join(by_file.hint("merge"), "file", "left").repartitionById(tasks, "task")
+
+    def opened(pairs: Iterable[tuple]) -> Iterator[tuple[str, BinaryIO, list[Row]]]:
+        for (name, content), (noted, rows) in pairs:
+            if name != noted:
+                raise DataCheckError(f"The notes on {noted} reached the reader of {name}.")
+            yield name, _unpacked(content), rows or []
+
+    pairs = contents.zip(aligned.sortWithinPartitions("place").select("file", "notes").rdd.map(tuple))
+    lines = pairs.mapPartitions(lambda part: zip(_as_lines(render(opened(part)))))
+    return _write_lines(spark.createDataFrame(lines, "value binary", verifySchema=False), folder, suffix)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+
+
+def _unpacked(content: bytes | pa.Buffer) -> BinaryIO:
+    data = memoryview(content)
+    return io.BufferedReader(_Members(data) if bytes(data[:2]) == GZIP_MAGIC else io.BytesIO(data), 1 << 16)
+
+
+def _as_lines(records: Iterable[bytes]) -> Iterator[bytes]:
+    """Runs of gzip members that lack only a last zero byte."""
+    for members in _batches((zlib.compress(record, GZIP_LEVEL, 31) for record in records), len):
+        if members[-1][-1]:
+            members.append(zlib.compress(b"", GZIP_LEVEL, 31))
+        yield b"".join(members)[:-1]
+
+
+def _write_lines(lines: DataFrame, folder: str, suffix: str) -> None:
+    """Spark's text writer commits the files, so a retried task leaves no duplicate. Its separator ends each run."""
+    lines.selectExpr("string(value)").write.text(folder, "none", lineSep="\0")
+    change_suffix(lines.sparkSession, folder, ".txt", suffix)
 
 
 class _Members(io.RawIOBase):

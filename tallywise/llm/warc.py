@@ -4,12 +4,12 @@ import re
 from collections.abc import Iterator
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.errors import DataCheckError
-from tallywise.llm.arc import digest, read_arc, record_id, split_http
-from tallywise.llm.archive_files import read_archives, write_archives
+from tallywise.llm.arc import digest, parse_arc, read_arc, record_id, split_http
+from tallywise.llm.archive_files import read_archives, rewrite_archives
 from tallywise.plans.skew import lookup_join
 from tallywise.plans.staging import materialise
 
@@ -18,6 +18,7 @@ RECORDS = """file string, record_id string, record_type string, url string, ip s
 # The profile that the WARC standard defines for a revisit of an identical payload.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_DESCRIPTION = b"software: tallywise\r\nformat: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"
+_MANDATORY = ("warc-record-id", "warc-type", "warc-date")
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -28,9 +29,9 @@ def convert_arc(
 
     Of HTTP responses with equal payloads of at least `revisit_bytes`, the first stays a response and the others
     become revisits of it. First means lowest `precedence`, an expression over the columns of `read_arc` that is by
-    default the date; nulls come last, and ties go by record id. Repeats are found on digests alone, so payloads are
-    never grouped, however many copies there are. The result has the `file`, `position` and `problem` of each record
-    that could not be converted.
+    default the date; nulls come last, and ties go by record id. Repeats are found on digests alone, and the decisions
+    go to the tasks that read their files, so no payload is shuffled at any size. The result has the `file`,
+    `position` and `problem` of each record that could not be converted. A folder without archives gives no records.
     """
     rank = F.col("date") if precedence is None else precedence
     capture = F.struct(rank.isNull(), rank.alias("rank"), "record_id", "url", "date").alias("capture")
@@ -39,7 +40,7 @@ def convert_arc(
     catalogue = materialise(
         read_arc(spark, source, payloads=False)
         .filter(may_repeat | F.col("problem").isNotNull())
-        .select(fault, capture, "payload_digest")
+        .select(fault, capture, "file", "position", "payload_digest")
     )
     responses = catalogue.filter("fault IS NULL")
     originals = (
@@ -49,16 +50,16 @@ def convert_arc(
         .select("payload_digest", "first.record_id", "first.url", "first.date")
         .toDF("payload_digest", "refers_to", "first_url", "first_date")
     )
-    copies = lookup_join(responses.select("capture.record_id", "payload_digest"), originals, ["payload_digest"])
-    revisits = copies.filter("record_id != refers_to").drop("payload_digest")
-    records = lookup_join(read_arc(spark, source).filter("problem IS NULL"), revisits, ["record_id"], "left")
-    write_archives(records, target, ".warc.gz", _render_file)
+    places = responses.select("file", "position", "capture.record_id", "payload_digest")
+    revisits = lookup_join(places, originals, ["payload_digest"]).filter("record_id != refers_to")
+    rewrite_archives(source, revisits.drop("payload_digest", "record_id"), target, ".warc.gz", _render_file)
     return catalogue.filter("fault IS NOT NULL").select("fault.*")
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of the WARC files under `path`. A wrong length or SHA-1 block digest fails the job.
+    """One row per record of the WARC files under `path`. Damage fails the job.
 
+    That is a missing mandatory field, a wrong length or a wrong SHA-1 block digest.
     A revisit has an empty `payload`, the `payload_digest` of the full one, and in `refers_to` its record's id.
     """
     return read_archives(spark, path, parse_warc, RECORDS + ", payload binary" * payloads)
@@ -73,6 +74,8 @@ def parse_warc(file: str, stream: BinaryIO) -> Iterator[dict]:
         while line := stream.readline().rstrip(b"\r\n"):
             name, _, value = line.decode(errors="replace").partition(":")
             fields[name.lower()] = value.strip(" \t")
+        if not (fields.get("content-length", "").isdecimal() and all(name in fields for name in _MANDATORY)):
+            raise DataCheckError(f"The header before byte {stream.tell()} of {file} lacks a mandatory field.")
         block = stream.read(int(fields["content-length"]))
         stated = fields.get("warc-block-digest", "")
         if stream.read(4) != b"\r\n\r\n" or (stated.startswith("sha1:") and stated != f"sha1:{digest(block)}"):
@@ -96,9 +99,18 @@ def parse_warc(file: str, stream: BinaryIO) -> Iterator[dict]:
         }
 
 
-def _render_file(rows: Iterator[dict]) -> Iterator[bytes]:
+def _decided(archives: Iterator[tuple[str, BinaryIO, list[Row]]]) -> Iterator[dict]:
+    """The readable records of ARC files, each with the original that it repeats, if any."""
+    for file, stream, revisits in archives:
+        by_position = {revisit.position: revisit.asDict() for revisit in revisits}
+        for row in parse_arc(file, stream):
+            if "problem" not in row:
+                yield row | by_position.get(row["position"], {"refers_to": None})
+
+
+def _render_file(archives: Iterator[tuple[str, BinaryIO, list[Row]]]) -> Iterator[bytes]:
     """A description of the new file, then the converted records."""
-    for number, row in enumerate(rows):
+    for number, row in enumerate(_decided(archives)):
         if not number:
             fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": record_id(row["record_id"]), "WARC-Date": row["date"]}
             yield _render(fields | {"Content-Type": "application/warc-fields"}, FILE_DESCRIPTION)

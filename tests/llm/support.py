@@ -40,6 +40,13 @@ def words_of(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]
     return re.findall(pattern, (text or "").translate(_LOWER))
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the finished tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     found = rows.collect()
     assert len({row[key] for row in found}) == len(found)

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import zlib
 
 import pytest
@@ -13,6 +14,9 @@ from tallywise.errors import DataCheckError
 from tallywise.llm.arc import parse_arc
 from tallywise.llm.queries import archive_report
 from tallywise.llm.warc import convert_arc, parse_warc, read_warc
+from tallywise.plans import skew
+from tallywise.plans.staging import setting
+from tests.llm.support import shuffled_bytes
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: test\r\n\r\n"
 TRICKY = bytes(range(256)) + b"\nhttp://example.org/ 192.0.2.1 20010101000000 text/html 5\n\r\n\r\nWARC/1.1\r\n"
@@ -81,9 +85,27 @@ def test_a_repeated_payload_is_stored_once(spark, tmp_path, revisit_bytes):
             data = member.unused_data
 
 
+def test_no_payload_is_shuffled_when_nothing_may_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    (tmp_path / "arc").mkdir()
+    payloads = [random.Random(n % 7).randbytes(200_000) for n in range(60)]
+    captures = [record(1, f"http://example.org/{n}", HEAD + each, f"{1900 + n}0101") for n, each in enumerate(payloads)]
+    for file in range(31):
+        (tmp_path / "arc" / f"a {file}.arc").write_bytes(b"".join(captures[2 * file : 2 * file + 2]) * (1 + file % 2))
+    before = shuffled_bytes(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc").isEmpty()
+    assert 0 < shuffled_bytes(spark) - before < len(payloads[0])
+    report = archive_report(spark, f"{tmp_path}/warc", F.substring_index("url", "/", -1).cast("long")).collect()
+    expected = [(n, None if n < 7 and not again else n % 7) for n in range(60) for again in range(1 + n // 2 % 2)]
+    assert sorted(((row.page_id, row.refers_to) for row in report), key=str) == sorted(expected, key=str)
+
+
 def test_no_archives_and_a_damaged_record(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc(spark, f"{tmp_path}/arc", f"{tmp_path}/warc").isEmpty()
     assert read_warc(spark, f"{tmp_path}/warc").isEmpty()
-    with pytest.raises(DataCheckError):
-        list(parse_warc("", io.BytesIO(b"WARC/1.1\r\nWARC-Block-Digest: sha1:A\r\nContent-Length: 1\r\n\r\nx\r\n\r\n")))
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <a>\r\nWARC-Date: 2001\r\n"
+    for fields in (b"WARC-Block-Digest: sha1:A\r\nContent-Length: 1\r\n", b"Content-Length: 2\r\n", b""):
+        with pytest.raises(DataCheckError):
+            list(parse_warc("", io.BytesIO(head + fields + b"\r\nx\r\n\r\n")))
