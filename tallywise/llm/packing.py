@@ -63,7 +63,7 @@ def pack_pieces(
     Pieces are dealt by hash into streams of about `stream_pieces`, each with a packer of its own, so neither a
     long document nor a repeated row crowds a task. A stream arrives in waves that about fill the open sequences,
     longest pieces first, which lets the short ones plug the gaps. A null length counts as 0, and a piece that is
-    longer than `capacity` fails the job.
+    longer than `capacity` fails the job. No pieces give no rows.
     """
     pieces = materialise(pieces.drop("sequence_id", "offset"))
     count = pieces.count()

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallywise.functions.arrays import bounds_of, distinct, owners, ranges
-from tallywise.llm.words import Words, byte_class, flatten, marks, text_slices, unflatten
+from tallywise.functions.arrays import bounds_of, owners, ranges
+from tallywise.llm.words import byte_class, flatten, marks, text_slices, unflatten
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -38,7 +38,8 @@ def token_pieces(
 
     A document is its tokens and then `end_id`; a null or empty text is that id alone. Only a document of over
     `capacity` ids is cut, and only its first piece may be short. Repeated rows and null ids give pieces like any
-    other row. `vocabulary` is a byte-level BPE file of the tokenizers library, by default one in TOKENIZER_DIR.
+    other row, other columns are ignored, and an empty table gives none. A text is tokenised whole, by one task.
+    `vocabulary` is a byte-level BPE file of the tokenizers library, by default one in TOKENIZER_DIR.
     """
     definition = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
     _require_byte_level(json.loads(definition))
@@ -73,33 +74,34 @@ class WordwiseEncoder:
     """Gives the tokenizer's own ids, but hands it each distinct word only once.
 
     Byte-level BPE first splits a text into units and never merges across them, so texts can be cut between units.
-    The ids of up to `REMEMBERED_WORDS` words are kept under their 64-bit hashes.
+    The ids of up to `REMEMBERED_WORDS` words are kept under their spellings.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.hashes = np.array([np.iinfo(np.uint64).max], np.uint64)
-        self.starts, self.lengths = np.zeros((2, 1), np.int64)
+        self.words = pa.array([], pa.large_binary())
+        self.bounds = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds."""
         data, text_bounds = flatten(texts)
         cuts = _safe_cuts(data, text_bounds)
-        words = Words(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, text_bounds))
-        hashes, first, which = distinct(words.hashes())
-        places = np.searchsorted(self.hashes, hashes)
-        starts, lengths, new = self.starts[places], self.lengths[places], np.flatnonzero(self.hashes[places] != hashes)
-        new_ids, lengths[new] = self._tokenize(unflatten(data, cuts).take(first[new]))
-        starts[new] = len(self.ids) + bounds_of(lengths[new])[:-1]
-        ids = np.concatenate((self.ids, new_ids))
-        if len(self.hashes) < REMEMBERED_WORDS and len(ids) < 8 * REMEMBERED_WORDS:
-            self.ids = ids
-            self.hashes = np.insert(self.hashes, places[new], hashes[new])
-            self.starts = np.insert(self.starts, places[new], starts[new])
-            self.lengths = np.insert(self.lengths, places[new], lengths[new])
-        counts, needed = lengths[which], ids[ranges(starts, lengths)]
-        return needed[ranges(bounds_of(lengths)[which], counts)], bounds_of(counts)[words.bounds]
+        coded = unflatten(data, cuts).dictionary_encode()
+        words, which = coded.dictionary, coded.indices.to_numpy()
+        # The remembered words are looked up among those of these texts, which makes the smaller hash table.
+        met = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = np.flatnonzero(entries < 0)
+        entries[new] = len(self.words) + np.arange(len(new))
+        new_ids, new_lengths = self._tokenize(words.take(new))
+        ids, bounds = np.concatenate((self.ids, new_ids)), np.append(self.bounds, len(self.ids) + new_lengths.cumsum())
+        if len(self.words) < REMEMBERED_WORDS and len(ids) < 8 * REMEMBERED_WORDS:
+            self.words, self.ids, self.bounds = pa.concat_arrays([self.words, words.take(new)]), ids, bounds
+        lengths = bounds[entries + 1] - bounds[entries]
+        counts, needed = lengths[which], ids[ranges(bounds[entries], lengths)]
+        return needed[ranges(bounds_of(lengths)[which], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and their number per word. A run of Latin letters is one unit, so it goes straight to the model."""

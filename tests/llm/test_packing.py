@@ -10,10 +10,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from tallywise.llm import queries, tokens
 from tallywise.llm.packing import BestFitPacker, assemble_sequences, pack_pieces
 from tallywise.llm.tokens import DEFAULT_VOCABULARY, WordwiseEncoder, token_pieces
+from tallywise.plans.bounded import local_table
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import load, to_pandas
 
@@ -77,6 +79,15 @@ def test_sequences_of_many_streams_hold_every_id_once(spark, encoder):
     assert sorted(found) == sorted(ids.tobytes() for text in texts for _, ids in plain_pieces(encoder, text, 32))
 
 
+def test_a_null_length_clashing_columns_and_a_piece_that_is_too_long(spark):
+    pieces = local_table(spark, [(n, "x", "y") for n in (5, None, 3)], "length long, offset string, sequence_id string")
+    placed = pack_pieces(pieces, capacity=10)
+    assert placed.dtypes == [("length", "bigint"), ("sequence_id", "bigint"), ("offset", "bigint")]
+    assert [tuple(row) for row in placed.orderBy("offset").collect()] == [(5, 0, 0), (3, 0, 5), (None, 0, 8)]
+    with pytest.raises(PythonException, match="cannot go into a sequence of 4"):
+        pack_pieces(pieces, capacity=4).collect()
+
+
 def test_no_documents_and_the_wrong_kind_of_vocabulary(spark):
     assert queries.packed_pieces(spark, corpus(spark, [])).collect() == []
     with pytest.raises(ValueError, match="byte-level"):
