@@ -3,10 +3,12 @@
 Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the data folder, which
 also holds the `labels` and `benchmark` tables. All stages but the last return the columns that they were given.
 Rows with a null or empty text, or a null id, pass through the filters, and an empty table stays empty.
+Every stage reads a text whole, however long, in one task. That task needs up to 30 times the text's size in memory.
 """
 
 import functools
 import sys
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from tallywise.llm.tables import BENCHMARK
 from tallywise.llm.tokens import token_pieces
 from tallywise.llm.toxicity import drop_toxic, fit_toxicity
 from tallywise.llm.words import ARROW_BATCH_BYTES
-from tallywise.plans.staging import scratch_path, setting
+from tallywise.plans.staging import scratch_path, setting, shared_folder
 from tallywise.session import build_session
 from tallywise.sources.readers import read_table
 
@@ -32,16 +34,36 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def in_small_batches(stage: Stage) -> Stage:
-    """Bound the Arrow batches unless the session already does. A stage's result is lazy, so the setting stays."""
+    """Bound the Arrow batches unless the session already does.
+
+    A stage's result is lazy, so it then belongs to a copy of the session, and the caller's settings stay as they are.
+    """
 
     @functools.wraps(stage)
     def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, BATCH_BYTES))
-        return stage(spark, docs, sf_dir)
+        if spark.conf.get(ARROW_BATCH_BYTES, None) is not None:
+            return stage(spark, docs, sf_dir)
+        docs = _in_session_copy(spark, docs)
+        docs.sparkSession.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
+        return stage(docs.sparkSession, docs, sf_dir)
 
     return bounded
 
 
+def _in_session_copy(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The same rows in a new session that has the settings and the shared folder of `spark`."""
+    shared_folder(spark)
+    copy, view = spark.newSession(), f"docs_{uuid.uuid4().hex}"
+    for name, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    docs.createGlobalTempView(view)
+    try:
+        return copy.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        copy.catalog.dropGlobalTempView(view)
+
+
 @in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the training labels rejects."""
