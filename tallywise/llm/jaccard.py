@@ -7,6 +7,9 @@ is verified once. Equal sets are collapsed into one *node* beforehand, so copies
 Texts are lower-cased in A-Z and cut at ASCII white space. A text of fewer words than a shingle is one shingle. A
 null, empty or blank text has an empty set and links with nothing. Two documents link if their intersection is at
 least `percent` of their union. Shingles are compared by 57-bit hashes.
+
+An empty table gives no rows, and other columns are ignored, whatever their names. A text is never split, so its task
+needs about 30 times its size in memory.
 """
 
 from collections.abc import Iterator

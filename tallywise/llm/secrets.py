@@ -124,6 +124,7 @@ def scan_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFra
     """`doc_id` and `findings`, an array of (kind, start, end) in code points, with the end exclusive.
 
     Every input row gives one row, repeated rows and null ids included. Null and empty texts have no findings.
+    An empty table gives no rows, and other columns are ignored. A text is scanned whole, by one task.
     """
     scan = _per_text(rules, lambda scanner, text: scanner.findings(text or ""), FINDINGS)
     return documents.select("doc_id", scan.alias("findings"))

@@ -51,7 +51,9 @@ def remove_repeats(documents: DataFrame, length: int = 200, sizing: Sizing = Siz
 
     A byte of the UTF-8 text is removed if it lies in `length` bytes that also start anywhere else in the input,
     its own text included. Every occurrence goes, so a repeated row of that length loses all its text. Matches never
-    cross texts, null is empty, and a null id is carried through. A span may cut a character in two.
+    cross texts, null is empty, and a null id is carried through. A span may cut a character in two. An empty table
+    gives no rows, and other columns are ignored. A text is never split, so its task needs about 30 times its size in
+    memory.
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")

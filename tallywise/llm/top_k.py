@@ -31,7 +31,8 @@ def top_inner_products(
     Both tables are as `quantise` gives them. A query never finds its own id, and ties go to the smaller id.
     Repeated rows count once, and of unlike vectors under one id the smallest stands. A shorter vector counts as
     padded with zeros. Blocks are dealt by id, so copies of one vector spread evenly; every block of queries meets
-    every block of vectors once, and only its `k` leaders there are shuffled.
+    every block of vectors once, and only its `k` leaders there are shuffled. Other columns are ignored, and there are
+    no rows if either table is empty.
     """
     queries, vectors = (side.groupBy("vec_id").agg(F.min("vector").alias("vector")) for side in (queries, vectors))
     query_blocks = max(1, math.ceil(queries.count() / block_queries))

@@ -73,6 +73,13 @@ def test_pairs_and_members_lose_no_link(spark, texts):
         assert (row.representative, row.n_links) == (first[n], sum(n in pair for pair in links))
 
 
+def test_null_ids_repeated_rows_and_an_empty_table(spark):
+    documents = corpus(spark, [prose(1, 30)] * 2 + [prose(2, 30)] * 2 + [None] * 2, [None, 4, 7, 7, 9, 9])
+    found = similar_groups(documents).select("doc_id", "component_id", "component_size").orderBy("doc_id")
+    assert found.collect() == [(None, None, 2), (4, None, 2), (7, 7, 2), (7, 7, 2), (9, 9, 1), (9, 9, 1)]
+    assert similar_groups(corpus(spark, [])).collect() == []
+
+
 def test_the_report_on_the_sample_corpus(spark, small):
     sets, _, labels = brute_force(load(small, "documents").sort_values("doc_id").text)
     found = by_id(queries.near_duplicate_groups(spark, small))

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallywise.llm.words import ARROW_BATCH_BYTES
+from tallywise.plans.staging import setting
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose
 
 ITEM = prose(-1, 20)
@@ -37,6 +39,14 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, folder):
     assert not gone
 
 
+def test_a_stage_takes_the_callers_settings_and_leaves_them_alone(spark, folder):
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        before = spark.conf.getAll
+        own = corpus_pipeline.mask_secrets(spark, corpus(spark, ["fine"]), folder).sparkSession.conf
+        assert spark.conf.getAll == before and ARROW_BATCH_BYTES not in before
+    assert (own.get("spark.sql.shuffle.partitions"), own.get(ARROW_BATCH_BYTES)) == ("3", corpus_pipeline.BATCH_BYTES)
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
