@@ -29,6 +29,14 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def add_at(totals: np.ndarray, places: np.ndarray, values: np.ndarray) -> None:
+    """`np.add.at` for arrays that may stem from a pickle, as the cached records of an RDD do.
+
+    Those have a copy of their element type, which numpy takes for another type and handles thirty times slower.
+    """
+    np.add.at(totals.view(totals.dtype.type), places, values.view(values.dtype.type))
+
+
 def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-negative integers in ascending order, and their former places. Equal keys keep their order.
 
