@@ -7,16 +7,19 @@ leaves of one more tree, in the byte order of the languages. Texts are hashed wh
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.functions.sqltext import quote
 from tallywise.llm.witnesses import WITNESS_TYPE, Shape, Trees, fold
 from tallywise.operators.ranking import with_running_totals
+from tallywise.plans.bounded import local_table
+from tallywise.plans.skew import lookup_join
 from tallywise.plans.staging import materialise
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _LISTED = ("doc_id", "lang", "position", "leaf", "subroot", "root", "witness")
+_DESCRIPTION = "fields array<string>, arity long, block_height long, tiers long, leaf_count long"
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
@@ -43,17 +46,50 @@ class Manifest:
         within a language so do null ids. Rows with equal ids follow the order of their leaves, and a repeated row is
         a leaf each time. An empty table has no root and no witnesses.
         """
-        tree = F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit(""))
-        rows = documents.select("doc_id", "lang", tree.alias("tree"), leaf_digest(fields).alias("digest"))
-        # Equal rows can stand for each other, so any stored number will do to tell them apart.
-        leaves = _positioned(rows.withColumn("copy", F.monotonically_increasing_id()), ["doc_id", "digest", "copy"])
+        leaves = _in_order(_hashed(documents, fields))
         languages = Trees.grow(leaves, shape)
+        return cls(fields, leaves, languages, _crowns(languages))
 
-        subroots = _positioned(languages.roots.selectExpr("tree AS language", "'' AS tree", "digest"), ["language"])
-        top = Trees.grow(subroots, shape)
-        summit = top.roots.selectExpr("tree", "digest AS root", f"CAST(array() AS {WITNESS_TYPE}) AS witness")
-        crowns = top.witnessed(subroots, summit).selectExpr("language AS tree", "digest AS subroot", "root", "witness")
-        return cls(fields, leaves.drop("copy"), languages, crowns)
+    def extend(self, documents: DataFrame) -> "Manifest":
+        """The manifest that `build` would give for the corpus and these further documents. No earlier text is read.
+
+        In each language, the leaves before the first added one keep their positions, and their full blocks their roots.
+        Where ids only rise, the new leaves are thus appended to the open blocks and no other block is hashed again. A
+        row that the corpus has already is a leaf once more, and an empty table changes nothing.
+        """
+        added = materialise(_hashed(documents, self.fields))
+        firsts = added.groupBy("tree").agg(F.expr("min(struct(doc_id, digest)) AS first_added"))
+        stays = F.expr("first_added IS NULL OR struct(doc_id, digest) <= first_added")
+        earlier = lookup_join(self.leaves, firsts, ["tree"], "left")
+        tails = _in_order(earlier.filter(~stays).select(*added.columns).union(added))
+        placed = earlier.filter(stays).selectExpr(*added.columns, "position", "true AS stays")
+        placed = placed.union(tails.selectExpr(*added.columns, "position", "false"))
+        sizes = F.count_if("stays").alias("kept"), F.count("*").alias("leaves")
+        counts = materialise(placed.groupBy("tree").agg(*sizes))
+        shifted = "position + if(stays, 0, kept) AS position", "leaves AS size"
+        leaves = materialise(lookup_join(placed, counts, ["tree"]).selectExpr(*added.columns, *shifted))
+        languages = self.languages.regrown(leaves, counts)
+        return Manifest(self.fields, leaves, languages, _crowns(languages))
+
+    def save(self, folder: str) -> None:
+        """Write the manifest, which holds digests and no text, to a new folder. Nothing there is ever replaced."""
+        trees, tiers = self.languages, {f"tier_{tier}": roots for tier, roots in enumerate(self.languages.tiers)}
+        described = [(list(self.fields), trees.shape.arity, trees.shape.block_height, len(tiers), trees.leaf_count)]
+        # The description comes last, so that a manifest which was not written in full cannot be loaded.
+        description = local_table(self.leaves.sparkSession, described, _DESCRIPTION)
+        for name, table in {"leaves": self.leaves, **tiers, "crowns": self.crowns, "description": description}.items():
+            table.write.parquet(f"{folder}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Manifest":
+        """Read what `save` wrote."""
+
+        def stored(name: str) -> DataFrame:
+            return spark.read.parquet(f"{folder}/{name}")
+
+        fields, arity, block_height, tiers, leaf_count = stored("description").first()
+        languages = Trees(Shape(arity, block_height), [stored(f"tier_{tier}") for tier in range(tiers)], leaf_count)
+        return cls(fields, stored("leaves"), languages, stored("crowns"))
 
     @property
     def root(self) -> str | None:
@@ -85,6 +121,25 @@ class Manifest:
         return self.languages.witnessed(leaves, self.crowns).withColumnRenamed("digest", "leaf")
 
 
+def _hashed(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit(""))
+    return documents.select("doc_id", "lang", tree.alias("tree"), leaf_digest(fields).alias("digest"))
+
+
+def _in_order(leaves: DataFrame) -> DataFrame:
+    # Equal rows can stand for each other, so any stored number will do to tell them apart.
+    numbered = leaves.withColumn("copy", F.monotonically_increasing_id())
+    return _positioned(numbered, ["doc_id", "digest", "copy"]).drop("copy")
+
+
+def _crowns(languages: Trees) -> DataFrame:
+    """For each language's `tree`, its `subroot`, the `root` over all subroots, and the `witness` that leads there."""
+    subroots = _positioned(languages.roots.selectExpr("tree AS language", "'' AS tree", "digest"), ["language"])
+    top = Trees.grow(subroots, languages.shape)
+    summit = top.roots.selectExpr("tree", "digest AS root", f"CAST(array() AS {WITNESS_TYPE}) AS witness")
+    return top.witnessed(subroots, summit).selectExpr("language AS tree", "digest AS subroot", "root", "witness")
+
+
 def _positioned(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """The nodes with their `position` in their tree and its `size`. A tree is numbered in slices, never by one task."""
     counted = with_running_totals(materialise(nodes).withColumn("one", F.lit(1)), order, ["one"], ["tree"], sliced=True)

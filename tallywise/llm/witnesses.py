@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallywise.plans.skew import lookup_join
 from tallywise.plans.staging import materialise, task_count
 
 # A witness has a step per level, upwards: the hex digests of the siblings on either side, joined.
 WITNESS_TYPE = "array<struct<left: string, right: string>>"
 _ARROW_WITNESS = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
 NODES_PER_TASK = 1 << 18
+_NODE = ["tree", "size", "position", "digest"]
 
 Witness = list[dict[str, str]]
 
@@ -109,19 +111,27 @@ class Trees:
     @classmethod
     def grow(cls, leaves: DataFrame, shape: Shape) -> "Trees":
         """From stored rows with a non-null `tree`, its `size`, their `position` in it from 0, and their `digest`."""
+        count, tiers = _extent(leaves, shape)
+        trees, nodes = cls(shape, [], count), leaves
+        for tier in range(tiers):
+            trees.tiers.append(nodes := materialise(trees._block_roots(nodes, tier)))
+        return trees
+
+    def regrown(self, leaves: DataFrame, counts: DataFrame) -> "Trees":
+        """What `grow` gives for new leaves. `counts` has each `tree`, its `leaves`, and how many first ones are `kept`.
 
-        def block_root(nodes: pa.Table) -> pa.Table:
-            size = -(-nodes["size"][0].as_py() // shape.block_nodes)
-            root, _ = shape.append_block(nodes.sort_by("position"))
-            return pa.table([nodes["tree"][:1], [size], nodes["block"][:1], [root]], columns)
-
-        columns = ["tree", "size", "position", "digest"]
-        count, largest = leaves.agg(F.count("*"), F.expr("coalesce(max(size), 0)")).first()
-        trees, nodes = cls(shape, [], count), leaves.select(*columns)
-        while not trees.tiers or largest > shape.block_nodes ** len(trees.tiers):
-            blocks = trees._grouped(trees._with_block(nodes), len(trees.tiers))
-            nodes = materialise(blocks.applyInArrow(block_root, "tree string, size long, position long, digest string"))
-            trees.tiers.append(nodes)
+        A block that is full of kept leaves keeps its root, so only the blocks from the first change on are appended.
+        """
+        count, tiers = _extent(leaves, self.shape)
+        trees, nodes, width = Trees(self.shape, [], count), leaves, self.shape.block_nodes
+        for tier in range(tiers):
+            span = width ** (tier + 1)
+            reopened = lookup_join(nodes, counts, ["tree"]).filter(f"position DIV {width} >= kept DIV {span}")
+            roots = trees._block_roots(reopened, tier)
+            if tier < len(self.tiers):
+                closed = lookup_join(self.tiers[tier], counts, ["tree"]).filter(f"position < kept DIV {span}")
+                roots = roots.union(closed.withColumn("size", F.expr(f"(leaves - 1) DIV {span} + 1")).select(*_NODE))
+            trees.tiers.append(nodes := materialise(roots))
         return trees
 
     @property
@@ -153,6 +163,17 @@ class Trees:
             above = blocks.applyInArrow(block_witnesses, schema)
         return above
 
+    def _block_roots(self, nodes: DataFrame, tier: int) -> DataFrame:
+        shape = self.shape
+
+        def block_root(block: pa.Table) -> pa.Table:
+            size = -(-block["size"][0].as_py() // shape.block_nodes)
+            root, _ = shape.append_block(block.sort_by("position"))
+            return pa.table([block["tree"][:1], [size], block["block"][:1], [root]], _NODE)
+
+        blocks = self._grouped(self._with_block(nodes.select(*_NODE)), tier)
+        return blocks.applyInArrow(block_root, "tree string, size long, position long, digest string")
+
     def _with_block(self, nodes: DataFrame) -> DataFrame:
         return nodes.withColumn("block", F.expr(f"position DIV {self.shape.block_nodes}"))
 
@@ -164,3 +185,9 @@ class Trees:
 def fold(leaf: Column, witness: Column) -> Column:
     """The root that a leaf and a witness imply. Whoever holds a trusted root needs nothing else to check a row."""
     return F.aggregate(witness, leaf, lambda node, step: F.sha2(F.concat(step["left"], node, step["right"]), 256))
+
+
+def _extent(leaves: DataFrame, shape: Shape) -> tuple[int, int]:
+    """The number of leaves, and of the tiers that the largest tree needs."""
+    count, largest = leaves.agg(F.count("*"), F.expr("coalesce(max(size), 0)")).first()
+    return count, next(tiers for tiers in itertools.count(1) if shape.block_nodes**tiers >= largest)

@@ -2,8 +2,10 @@
 
 import hashlib
 import itertools
+from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallywise.llm.manifest import FIELDS, Manifest
@@ -95,6 +97,30 @@ def test_many_tiers_odd_rows_and_a_crowded_language(spark):
     assert listed(manifest) == sorted(expected, key=str) and manifest.root == expected[0][5]
 
 
+def test_a_saved_manifest_is_extended_to_that_of_the_whole_corpus(spark, tmp_path):
+    def rows_of(**ids):
+        return [(n, "web", lang, 1, f"text {n}") for lang, own in ids.items() for n in own]
+
+    # Appends that need another tier, an insertion, a repeat, a null id, two untouched languages and a new one.
+    old = rows_of(en=range(16), de=range(0, 22, 2), fr=range(5), it=range(4), es=range(4), pt=[1])
+    new = rows_of(en=range(16, 37), de=[9], fr=[3], it=[None], nl=range(6))
+    Manifest.build(documents(spark, old), shape=Shape(arity=2, block_height=2)).save(f"{tmp_path}/manifest")
+    loaded = Manifest.load(spark, f"{tmp_path}/manifest")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        loaded.save(f"{tmp_path}/manifest")
+    assert listed(loaded.extend(documents(spark, new))) == sorted(brute_force(old + new, 2), key=str)
+
+
+def test_an_append_hashes_no_closed_block_again(spark):
+    rows = [(n, "web", "en", 1, "x") for n in range(20)]
+    manifest = Manifest.build(documents(spark, []), shape=Shape(block_height=1)).extend(documents(spark, rows[:19]))
+    marked = [roots.withColumn("digest", F.lit("earlier")) for roots in manifest.languages.tiers]
+    traced = replace(manifest, languages=replace(manifest.languages, tiers=marked))
+    blocks = traced.extend(documents(spark, rows[19:])).languages.tiers[0].orderBy("position").collect()
+    assert [block.digest for block in blocks] == ["earlier", "earlier", sha(*map(leaf_of, rows[16:]))]
+    assert manifest.extend(documents(spark, [])).root == brute_force(rows[:19])[0][5]
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     row = (1, "web", "en", 2, "hi")
     assert listed(Manifest.build(documents(spark, [row]))) == [(1, "en", 0, *[leaf_of(row)] * 3, [])]
