@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywise.functions.sqltext import literals
@@ -23,7 +23,7 @@ from tallywise.llm.vantage_tree import VantageTree, chords
 from tallywise.llm.vector_shards import SHARD_COLUMNS, Shard, directions
 from tallywise.operators.ranking import top_rows_per_group
 from tallywise.operators.sampling import pilot_sample, sample_rows
-from tallywise.plans.blocks import as_matrix
+from tallywise.plans.blocks import as_lists, as_matrix
 from tallywise.plans.skew import apply_to_tiles
 from tallywise.plans.staging import settle, task_count
 
@@ -85,6 +85,20 @@ class CosineIndex:
         shards = dealt.repartition(tasks, "region", "shard").groupBy("region", "shard")
         return cls(settle(shards.applyInArrow(plant, f"region long, {SHARD_COLUMNS}")), regions)
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, for later sessions to search. Nothing there is ever replaced."""
+        vantages, shells = self.regions.vantages, self.regions.shells.reshape(self.regions.leaves, -1)
+        nodes = pa.table({"node": range(len(vantages)), "vantage": as_lists(vantages), "shells": as_lists(shells)})
+        self.shards.write.parquet(f"{folder}/shards")
+        self.shards.sparkSession.createDataFrame(nodes).write.parquet(f"{folder}/regions")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CosineIndex":
+        """Read what `save` wrote. Only the regions, which the sample has bounded, come to the driver."""
+        nodes = spark.read.parquet(f"{folder}/regions").toArrow().sort_by("node")
+        regions = VantageTree(as_matrix(nodes["vantage"]), as_matrix(nodes["shells"]).reshape(-1, 2))
+        return cls(spark.read.parquet(f"{folder}/shards"), regions)
+
     def search(self, queries: DataFrame, k: int = 5, relaxation: float = 1.0) -> DataFrame:
         """`query_id`, `rank` (from 1), `vec_id` and `score` of the `k` nearest found, or of all vectors if fewer.
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallywise.llm import queries
@@ -59,6 +60,14 @@ def test_a_factor_of_one_is_exact_and_every_row_is_in_a_small_shard(crowded):
     assert sorted(sum(shards, [])) == list(range(-100, 1400)) and max(map(len, shards)) < 150
 
 
+def test_a_saved_index_finds_the_same_and_is_never_replaced(spark, crowded, tmp_path):
+    index, asking, expected = crowded
+    index.save(f"{tmp_path}/index")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        index.save(f"{tmp_path}/index")
+    assert found_rows(CosineIndex.load(spark, f"{tmp_path}/index").search(asking)) == expected
+
+
 def test_a_relaxed_search_keeps_its_bound_and_reports_its_recall(crowded):
     index, asking, expected = crowded
     found = found_rows(index.search(asking, relaxation=6))
