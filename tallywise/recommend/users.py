@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tallywise.functions.sqltext import literal
 from tallywise.operators.correlation import DECIMALS, pearson
 from tallywise.operators.ranking import with_running_totals
+from tallywise.plans.bounded import byte_size
 from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
 from tallywise.plans.staging import concurrently, materialise
 from tallywise.recommend.loans import Loans
@@ -187,7 +188,8 @@ class Neighbourhood:
         if few_ask:
             candidates = lookup_join(candidates, asking.select("block").distinct(), ["block"])
         tile = partial(work, min_correlation=self.min_correlation)
-        return apply_to_tiles(asking, candidates, ["block"], tile, schema, self.tile_users, self.tile_users)
+        size = byte_size(asking.unionByName(candidates, allowMissingColumns=True))
+        return apply_to_tiles(asking, candidates, ["block"], tile, schema, self.tile_users, self.tile_users, size)
 
     def _by_rows(self, cells: DataFrame, heavy: DataFrame, targets: DataFrame | None) -> DataFrame:
         """The pairs of neighbours in which at least one user is heavy, with unrounded `r`.

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tallywise.jobs import movies
-from tallywise.plans import skew
+from tallywise.plans import skew, staging
 from tallywise.recommend import loans, tiles
 from tallywise.recommend.matrix import common_titles, rating_matrix
 from tallywise.recommend.users import Neighbourhood
@@ -178,3 +178,16 @@ def test_sampled_raters_carry_their_row_counts(spark, rough):
     found = to_pandas(movies.sample_raters(spark, rough))
     assert sorted(found.draw_no) == list(range(1, 101))
     assert list(found.rating_rows) == list(load(rough, "movie_ratings").user_id.value_counts()[found.user_id])
+
+
+def test_tiles_get_more_tasks_as_their_bytes_grow(spark, matrix, pairs, monkeypatch):
+    sizes, tasks = [], staging.task_count(spark) + 3
+
+    def inflated(rows):
+        sizes.append(skew.byte_size(rows))
+        return tasks * skew.TASK_BYTES
+
+    monkeypatch.setattr("tallywise.recommend.users.byte_size", inflated)
+    found = Neighbourhood().neighbours(matrix)
+    assert sizes[0] > 16 * matrix.count() and found.rdd.getNumPartitions() == tasks
+    assert_same_rows(found, pairs)
