@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywise.plans.skew import lookup_join
+from tallywise.plans.staging import grouped_in_shares
 
 COMMON_ABOVE = 1000
 
@@ -20,9 +21,13 @@ def common_titles(movies: DataFrame, ratings: DataFrame, above: int = COMMON_ABO
     )
 
 
-def rating_totals(ratings: DataFrame) -> DataFrame:
-    """The `total` and `count` of each user's ratings of a film. Repeated rows would crowd one tile of a join."""
-    rated = ratings.dropna(subset=["rating"]).groupBy("user_id", "movie_id")
+def rating_totals(ratings: DataFrame, rows: int | None = None) -> DataFrame:
+    """The `total` and `count` of each user's ratings of a film. Repeated rows would crowd one tile of a join.
+
+    The number of `rows` sizes the tasks, and is counted unless given.
+    """
+    rows = ratings.count() if rows is None else rows
+    rated = grouped_in_shares(ratings.dropna(subset=["rating"]), rows, "user_id", "movie_id")
     return rated.agg(F.expr("sum(rating) AS total"), F.expr("count(*) AS count"))
 
 
@@ -30,6 +35,6 @@ def rating_matrix(
     movies: DataFrame, ratings: DataFrame, titles: DataFrame, columns: Sequence[str] = ("title_id", "rating_rows")
 ) -> DataFrame:
     """Per user and title, described by `columns` of `titles`: the mean `rating` and the number of `ratings`."""
-    ids = movies.join(titles, "title").select("movie_id", *columns)
-    cells = lookup_join(rating_totals(ratings), ids, ["movie_id"]).groupBy("user_id", *columns)
+    ids, rows = movies.join(titles, "title").select("movie_id", *columns), ratings.count()
+    cells = grouped_in_shares(lookup_join(rating_totals(ratings, rows), ids, ["movie_id"]), rows, "user_id", *columns)
     return cells.agg(F.expr("sum(total) / sum(count) AS rating"), F.expr("sum(count) AS ratings"))

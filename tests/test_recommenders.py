@@ -191,3 +191,12 @@ def test_tiles_get_more_tasks_as_their_bytes_grow(spark, matrix, pairs, monkeypa
     found = Neighbourhood().neighbours(matrix)
     assert sizes[0] > 16 * matrix.count() and found.rdd.getNumPartitions() == tasks
     assert_same_rows(found, pairs)
+
+
+def test_the_matrix_is_summed_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(staging, "TASK_ROWS", 100)
+    tasks = staging.task_count(spark) + 3
+    rows = spark.range(100 * tasks).selectExpr("id DIV 2 AS user_id", "1L AS movie_id", "double(id % 2) AS rating")
+    found = movies.common_title_ratings(spark, rows, movies=to_spark(spark, **FILMS))
+    assert found.rdd.getNumPartitions() == tasks
+    assert [row[2:] for row in found.collect()] == [(0.5, 2)] * (50 * tasks)
