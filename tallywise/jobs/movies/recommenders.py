@@ -13,7 +13,7 @@ from tallywise.functions.sqltext import literal
 from tallywise.operators.correlation import DECIMALS
 from tallywise.operators.sampling import sample_rows
 from tallywise.plans.bounded import local_table, with_totals
-from tallywise.plans.skew import lookup_join
+from tallywise.plans.skew import lookup_join, lookup_once
 from tallywise.plans.staging import materialise
 from tallywise.recommend.items import similar_titles
 from tallywise.recommend.matrix import COMMON_ABOVE, common_titles, rating_matrix, rating_totals
@@ -112,7 +112,7 @@ def user_recommendations(
     chosen = Neighbourhood(overlap, min_correlation, min_shared).scores(matrix, ratings, min_score, targets)
     if exclude_seen:
         chosen = chosen.join(ratings.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"], "left_anti")
-    titled = lookup_join(chosen, films, ["movie_id"])
+    titled = lookup_once(chosen, films.select("movie_id", "title"), ["movie_id"])
     return titled.select("user_id", "movie_id", "title", "ratings", "score")
 
 

@@ -1,18 +1,21 @@
 """The work of single tasks: comparing a tile of target users with a tile of candidates."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywise.functions.arrays import ascending
+from tallywise.functions.arrays import ascending, ascending_order, distinct, portions
 from tallywise.operators.correlation import DECIMALS, NOISE_FLOOR
 
 # Targets are taken in steps, so that the dense matrices stay small: steps of about this many
 # ratings when they are correlated, and of this many target-movie cells when they are scored.
 RATINGS_PER_STEP = 2048
 CELLS_PER_STEP = 1 << 18
+# A bundle holds the neighbours from about so many comparisons at a time.
+COMPARISONS_PER_STEP = 1 << 22
 
 
 class _Lists(NamedTuple):
@@ -56,12 +59,42 @@ def neighbour_rows(targets: pa.Table, candidates: pa.Table, min_correlation: flo
     )
 
 
-def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float, pieces: int = 1) -> pa.Table:
-    """Per target with neighbours in the tile: the movies they rated, how often, and the sums of r times rating.
-
-    A target has a row for each `piece`, the remainder that the ids of its movies leave.
+def bundle_neighbours(
+    targets: pa.Table, candidates: pa.Table, min_correlation: float
+) -> Iterator[tuple[pa.Table, pa.Table, _Pairs]]:
+    """Some of a bundle's targets at a time, their neighbours under any of its titles, and the pairs between the two."""
+    (asker, position, asked), (rater, _, rated) = _bundled_titles(targets), _bundled_titles(candidates)
+    by_title, profiles = rated.argsort(kind="stable"), candidates.select(["user_id", "titles", "ratings"])
+    starts, stops = (rated.searchsorted(asked, side, by_title) for side in ("left", "right"))
+    for step in portions(np.bincount(asker, stops - starts, len(targets)), COMPARISONS_PER_STEP):
+        entries = np.arange(*asker.searchsorted([step.start, step.stop]))
+        entries = entries[starts[entries] < stops[entries]]
+        entries, found = entries[ascending_order(starts[entries])], []
+        for own in np.split(entries, _run_starts(starts[entries]))[1:]:
+            askers, raters = asker[own], rater[by_title[starts[own[0]] : stops[own[0]]]]
+            tile = targets.take(askers).append_column("position", [position[own]])
+            pairs = _neighbours(tile, profiles.take(raters), min_correlation)
+            found.append(pairs._replace(target=askers[pairs.target] - step.start, candidate=raters[pairs.candidate]))
+        if any(len(pairs.r) for pairs in found):
+            pairs = _Pairs(*map(np.concatenate, zip(*found)))
+            (met, _, candidate), order = distinct(pairs.candidate), ascending_order(pairs.target)
+            pairs = _Pairs(*(column.take(order) for column in pairs._replace(candidate=candidate)))
+            yield targets[step], candidates.take(met), pairs
+
+
+def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
+    """The `summed_parts` of the tile's neighbours."""
+    return summed_parts(targets, candidates, _neighbours(targets, candidates, min_correlation))
+
+
+def summed_parts(
+    targets: pa.Table, candidates: pa.Table, pairs: _Pairs, pieces: int = 1, least_score: float | None = None
+) -> pa.Table:
+    """Per target with neighbours in `pairs`: the movies they rated, how often, and the sums of r times rating.
+
+    A target has a row for each `piece`, the remainder that the ids of its movies leave. One that `is_complete` has no
+    parts elsewhere, so its movies that fall short of `least_score` are left out.
     """
-    pairs = _neighbours(targets, candidates, min_correlation)
     seen = _Lists.of(candidates["movies"])
     movie_ids, movie_numbers = np.unique(seen.values, return_inverse=True)
     movie_pieces, by_piece = ascending(movie_ids % pieces)
@@ -81,6 +114,9 @@ def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float,
         sums.append((first_cell + filled, ratings.take(filled), weighted.take(filled)))
 
     cell, ratings, weighted = map(np.concatenate, zip(*sums))
+    if least_score is not None:
+        fails = targets["is_complete"].to_numpy()[cell // len(movie_ids)] & (weighted / ratings < least_score)
+        cell, ratings, weighted = (column[~fails] for column in (cell, ratings, weighted))
     target, movie = np.divmod(cell, len(movie_ids))
     offsets = np.append(_run_starts(target * pieces + movie_pieces[movie]), len(target))
     signs = _signs(targets)[target]
@@ -91,9 +127,8 @@ def score_parts(targets: pa.Table, candidates: pa.Table, min_correlation: float,
     )
 
 
-def wanted_sums(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> pa.Table:
-    """Per target, how often its neighbours in the tile rated its `wanted` movie, and the sum of r times rating."""
-    pairs = _neighbours(targets, candidates, min_correlation)
+def wanted_sums(targets: pa.Table, candidates: pa.Table, pairs: _Pairs) -> pa.Table:
+    """Per target, how often its neighbours in `pairs` rated its `wanted` movie, and the sum of r times rating."""
     seen = _Lists.of(candidates["movies"])
     movies, numbers = np.unique(np.concatenate((targets["wanted"], seen.values)), return_inverse=True)
     rated, order = ascending(seen.row * len(movies) + numbers[len(targets) :])
@@ -111,6 +146,15 @@ def _signs(targets: pa.Table) -> np.ndarray:
     return np.where(targets["skipped"].to_numpy() > 0, -1.0, 1.0)
 
 
+def _bundled_titles(users: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each title that has brought a user to this `bundle`: their row, its position in their profile, and its id."""
+    bundles, titles = _Lists.of(users["bundles"]), _Lists.of(users["titles"])
+    places = np.flatnonzero(bundles.values == users["bundle"].to_numpy()[bundles.row])
+    row = bundles.row[places]
+    position = places - bundles.starts[row]
+    return row, position, titles.values[titles.starts[row] + position]
+
+
 def _neighbours(targets: pa.Table, candidates: pa.Table, min_correlation: float) -> _Pairs:
     own = _Lists.of(targets["titles"])
     others = _Lists.of(candidates["titles"])

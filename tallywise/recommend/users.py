@@ -11,6 +11,8 @@ class meets the raters of a hit. A member then borrows the sums of its class, le
 Whoever also shares a rarer title with the member is met under that title, where what the class has
 counted for them is taken back and their true r put in its place.
 
+Scores need the candidates' whole histories, so there the titles that are no hits share `bundles`.
+
 The tiles carry each user's ratings as one array. The rare user whose array would be too long is
 compared through plain row joins instead, so no neighbour is ever lost.
 """
@@ -30,15 +32,19 @@ from tallywise.operators.ranking import with_running_totals
 from tallywise.plans.bounded import byte_size
 from tallywise.plans.skew import apply_to_tiles, lookup_join, tiled_join
 from tallywise.plans.staging import concurrently, materialise
+from tallywise.recommend.bundles import apply_to_bundles, by_bundle, title_bundles
 from tallywise.recommend.loans import Loans
 from tallywise.recommend.matrix import rating_totals
-from tallywise.recommend.tiles import neighbour_rows, score_parts, wanted_sums
+from tallywise.recommend.tiles import neighbour_rows, score_parts, summed_parts, wanted_sums
 
 _PARTS = "user_id long, piece long, movies array<long>, counts array<long>, weighted array<double>"
+# Under how many of their titles targets and candidates meet. The rarest of two shared titles is never a user's last.
+_ASKED = "greatest(least(size(titles) - needed + 1, listed), 0)"
+_OFFERED = "least(size(titles) - 1, listed)"
 
 
 class _Sources(NamedTuple):
-    """What scores are made of: the two sides of the tiles, the loans, and the class members' own ratings, negated."""
+    """What scores are made of: both sides of the bundles, the loans, and the class members' own ratings, negated."""
 
     asking: DataFrame
     candidates: DataFrame
@@ -77,18 +83,23 @@ class Neighbourhood:
     ) -> DataFrame:
         """Per user, the movies whose `score`, the mean of r times rating over neighbours' `ratings`, is `above`.
 
-        Each tile sums up its own pairs, so the pairs themselves are never shuffled.
+        Each bundle sums up its own pairs, so the pairs themselves are never shuffled. Where it holds all that goes into
+        a user's scores, only those that pass are.
         """
         sources = self._sources(matrix, ratings, targets)
+        # A score rounds to something above the threshold only if it passes it by half of the last decimal.
+        least_score = above + 0.5 * 10.0**-DECIMALS
+        borrowers = sources.loans.borrowers.selectExpr("user_id", "true AS borrows").distinct()
+        asking = by_bundle(lookup_join(sources.asking, borrowers, ["user_id"], "left"), _ASKED)
+        asking = asking.withColumn("is_complete", F.expr("borrows IS NULL AND array_min(bundles) = array_max(bundles)"))
 
         def own_parts(pieces: int) -> DataFrame:
-            work = partial(score_parts, pieces=pieces)
-            parts = self._in_tiles(sources.asking, sources.candidates, work, _PARTS, few_ask=targets is not None)
+            work = partial(summed_parts, pieces=pieces, least_score=least_score)
+            parts = self._in_bundles(asking, sources.candidates, work, _PARTS, few_ask=targets is not None)
             cells = f"pmod(movie_id, {pieces})", "array(movie_id)", "array(count)", "array(weighted)"
             return parts.union(sources.taken_back.selectExpr("user_id", *cells))
 
-        # A score rounds to something above the threshold only if it passes it by half of the last decimal.
-        return sources.loans.passing_scores(own_parts, sources.asking.count(), above + 0.5 * 10.0**-DECIMALS)
+        return sources.loans.passing_scores(own_parts, sources.asking.count(), least_score)
 
     def scores_of(self, matrix: DataFrame, ratings: DataFrame, wanted: DataFrame) -> DataFrame:
         """Add `ratings` and `score`, however low, to a stored table with one `movie_id` per `user_id`.
@@ -97,9 +108,9 @@ class Neighbourhood:
         """
         cells = wanted.select("user_id", "movie_id")
         sources = self._sources(matrix, ratings, cells)
-        asking = sources.asking.join(cells.withColumnRenamed("movie_id", "wanted"), "user_id")
+        asking = by_bundle(sources.asking.join(cells.withColumnRenamed("movie_id", "wanted"), "user_id"), _ASKED)
         sums = (
-            self._in_tiles(asking, sources.candidates, wanted_sums, "user_id long, count long, weighted double")
+            self._in_bundles(asking, sources.candidates, wanted_sums, "user_id long, count long, weighted double")
             .union(sources.loans.toward(cells))
             .union(sources.taken_back.join(cells, ["user_id", "movie_id"]).drop("movie_id"))
             .groupBy("user_id")
@@ -115,9 +126,13 @@ class Neighbourhood:
         heavy = rows.groupBy("user_id").agg(F.count("*").alias("n")).filter(f"n > {self.longest_array}").drop("n")
         return None if heavy.isEmpty() else materialise(heavy)
 
-    def _profiles(self, cells: DataFrame) -> DataFrame:
-        """Each user's `titles` and `ratings`, rarest title first, of which the first `listed` are no hits."""
-        profile = F.expr("sort_array(collect_list(struct(rating_rows, title_id, rating))) AS profile")
+    def _profiles(self, cells: DataFrame, **lists: str) -> DataFrame:
+        """Each user's `titles` and `ratings`, rarest title first, of which the first `listed` are no hits.
+
+        `lists` names further lists in that order, each with its column of `cells`.
+        """
+        cell = F.struct("rating_rows", "title_id", "rating", *lists.values())
+        profile = F.sort_array(F.collect_list(cell)).alias("profile")
         return (
             cells.groupBy("user_id")
             .agg(profile)
@@ -125,6 +140,7 @@ class Neighbourhood:
                 "user_id",
                 "profile.title_id AS titles",
                 "profile.rating AS ratings",
+                *(f"profile.{column} AS {name}" for name, column in lists.items()),
                 f"{self._needed('size(profile)')} AS needed",
                 f"size(filter(profile.rating_rows, n -> n <= {self.hit_rows})) AS listed",
                 "0 AS skipped",
@@ -143,18 +159,21 @@ class Neighbourhood:
             .agg(F.expr("collect_list(struct(movie_id, total, count)) AS seen"))
             .selectExpr("user_id", "seen.movie_id AS movies", "seen.total AS totals", "seen.count AS counts")
         )
-        users = materialise(self._profiles(_without(cells, heavy)).join(seen.hint("merge"), "user_id"))
+        light = _without(cells, heavy)
+        bundles = title_bundles(light.filter(f"rating_rows <= {self.hit_rows}"), history)
+        profiles = self._profiles(lookup_join(light, bundles, ["title_id"], "left"), bundles="bundle")
+        users = materialise(profiles.join(seen.hint("merge"), "user_id"))
         asking, hits = _only(users, targets), "slice(ratings, listed + 1, size(ratings))"
         # A member is among the neighbours of its own class, at an r of 1.
         members = asking.filter(f"size({hits}) >= needed AND array_min({hits}) < array_max({hits})")
         members = members.filter(F.lit(self.min_correlation <= 1))
-        lent, borrowers = self._class_loans(members, users)
+        lent, borrowers = self._class_loans(members, users.drop("bundles"))
         if heavy is not None:
             more = _heavy_loans(materialise(self._by_rows(cells, heavy, targets)), history, heavy)
             lent, borrowers = lent.union(more[0]), borrowers.union(more[1])
         own = members.selectExpr("user_id", "inline(arrays_zip(movies, counts, totals)) AS (movie_id, count, total)")
         return _Sources(
-            asking.union(members.withColumn("skipped", F.col("listed"))),
+            asking.union(members.withColumn("skipped", F.col("listed"))).drop("movies", "totals", "counts"),
             users,
             Loans(*concurrently(users.sparkSession, partial(materialise, lent), partial(materialise, borrowers))),
             own.selectExpr("user_id", "movie_id", "-count AS count", "-total AS weighted"),
@@ -181,16 +200,23 @@ class Neighbourhood:
         self, asking: DataFrame, users: DataFrame, work: Callable[..., pa.Table], schema: str, few_ask: bool = False
     ) -> DataFrame:
         """Run `work` on the targets and candidates of each title, its `block`, among the titles that they list."""
-        rarest = "slice(titles, 1, greatest(least(size(titles) - needed + 1, listed), 0))"
-        asking = asking.drop("movies", "totals", "counts").selectExpr("*", f"posexplode({rarest}) AS (position, block)")
-        # The rarest of two or more shared titles is never a candidate's last.
-        candidates = users.selectExpr("*", "explode(slice(titles, 1, least(size(titles) - 1, listed))) AS block")
+        asking = asking.selectExpr("*", f"posexplode(slice(titles, 1, {_ASKED})) AS (position, block)")
+        candidates = users.selectExpr("*", f"explode(slice(titles, 1, {_OFFERED})) AS block")
         if few_ask:
             candidates = lookup_join(candidates, asking.select("block").distinct(), ["block"])
         tile = partial(work, min_correlation=self.min_correlation)
         size = byte_size(asking.unionByName(candidates, allowMissingColumns=True))
         return apply_to_tiles(asking, candidates, ["block"], tile, schema, self.tile_users, self.tile_users, size)
 
+    def _in_bundles(
+        self, asking: DataFrame, users: DataFrame, work: Callable[..., pa.Table], schema: str, few_ask: bool = False
+    ) -> DataFrame:
+        """Run `work` on the neighbours in each bundle. `asking` is already dealt `by_bundle`."""
+        candidates = by_bundle(users, _OFFERED)
+        if few_ask:
+            candidates = lookup_join(candidates, asking.select("bundle").distinct(), ["bundle"])
+        return apply_to_bundles(asking, candidates, self.min_correlation, work, schema)
+
     def _by_rows(self, cells: DataFrame, heavy: DataFrame, targets: DataFrame | None) -> DataFrame:
         """The pairs of neighbours in which at least one user is heavy, with unrounded `r`.
 

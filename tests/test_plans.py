@@ -29,6 +29,19 @@ def test_lookup_is_salted_when_the_table_is_too_large_to_broadcast(spark, monkey
     assert_same_rows(joined, LEFT.merge(table, how=how))
 
 
+def test_costly_rows_are_not_computed_to_plan_a_large_lookup(spark, monkeypatch):
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
+    computed, table = spark.sparkContext.accumulator(0), RIGHT.drop_duplicates("key")
+    rows = to_spark(spark, **LEFT).mapInArrow(counted, "key long, a long")
+    assert_same_rows(skew.lookup_once(rows, to_spark(spark, **table), ["key"]), LEFT.merge(table))
+    assert computed.value == len(LEFT)
+
+
 def test_no_tile_holds_much_of_a_hot_key(spark):
     def sizes(left, right):
         return pa.table({"lefts": [len(left)], "rights": [len(right)]})

@@ -200,3 +200,27 @@ def test_the_matrix_is_summed_in_tasks_of_bounded_size(spark, monkeypatch):
     found = movies.common_title_ratings(spark, rows, movies=to_spark(spark, **FILMS))
     assert found.rdd.getNumPartitions() == tasks
     assert [row[2:] for row in found.collect()] == [(0.5, 2)] * (50 * tasks)
+
+
+def test_titles_that_are_rated_together_shuffle_only_the_sums_that_pass(spark, monkeypatch):
+    def measured(self, own_parts, *limits):
+        shuffled.append(own_parts(1).selectExpr("sum(size(movies))").first()[0])
+        return passing_scores(self, own_parts, *limits)
+
+    shuffled, passing_scores, rng = [], loans.Loans.passing_scores, np.random.default_rng(2)
+    monkeypatch.setattr(loans.Loans, "passing_scores", measured)
+    # Three made-up audiences, each with nine titles of its own.
+    rated = [(user, 3 * film + user % 3) for user in range(300) for film in rng.choice(9, 7, replace=False)]
+    rows = pd.DataFrame(rated, columns=["user_id", "movie_id"]).assign(rating=rng.integers(4, 11, len(rated)) / 2)
+    options = {"movies": to_spark(spark, **FILMS), "common_above": COMMON_ABOVE}
+    found = movies.user_recommendations(spark, to_spark(spark, **rows), **options).drop("title")
+    expected = all_scores(all_pairs(rows, rows), rows)
+    expected = expected[expected.score.round(9) > 3.5]
+    assert_same_rows(found, expected)
+    assert shuffled == [len(expected)] and len(expected) > 100
+
+
+def test_scores_do_not_depend_on_the_size_of_the_bundles(spark, matrix, ratings, scores, monkeypatch):
+    monkeypatch.setattr("tallywise.recommend.bundles.BUNDLE_FILMS", 1500)
+    found = Neighbourhood().scores(matrix, to_spark(spark, **ratings), 3)
+    assert_same_rows(found, scores[scores.score.round(9) > 3])
